@@ -84,6 +84,10 @@ class Model:
         self._adopt(dict(zip(pending, kept, strict=True)))
         return self
 
+    def keep_summaries(self) -> "Model":
+        """Prepare for many reports: compute what most of them start from."""
+        return self.keep("customers", "baskets", "product_sales")
+
     @cached_property
     def products(self) -> DataFrame:
         """dim_product: the products whose aisle and department exist, with those names."""

@@ -35,13 +35,13 @@ def figures_of_chosen(
     return join_null_safe(lines.groupBy(*keys).agg(*_figures()), chosen, keys, "left_semi")
 
 
-def figures_of_all(model: Model, names: Sequence[str] = PRODUCT_NAMES) -> DataFrame:
-    """Line totals, orders and buyers of every sold product.
+def figures_of_all(model: Model, *split_by: Column) -> DataFrame:
+    """Line totals, orders and buyers of every sold product, optionally split by columns of the fact.
 
     Two numbers stand in for the names while lines are shuffled: the smallest id with those names, and
     their place among the names of that id.
     """
-    stand_in = model.keys("first_id", "variant")
+    names, stand_in = PRODUCT_NAMES, model.keys("first_id", "variant")
     groups = (
         model.products.groupBy(*model.keys(*names))
         .agg(F.collect_set("product_id").alias("ids"), F.min("product_id").alias("first_id"))
@@ -49,5 +49,5 @@ def figures_of_all(model: Model, names: Sequence[str] = PRODUCT_NAMES) -> DataFr
     )
     members = groups.withColumn("product_id", F.explode("ids")).drop("ids")
     lines = join_null_safe(model.fact, model.lookup(members), model.keys("product_id", *names))
-    figures = lines.groupBy(*stand_in).agg(*_figures())
+    figures = lines.groupBy(*stand_in, *split_by).agg(*_figures())
     return figures.join(model.lookup(groups.drop("ids")), stand_in).drop("first_id", "variant")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartloom.operators.joins import join_null_safe
 from cartloom.storage import files
@@ -30,7 +31,8 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         if not files.find(self.spark, self._folder(batch), "_SUCCESS"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            columns = StructType.fromDDL(self.ddl).names
+            writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self._folder(batch), mode="overwrite")
         return self.read_batches([batch]).drop("batch")
 
