@@ -1,20 +1,15 @@
 """Plain SQL definitions of what the queries return, kept in the ``sql`` folder beside each package's code.
 
 They are written for DuckDB in the most direct way, with no regard for scale, and the tests hold the Spark
-queries to them. One may build on others by naming them in a first line ``-- uses: a, b``.
+queries to them. One may build on others by naming them in a line ``-- uses: a, b``. They round as
+``round(10 * a / b) / 10``: scaling before dividing keeps an exact half exact.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_USES = re.compile(r"\A-- uses: (.+)")
-
-
-@cache
-def _texts() -> dict[str, str]:
-    paths = Path(__file__).parent.glob("*/sql/*.sql")
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def names() -> set[str]:
@@ -27,7 +22,12 @@ def statement(name: str) -> str:
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
+@cache
+def _texts() -> dict[str, str]:
+    paths = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
+
+
 def _with_dependencies(name: str) -> list[str]:
-    header = _USES.match(_texts()[name])
-    used = header.group(1).split(", ") if header else []
+    used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
     return list(dict.fromkeys([*(part for other in used for part in _with_dependencies(other)), name]))

@@ -1,0 +1,12 @@
+-- The segment of each of the 64 combinations of scores; the first rule that holds decides.
+SELECT
+    f::INT AS f_score, m::INT AS m_score, r::INT AS r_score,
+    coalesce(
+        if(f = 1 AND m = 1, 'Champions', NULL),
+        if(greatest(f, m, r) <= 2, 'Clients fidèles', NULL),
+        if(f = 1 AND m >= 3, 'Acheteurs fréquents peu engagés', NULL),
+        if(f >= 3 AND m = 1, 'Gros paniers occasionnels', NULL),
+        if(f >= 3 AND r >= 3, 'Clients à risque', NULL),
+        'Clients réguliers'
+    ) AS segment
+FROM (SELECT n // 16 + 1 AS f, n // 4 % 4 + 1 AS m, n % 4 + 1 AS r FROM range(64) AS combinations(n))

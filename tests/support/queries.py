@@ -1,0 +1,13 @@
+"""The library's entry points, by name."""
+
+import inspect
+from importlib import import_module
+
+PACKAGES = ("sources", "model", "quality", "reports", "insights", "learning", "plans", "streaming")
+
+QUERIES = {
+    name: function
+    for module in (import_module(f"cartloom.{package}.queries") for package in PACKAGES)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
