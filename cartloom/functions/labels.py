@@ -24,16 +24,16 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
     return chain.otherwise(default)
 
 
-def day_name(names: Sequence[str] = DAY_NAMES) -> Column:
+def day_name(names: Sequence = DAY_NAMES) -> Column:
     """The name of ``order_dow``; a null or impossible weekday is shown as Saturday."""
     weekday = F.col("order_dow")
     return first_match(((weekday == number, name) for number, name in enumerate(names[:-1])), names[-1])
 
 
-def time_slot() -> Column:
+def time_slot(names: Sequence = TIME_SLOTS) -> Column:
     """The slot of ``order_hour_of_day``; a null or impossible hour is shown as night."""
-    hour = F.col("order_hour_of_day")
-    return first_match(((hour.between(*hours), slot) for slot, hours in DAYTIME_SLOTS.items()), NIGHT_SLOT)
+    daytime = (F.col("order_hour_of_day").between(*hours) for hours in DAYTIME_SLOTS.values())
+    return first_match(zip(daytime, names[:-1], strict=True), names[-1])
 
 
 def cohort(first_order_number: Column) -> Column:

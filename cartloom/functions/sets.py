@@ -1,93 +1,146 @@
 """Aggregating sets of departments or aisles without leaving whole-stage code generation.
 
-``collect_set`` keeps one object per group and falls back to sorting after a few groups. When the
-possible members are few and known, a set fits in some 64-bit words and ``bit_or`` merges it in a plain
-hash aggregate, about twice as fast. Both encodings have the same methods.
+``collect_set`` keeps one object per group and falls back to sorting after a few groups. When the possible
+members are few and known, a set fits in some 64-bit words, which ``bit_or`` merges in a plain hash aggregate
+and which cost a few bytes to shuffle. :func:`set_encoding` picks between the two.
 """
 
-from dataclasses import dataclass
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 WORD_BITS = 64
 MAX_BIT_MEMBERS = 512
 
 
-@dataclass(frozen=True)
-class ArraySets:
-    """Sets as arrays, for members that are many or not known in advance."""
+class SetEncoding(ABC):
+    """Holds sets of the values of ``member``, by default the column ``name``, in the columns ``columns``.
+
+    Null is a member like any other.
+    """
+
+    columns: list[str]
 
-    columns = ("members",)
+    def __init__(self, name: str, member: Column | None = None):
+        self.name = name
+        self.member = F.col(name) if member is None else member
 
-    def encode(self, member: str) -> list[Column]:
-        """One member, in the form that :meth:`collect` aggregates."""
-        return [F.col(member).alias("members")]
+    @abstractmethod
+    def encode(self) -> list[Column]:
+        """A row's member, in the form that :meth:`collect` aggregates."""
 
+    @abstractmethod
     def collect(self) -> list[Column]:
         """Aggregates that gather encoded members into a set; equal sets get equal values."""
-        return [F.sort_array(F.collect_set("members")).alias("members")]
 
+    @abstractmethod
     def union(self) -> list[Column]:
         """Aggregates that merge sets."""
-        return [F.sort_array(F.array_distinct(F.flatten(F.collect_set("members")))).alias("members")]
 
+    @abstractmethod
     def size(self) -> Column:
-        return F.size("members").cast("bigint")
+        """The number of members."""
 
+    @abstractmethod
     def members(self) -> Column:
         """The set as an ascending array."""
-        return F.col("members")
 
+    @abstractmethod
+    def explode(self, rows: DataFrame, and_null: bool = False) -> DataFrame:
+        """Each row once per member, as the column ``name``, and if asked once more with null."""
+
+
+class ArraySets(SetEncoding):
+    """Sets as arrays, for members that are many or not known in advance."""
+
+    def __init__(self, name: str, member: Column | None = None):
+        super().__init__(name, member)
+        self._set = f"{name}_set"
+        self.columns = [self._set]
+
+    def encode(self) -> list[Column]:
+        return [self.member.alias(self._set)]
+
+    def collect(self) -> list[Column]:
+        values = F.collect_set(self._set)
+        complete = F.when(F.bool_or(F.isnull(self._set)), F.concat(values, F.lit([None]))).otherwise(values)
+        return [F.sort_array(complete).alias(self._set)]
+
+    def union(self) -> list[Column]:
+        return [F.sort_array(F.array_distinct(F.flatten(F.collect_set(self._set)))).alias(self._set)]
+
+    def size(self) -> Column:
+        return F.size(self._set).cast("bigint")
+
+    def members(self) -> Column:
+        return F.col(self._set)
+
+    def explode(self, rows: DataFrame, and_null: bool = False) -> DataFrame:
+        return rows.withColumn(self.name, F.explode(F.concat(self._set, F.lit([None])) if and_null else self._set))
 
-@dataclass(frozen=True)
-class BitSets:
-    """Sets as bits: bit ``i`` of word ``w`` stands for ``values[64 * w + i]``."""
 
-    values: tuple
-    value_type: str
+class BitSets(SetEncoding):
+    """Sets as bits: bit ``i`` of word ``w`` stands for ``values[64 * w + i]``. Values ascend, null first."""
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return tuple(f"members_{start // WORD_BITS}" for start in range(0, len(self.values), WORD_BITS))
+    def __init__(self, name: str, member: Column | None, values: Sequence, value_type: DataType):
+        super().__init__(name, member)
+        self.values = list(values)
+        self.value_type = value_type
+        self._starts = range(0, len(values), WORD_BITS)
+        self.columns = [f"{name}_bits_{start}" for start in self._starts]
 
-    def encode(self, member: str) -> list[Column]:
-        index = (F.array_position(self._values(), F.col(member)) - 1).cast("int")
+    def encode(self) -> list[Column]:
+        index = F.zeroifnull(F.array_position(self._literal(self.values), self.member) - 1).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), index % WORD_BITS)
         return [
-            F.when(F.floor(index / WORD_BITS) == word, bit).otherwise(0).alias(name)
-            for word, name in enumerate(self.columns)
+            F.when(index.between(start, start + WORD_BITS - 1), bit).otherwise(0).alias(word)
+            for start, word in zip(self._starts, self.columns, strict=True)
         ]
 
     def collect(self) -> list[Column]:
         return self.union()
 
     def union(self) -> list[Column]:
-        return [F.bit_or(name).alias(name) for name in self.columns]
+        return [F.bit_or(word).alias(word) for word in self.columns]
 
     def size(self) -> Column:
-        return sum(F.bit_count(name).cast("bigint") for name in self.columns)
+        return sum(F.bit_count(word).cast("bigint") for word in self.columns)
 
     def members(self) -> Column:
-        words = F.array(*self.columns)
-        return F.filter(
-            self._values(),
-            lambda _, index: F.getbit(words[(index / WORD_BITS).cast("int")], index % WORD_BITS) == 1,
+        def held(start: int, word: str) -> Column:
+            values = self._literal(self.values[start : start + WORD_BITS])
+            return F.filter(values, lambda _, bit: F.getbit(word, bit) == 1)
+
+        return F.concat(*map(held, self._starts, self.columns))
+
+    def explode(self, rows: DataFrame, and_null: bool = False) -> DataFrame:
+        # A bit in one more word points past the values, where the lookup gives null.
+        words = F.array(*self.columns, *([F.lit(1)] if and_null else []))
+        return (
+            rows.select("*", F.posexplode(words).alias("word_number", "word"))
+            .withColumn("bit", F.explode(F.expr(f"sequence(0, {min(len(self.values), WORD_BITS) - 1})")))
+            .where("getbit(word, bit) = 1")
+            .withColumn(self.name, F.get(self._literal(self.values), F.expr(f"word_number * {WORD_BITS} + bit")))
+            .drop("word_number", "word", "bit")
         )
 
-    def _values(self) -> Column:
-        return F.lit(list(self.values)).cast(f"array<{self.value_type}>")
+    def _literal(self, values: Sequence) -> Column:
+        plain = [value.asDict() if isinstance(value, Row) else value for value in values]
+        return F.from_json(F.lit(json.dumps(plain)), ArrayType(self.value_type))
 
 
-SetEncoding = ArraySets | BitSets
+def set_encoding(dimension: DataFrame, name: str, member: Column | None = None) -> SetEncoding:
+    """Bits if the dimension turns out to have few values of the member, arrays otherwise."""
+    values = dimension.select(name if member is None else member).distinct()
+    found = [row[0] for row in values.take(MAX_BIT_MEMBERS + 1)]
+    if not 0 < len(found) <= MAX_BIT_MEMBERS:
+        return ArraySets(name, member)
+    return BitSets(name, member, sorted(found, key=_nulls_first), values.schema[0].dataType)
 
 
-def set_encoding(dimension: DataFrame, member: str) -> SetEncoding:
-    """Bits if the dimension turns out to have few values of ``member``, arrays otherwise."""
-    values = dimension.select(member).dropna()
-    rows = values.take(MAX_BIT_MEMBERS + 1)
-    if len(rows) > MAX_BIT_MEMBERS:
-        rows = values.distinct().take(MAX_BIT_MEMBERS + 1)
-    if not 0 < len(rows) <= MAX_BIT_MEMBERS:
-        return ArraySets()
-    return BitSets(tuple(sorted({row[0] for row in rows})), values.dtypes[0][1])
+def _nulls_first(value) -> list[tuple]:
+    return [(part is not None, part) for part in (value if isinstance(value, Row) else [value])]

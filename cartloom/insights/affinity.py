@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import ratio
@@ -11,45 +11,56 @@ from cartloom.functions.sets import ArraySets, set_encoding
 from cartloom.model.star import Model
 from cartloom.operators.graph import connected_components, pagerank
 from cartloom.operators.itemsets import frequent_itemsets
-from cartloom.operators.joins import with_totals
-from cartloom.operators.pairs import both_directions, count_pairs, frequent_pairs
+from cartloom.operators.pairs import both_directions, frequent_pairs, with_margins
 from cartloom.operators.ranking import ranked_top
-from cartloom.reports.cross_selling import basket_mixes
+from cartloom.reports.cross_selling import shared_baskets
 from cartloom.storage.scratch import materialize
 
 
 def aisle_affinity(model: Model, min_orders: int = 100) -> DataFrame:
     """Support, confidence and lift of aisle pairs; a lift above 1 is more than chance would give."""
-    mixes = basket_mixes(model, "aisle_id", ArraySets())
-    # No cell of a row or column of the triangle exceeds its diagonal, which is the aisle's own count.
-    own_counts = {f"orders_{side}": F.max("co_orders").over(Window.partitionBy(f"item_{side}")) for side in "ab"}
-    pairs = (
-        count_pairs(mixes)
-        .withColumns(own_counts)
-        .where((F.col("item_a") < F.col("item_b")) & (F.col("co_orders") >= min_orders))
-    )
-    return with_totals(pairs, mixes.agg(F.sum("baskets").alias("baskets"))).select(
+    pairs = with_margins(shared_baskets(model, set_encoding(model.staging.aisles, "aisle_id")))
+    return pairs.where(F.col("co_orders") >= min_orders).select(
         F.col("item_a").alias("aisle_a"),
         F.col("item_b").alias("aisle_b"),
         "co_orders",
         "orders_a",
         "orders_b",
-        ratio("co_orders", "baskets").alias("support"),
+        ratio("co_orders", "all_baskets").alias("support"),
         ratio("co_orders", "orders_a").alias("confidence_a_to_b"),
         ratio("co_orders", "orders_b").alias("confidence_b_to_a"),
-        _lift(F.col("baskets")),
+        _lift(F.col("all_baskets")),
     )
 
 
 def frequent_aisle_sets(model: Model, min_support: Fraction = Fraction(1, 100)) -> DataFrame:
     """All combinations of aisles, of any size, that at least ``min_support`` of the baskets hold."""
-    sets = set_encoding(model.staging.aisles, "aisle_id")
-    baskets = materialize(model.basket_sets("aisle_id", sets).drop("order_id"), "aisle-baskets")
-    return frequent_itemsets(baskets, sets, min_support).select(
-        F.array_join(F.col("members").cast("array<string>"), ",").alias("aisle_ids"),
-        F.size("members").alias("set_size"),
-        "orders",
-        "support",
+    combinations = _aisle_sets(model, min_support).withColumn("set_size", F.size("members")).where("set_size > 1")
+    return combinations.select(_listed("members").alias("aisle_ids"), "set_size", "orders", "support")
+
+
+def aisle_rules(
+    model: Model, min_support: Fraction = Fraction(1, 100), min_confidence: Fraction = Fraction(1, 2)
+) -> DataFrame:
+    """Rules "a basket with these aisles also has that one", for reminders at the checkout."""
+    found = _aisle_sets(model, min_support)
+    premises = found.selectExpr("members AS premise", "orders AS premise_orders")
+    base_rates = found.where("size(members) = 1").selectExpr("members[0] AS then_aisle_id", "support AS base_rate")
+    confidence = ratio("orders", "premise_orders")
+    return (
+        found.withColumn("then_aisle_id", F.explode("members"))
+        .withColumn("premise", F.array_remove("members", F.col("then_aisle_id")))
+        .join(premises, "premise")
+        .where(F.col("orders") * min_confidence.denominator >= F.col("premise_orders") * min_confidence.numerator)
+        .join(base_rates, "then_aisle_id")
+        .select(
+            _listed("premise").alias("if_aisle_ids"),
+            "then_aisle_id",
+            "orders",
+            "support",
+            confidence.alias("confidence"),
+            ratio(confidence, "base_rate").alias("lift"),
+        )
     )
 
 
@@ -104,11 +115,20 @@ def product_centrality(model: Model, min_orders: int = 5, iterations: int = 20)
     return pagerank(links, "co_orders", iterations).withColumnRenamed("node", "product_id")
 
 
+def _aisle_sets(model: Model, min_support: Fraction) -> DataFrame:
+    sets = set_encoding(model.staging.aisles, "aisle_id")
+    return frequent_itemsets(materialize(model.basket_sets(sets).drop("order_id"), "aisle-baskets"), sets, min_support)
+
+
+def _listed(ids: str) -> Column:
+    return F.array_join(F.col(ids).cast("array<string>"), ",")
+
+
 def _product_baskets(model: Model) -> DataFrame:
     """A basket holds each product once, so none is larger than the catalogue."""
-    return materialize(model.basket_sets("product_id", ArraySets()), "product-baskets")
+    return materialize(model.basket_sets(ArraySets("product_id")).toDF("order_id", "members"), "product-baskets")
 
 
-def _lift(baskets):
+def _lift(baskets: Column) -> Column:
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     return ratio(F.col("co_orders").cast("double") * baskets, expected).alias("lift")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import ratio
 from cartloom.model.star import Model
+from cartloom.operators.joins import stack
 from cartloom.operators.ranking import values_at_ranks
 from cartloom.operators.sequences import BLOCK_LENGTH, with_running_totals
 from cartloom.storage.scratch import materialize
@@ -16,7 +17,8 @@ def repurchase_cycle(model: Model, block_length: int = BLOCK_LENGTH) -> DataFram
     Histories are handled in blocks of order numbers, so a shared account that buys the same bag in
     millions of orders is spread over the cluster like everyone else.
     """
-    purchases = _dated_purchases(model, block_length)
+    calendar = with_running_totals(_visits(model), ["user_id"], "order_number", {"day": "gap"}, block_length)
+    purchases = calendar.withColumn("product_id", F.explode("products"))
     histogram = materialize(
         _within_blocks(purchases)
         .unionByName(_across_blocks(purchases))
@@ -39,44 +41,42 @@ def repurchase_cycle(model: Model, block_length: int = BLOCK_LENGTH) -> DataFram
     return totals.join(model.lookup(medians), "product_id")
 
 
-def _dated_purchases(model: Model, block_length: int) -> DataFrame:
-    """Each line with its customer, order number, block, and the day on that customer's calendar."""
+def _visits(model: Model) -> DataFrame:
+    """One row per customer and order number, with or without lines: its ``gap`` and its distinct ``products``."""
     visit = ["user_id", "order_number"]
-    orders = model.staging.orders.where("user_id IS NOT NULL")
-    gaps = orders.groupBy(*visit).agg(F.greatest(F.max("days_since_prior_order"), F.lit(0.0)).alias("gap"))
-    calendar = with_running_totals(gaps, ["user_id"], "order_number", {"day": "gap"}, block_length)
-    dated_orders = orders.select("order_id", *visit).join(calendar.drop("gap"), visit)
-    return model.listed_lines().join(materialize(dated_orders, "calendar"), "order_id")
+    events = [model.staging.orders.select(*visit, "days_since_prior_order"), model.fact.select(*visit, "product_id")]
+    visits = (
+        stack(events, fill_missing=True)
+        .where("user_id IS NOT NULL")
+        .groupBy(*visit)
+        .agg(
+            F.greatest(F.max("days_since_prior_order"), F.lit(0.0)).alias("gap"),
+            F.collect_set("product_id").alias("products"),
+        )
+    )
+    return materialize(visits, "visits")
 
 
 def _within_blocks(purchases: DataFrame) -> DataFrame:
     """The intervals inside each block. A customer with a single block counts as a buyer at their first."""
-    return (
-        purchases.groupBy("user_id", "product_id", "block", "spans_blocks")
-        .agg(F.sort_array(F.collect_set(F.struct("order_number", "day")))["day"].alias("dates"))
-        .select("product_id", "spans_blocks", "dates", F.posexplode("dates").alias("index", "day"))
-        .where("index > 0")
-        .select(
-            "product_id",
-            (F.col("day") - F.get("dates", F.col("index") - 1)).alias("days"),
-            F.expr("index = 1 AND NOT spans_blocks").alias("counts_buyer"),
-        )
-    )
+    history = Window.partitionBy("user_id", "block", "product_id").orderBy("order_number")
+    is_first_interval = F.lag("day", 2).over(history).isNull()
+    return purchases.select(
+        "product_id",
+        (F.col("day") - F.lag("day").over(history)).alias("days"),
+        (is_first_interval & ~F.col("spans_blocks")).alias("counts_buyer"),
+    ).where("days IS NOT NULL")
 
 
 def _across_blocks(purchases: DataFrame) -> DataFrame:
     """For long histories: the interval that leads into each block, and one row that counts the buyer."""
-    history = Window.partitionBy("user_id", "product_id")
-    previous = F.lag("last_day").over(history.orderBy("block"))
-    returned = (F.count("*").over(history) > 1) | F.col("repeats")
+    history = Window.partitionBy("user_id", "product_id").orderBy("block")
+    previous = F.lag("last_day").over(history)
+    returned = F.lead("block").over(history).isNotNull() | F.col("repeats")
     return (
         purchases.where("spans_blocks")
         .groupBy("user_id", "product_id", "block")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            (F.min("order_number") != F.max("order_number")).alias("repeats"),
-        )
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), (F.count("*") > 1).alias("repeats"))
         .select(
             "product_id",
             (F.col("first_day") - previous).alias("days"),

@@ -1,22 +1,21 @@
-"""Dashboard measures under filters, and the cubes and matrices that spare a dashboard tool the fact."""
+"""Dashboard measures under filters, and the top lists and matrices that spare a dashboard tool the fact."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.functions.labels import DAY_NAMES, TIME_SLOTS, day_name, label_position, time_slot
+from cartloom.functions.labels import DAY_NAMES, day_name, time_slot
 from cartloom.functions.ratios import percent, ratio, rounded_percent
-from cartloom.model.star import Model, line_totals
-from cartloom.operators.joins import stack, with_totals
-from cartloom.operators.pairs import both_directions, count_pairs
+from cartloom.model.star import Model
+from cartloom.model.totals import line_totals
+from cartloom.operators.joins import with_totals
+from cartloom.operators.pairs import both_directions
 from cartloom.operators.ranking import descending_then, ranked_top
-from cartloom.reports.cross_selling import department_mixes
+from cartloom.reports.cross_selling import shared_baskets
 from cartloom.reports.products import figures_of_all
-
-_CELLS = list(product(DAY_NAMES, TIME_SLOTS))
+from cartloom.reports.segments import segmented_customers
 
 
 @dataclass(frozen=True)
@@ -28,6 +27,11 @@ class Filters:
     total_orders: tuple[int, int] | None = None
 
 
+def repurchase_rate(reorders: Column | str = "reorders", flagged: Column | str = "flag_count") -> Column:
+    """A dashboard shows a blank, not a zero, where nothing was reordered."""
+    return ratio(F.nullifzero(reorders), flagged)
+
+
 def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filters()) -> DataFrame:
     """All ten measures per group of any fact columns, ``day_name`` or ``time_slot``.
 
@@ -52,7 +56,7 @@ def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filt
         F.col("items").alias("nb_articles"),
         ratio("items", orders).alias("taille_panier"),
         buyers,
-        _repurchase_rate().alias("taux_reachat"),
+        repurchase_rate().alias("taux_reachat"),
         F.concat(rate_pct.cast("decimal(4,1)").cast("string"), F.lit("%")).alias("taux_reachat_fmt"),
         "nb_produits_actifs",
         F.col("aisle_range").alias("nb_produits_par_rayon"),
@@ -61,43 +65,6 @@ def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filt
     )
 
 
-def measures_cube(model: Model) -> DataFrame:
-    """The dashboard's cards for every choice of department, day and time slot; null stands for all.
-
-    A cube with three distinct counts would copy each line 32 times. Instead, each order, customer and
-    product gets a bit mask of the 28 day-and-slot cells in which it occurs, and counts for every choice
-    whose cells meet that mask.
-    """
-    choices = list(product([None, *DAY_NAMES], [None, *TIME_SLOTS]))
-    masks = [
-        sum(1 << bit for bit, cell in enumerate(_CELLS) if day in (None, cell[0]) and slot in (None, cell[1]))
-        for day, slot in choices
-    ]
-    sums = ", ".join(f"sum(CASE WHEN cells & {mask} = 0 THEN 0 ELSE amount END)" for mask in masks)
-    days, slots = (F.lit(list(labels)) for labels in zip(*choices, strict=True))
-    figures = ["order_id", "user_id", "product_id", "items", "reorders", "flag_count"]
-    return (
-        _amounts_by_cells(model)
-        .groupBy("figure", "department")
-        .agg(F.expr(f"array({sums})").alias("amounts"))
-        .select("figure", "department", F.posexplode("amounts").alias("choice", "amount"))
-        .groupBy("department", "choice")
-        .agg(*(F.sum(F.when(F.col("figure") == name, F.col("amount")).otherwise(0)).alias(name) for name in figures))
-        .where("items > 0")
-        .select(
-            "department",
-            F.get(days, "choice").alias("day_name"),
-            F.get(slots, "choice").alias("time_slot"),
-            F.col("order_id").alias("nb_commandes"),
-            F.col("user_id").alias("nb_clients_actifs"),
-            F.col("product_id").alias("nb_produits_actifs"),
-            F.col("items").alias("nb_articles"),
-            ratio("items", "order_id").alias("taille_panier"),
-            _repurchase_rate().alias("taux_reachat"),
-        )
-    )
-
-
 def top_products_by_slot(model: Model, limit: int = 20) -> DataFrame:
     """The best sellers of each department in each time slot."""
     figures = figures_of_all(model, time_slot().alias("time_slot"))
@@ -116,16 +83,22 @@ def department_day_matrix(model: Model) -> DataFrame:
     """The reorder rate with a row per department, a column per weekday and one for all its lines."""
 
     def rate(included: Column) -> Column:
-        return _repurchase_rate(*(F.sum(F.when(included, F.col(name))) for name in ("reorders", "flag_count")))
+        return repurchase_rate(*(F.sum(F.when(included, F.col(name))) for name in ("reorders", "flag_count")))
 
     weekdays = [rate(F.col("order_dow") == number).alias(name.lower()) for number, name in enumerate(DAY_NAMES)]
     cells = model.fact.groupBy("department", "order_dow").agg(*line_totals())
     return cells.groupBy("department").agg(*weekdays, rate(F.lit(True)).alias("all_days"))
 
 
+def customer_scatter(model: Model, band_pct: int = 5) -> DataFrame:
+    """Customers by segment, number of orders and band of reorder rate: a scatter plot of any customer base."""
+    band = (F.floor(F.col("reorder_rate") * (100 / band_pct)) * band_pct).alias("reorder_rate_from_pct")
+    return segmented_customers(model).groupBy("segment", "total_orders", band).agg(F.count("*").alias("nb_clients"))
+
+
 def co_purchase_matrix(model: Model) -> DataFrame:
     """The baskets that any two departments share, zeros included; the diagonal has a department's own."""
-    cells = both_directions(count_pairs(department_mixes(model)))
+    cells = both_directions(shared_baskets(model, model.department_sets).dropna())
     co_orders = F.zeroifnull(F.try_element_at("shared", "column_department"))
     return (
         cells.groupBy(F.col("item_a").alias("row_department"))
@@ -141,11 +114,6 @@ def co_purchase_matrix(model: Model) -> DataFrame:
     )
 
 
-def _repurchase_rate(reorders: Column | str = "reorders", flagged: Column | str = "flag_count") -> Column:
-    """A dashboard shows a blank, not a zero, where nothing was reordered."""
-    return ratio(F.nullifzero(reorders), flagged)
-
-
 def _filtered_fact(model: Model, filters: Filters) -> DataFrame:
     fact = model.fact.withColumns({"day_name": day_name(), "time_slot": time_slot()})
     if filters.departments is not None:
@@ -160,33 +128,3 @@ def _filtered_fact(model: Model, filters: Filters) -> DataFrame:
         engaged = customers.where(F.col("total_orders").between(*filters.total_orders))
         fact = fact.join(engaged, "user_id", "left_semi")
     return fact
-
-
-def _amounts_by_cells(model: Model) -> DataFrame:
-    """``figure``, ``department`` (null for all), a mask of ``cells`` and the ``amount`` that lies in them."""
-    day, slot = label_position(day_name(), DAY_NAMES) - 1, label_position(time_slot(), TIME_SLOTS) - 1
-    cell = F.call_function("shiftleft", F.lit(1), (day * len(TIME_SLOTS) + slot).cast("int")).alias("cells")
-
-    def and_all(departments: Column) -> Column:
-        return F.explode(F.array_append(departments, F.lit(None).cast("string"))).alias("department")
-
-    def distinct(rows: DataFrame, entity: str) -> DataFrame:
-        masks = rows.groupBy(entity, "department").agg(F.bit_or("cells").alias("cells"))
-        once = F.col(entity).isNotNull().cast("bigint").alias("amount")
-        return masks.select(F.lit(entity).alias("figure"), "department", "cells", once)
-
-    sets = model.department_sets()
-    visits = (
-        model.basket_sets("department", sets)
-        .join(model.staging.orders.select("order_id", "user_id", cell), "order_id")
-        .select("order_id", "user_id", "cells", and_all(sets.members()))
-    )
-    additive = ["items", "reorders", "flag_count"]
-    products = (
-        model.sales.groupBy("product_id", cell)
-        .agg(*line_totals())
-        .join(model.lookup(model.products), "product_id")
-        .select("product_id", "cells", *additive, and_all(F.array("department")))
-    )
-    totals = products.unpivot(["department", "cells"], additive, "figure", "amount")
-    return stack([distinct(visits, "order_id"), distinct(visits, "user_id"), distinct(products, "product_id"), totals])

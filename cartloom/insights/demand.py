@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import SHORT_DAY_NAMES, day_name
 from cartloom.functions.ratios import percent, ratio
-from cartloom.model.star import Model, summed_totals
+from cartloom.model.star import Model
+from cartloom.model.totals import summed_totals
 from cartloom.operators.sequences import with_running_totals
+from cartloom.reports.products import orders_per_product
 from cartloom.storage.scratch import materialize
 
 DAYS_PER_WEEK = 7
@@ -67,9 +69,8 @@ def by_order_number(model: Model) -> DataFrame:
 
 def delisting_candidates(model: Model, min_orders: int = 20) -> DataFrame:
     """Listed products with too few orders to be scored, unsold ones included, beside their aisle's mean."""
-    sold = model.sales.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"))
     weak = materialize(
-        model.products.join(model.lookup(_listed(model, sold)), "product_id", "left")
+        model.products.join(model.lookup(orders_per_product(model)), "product_id", "left")
         .fillna(0, ["orders"])
         .withColumn("aisle_mean_orders", F.avg("orders").over(Window.partitionBy("aisle_id")))
         .where(F.col("orders") < min_orders),
@@ -90,10 +91,6 @@ def delisting_candidates(model: Model, min_orders: int = 20) -> DataFrame:
     return candidates.select(*names, *counts, "aisle_mean_orders")
 
 
-def _listed(model: Model, rows: DataFrame) -> DataFrame:
-    return rows.join(model.lookup(model.products.select("product_id")), "product_id", "left_semi")
-
-
 def _orders_by(model: Model, *columns: str) -> DataFrame:
     return model.baskets.groupBy(*columns).agg(
         F.count_distinct("order_id").alias("orders"), F.sum("items").alias("items")

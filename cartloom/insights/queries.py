@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.insights import affinity, campaigns, cycles, dashboard, demand, estimates
+from cartloom.insights import affinity, campaigns, cube, cycles, dashboard, demand, estimates, loyalty
 from cartloom.model.star import Model
 
 # The dashboard's opening view: fresh food, bought in the morning by established customers.
@@ -25,7 +25,7 @@ def bi_measures_filtered(
 
 def bi_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's cards for every choice of department, day and time slot, with exact totals."""
-    return dashboard.measures_cube(Model.read(spark, data_dir))
+    return cube.measures_cube(Model.read(spark, data_dir))
 
 
 def bi_top_products_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,21 @@ def bi_co_purchase_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.co_purchase_matrix(Model.read(spark, data_dir))
 
 
+def bi_customer_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by segment, number of orders and band of reorder rate, for the dashboard's scatter plot."""
+    return dashboard.customer_scatter(Model.read(spark, data_dir))
+
+
+def orders_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by hour of the day, including those without a weekday."""
+    return demand.orders_per_hour(Model.read(spark, data_dir))
+
+
+def orders_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by weekday with short day names, including those without an hour."""
+    return demand.orders_per_weekday(Model.read(spark, data_dir))
+
+
 def kpi_week_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand over the hours of the week with its peaks ranked, for staffing and restocking."""
     return demand.week_peaks(Model.read(spark, data_dir))
@@ -63,6 +78,21 @@ def product_repurchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.repurchase_cycle(Model.read(spark, data_dir))
 
 
+def reorder_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reorder rate at each position in the basket, to place suggestions where habit ends."""
+    return loyalty.by_cart_position(Model.read(spark, data_dir))
+
+
+def product_trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each product's first-time buyers who buy it again, to choose products worth sampling."""
+    return loyalty.trial_conversion(Model.read(spark, data_dir))
+
+
+def first_basket_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often new customers reach a fifth order, by the departments in their first, for welcome offers."""
+    return loyalty.first_basket_retention(Model.read(spark, data_dir))
+
+
 def segment_department_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments that each segment buys more or less than the average."""
     return campaigns.segment_department_mix(Model.read(spark, data_dir))
@@ -88,6 +118,11 @@ def frequent_aisle_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.frequent_aisle_sets(Model.read(spark, data_dir))
 
 
+def aisle_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that tell from the aisles of a basket which other aisle it usually has, for checkout reminders."""
+    return affinity.aisle_rules(Model.read(spark, data_dir))
+
+
 def bought_together_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most strongly bought with each product."""
     return affinity.bought_together(Model.read(spark, data_dir))

@@ -1,77 +1,63 @@
 """Products that a customer has never bought but is likely to want.
 
-The model is a linear autoencoder (Steck, "Embarrassingly shallow autoencoders for sparse data", 2019)
-whose inputs are a few anchors, the most widely bought products. For every product, a ridge regression
-predicts who buys it from the anchors that they buy. It needs nothing but each product's buyers in common
-with each anchor, so fitting takes one pass, and the model does not grow with the number of customers.
+Customers who shop in the same aisles tend to like the same products. k-means learns such taste groups from
+everyone's history, each group ranks the whole range by how many of its members buy a product, and a customer
+gets the first products of their group's ranking that they lack. The work is linear in the history: no
+customer is compared with another, and none is scored against every product.
 """
 
-import math
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.learning.history import held_out_purchases, past_purchases
-from cartloom.operators.arrow import ship_with_tasks
-from cartloom.operators.joins import stack
-from cartloom.operators.ranking import descending_then, ranked_top
+from cartloom.operators.sizes import broadcast_if_small
 from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
 from cartloom.storage.tables import literal_rows
 
-ship_with_tasks(__name__)
-
-ANCHORS = 128
-RIDGE_PER_CUSTOMER = 0.1
-# Weights are broadcast for about this many products at a time (50 MB); a larger catalogue takes more passes.
-PRODUCTS_PER_PASS = 100_000
-PRODUCTS_PER_BLOCK = 512
-
-_OVERLAPS = "product_id bigint, overlaps array<bigint>"
-_RECOMMENDATIONS = "user_id bigint, rk int, product_id bigint, score double"
-
-ProductRows = tuple[np.ndarray, np.ndarray]
-
-
-def recommend(staging: Staging, per_user: int = 10, products_per_pass: int = PRODUCTS_PER_PASS) -> DataFrame:
-    """For each customer, the best-scoring of all the products that others bought and they did not."""
-    listed = past_purchases(staging).join(staging.products, "product_id", "left_semi")
-    owned = materialize(listed.groupBy("user_id").agg(F.collect_set("product_id").alias("products")), "owned")
-    buyers = owned.select(F.explode("products").alias("product_id")).groupBy("product_id").count()
-    popular = buyers.orderBy(*descending_then("count", "product_id")).take(ANCHORS)
-    if not popular:
-        return literal_rows(owned.sparkSession, [], _RECOMMENDATIONS)
-    anchors = np.sort([row.product_id for row in popular])
-
-    overlaps = materialize(
-        owned.mapInArrow(lambda batches: _summed(_overlaps(batch, anchors) for batch in batches), _OVERLAPS)
-        .repartition("product_id")
-        .mapInArrow(lambda batches: _summed(map(_product_rows, batches)), _OVERLAPS),
-        "overlaps",
+AISLE_FEATURES = 1024
+ITERATIONS = 8
+
+
+def recommend(staging: Staging, per_user: int = 10, groups: int = 32, seed: int = 5) -> DataFrame:
+    """For each customer, the best ``per_user`` of all the products that others bought and they did not.
+
+    The ``score`` is the share of their group that buys the product, as if the group had one more member who
+    is the average of all customers. That orders the products that no real member buys, too.
+    """
+    histories = _histories(staging)
+    if histories.isEmpty():
+        return literal_rows(histories.sparkSession, [], "user_id bigint, rk int, product_id bigint, score double")
+    profiles = HashingTF(inputCol="aisles", outputCol="features", numFeatures=AISLE_FEATURES).transform(histories)
+    learner = KMeans(k=groups, seed=seed, maxIter=ITERATIONS, distanceMeasure="cosine", predictionCol="taste")
+    fitted = learner.fit(profiles)
+    customers, members = fitted.transform(profiles), fitted.summary.clusterSizes
+
+    appeal = materialize(
+        customers.select("taste", F.explode("products").alias("product_id"))
+        .groupBy("taste", "product_id")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("all_buyers", F.sum("buyers").over(Window.partitionBy("product_id"))),
+        "appeal",
+    )
+    overall = appeal.select("product_id", "all_buyers").distinct()
+    rankings = appeal.groupBy("taste").agg(_ranking("buyers", "all_buyers").alias("ranking"))
+    overall_ranking = overall.agg(_ranking("all_buyers")).scalar()
+
+    # At worst a customer owns the very top of a ranking, so this many entries always hold enough others.
+    enough = F.size("products") + per_user
+    offers = F.concat(F.slice("ranking", 1, enough), F.slice(overall_ranking, 1, enough))
+    picks = F.slice(F.array_except(offers, "products"), 1, per_user)
+    score = (F.zeroifnull("buyers") + F.col("all_buyers") / sum(members)) / (F.get(F.lit(members), "taste") + 1)
+    return (
+        customers.join(broadcast_if_small(rankings, appeal), "taste")
+        .select("user_id", "taste", F.posexplode(picks).alias("place", "product_id"))
+        .join(broadcast_if_small(appeal.drop("all_buyers"), appeal), ["taste", "product_id"], "left")
+        .join(broadcast_if_small(overall, appeal), "product_id")
+        .select("user_id", (F.col("place") + 1).alias("rk"), "product_id", score.alias("score"))
     )
-    ids, gram = _product_rows(overlaps.where(F.col("product_id").isin(anchors.tolist())).toArrow())
-    ridge = RIDGE_PER_CUSTOMER * owned.count() * np.eye(len(anchors))
-    inverse = np.linalg.inv(gram[np.argsort(ids)] + ridge)
-
-    def best_among(products: DataFrame) -> DataFrame:
-        weights = _weights(*_product_rows(products.toArrow()), anchors, inverse)
-        shared = owned.sparkSession.sparkContext.broadcast(weights)
-        return owned.mapInArrow(
-            lambda batches: (_best(batch, anchors, *shared.value, per_user) for batch in batches),
-            _RECOMMENDATIONS,
-        )
-
-    passes = math.ceil(overlaps.count() / products_per_pass)
-    if passes == 1:
-        return best_among(overlaps)
-    part = F.pmod(F.xxhash64("product_id"), F.lit(passes))
-    finalists = stack(materialize(best_among(overlaps.where(part == n)), "finalists") for n in range(passes))
-    best = ranked_top(finalists.drop("rk"), per_user, descending_then("score", "product_id"), ["user_id"])
-    return best.select("user_id", "rk", "product_id", "score")
 
 
 def evaluate(recommendations: DataFrame, staging: Staging) -> DataFrame:
@@ -84,89 +70,16 @@ def evaluate(recommendations: DataFrame, staging: Staging) -> DataFrame:
     )
 
 
-def _holdings(batch: pa.RecordBatch, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and product of everything a batch of customers owns, and their matrix of owned anchors."""
-    products = batch["products"].flatten().to_numpy()
-    rows = np.repeat(np.arange(len(batch)), batch["products"].value_lengths().to_numpy())
-    is_anchor = np.isin(products, anchors)
-    profiles = np.zeros((len(batch), len(anchors)), dtype=bool)
-    profiles[rows[is_anchor], np.searchsorted(anchors, products[is_anchor])] = True
-    return rows, products, profiles
+def _histories(staging: Staging) -> DataFrame:
+    """Each customer's distinct ``products``, which are at most the catalogue, and the aisle of each."""
+    aisle = F.coalesce(F.col("aisle_id").cast("string"), F.lit("unknown")).alias("aisle")
+    catalog = broadcast_if_small(staging.products.select("product_id", aisle), staging.products)
+    owned = past_purchases(staging).distinct().join(catalog, "product_id")
+    lists = [F.collect_list("product_id").alias("products"), F.collect_list("aisle").alias("aisles")]
+    return materialize(owned.groupBy("user_id").agg(*lists), "histories")
 
 
-def _overlaps(batch: pa.RecordBatch, anchors: np.ndarray) -> ProductRows:
-    rows, products, profiles = _holdings(batch, anchors)
-    ids, places = np.unique(products, return_inverse=True)
-    counts = [np.bincount(places[owners[rows]], minlength=len(ids)) for owners in profiles.T.copy()]
-    return ids, np.column_stack(counts)
-
-
-def _product_rows(rows: pa.RecordBatch | pa.Table) -> ProductRows:
-    ids = rows["product_id"].to_numpy()
-    values = pc.list_flatten(rows["overlaps"]).to_numpy()
-    return ids, values.reshape(len(ids), len(values) // max(len(ids), 1))
-
-
-def _summed(parts: Iterable[ProductRows]) -> Iterator[pa.RecordBatch]:
-    """Add up the rows of equal products; a task never holds more than one row per product."""
-    ids, totals = np.empty(0, dtype=np.int64), 0
-    for part_ids, counts in parts:
-        merged = np.union1d(ids, part_ids)
-        grown = np.zeros((len(merged), counts.shape[1]), dtype=np.int64)
-        grown[np.searchsorted(merged, ids)] = totals
-        np.add.at(grown, np.searchsorted(merged, part_ids), counts)
-        ids, totals = merged, grown
-    if len(ids):
-        starts = np.arange(0, totals.size + 1, totals.shape[1], dtype=np.int32)
-        yield pa.record_batch({"product_id": ids, "overlaps": pa.ListArray.from_arrays(starts, totals.ravel())})
-
-
-def _weights(ids: np.ndarray, overlaps: np.ndarray, anchors: np.ndarray, inverse: np.ndarray) -> ProductRows:
-    """Each product's regression weights, the strongest products first."""
-    weights = overlaps.reshape(len(ids), len(anchors)) @ inverse
-    # An anchor must not predict itself; this is the closed form with its own weight held at zero.
-    is_anchor = np.isin(ids, anchors)
-    constrained = np.eye(len(anchors)) - inverse / np.diag(inverse)[:, None]
-    weights[is_anchor] = constrained[np.searchsorted(anchors, ids[is_anchor])]
-    order = np.lexsort((ids, -np.linalg.norm(weights, axis=1)))
-    return ids[order], weights[order].astype(np.float32)
-
-
-def _best(
-    batch: pa.RecordBatch, anchors: np.ndarray, ids: np.ndarray, weights: np.ndarray, per_user: int
-) -> pa.RecordBatch:
-    """Each customer's exact top products. A block is skipped for those whose list it cannot enter."""
-    rows, products, profiles = _holdings(batch, anchors)
-    # A trace of every anchor leaves a customer who owns none with what appeals most widely.
-    tastes = profiles.astype(np.float32) + np.float32(1 / len(anchors))
-    sorter = np.argsort(ids)
-    offered = np.isin(products, ids)
-    rows, places = rows[offered], sorter[np.searchsorted(ids, products[offered], sorter=sorter)]
-
-    best_scores = np.full((len(batch), per_user), -np.inf, dtype=np.float32)
-    best_places = np.zeros((len(batch), per_user), dtype=np.int64)
-    for start in range(0, len(ids), PRODUCTS_PER_BLOCK):
-        block = weights[start : start + PRODUCTS_PER_BLOCK]
-        hopeful = tastes @ block.max(axis=0) > best_scores.min(axis=1)
-        if not hopeful.any():
-            continue
-        scores = tastes[hopeful] @ block.T
-        held = hopeful[rows] & (places >= start) & (places < start + len(block))
-        scores[np.cumsum(hopeful)[rows[held]] - 1, places[held] - start] = -np.inf
-        pool = np.hstack([best_scores[hopeful], scores])
-        picks = np.argpartition(-pool, per_user - 1, axis=1)[:, :per_user]
-        kept = np.take_along_axis(best_places[hopeful], np.minimum(picks, per_user - 1), axis=1)
-        best_places[hopeful] = np.where(picks < per_user, kept, picks - per_user + start)
-        best_scores[hopeful] = np.take_along_axis(pool, picks, axis=1)
-
-    order = np.lexsort((best_places, -best_scores))
-    best_scores, best_places = (np.take_along_axis(best, order, axis=1) for best in (best_scores, best_places))
-    user, rank = np.nonzero(np.isfinite(best_scores))
-    return pa.record_batch(
-        {
-            "user_id": batch["user_id"].to_numpy()[user],
-            "rk": (rank + 1).astype(np.int32),
-            "product_id": ids[best_places[user, rank]],
-            "score": best_scores[user, rank].astype(np.float64),
-        }
-    )
+def _ranking(*counts: str) -> Column:
+    """An aggregate: the product ids by descending counts."""
+    entry = F.struct(*((-F.col(count)).alias(count) for count in counts), "product_id")
+    return F.sort_array(F.collect_list(entry))["product_id"]

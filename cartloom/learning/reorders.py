@@ -21,6 +21,7 @@ from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
 
 ROC_BINS = 1000
+HABIT_COUNTS = ("visits", "past_orders", "latest_orders", "previous_age", "oldest_age")
 
 
 def predict(staging: Staging) -> DataFrame:
@@ -30,12 +31,13 @@ def predict(staging: Staging) -> DataFrame:
     then = _features(earlier, F.col("visits") - 1, F.col("previous_age") - 1, F.col("oldest_age"))
     now = _features(F.col("past_orders"), F.col("visits"), F.col("newest_age"), F.col("oldest_age") + 1)
     label = (F.col("latest_orders") > 0).cast("double").alias("label")
-    examples = habits.where(earlier > 0)
+    # Habits are a few small counts, so equal ones are merged and the solver's passes read little.
+    examples = materialize(habits.where(earlier > 0).groupBy(*HABIT_COUNTS).count(), "examples")
     if examples.isEmpty():
         log_odds = now[0]
     else:
-        learner = LogisticRegression(maxIter=25, tol=1e-4, regParam=1e-4)
-        log_odds = linear_score(learner.fit(examples.select(label, feature_vector(then))), now)
+        learner = LogisticRegression(maxIter=25, tol=1e-4, regParam=1e-4, weightCol="count")
+        log_odds = linear_score(learner.fit(examples.select(label, "count", feature_vector(then))), now)
     return habits.where("has_next").select(
         "user_id", "product_id", "past_orders", (1 / (1 + F.exp(-log_odds))).alias("probability")
     )

@@ -37,12 +37,15 @@ def customer_sums(
     items, earlier, days = F.col("items"), F.col("earlier_items"), F.col("days_since_prior_order")
     # A basket of b lines adds b for each of them, so one that grows from a to a + b adds b * (b + 2a).
     basket_growth = items.cast("double") * (items + 2 * earlier) * F.coalesce("copies", F.lit(1))
+    # Only the few orders with several rows need a distinct count; the others are simply counted.
+    single = F.expr("count_if(earlier_items = 0 AND copies IS NULL)")
+    others = F.expr("count(DISTINCT CASE WHEN earlier_items = 0 AND copies > 1 THEN order_id END)")
     return (
         order_totals.join(repeated, order_key, "left")
         .join(orders, order_key)
         .groupBy(*scope, "user_id")
         .agg(
-            F.expr("count(DISTINCT order_id) FILTER (WHERE earlier_items = 0)").alias("total_orders"),
+            (single + others).alias("total_orders"),
             F.sum(items).alias("total_items"),
             F.sum(basket_growth).alias("basket_sum"),
             F.sum(days * items).alias("day_sum"),

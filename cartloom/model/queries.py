@@ -1,14 +1,11 @@
 """Entry points for the star schema. Those that write use shared scratch space unless given ``out_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cartloom.model.clustering import cluster_summary, write_clustered_fact
 from cartloom.model.star import Model
 from cartloom.operators.counting import row_counts
 from cartloom.storage.scratch import new_folder
-from cartloom.storage.tables import write_clustered
-
-CLUSTER_KEYS = ("department_id", "order_dow")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +34,6 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def write_fact_clustered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the fact so that reading one department and weekday skips the rest, and summarise each cluster.
-
-    Clusters are ranges of a sort rather than folders, so a dominant department is spread over many files.
-    """
-    fact = Model.read(spark, data_dir).fact
-    folder = out_dir or new_folder(spark, "clustered")
-    stored = write_clustered(fact, folder, "fact_order_lines", CLUSTER_KEYS, ["order_id", "product_id"])
-    return stored.groupBy(*CLUSTER_KEYS).agg(
-        F.count("*").alias("items"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("product_id").alias("products"),
-    )
+    """Store the fact so that reading one department and weekday skips the rest, and summarise each cluster."""
+    stored = write_clustered_fact(Model.read(spark, data_dir), out_dir or new_folder(spark, "clustered"))
+    return cluster_summary(stored)

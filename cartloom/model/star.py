@@ -2,9 +2,12 @@
 
 The fact is every order line inner-joined to its order and its product. Nothing is deduplicated: a line
 whose order was delivered twice counts twice, and the quality checks say so.
+
+Few reports need the wide fact. A model therefore also offers it summed per order and per product, and
+computes those summaries with ids and numbers only: names come from the catalogue after the shuffles.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,16 +16,14 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
 from cartloom.model.customers import customer_columns, customer_sums
-from cartloom.operators.joins import estimated_bytes, is_underspread
+from cartloom.model.totals import LINE_TOTALS, line_totals
+from cartloom.operators.joins import join_null_safe
+from cartloom.operators.sizes import MAX_BROADCAST_BYTES, is_underspread, stored_bytes
 from cartloom.session import run_each
 from cartloom.sources import schemas
 from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
-from cartloom.storage.tables import table_path, write_table
-
-# Up to this size on disk the catalogue is broadcast. A larger one is shuffled, and adaptive execution
-# splits the partitions of best sellers.
-MAX_BROADCAST_CATALOG_BYTES = 16 << 20
+from cartloom.storage.tables import read_table, write_table
 
 ORDER_ATTRIBUTES = ("user_id", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order")
 PRODUCT_ATTRIBUTES = ("product_name", "aisle", "department", "aisle_id", "department_id")
@@ -37,57 +38,27 @@ TABLES = {
 }
 
 
-def line_totals() -> list[Column]:
-    """The figures of a group of lines that can be added up further."""
-    return [
-        F.count("*").alias("items"),
-        F.sum("reordered").alias("flag_sum"),
-        F.count("reordered").alias("flag_count"),
-        F.count_if(F.col("reordered") == 1).alias("reorders"),
-    ]
-
-
-def summed_totals() -> list[Column]:
-    """Roll :func:`line_totals` up to a coarser group."""
-    return [F.sum(name).alias(name) for name in ("items", "flag_sum", "flag_count", "reorders")]
-
-
 class Model:
-    """The fact, its dimensions and two summaries of the fact, as lazy DataFrames over staging tables."""
+    """The fact, its dimensions and its summaries, as lazy DataFrames over staging tables.
+
+    ``computed`` supplies frames by name, such as ``products`` or ``lines``, that are not to be derived.
+    """
 
-    def __init__(self, staging: Staging):
+    def __init__(self, staging: Staging, computed: Mapping[str, DataFrame] | None = None):
         self.staging = staging
         self.scope = staging.scope
         self._computed: set[str] = set()
+        self._adopt(computed or {})
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, folder: str | None = None) -> "Model":
+        """The model of the staging tables in ``data_dir``; see :meth:`Staging.read`."""
         return Model(Staging.read(spark, data_dir, folder))
 
     @property
     def spark(self) -> SparkSession:
         return self.staging.orders.sparkSession
 
-    def keys(self, *columns: str) -> list[str]:
-        """These columns as a join or grouping key, which never reaches across export folders."""
-        return [*self.scope, *columns]
-
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """Mark a frame no larger than the catalogue for broadcast, if the catalogue is small enough."""
-        return F.broadcast(rows) if self._catalog_bytes <= MAX_BROADCAST_CATALOG_BYTES else rows
-
-    def keep(self, *frames: str) -> "Model":
-        """Compute the named frames now and once, for work that reads them several times."""
-        pending = [name for name in frames if name not in self._computed]
-        plans = [(getattr(self, name), name) for name in pending]
-        kept = run_each(self.spark, lambda plan: materialize(*plan), plans)
-        self._adopt(dict(zip(pending, kept, strict=True)))
-        return self
-
-    def keep_summaries(self) -> "Model":
-        """Prepare for many reports: compute what most of them start from."""
-        return self.keep("customers", "baskets", "product_sales")
-
     @cached_property
     def products(self) -> DataFrame:
         """dim_product: the products whose aisle and department exist, with those names."""
@@ -106,83 +77,124 @@ class Model:
     @cached_property
     def customers(self) -> DataFrame:
         """dim_customer: one row per user with a fact row; orders without a user count as one customer."""
-        departments = set_encoding(self.staging.departments, "department_id")
-        totals = self.order_totals("department_id", departments).withColumn("earlier_items", F.lit(0))
+        departments = self.department_id_sets
+        totals = self.order_totals(departments).withColumn("earlier_items", F.lit(0))
         sums = customer_sums(totals, self.staging.orders, departments, self.scope)
         return sums.select(*self.scope, *customer_columns(departments.size()))
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        """fact_order_lines: every line with the attributes of its order and its product."""
+        joined = self.sales.join(self.lookup(self.products), self.keys("product_id"))
+        return joined.select(*self.keys(*FACT_COLUMNS))
+
     @cached_property
     def lines(self) -> DataFrame:
         """All staged lines. Too few to occupy every core, they are spread by order first."""
-        lines, history = self.staging.lines, self.staging[schemas.PRIOR_LINES]
-        if not lines.isStreaming and is_underspread(history.unionByName(self.staging[schemas.TRAIN_LINES])):
-            return lines.repartition(*self.keys("order_id"))
-        return lines
+        lines = self.staging.lines
+        tables = [self.staging[dataset] for dataset in schemas.LINE_DATASETS.values()]
+        return lines.repartition(*self.keys("order_id")) if is_underspread(*tables) else lines
 
     @cached_property
     def sales(self) -> DataFrame:
-        """Lines with their orders. This is the one large shuffle, so it carries no text."""
-        return self.lines.join(self.staging.orders.drop("eval_set"), self.keys("order_id"))
-
-    @cached_property
-    def fact(self) -> DataFrame:
-        """fact_order_lines."""
-        joined = self.sales.join(self.lookup(self.products), self.keys("product_id"))
-        return joined.select(*self.keys(*FACT_COLUMNS))
+        """Lines with their orders. This is the one large shuffle, so it carries no names."""
+        return self.with_orders(self.lines)
 
     @cached_property
     def baskets(self) -> DataFrame:
-        """The fact at order grain: an order's attributes and line totals. An order can have several rows.
-
-        Lines are summed before they meet their orders, which shrinks the shuffle by the basket size.
-        """
-        totals = self.listed_lines().groupBy(*self.keys("order_id")).agg(*line_totals())
-        return totals.join(self.staging.orders.drop("eval_set"), self.keys("order_id"))
+        """The fact per order: its attributes and line totals. An order delivered twice has two rows."""
+        return self.with_orders(self.order_totals())
 
     @cached_property
     def product_sales(self) -> DataFrame:
-        """The fact at product grain: each sold product's attributes and line totals."""
+        """The fact per product: each sold product's attributes and line totals."""
         totals = self.sales.groupBy(*self.keys("product_id")).agg(*line_totals())
         return totals.join(self.lookup(self.products), self.keys("product_id"))
 
+    @cached_property
+    def order_summary(self) -> DataFrame:
+        """The order totals that serve customers, baskets and department reports alike."""
+        return self.order_totals(self.department_id_sets, self.department_sets)
+
+    @cached_property
+    def department_sets(self) -> SetEncoding:
+        """The best way to hold sets of department names."""
+        return set_encoding(self.staging.departments, "department")
+
+    @cached_property
+    def department_id_sets(self) -> SetEncoding:
+        return set_encoding(self.staging.departments, "department_id")
+
+    def keys(self, *columns: str) -> list[str]:
+        """These columns as a join or grouping key, which never reaches across export folders."""
+        return [*self.scope, *columns]
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """Mark a frame no larger than the catalogue for broadcast, if the catalogue is measured to be small.
+
+        A larger one is shuffled, and adaptive execution splits the partitions of best sellers.
+        """
+        return F.broadcast(rows) if self._catalog_bytes <= MAX_BROADCAST_BYTES else rows
+
+    def with_orders(self, rows: DataFrame) -> DataFrame:
+        """Each row once per row of its order, with that order's attributes."""
+        return rows.join(self.staging.orders.drop("eval_set"), self.keys("order_id"))
+
     def listed_lines(self, *product_columns: Column | str) -> DataFrame:
         """The lines whose product is in dim_product, with the given columns of that dimension."""
         catalog = self.products.select(*self.keys("product_id"), *product_columns)
         return self.lines.join(self.lookup(catalog), self.keys("product_id"))
 
-    def order_totals(self, member: str, sets: SetEncoding) -> DataFrame:
-        """Per order id of the listed lines, known or not: their totals and their set of ``member`` values."""
-        lines = self.listed_lines(*sets.encode(member))
-        return lines.groupBy(*self.keys("order_id")).agg(*line_totals(), *sets.collect())
+    def fact_of(self, products: DataFrame) -> DataFrame:
+        """The fact of some rows of dim_product, with any columns added to them. No other line is shuffled."""
+        return self.with_orders(self.lines.join(self.lookup(products), self.keys("product_id")))
+
+    def order_totals(self, *sets: SetEncoding) -> DataFrame:
+        """Per order id of the listed lines, known or not: their totals, and these sets of product attributes.
 
-    def basket_sets(self, member: str, sets: SetEncoding) -> DataFrame:
-        """One row per order of the fact with the set of its products' ``member`` values."""
-        totals = self.order_totals(member, sets).select(*self.keys("order_id"), *sets.columns)
+        Lines are summed before they meet their orders. That shrinks the shuffle by the basket size, and an
+        order with a third of all lines leaves each task as one row.
+        """
+        order = self.keys("order_id")
+        columns = [*order, *LINE_TOTALS, *(column for encoding in sets for column in encoding.columns)]
+        if "order_summary" in self._computed and set(columns) <= set(self.order_summary.columns):
+            return self.order_summary.select(*columns)
+        lines = self.listed_lines(*(column for encoding in sets for column in encoding.encode()))
+        collected = (column for encoding in sets for column in encoding.collect())
+        return lines.groupBy(*order).agg(*line_totals(), *collected)
+
+    def basket_sets(self, sets: SetEncoding) -> DataFrame:
+        """One row per order of the fact, with the set of a product attribute over its lines."""
+        totals = self.order_totals(sets).select(*self.keys("order_id"), *sets.columns)
         return totals.join(self.staging.orders, self.keys("order_id"), "left_semi")
 
-    def department_sets(self) -> SetEncoding:
-        """The best way to hold sets of department names."""
-        return set_encoding(self.staging.departments, "department")
+    def keep(self, *frames: str) -> "Model":
+        """Compute the named frames now and once, for work that reads them several times."""
+        pending = {name: getattr(self, name) for name in frames if name not in self._computed}
+        self._adopt(run_each(self.spark, lambda name: materialize(pending[name], name), pending))
+        return self
+
+    def keep_summaries(self) -> "Model":
+        """Prepare for many reports: two passes over the lines give what most of them start from."""
+        return self.keep("order_summary", "product_sales").keep("customers")
 
     def store(self, out_dir: str) -> "StoredModel":
         """Write the four tables, replacing earlier ones, and return the model that reads them."""
+        # The others join the stored dimension, whose size is a fact even if catalogue ids repeat.
+        products = write_table(self.products, out_dir, "dim_product", self.scope)
+        source = Model(self.staging, {"products": products})
 
-        def write(table: tuple[str, DataFrame]) -> DataFrame:
-            return write_table(table[1], out_dir, table[0], partition_by=self.scope)
+        def write(table: str) -> DataFrame:
+            return write_table(getattr(source, TABLES[table]), out_dir, table, self.scope)
 
-        # The others join the stored dimension, whose size is a fact even if catalogue ids repeat.
-        products = write(("dim_product", self.products))
-        source = Model(self.staging)
-        source._adopt({"products": products})
-        pending = {table: getattr(source, name) for table, name in TABLES.items() if name != "products"}
-        written = dict(zip(pending, run_each(self.spark, write, pending.items()), strict=True))
+        written = run_each(self.spark, write, [table for table in TABLES if table != "dim_product"])
         return StoredModel(self.staging, {"dim_product": products, **written})
 
     @cached_property
     def _catalog_bytes(self) -> int:
         if "products" in self._computed:
-            return estimated_bytes(self.products)
-        return sum(estimated_bytes(self.staging[dataset]) for dataset in schemas.CATALOG_DATASETS)
+            return stored_bytes(self.products)
+        return stored_bytes(*(self.staging[dataset] for dataset in schemas.CATALOG_DATASETS))
 
     def _adopt(self, frames: Mapping[str, DataFrame]) -> None:
         for name, frame in frames.items():
@@ -191,28 +203,18 @@ class Model:
 
 
 class StoredModel(Model):
-    """A model that answers from its four stored tables, and so never joins lines to orders again."""
+    """A model whose reports answer from its four stored tables, and so never join lines to orders again."""
 
     def __init__(self, staging: Staging, tables: Mapping[str, DataFrame]):
-        super().__init__(staging)
+        super().__init__(staging, {name: tables[table] for table, name in TABLES.items()})
         self.tables = dict(tables)
-        self._adopt({name: tables[table] for table, name in TABLES.items()})
-        self._computed.add("sales")
 
     @classmethod
     def open(cls, staging: Staging, model_dir: str) -> "StoredModel":
         """Read the tables that :meth:`Model.store` wrote for this staging layer."""
         derived = Model(staging)
-        tables = {}
-        for table, name in TABLES.items():
-            schema = getattr(derived, name).schema
-            stored = derived.spark.read.schema(schema).parquet(table_path(model_dir, table))
-            tables[table] = stored.select(*schema.names)
-        return cls(staging, tables)
-
-    def only_folders(self, folders: list[str]) -> "StoredModel":
-        chosen = {name: table.where(F.col("folder").isin(folders)) for name, table in self.tables.items()}
-        return StoredModel(self.staging.only_folders(folders), chosen)
+        layouts = {table: getattr(derived, name).schema for table, name in TABLES.items()}
+        return cls(staging, {table: read_table(derived.spark, model_dir, table, layouts[table]) for table in TABLES})
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -222,10 +224,24 @@ class StoredModel(Model):
     def product_sales(self) -> DataFrame:
         return self.fact.groupBy(*self.keys("product_id", *PRODUCT_ATTRIBUTES)).agg(*line_totals())
 
-    def basket_sets(self, member: str, sets: SetEncoding) -> DataFrame:
-        members = self.fact.select(*self.keys("order_id"), *sets.encode(member))
-        return members.groupBy(*self.keys("order_id")).agg(*sets.collect())
-
+    @cached_property
     def department_sets(self) -> SetEncoding:
         # Bits would freeze today's departments into the plan of a view that must follow the tables.
-        return ArraySets()
+        return ArraySets("department")
+
+    def fact_of(self, products: DataFrame) -> DataFrame:
+        product = self.keys("product_id")
+        lines = self.fact.join(self.lookup(products.select(*product)), product, "left_semi")
+        # The attributes settle which lines belong to a product whose id is listed more than once.
+        return join_null_safe(lines, self.lookup(products.distinct()), [*product, *PRODUCT_ATTRIBUTES])
+
+    def basket_sets(self, sets: SetEncoding) -> DataFrame:
+        members = self.fact.select(*self.keys("order_id"), *sets.encode())
+        return members.groupBy(*self.keys("order_id")).agg(*sets.collect())
+
+    def keep_summaries(self) -> "Model":
+        return self.keep("baskets", "product_sales")
+
+    def only_folders(self, folders: Sequence[str]) -> "StoredModel":
+        chosen = {name: table.where(F.col("folder").isin(list(folders))) for name, table in self.tables.items()}
+        return StoredModel(self.staging.only_folders(folders), chosen)

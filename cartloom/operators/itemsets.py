@@ -8,7 +8,7 @@ of baskets, so the job scales with the cluster.
 import math
 from collections.abc import Collection, Iterable, Iterator
 from fractions import Fraction
-from itertools import combinations, groupby, islice
+from itertools import combinations, combinations_with_replacement, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ Itemset = tuple[int, ...]
 def frequent_itemsets(
     baskets: DataFrame, sets: SetEncoding, min_support: Fraction, max_candidates: int = MAX_CANDIDATES
 ) -> DataFrame:
-    """Every set of two or more ``members`` held by ``min_support`` of the baskets, with its ``orders``.
+    """Every set of ``members`` held by ``min_support`` of the baskets, with its ``orders``.
 
     ``baskets`` is a stored table with the columns of ``sets``. Where the vocabulary or a pass is too large
     for its candidates to be broadcast, FP-growth, which shuffles the baskets instead, does the job.
@@ -46,14 +46,17 @@ def frequent_itemsets(
 
 def _level_wise(baskets: DataFrame, sets: BitSets, min_count: int, max_candidates: int) -> DataFrame | None:
     found: dict[Itemset, int] = {}
-    frequent: Collection[Itemset] = {(index,) for index in range(len(sets.values))}
-    while candidates := list(islice(_extensions(frequent), max_candidates + 1)):
+    # The first pass counts all pairs, and each single item as a pair with itself.
+    candidates = list(combinations_with_replacement(range(len(sets.values)), 2))
+    while candidates:
         if len(found) + len(candidates) > max_candidates:
             return None
-        frequent = _count(baskets.select(*sets.columns), candidates, min_count)
-        found.update(frequent)
-    rows = [([sets.values[index] for index in itemset], count) for itemset, count in found.items()]
-    return literal_rows(baskets.sparkSession, rows, f"members array<{sets.value_type}>, orders bigint")
+        counts = _count(baskets.select(*sets.columns), candidates, min_count)
+        found.update(counts)
+        frequent = {itemset for itemset in counts if itemset[0] != itemset[1]}
+        candidates = list(islice(_extensions(frequent), max_candidates + 1))
+    rows = [([sets.values[index] for index in dict.fromkeys(itemset)], count) for itemset, count in found.items()]
+    return literal_rows(baskets.sparkSession, rows, f"members array<{sets.value_type.simpleString()}>, orders bigint")
 
 
 def _extensions(frequent: Collection[Itemset]) -> Iterator[Itemset]:
@@ -98,6 +101,4 @@ def _count_in(batches: Iterable[pa.RecordBatch], candidates: np.ndarray) -> Iter
 def _fp_growth(baskets: DataFrame, total: int, min_count: int) -> DataFrame:
     # FP-growth rounds its threshold up; half a basket less keeps float error from raising it by one.
     model = FPGrowth(itemsCol="members", minSupport=(min_count - 0.5) / max(total, 1)).fit(baskets)
-    return model.freqItemsets.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("members"), F.col("freq").alias("orders")
-    )
+    return model.freqItemsets.select(F.sort_array("items").alias("members"), F.col("freq").alias("orders"))

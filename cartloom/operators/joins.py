@@ -1,4 +1,4 @@
-"""Joining and stacking DataFrames, and the size check behind every broadcast."""
+"""Joining and stacking DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,21 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark does not cut a scan into splits smaller than this (the default of spark.sql.files.openCostInBytes).
-SMALLEST_SPLIT_BYTES = 4 << 20
-MAX_SPREAD_BYTES = 64 << 20
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a table, and a huge number where it knows nothing."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_underspread(table: DataFrame) -> bool:
-    """Whether a table is so small that its scan has fewer splits than the cluster has cores."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(table) < min(cores * SMALLEST_SPLIT_BYTES, MAX_SPREAD_BYTES)
-
 
 def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), frames)

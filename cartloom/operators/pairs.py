@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import sum_or_zero
@@ -15,23 +15,31 @@ TILE = 64
 MAX_SET_ASIDE = 63
 
 
-def count_pairs(mixes: DataFrame, within: Sequence[str] = (), tile: int = TILE) -> DataFrame:
+def count_pairs(mixes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The triangle of co-occurrence counts over a small vocabulary, such as departments or aisles.
 
     ``mixes`` has each distinct set once, as ascending ``members`` with the number of ``baskets`` that hold
-    it. The result has ``item_a <= item_b`` and ``co_orders``; its diagonal counts single items. With few
-    possible pairs, partial aggregation absorbs them inside each task and only counts are shuffled.
+    it. The result has ``item_a <= item_b`` and ``co_orders``. Its diagonal counts single items, and one row of
+    nulls counts all baskets. The work per row is bounded by the vocabulary, whatever a basket's lines, and
+    partial aggregation absorbs the few possible pairs inside each task, so only counts are shuffled.
     """
     return (
-        _tiles(mixes.select(*within, "members", "baskets"), tile)
-        .select(*within, "baskets", "right", F.explode("left").alias("item_a"))
-        .select(*within, "baskets", "item_a", F.explode("right").alias("item_b"))
-        .where("item_a <= item_b")
+        mixes.select(*within, "baskets", F.array_compact("members").alias("members"))
+        .select("*", F.posexplode(F.concat("members", F.lit([None]))).alias("place", "item_a"))
+        .withColumn("item_b", F.explode_outer(F.expr("slice(members, place + 1, size(members))")))
         .groupBy(*within, "item_a", "item_b")
         .agg(F.sum("baskets").alias("co_orders"))
     )
 
 
+def with_margins(triangle: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The pairs of different items in a triangle, with ``all_baskets`` and each item's ``orders_a``, ``orders_b``."""
+    # No cell of a row or column exceeds its diagonal, and none at all the count of all baskets.
+    lines = {"all_baskets": [], "orders_a": ["item_a"], "orders_b": ["item_b"]}
+    margins = {name: F.max("co_orders").over(Window.partitionBy(*within, *keys)) for name, keys in lines.items()}
+    return triangle.withColumns(margins).where("item_a < item_b")
+
+
 def frequent_pairs(
     baskets: DataFrame, min_count: int, min_share: Fraction = Fraction(0), tile: int = TILE
 ) -> DataFrame:

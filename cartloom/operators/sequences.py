@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_LENGTH = 4096
+BLOCK_LENGTH = 1024
 
 
 def with_running_totals(

@@ -5,7 +5,7 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
-from cartloom.insights import affinity, campaigns, cycles, dashboard, demand, estimates
+from cartloom.insights import affinity, campaigns, cube, cycles, dashboard, demand, estimates, loyalty
 from cartloom.learning import clusters
 from cartloom.model.star import TABLES, Model
 from cartloom.quality import acceptance, audits, checks
@@ -59,16 +59,21 @@ ANALYSES: dict[str, Analysis] = {
     "reorder_by_order_number": demand.by_order_number,
     "assortment_delisting_candidates": demand.delisting_candidates,
     "product_repurchase_cycle": cycles.repurchase_cycle,
+    "reorder_by_cart_position": loyalty.by_cart_position,
+    "product_trial_conversion": loyalty.trial_conversion,
+    "first_basket_retention": loyalty.first_basket_retention,
     "segment_department_mix": campaigns.segment_department_mix,
     "segment_migration": campaigns.segment_migration,
     "reactivation_targets": campaigns.reactivation_targets,
     "bi_measures": dashboard.measures,
-    "bi_measures_cube": dashboard.measures_cube,
+    "bi_measures_cube": cube.measures_cube,
     "bi_top_products_by_slot": dashboard.top_products_by_slot,
     "bi_department_day_matrix": dashboard.department_day_matrix,
     "bi_co_purchase_matrix": dashboard.co_purchase_matrix,
+    "bi_customer_scatter": dashboard.customer_scatter,
     "aisle_affinity": affinity.aisle_affinity,
     "frequent_aisle_sets": affinity.frequent_aisle_sets,
+    "aisle_association_rules": affinity.aisle_rules,
     "bought_together_products": affinity.bought_together,
     "approx_frequent_pairs": affinity.frequent_product_pairs,
     "product_bundles": affinity.product_bundles,

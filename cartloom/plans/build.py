@@ -6,6 +6,7 @@ key. A run replaces the ``staging``, ``model``, ``charts`` and ``exports`` table
 
 import logging
 from collections import Counter, defaultdict
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,11 @@ from cartloom.model.star import Model, StoredModel
 from cartloom.operators.counting import row_counts
 from cartloom.plans.exports import write_chart_data, write_exports
 from cartloom.quality.checks import violation_counts
-from cartloom.session import run_each
 from cartloom.sources.landing import land_csv_folders
 from cartloom.sources.loading import load_strict
+from cartloom.sources.staging import BY_FOLDER
 from cartloom.storage import files
-from cartloom.storage.tables import literal_rows
+from cartloom.storage.tables import add_csv_headers, literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -40,35 +41,36 @@ class Outcome(NamedTuple):
 
 def build(spark: SparkSession, input_dir: str, out_dir: str, no_export: bool = False) -> int:
     """Build from the CSV files of one export folder. Returns the exit code: 0 if built, else 1."""
-    lines = land_csv_folders(spark, [input_dir])
-    if lines.isEmpty():
-        log.error("%s: missing input, no CSV files found", input_dir)
+    try:
+        lines = land_csv_folders(spark, [input_dir])
+    except FileNotFoundError as missing:
+        log.error("%s", missing)
         return 1
-    return build_folders(lines, out_dir, no_export).first().exit_code
+    return max((outcome.exit_code for outcome in build_folders(lines, out_dir, no_export).collect()), default=1)
 
 
 def build_folders(lines: DataFrame, out_dir: str, no_export: bool = False) -> DataFrame:
     """Build every export folder among the landed ``lines``, and return each one's :class:`Outcome`."""
     load = load_strict(lines, files.join(out_dir, "staging"))
-    load_statuses = _load_statuses(load.report)
-    loaded = [folder for folder, status in load_statuses.items() if status is None]
+    load_faults = _load_faults(load.report)
+    loaded = [folder for folder, fault in load_faults.items() if fault is None]
 
     model = Model(load.staging.only_folders(loaded)).store(files.join(out_dir, "model"))
-    failed_checks, sizes = run_each(model.spark, lambda step: step(model), [_failed_checks, _table_sizes])
+    failed_checks, sizes = _failed_checks(model), _sizes(model.tables)
     passed = [folder for folder in loaded if not failed_checks[folder]]
-    exported = _publish(model.only_folders(passed), passed, out_dir, no_export) if passed else Counter()
+    exported = _publish(model.only_folders(passed), passed, out_dir, no_export)
 
     def outcome(folder: str) -> Outcome:
-        if load_statuses[folder]:
-            return Outcome(folder, load_statuses[folder])
+        if load_faults[folder]:
+            return Outcome(folder, load_faults[folder])
         status, exit_code = ("gate_failed", 1) if failed_checks[folder] else ("built", 0)
         counts = sizes[folder, "fact_order_lines"], sizes[folder, "dim_customer"], exported[folder]
         return Outcome(folder, status, exit_code, failed_checks[folder], *counts)
 
-    return literal_rows(model.spark, [outcome(folder) for folder in sorted(load_statuses)], OUTCOME_DDL)
+    return literal_rows(model.spark, [outcome(folder) for folder in sorted(load_faults)], OUTCOME_DDL)
 
 
-def _load_statuses(report: DataFrame) -> dict[str, str | None]:
+def _load_faults(report: DataFrame) -> dict[str, str | None]:
     """Why each folder could not be loaded, or None if it could. Every problem is logged."""
     seen = defaultdict(set)
     for row in report.select("folder", "dataset", "status", "bad_file", "bad_line_no").collect():
@@ -90,20 +92,22 @@ def _failed_checks(model: StoredModel) -> Counter:
     return Counter(row.folder for row in failures)
 
 
-def _table_sizes(model: StoredModel) -> Counter:
-    counts = row_counts(model.tables, model.scope).collect()
-    return Counter({(row.folder, row.table_name): row.row_count for row in counts})
+def _sizes(tables: Mapping[str, DataFrame]) -> Counter:
+    """Rows by folder and table name."""
+    return Counter({(row.folder, row.table_name): row.row_count for row in row_counts(tables, BY_FOLDER).collect()})
 
 
 def _publish(model: StoredModel, folders: list[str], out_dir: str, no_export: bool) -> Counter:
-    """Write chart data and exports, and return the exported rows per folder."""
-    model.keep_summaries()
-    steps = [lambda: write_chart_data(model, files.join(out_dir, "charts"))]
-    if not no_export:
-        steps.append(lambda: write_exports(model, files.join(out_dir, "exports"), folders))
-    _, *manifests = run_each(model.spark, lambda step: step(), steps)
-    exported = Counter()
-    for manifest in manifests:
-        for row in manifest.collect():
-            exported[row.folder] += row.row_count
-    return exported
+    """Write exports and chart data for these folders alone, and return the exported rows of each."""
+    charts_dir, exports_dir = files.join(out_dir, "charts"), files.join(out_dir, "exports")
+    # With nothing to publish, the writes are only needed to withdraw what an earlier run published.
+    if not folders and not files.find(model.spark, charts_dir, "*"):
+        return Counter()
+    exports = {} if no_export else write_exports(model, exports_dir)
+    write_chart_data(model, charts_dir, reports=exports)
+    sizes = _sizes(exports) if exports else Counter()
+    for name, export in exports.items():
+        if empty := [(folder,) for folder in folders if not sizes[folder, name]]:
+            partitions = literal_rows(model.spark, empty, "folder string")
+            add_csv_headers(partitions, files.join(exports_dir, name), export.drop("folder").columns)
+    return Counter({folder: sum(sizes[folder, name] for name in exports) for folder in folders})

@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartloom.functions.labels import first_match
 from cartloom.model.star import Model
 from cartloom.operators.counting import row_counts
 from cartloom.operators.joins import stack
 from cartloom.plans.analyses import run_analysis
-from cartloom.reports.charts import chart_series
+from cartloom.reports.charts import CHARTS
 from cartloom.session import run_each
 from cartloom.storage import files
-from cartloom.storage.tables import add_csv_headers, literal_rows, write_csv
+from cartloom.storage.tables import write_csv
 
 EXPORTS = (
     "dim_product",
@@ -30,51 +31,68 @@ EXPORTS = (
     "assortment_cross_selling",
 )
 
+Tables = Mapping[str, DataFrame]
 
-def write_exports(model: Model, out_dir: str, folders: Sequence[str] = ()) -> DataFrame:
-    """Replace the CSV exports, and return their manifest with the records counted in the written files.
 
-    A model of several export ``folders`` gets a subfolder for each, with a header even where it has no rows.
-    """
+def write_exports(model: Model, out_dir: str, names: Sequence[str] = EXPORTS) -> Tables:
+    """Replace one CSV data set per named analysis, and return them as they read back."""
     model.keep_summaries()
-    written = _write_all(model, {name: run_analysis(model, name) for name in EXPORTS}, out_dir)
-    counted = {tuple(row[:-1]): row.row_count for row in row_counts(written, model.scope).collect()}
-    data_sets = [(folder,) for folder in folders] if model.scope else [()]
-    scope_ddl = [f"{column} string" for column in model.scope]
-    manifest = []
-    for name, table in written.items():
-        header = table.columns[len(model.scope) :]
-        manifest += [(*key, name, counted.get((*key, name), 0), ",".join(header)) for key in data_sets]
-        if empty := [key for key in data_sets if (*key, name) not in counted]:
-            partitions = literal_rows(model.spark, empty, ", ".join(scope_ddl))
-            add_csv_headers(partitions, files.join(out_dir, name), header)
-    ddl = ", ".join([*scope_ddl, "export_name string, row_count bigint, header string"])
-    return literal_rows(model.spark, manifest, ddl)
-
-
-def write_chart_data(model: Model, out_dir: str) -> DataFrame:
-    """Replace one CSV data set per chart, and return the main series of all charts as they were written."""
+
+    def write(name: str) -> DataFrame:
+        return write_csv(run_analysis(model, name), files.join(out_dir, name), model.scope)
+
+    return run_each(model.spark, write, names)
+
+
+def manifest(exports: Tables) -> DataFrame:
+    """Each export's name, the records counted in its files, and its header."""
+    name = F.col("table_name")
+    header = first_match((name == export, ",".join(rows.columns)) for export, rows in exports.items())
+    return row_counts(exports).select(name.alias("export_name"), "row_count", header.alias("header"))
+
+
+def write_chart_data(model: Model, out_dir: str, reports: Tables | None = None) -> Tables:
+    """Replace one CSV data set per chart, and return them as they read back. Given ``reports`` are not rerun."""
     model.keep_summaries()
-    written = _write_all(model, chart_series(model), out_dir)
+
+    def write(name: str) -> DataFrame:
+        chart = CHARTS[name]
+        report = reports[chart.report] if chart.report in (reports or {}) else run_analysis(model, chart.report)
+        return write_csv(chart.series(report, model.scope), files.join(out_dir, name), model.scope)
+
+    return run_each(model.spark, write, CHARTS)
+
+
+def main_series(charts: Tables) -> DataFrame:
+    """The bars and points of all charts in one table."""
     return stack(
-        series.select(*model.scope, F.lit(chart).alias("chart"), "position", "label", "value")
-        for chart, series in written.items()
+        series.select(F.lit(chart).alias("chart"), "position", "label", "value") for chart, series in charts.items()
     )
 
 
 def write_fact_export(model: Model, out_dir: str) -> DataFrame:
-    """Replace the CSV export of the whole fact, and summarise each product from the files as a check."""
-    written = write_csv(model.fact, files.join(out_dir, "fact_order_lines"), model.scope)
-    return written.groupBy(*model.keys("product_id", "product_name", "aisle", "department")).agg(
-        F.count("*").alias("items"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("reordered").alias("reordered_sum"),
-        F.count_if(F.isnull("days_since_prior_order")).alias("items_without_gap"),
-    )
+    """Replace the CSV export of the whole fact, and return it as it reads back."""
+    return write_csv(model.fact, files.join(out_dir, "fact_order_lines"), model.scope)
 
 
-def _write_all(model: Model, tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    def write(name: str) -> DataFrame:
-        return write_csv(tables[name], files.join(out_dir, name), model.scope)
+def product_control_figures(fact: DataFrame) -> DataFrame:
+    """Names and figures per product that show whether a copy of the fact is intact.
 
-    return dict(zip(tables, run_each(model.spark, write, tables), strict=True))
+    The copy is parsed once, into two groupings, so that only ids are shuffled for the count of orders.
+    """
+    product = ["product_id", "product_name", "aisle", "department"]
+    figures = ["items", "orders", "reordered_sum", "items_without_gap"]
+    return (
+        fact.groupingSets([product, ["product_id", "order_id"]], *product, "order_id")
+        .agg(
+            F.count("*").alias("items"),
+            (1 - F.grouping("order_id")).alias("orders"),
+            F.sum("reordered").alias("reordered_sum"),
+            F.count_if(F.isnull("days_since_prior_order")).alias("items_without_gap"),
+        )
+        .groupBy(*product, (F.col("orders") == 0).alias("named"))
+        .agg(*(F.sum(figure).alias(figure) for figure in figures))
+        .withColumn("orders", F.sum("orders").over(Window.partitionBy("product_id")))
+        .where("named")
+        .drop("named")
+    )

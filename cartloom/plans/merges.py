@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match
-from cartloom.functions.sets import set_encoding
 from cartloom.model.customers import ADDITIVE_SUMS, customer_columns, customer_sums
 from cartloom.model.star import Model
 from cartloom.operators.joins import join_null_safe, with_totals
@@ -37,8 +36,9 @@ class CustomerTable:
         merged = self._customers.batches()
         if batch in merged:
             return
-        departments = set_encoding(staging.departments, "department_id")
-        totals = materialize(Model(staging).order_totals("department_id", departments), "order-totals")
+        model = Model(staging)
+        departments = model.department_id_sets
+        totals = materialize(model.order_totals(departments), "order-totals")
         self._baskets.append(totals.select("order_id", "items"), batch)
         begun = (
             self._baskets.read_batches(merged)

@@ -27,17 +27,20 @@ def warehouse_refresh_from_csv(spark: SparkSession, data_dir: str, out_dir: str
 
 def export_bi_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export three dimensions and ten aggregates as CSV, and return the manifest."""
-    return exports.write_exports(Model.read(spark, data_dir), out_dir or new_folder(spark, "exports"))
+    written = exports.write_exports(Model.read(spark, data_dir), out_dir or new_folder(spark, "exports"))
+    return exports.manifest(written)
 
 
 def export_fact_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the whole fact as CSV for drill-downs, and summarise each product as it reads back."""
-    return exports.write_fact_export(Model.read(spark, data_dir), out_dir or new_folder(spark, "exports"))
+    written = exports.write_fact_export(Model.read(spark, data_dir), out_dir or new_folder(spark, "exports"))
+    return exports.product_control_figures(written)
 
 
 def build_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the data behind the report charts, and return their main series."""
-    return exports.write_chart_data(Model.read(spark, data_dir), out_dir or new_folder(spark, "charts"))
+    written = exports.write_chart_data(Model.read(spark, data_dir), out_dir or new_folder(spark, "charts"))
+    return exports.main_series(written)
 
 
 def publish_reporting_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

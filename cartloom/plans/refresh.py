@@ -47,7 +47,8 @@ def refresh_folders(lines: DataFrame, out_dir: str) -> DataFrame:
         "checks": violation_counts(model).where(F.col("check_name").isin(*SUMMARY_CHECKS.values())),
     }
     reporting = files.join(out_dir, "reporting")
-    loads, sizes, checks = run_each(model.spark, lambda name: write_table(reports[name], reporting, name), reports)
+    saved = run_each(model.spark, lambda name: write_table(reports[name], reporting, name), reports)
+    loads, sizes, checks = saved.values()
 
     # The load report names every folder, also one from which nothing could be loaded.
     figures = [frame.toDF("folder", "figure", "amount") for frame in (sizes, checks)]

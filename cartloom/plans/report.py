@@ -32,10 +32,12 @@ SECTIONS = {
 def write_report(model: Model, out_dir: str) -> DataFrame:
     """Save every section as a table, failed checks or not, and return the headline figures in one row."""
     model.keep_summaries()
-    sections = {name: run_analysis(model, name, **parameters) for name, parameters in SECTIONS.items()}
-    sections["data_summary"] = _data_summary(model)
-    saved = run_each(model.spark, lambda name: write_table(sections[name], out_dir, name), sections)
-    return _headlines(dict(zip(sections, saved, strict=True)))
+
+    def save(name: str) -> DataFrame:
+        section = run_analysis(model, name, **SECTIONS[name]) if name in SECTIONS else _data_summary(model)
+        return write_table(section, out_dir, name)
+
+    return _headlines(run_each(model.spark, save, ["data_summary", *SECTIONS]))
 
 
 def _data_summary(model: Model) -> DataFrame:

@@ -22,9 +22,9 @@ def personal_columns(*tables: DataFrame) -> list[str]:
 
 def acceptance_tests(model: Model) -> DataFrame:
     """Run all twelve tests on one data set: ``test_name`` and whether it ``passed``. A null figure fails."""
-    model.keep("sales", "customers")
+    model.keep_summaries()
     verdicts = run_each(model.spark, lambda tests: tests.first().asDict(), _data_tests(model))
-    results = [(name, bool(passed)) for verdict in verdicts for name, passed in verdict.items()]
+    results = [(name, bool(passed)) for verdict in verdicts.values() for name, passed in verdict.items()]
     results.append(("no_personal_columns", not personal_columns(model.customers, model.fact)))
     return literal_rows(model.spark, results, "test_name string, passed boolean")
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import check_status
 from cartloom.functions.ratios import sum_or_zero
-from cartloom.model.star import Model
+from cartloom.model.star import Model, StoredModel
 from cartloom.operators.joins import stack
 
 UNIQUE_ORDERS = "orders_grain_unique"
+KNOWN_CUSTOMERS = "fact_lines_no_orphan_orders"
 
 # Row checks by the table they look at: each is the condition that an offending row meets. A null hour,
 # weekday, position or flag meets none.
@@ -23,7 +24,7 @@ LINE_CHECKS = {
     "reordered_binary": "reordered NOT IN (0, 1)",
 }
 FACT_CHECKS = {
-    "fact_lines_no_orphan_orders": "user_id IS NULL",
+    KNOWN_CUSTOMERS: "user_id IS NULL",
     "fact_lines_no_orphan_products": "product_name IS NULL",
     **LINE_CHECKS,
 }
@@ -48,7 +49,7 @@ def violation_counts(model: Model) -> DataFrame:
     order_checks = [UNIQUE_ORDERS, *ORDER_CHECKS]
     totals = [
         orders.groupBy(*model.scope).agg(*(sum_or_zero(check).alias(check) for check in order_checks)),
-        model.fact.groupBy(*model.scope).agg(*offenders(FACT_CHECKS)),
+        _fact_violations(model),
         placed_products(model).groupBy(*model.scope).agg(*offenders(PRODUCT_CHECKS)),
     ]
     return stack(_one_row_per_check(wide, model.scope) for wide in totals)
@@ -88,13 +89,6 @@ def offenders(checks: Mapping[str, str]) -> list[Column]:
     return [F.count_if(F.expr(condition)).alias(check) for check, condition in checks.items()]
 
 
-def _order_violations(model: Model) -> DataFrame:
-    # An id may have one row. Rows without an id are all surplus.
-    surplus = F.count("*") - F.col("order_id").isNotNull().cast("int")
-    by_order = model.staging.orders.groupBy(*model.keys("order_id"))
-    return by_order.agg(surplus.alias(UNIQUE_ORDERS), *offenders(ORDER_CHECKS))
-
-
 def placed_products(model: Model) -> DataFrame:
     """All staged products, with ``has_aisle`` and ``has_department`` true where those exist, else null."""
     products = model.staging.products
@@ -105,6 +99,24 @@ def placed_products(model: Model) -> DataFrame:
     return products
 
 
+def _order_violations(model: Model) -> DataFrame:
+    # An id may have one row. Rows without an id are all surplus.
+    surplus = F.count("*") - F.col("order_id").isNotNull().cast("int")
+    by_order = model.staging.orders.groupBy(*model.keys("order_id"))
+    return by_order.agg(surplus.alias(UNIQUE_ORDERS), *offenders(ORDER_CHECKS))
+
+
+def _fact_violations(model: Model) -> DataFrame:
+    """A stored fact is simply scanned. Otherwise lines are checked, and summed per order, before the join."""
+    if isinstance(model, StoredModel):
+        return model.fact.groupBy(*model.scope).agg(*offenders(FACT_CHECKS))
+    before_join = {check: condition for check, condition in FACT_CHECKS.items() if check != KNOWN_CUSTOMERS}
+    lines = model.listed_lines("product_name").groupBy(*model.keys("order_id"))
+    orders = model.with_orders(lines.agg(F.count("*").alias("items"), *offenders(before_join)))
+    orders = orders.withColumn(KNOWN_CUSTOMERS, F.when(F.expr(FACT_CHECKS[KNOWN_CUSTOMERS]), F.col("items")))
+    return orders.groupBy(*model.scope).agg(*(sum_or_zero(check).alias(check) for check in FACT_CHECKS))
+
+
 def _one_row_per_check(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     return wide.unpivot(list(keys), None, "check_name", "violations")
 

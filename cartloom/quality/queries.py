@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.model.star import Model
-from cartloom.quality import acceptance, audits, checks
+from cartloom.quality import acceptance, audits, checks, deliveries
+from cartloom.sources.landing import read_landing
+from cartloom.sources.loading import parse_tolerant
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,13 @@ def order_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the reorder flag agrees with purchase histories, per department."""
     return audits.reorder_flags(Model.read(spark, data_dir))
+
+
+def resent_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier one under a new name, and so would be loaded twice."""
+    return deliveries.resent_files(read_landing(spark, data_dir))
+
+
+def export_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each department's share and reorder rate move from one landed export to the next."""
+    return deliveries.department_drift(Model(parse_tolerant(read_landing(spark, data_dir))))

@@ -9,7 +9,7 @@ from cartloom.model.star import Model
 from cartloom.operators.joins import with_totals
 from cartloom.operators.ranking import descending_then
 from cartloom.reports.kpis import reorder_rate_pct
-from cartloom.reports.products import PRODUCT_NAMES, figures_of_all
+from cartloom.reports.products import PRODUCT_NAMES, figures_of_all, orders_per_product
 
 # Bands of the product ranking, each with the percentage of all sold products at which it ends.
 RANK_BANDS = {
@@ -53,7 +53,7 @@ def long_tail(model: Model) -> DataFrame:
         " - greatest(ahead, all_products * from_pct DIV 100)"
     )
     return (
-        _tiers(model, _product_orders(model))
+        _tiers(model, orders_per_product(model))
         .select("*", F.inline(F.array(*bands)))
         .withColumn("inside", overlap)
         .where("inside > 0")
@@ -70,7 +70,7 @@ def long_tail(model: Model) -> DataFrame:
 
 def pareto_curve(model: Model) -> DataFrame:
     """Every sold product's rank by orders, with the running share of orders up to it."""
-    products = _product_orders(model)
+    products = orders_per_product(model)
     tier = model.keys("orders")
     place = F.row_number().over(Window.partitionBy(*tier).orderBy("product_id"))
     cumulative = F.col("orders_ahead") + F.col("place") * F.col("orders")
@@ -107,10 +107,6 @@ def department_depth(model: Model) -> DataFrame:
     )
 
 
-def _product_orders(model: Model) -> DataFrame:
-    return model.fact.groupBy(*model.keys("product_id")).agg(F.count_distinct("order_id").alias("orders"))
-
-
 def _tiers(model: Model, product_orders: DataFrame) -> DataFrame:
     """One row per distinct number of orders: its products, and the products and orders ranked ahead."""
     everything = Window.partitionBy(*model.scope)

@@ -1,86 +1,95 @@
 """The ordered, labelled series behind the report charts. Drawing them is left to any plotting tool."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.functions.labels import DAY_NAMES, label_position
+from cartloom.functions.labels import DAY_NAMES
 from cartloom.functions.ratios import ratio
-from cartloom.model.star import Model, summed_totals
+from cartloom.model.star import Model
+from cartloom.model.totals import summed_totals
 from cartloom.operators.ranking import descending_then
-from cartloom.reports import assortment, cross_selling, kpis, reorder, retention, segments
+from cartloom.reports import kpis, reorder
+from cartloom.reports.assortment import RANK_BANDS
 
 TOP_DEPARTMENTS = 12
-BASKET_SIZES = 20
-TOP_PAIRS = 10
 LOYALTY_MARK_PCT = 60
 
 
-def chart_series(model: Model) -> dict[str, DataFrame]:
-    """Per chart, its ``position``, ``label`` and ``value``, followed by the values of any side panels."""
-
-    def series(
-        rows: DataFrame, order: Sequence, label: Column | str, value: Column, *panels: Column | str
-    ) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*model.scope).orderBy(*order))
-        text = (F.col(label) if isinstance(label, str) else label).cast("string")
-        main = [position.alias("position"), text.alias("label"), value.cast("double").alias("value")]
-        return rows.select(*model.scope, *main, *panels)
-
-    monday_first = [*DAY_NAMES[1:], DAY_NAMES[0]]
-    thousand_orders = F.col("orders") / 1000
-    reorder_rate = F.col("reorder_rate_pct")
-    return {
-        "departments": series(
-            department_loyalty(model).where(F.col("volume_rank") <= TOP_DEPARTMENTS),
-            ["volume_rank"],
-            "department",
-            F.col("items_k"),
-            "reorder_rate_pct",
-            "mean_top12_pct",
-            "above_top12_mean",
-        ),
-        "hours": series(kpis.by_hour(model), ["order_hour_of_day"], "order_hour_of_day", thousand_orders),
-        "days": series(
-            kpis.by_weekday(model),
-            [label_position("day_name", monday_first), "order_dow"],
-            "day_name",
-            thousand_orders,
-        ),
-        "baskets": series(
-            kpis.basket_distribution(model), ["basket_size"], "basket_size", F.col("pct_orders")
-        ).where(F.col("position") <= BASKET_SIZES),
-        "reorder": series(
-            reorder.by_department(model),
-            [reorder_rate.asc_nulls_last(), F.asc_nulls_last("department")],
-            "department",
-            reorder_rate,
-            (reorder_rate >= LOYALTY_MARK_PCT).alias("at_least_60"),
-            F.avg(reorder_rate).over(Window.partitionBy(*model.scope)).alias("mean_pct"),
-        ),
-        "long_tail": series(
-            assortment.long_tail(model),
-            [label_position("segment", assortment.RANK_BANDS)],
-            "segment",
-            F.col("pct_orders"),
-        ),
-        "segments": series(
-            segments.segment_summary(model),
-            descending_then("nb_clients", "segment"),
-            "segment",
-            F.col("nb_clients"),
-            "avg_orders",
-            "avg_reorder_rate_pct",
-        ),
-        "retention": series(retention.curve(model), ["commande_n"], "commande_n", F.col("retention_pct")),
-        "pairs": series(
-            cross_selling.top_pairs(model, TOP_PAIRS),
-            descending_then("co_orders", "dept_a", "dept_b"),
-            F.concat_ws(" + ", "dept_a", "dept_b"),
-            F.col("pct_baskets"),
-        ),
-    }
+@dataclass(frozen=True)
+class Chart:
+    """How the few rows of a named report become a series. All but ``report`` and ``limit`` are SQL."""
+
+    report: str
+    order: str
+    label: str
+    value: str
+    limit: int | None = None
+    panels: Sequence[str] = ()
+
+    def series(self, report: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """``position``, ``label`` and ``value``, the ``mean_value`` line, and the values of any side panels."""
+        per_folder = f"PARTITION BY {', '.join(scope)}" if scope else ""
+        points = report.selectExpr(
+            *scope,
+            f"row_number() OVER ({per_folder} ORDER BY {self.order}) AS position",
+            f"string({self.label}) AS label",
+            f"double({self.value}) AS value",
+            *self.panels,
+        )
+        shown = points.where(F.col("position") <= self.limit) if self.limit else points
+        return shown.withColumn("mean_value", F.avg("value").over(Window.partitionBy(*scope)))
+
+
+def _as_listed(column: str, labels: Iterable[str]) -> str:
+    return f"array_position(array({', '.join(map(repr, labels))}), {column})"
+
+
+CHARTS = {
+    "departments": Chart(
+        "chart_department_loyalty",
+        order="volume_rank",
+        label="department",
+        value="items_k",
+        limit=TOP_DEPARTMENTS,
+        panels=["reorder_rate_pct", "mean_top12_pct", "above_top12_mean"],
+    ),
+    "hours": Chart("kpi_by_hour", order="order_hour_of_day", label="order_hour_of_day", value="orders / 1000"),
+    "days": Chart(
+        "kpi_by_dow",
+        order=_as_listed("day_name", [*DAY_NAMES[1:], DAY_NAMES[0]]) + ", order_dow",
+        label="day_name",
+        value="orders / 1000",
+    ),
+    "baskets": Chart("kpi_basket_distribution", order="basket_size", label="basket_size", value="pct_orders", limit=20),
+    "reorder": Chart(
+        "reorder_by_department",
+        order="reorder_rate_pct NULLS LAST, department NULLS LAST",
+        label="department",
+        value="reorder_rate_pct",
+        panels=[f"reorder_rate_pct >= {LOYALTY_MARK_PCT} AS at_least_60"],
+    ),
+    "long_tail": Chart(
+        "assortment_long_tail", order=_as_listed("segment", RANK_BANDS), label="segment", value="pct_orders"
+    ),
+    "segments": Chart(
+        "customer_segment_summary",
+        order="nb_clients DESC, segment",
+        label="segment",
+        value="nb_clients",
+        panels=["avg_orders", "avg_reorder_rate_pct"],
+    ),
+    "retention": Chart("customer_cohort_retention", order="commande_n", label="commande_n", value="retention_pct"),
+    "pairs": Chart(
+        "assortment_cross_selling",
+        order="co_orders DESC, dept_a, dept_b",
+        label="dept_a || ' + ' || dept_b",
+        value="pct_baskets",
+        limit=10,
+    ),
+}
 
 
 def department_loyalty(model: Model) -> DataFrame:

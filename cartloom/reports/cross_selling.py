@@ -1,54 +1,40 @@
 """Departments that meet in the same basket, as a guide for shop layout and joint promotions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import rounded_percent
 from cartloom.functions.sets import SetEncoding
 from cartloom.model.star import Model
-from cartloom.operators.joins import with_totals
-from cartloom.operators.pairs import count_pairs
+from cartloom.operators.pairs import count_pairs, with_margins
 from cartloom.operators.ranking import descending_then, top
 from cartloom.reports.kpis import share_pct
 
 
-def basket_mixes(model: Model, member: str, sets: SetEncoding) -> DataFrame:
-    """Each distinct set of ``member`` values that occurs as a basket, with its number of ``baskets``."""
-    return (
-        model.basket_sets(member, sets)
-        .groupBy(*model.keys(*sets.columns))
-        .agg(F.count("*").alias("baskets"))
-        .select(*model.scope, sets.members().alias("members"), "baskets")
-    )
-
-
-def department_mixes(model: Model) -> DataFrame:
-    return basket_mixes(model, "department", model.department_sets())
+def shared_baskets(model: Model, sets: SetEncoding) -> DataFrame:
+    """The triangle of :func:`count_pairs` for a product attribute. Equal baskets are expanded only once."""
+    mixes = model.basket_sets(sets).groupBy(*model.keys(*sets.columns)).agg(F.count("*").alias("baskets"))
+    return count_pairs(mixes.withColumn("members", sets.members()), model.scope)
 
 
 def top_pairs(model: Model, limit: int = 15, min_orders: int = 100) -> DataFrame:
     """The department pairs found in most baskets, with their percentage of all baskets."""
-    mixes = department_mixes(model)
-    baskets = mixes.groupBy(*model.scope).agg(F.sum("baskets").alias("all_baskets"))
-    pairs = with_totals(_pairs(model, mixes, min_orders), baskets, model.scope)
-    shares = pairs.withColumn("pct_baskets", rounded_percent("co_orders", "all_baskets", 2))
-    return _strongest(model, shares.drop("all_baskets"), limit)
+    pairs = _frequent_pairs(model, min_orders)
+    return _strongest(model, pairs, rounded_percent("co_orders", "all_baskets", 2).alias("pct_baskets"), limit)
 
 
 def pair_shares(model: Model, limit: int = 20, min_orders: int = 1000) -> DataFrame:
     """The strongest department pairs, each with its weight among all frequent pairs, listed or not."""
-    pairs = _pairs(model, department_mixes(model), min_orders)
-    return _strongest(model, pairs.withColumn("pct_paniers", share_pct(model, "co_orders", 2)), limit)
+    pairs = _frequent_pairs(model, min_orders)
+    return _strongest(model, pairs, share_pct(model, "co_orders", 2).alias("pct_paniers"), limit)
 
 
-def _pairs(model: Model, mixes: DataFrame, min_orders: int) -> DataFrame:
-    return (
-        count_pairs(mixes, model.scope)
-        .where((F.col("item_a") < F.col("item_b")) & (F.col("co_orders") >= min_orders))
-        .withColumnsRenamed({"item_a": "dept_a", "item_b": "dept_b"})
-    )
+def _frequent_pairs(model: Model, min_orders: int) -> DataFrame:
+    pairs = with_margins(shared_baskets(model, model.department_sets), model.scope)
+    return pairs.where(F.col("co_orders") >= min_orders).withColumnsRenamed({"item_a": "dept_a", "item_b": "dept_b"})
 
 
-def _strongest(model: Model, pairs: DataFrame, limit: int) -> DataFrame:
+def _strongest(model: Model, pairs: DataFrame, share: Column, limit: int) -> DataFrame:
     order = descending_then("co_orders", "dept_a", "dept_b")
-    return top(pairs, limit, order, model.scope).orderBy(*model.scope, *order)
+    shares = pairs.select(*model.keys("dept_a", "dept_b", "co_orders"), share)
+    return top(shares, limit, order, model.scope).orderBy(*model.scope, *order)

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.ratios import ratio, rounded_percent, rounded_ratio, sum_or_zero
-from cartloom.model.star import Model, line_totals
-from cartloom.operators.ranking import descending_then, top
-from cartloom.reports.products import PRODUCT_NAMES, figures_of_chosen
+from cartloom.functions.sets import SetEncoding, set_encoding
+from cartloom.model.star import Model
+from cartloom.model.totals import summed_totals
+from cartloom.operators.joins import stack
+from cartloom.operators.ranking import descending_then, ranked_top
+from cartloom.reports.products import PRODUCT_NAMES, figures_of_best
 
 
 def reorder_rate_pct() -> Column:
@@ -42,7 +45,7 @@ def overview(model: Model) -> DataFrame:
 def by_department(model: Model) -> DataFrame:
     """Volume, share of all items, reorder rate and sales per product of each department."""
     return (
-        _catalog_sales(model, "department")
+        _catalog_sales(model, model.department_sets)
         .select(
             *model.keys("department", "orders", "items_sold"),
             share_pct(model, "items_sold", 2).alias("share_of_items_pct"),
@@ -56,13 +59,10 @@ def by_department(model: Model) -> DataFrame:
 
 def by_aisle(model: Model) -> DataFrame:
     """Volume, reorder rate and range sold of each aisle within each department."""
+    shelves = set_encoding(model.products, "shelf", F.struct("department", "aisle"))
     return (
-        _catalog_sales(model, "department", "aisle")
-        .select(
-            *model.keys("department", "aisle", "orders", "items_sold"),
-            reorder_rate_pct(),
-            "distinct_products",
-        )
+        _catalog_sales(model, shelves)
+        .select(*model.keys("shelf.*", "orders", "items_sold"), reorder_rate_pct(), "distinct_products")
         .orderBy(*model.scope, *descending_then("items_sold", "department", "aisle"))
     )
 
@@ -70,8 +70,8 @@ def by_aisle(model: Model) -> DataFrame:
 def top_products(model: Model, limit: int = 30) -> DataFrame:
     """The best sellers, with their orders, reorder rate and buyers."""
     order = descending_then("items", *PRODUCT_NAMES)
-    best = figures_of_chosen(model, PRODUCT_NAMES, lambda totals: top(totals, limit, order, model.scope))
-    return best.orderBy(*model.scope, *order).select(
+    best = figures_of_best(model, PRODUCT_NAMES, lambda totals: ranked_top(totals, limit, order, model.scope))
+    return best.select(
         *model.keys(*PRODUCT_NAMES, "orders"),
         F.col("items").alias("items_sold"),
         reorder_rate_pct(),
@@ -101,13 +101,21 @@ def basket_distribution(model: Model) -> DataFrame:
     )
 
 
-def _catalog_sales(model: Model, *names: str) -> DataFrame:
-    figures = model.fact.groupBy(*model.keys(*names)).agg(
-        *line_totals(),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("product_id").alias("distinct_products"),
+def _catalog_sales(model: Model, sections: SetEncoding) -> DataFrame:
+    """Line totals, products and orders per section of the catalogue, without a distinct count over lines."""
+    section = model.keys(sections.name)
+    products = model.product_sales.withColumn(sections.name, sections.member)
+    orders = sections.explode(model.basket_sets(sections)).groupBy(*section).agg(F.count("*").alias("orders"))
+    return (
+        stack([products, orders], fill_missing=True)
+        .groupBy(*section)
+        .agg(
+            *summed_totals(),
+            F.sum("orders").alias("orders"),
+            F.count_distinct("product_id").alias("distinct_products"),
+        )
+        .withColumnRenamed("items", "items_sold")
     )
-    return figures.withColumnRenamed("items", "items_sold")
 
 
 def _demand_by(model: Model, moment: str, label: Column) -> DataFrame:

@@ -5,49 +5,47 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.model.star import Model, line_totals, summed_totals
+from cartloom.functions.sets import ArraySets
+from cartloom.model.star import Model
+from cartloom.model.totals import line_totals, summed_totals
 from cartloom.operators.joins import join_null_safe
 
 PRODUCT_NAMES = ("product_name", "department", "aisle")
 
 
-def _figures() -> list[Column]:
-    return [
-        *line_totals(),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("unique_buyers"),
-    ]
+def orders_per_product(model: Model) -> DataFrame:
+    """Each sold ``product_id`` with its distinct ``orders``. A basket holds no more than the catalogue."""
+    sets = ArraySets("product_id")
+    return sets.explode(model.basket_sets(sets)).groupBy(*model.keys("product_id")).agg(F.count("*").alias("orders"))
 
 
-def figures_of_chosen(
-    model: Model, names: Sequence[str], choose: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Line totals, orders and buyers of the few products that ``choose`` picks by their line totals.
+def figures_of_best(model: Model, names: Sequence[str], rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Line totals, orders and buyers of the few products to which ``rank`` gives a position ``rk``, in order.
 
-    Totals combine before the shuffle and distinct counts do not, so those are taken for the winners only.
+    ``rank`` chooses by line totals. Those combine before the shuffle and distinct counts do not, so the
+    latter are taken for the winners only.
     """
-    keys = model.keys(*names)
-    totals = model.product_sales.groupBy(*keys).agg(*summed_totals())
-    chosen = model.lookup(choose(totals).select(*keys))
-    ids = join_null_safe(model.products, chosen, keys, "left_semi").select(*model.keys("product_id"))
-    # The filter by id reaches the line scan. The one by name settles an id that is listed under two names.
-    lines = model.fact.join(model.lookup(ids), model.keys("product_id"), "left_semi")
-    return join_null_safe(lines.groupBy(*keys).agg(*_figures()), chosen, keys, "left_semi")
+    totals = model.product_sales.groupBy(*model.keys(*names)).agg(*summed_totals())
+    return _figures(model, rank(totals), names, ["rk"]).orderBy(*model.keys("rk"))
 
 
 def figures_of_all(model: Model, *split_by: Column) -> DataFrame:
-    """Line totals, orders and buyers of every sold product, optionally split by columns of the fact.
+    """Line totals, orders and buyers of every sold product, optionally split by columns of the fact."""
+    # An id that is listed under two names can be the first of both.
+    variant = F.row_number().over(Window.partitionBy(*model.keys("first_id")).orderBy(*PRODUCT_NAMES))
+    groups = model.products.groupBy(*model.keys(*PRODUCT_NAMES)).agg(F.min("product_id").alias("first_id"))
+    return _figures(model, groups.withColumn("variant", variant), PRODUCT_NAMES, ["first_id", "variant"], *split_by)
 
-    Two numbers stand in for the names while lines are shuffled: the smallest id with those names, and
-    their place among the names of that id.
-    """
-    names, stand_in = PRODUCT_NAMES, model.keys("first_id", "variant")
-    groups = (
-        model.products.groupBy(*model.keys(*names))
-        .agg(F.collect_set("product_id").alias("ids"), F.min("product_id").alias("first_id"))
-        .withColumn("variant", F.row_number().over(Window.partitionBy(*stand_in[:-1]).orderBy(*names)))
+
+def _figures(
+    model: Model, groups: DataFrame, names: Sequence[str], numbers: Sequence[str], *split_by: Column
+) -> DataFrame:
+    """``groups`` has one row per product; its ``numbers`` stand in for its ``names`` while lines are shuffled."""
+    groups = model.lookup(groups.select(*model.keys(*names, *numbers)))
+    lines = model.fact_of(join_null_safe(model.products, groups, model.keys(*names)))
+    figures = lines.groupBy(*model.keys(*numbers), *split_by).agg(
+        *line_totals(),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("user_id").alias("unique_buyers"),
     )
-    members = groups.withColumn("product_id", F.explode("ids")).drop("ids")
-    lines = join_null_safe(model.fact, model.lookup(members), model.keys("product_id", *names))
-    figures = lines.groupBy(*stand_in, *split_by).agg(*_figures())
-    return figures.join(model.lookup(groups.drop("ids")), stand_in).drop("first_id", "variant")
+    return figures.join(groups, model.keys(*numbers))

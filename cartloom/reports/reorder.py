@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match, label_position
 from cartloom.functions.ratios import rounded_percent
-from cartloom.model.star import Model, summed_totals
-from cartloom.operators.ranking import descending_then, top
+from cartloom.model.star import Model
+from cartloom.model.totals import summed_totals
+from cartloom.operators.ranking import descending_then, ranked_top
 from cartloom.reports.kpis import share_pct
-from cartloom.reports.products import PRODUCT_NAMES, figures_of_chosen
+from cartloom.reports.products import PRODUCT_NAMES, figures_of_best
 
 # Bands with their inclusive upper limits; the last one is open.
 ORDER_COUNT_BANDS = {"1 commande": 1, "2-5 commandes": 5, "6-10 commandes": 10, "10+ commandes": None}
@@ -44,28 +45,20 @@ def by_department(model: Model) -> DataFrame:
     )
 
 
-def top_products(
-    model: Model, limit: int = 20, min_items: int = 50, names: Sequence[str] = PRODUCT_NAMES
-) -> DataFrame:
+def top_products(model: Model, limit: int = 20, min_items: int = 50, names: Sequence[str] = PRODUCT_NAMES) -> DataFrame:
     """The products bought again most often, among those sold often enough for the rate to mean something."""
-    order = descending_then("reorder_rate_pct", *names)
-
-    def rated(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("reorder_rate_pct", reorders_per_item_pct())
-
-    def choose(totals: DataFrame) -> DataFrame:
-        return top(rated(totals).where(F.col("items") >= min_items), limit, order, model.scope)
-
-    return (
-        rated(figures_of_chosen(model, names, choose))
-        .orderBy(*model.scope, *order)
-        .select(
-            *model.keys(*names),
-            F.col("items").alias("nb_appearances"),
-            F.col("flag_sum").alias("nb_reorders"),
-            "reorder_rate_pct",
-            "unique_buyers",
-        )
+    rate = reorders_per_item_pct().alias("reorder_rate_pct")
+
+    def rank(totals: DataFrame) -> DataFrame:
+        rated = totals.where(F.col("items") >= min_items).select("*", rate)
+        return ranked_top(rated, limit, descending_then("reorder_rate_pct", *names), model.scope)
+
+    return figures_of_best(model, names, rank).select(
+        *model.keys(*names),
+        F.col("items").alias("nb_appearances"),
+        F.col("flag_sum").alias("nb_reorders"),
+        rate,
+        "unique_buyers",
     )
 
 

@@ -31,11 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one Spark action per item concurrently, so that small jobs fill the gaps that large ones leave.
 
     The actions inherit the caller's job group and tags and are cancelled with them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {item: future.result() for item, future in futures.items()}

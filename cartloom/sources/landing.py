@@ -9,7 +9,7 @@ from cartloom.operators.joins import stack
 from cartloom.sources.schemas import DATASETS
 from cartloom.storage import files
 from cartloom.storage.scratch import materialize
-from cartloom.storage.tables import literal_rows, table_path
+from cartloom.storage.tables import table_path
 
 LANDED_DDL = (
     "file_path string, line_no int, folder string, dataset string, landed_at timestamp_ntz, line string"
@@ -38,14 +38,11 @@ def land_csv_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     if len(set(names)) < len(names):
         raise ValueError(f"Export folders must have different names: {', '.join(map(str, folders))}")
     pattern = "{" + ",".join(_DATASET_NAMES) + "}{,-*}.csv{,.gz}"
-    paths = [
-        files.join(files.escape_glob(folder), pattern)
-        for folder in folders
-        if files.find(spark, folder, pattern)
-    ]
-    if not paths:
-        return literal_rows(spark, [], LANDED_DDL)
+    for folder in folders:
+        if not files.find(spark, folder, pattern):
+            raise FileNotFoundError(f"{folder}: missing input, no CSV file of any dataset")
 
+    paths = [files.join(files.escape_glob(folder), pattern) for folder in folders]
     text = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -70,6 +70,11 @@ def load_tolerant(lines: DataFrame, out_dir: str) -> Load:
     return Load(staging, report)
 
 
+def parse_tolerant(lines: DataFrame) -> Staging:
+    """What the tolerant load would stage, parsed on the fly, for a query that reads it only once."""
+    return Staging(lambda dataset: typed_records(lines, [dataset], TOLERANT, keep=BY_FOLDER), BY_FOLDER)
+
+
 def _write_staging(
     lines: DataFrame, lines_of: Callable[[Dataset], DataFrame], rules: Rules, out_dir: str
 ) -> Staging:
@@ -77,8 +82,7 @@ def _write_staging(
         records = typed_records(lines_of(dataset), [dataset], rules, keep=BY_FOLDER)
         return write_table(records, out_dir, dataset.table, partition_by=BY_FOLDER)
 
-    tables = run_each(lines.sparkSession, write, DATASETS)
-    return Staging.of(dict(zip(DATASETS, tables, strict=True)), BY_FOLDER)
+    return Staging.of(run_each(lines.sparkSession, write, DATASETS), BY_FOLDER)
 
 
 def _stored_counts(staging: Staging) -> DataFrame:

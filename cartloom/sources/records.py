@@ -60,18 +60,20 @@ def is_record() -> Column:
     return (F.col("line_no") != 1) & (F.col("line") != "")
 
 
-def typed_records(
-    lines: DataFrame, datasets: Sequence[Dataset], rules: Rules, keep: Sequence[str]
-) -> DataFrame:
+def typed_records(lines: DataFrame, datasets: Sequence[Dataset], rules: Rules, keep: Sequence[str]) -> DataFrame:
     """The good records among landed ``lines``: the ``keep`` columns, then the typed fields.
 
     ``datasets`` must share their fields, as the two line datasets do.
     """
     names = [dataset.name for dataset in datasets]
     good = lines.where(F.col("dataset").isin(names) & is_record() & rules.accepts(datasets[:1]))
-    fields = datasets[0].fields
-    values = [_typed(F.get("fields", index), field, rules) for index, field in enumerate(fields)]
-    return good.select(*keep, _split(fields).alias("fields")).select(*keep, *values)
+    return typed_fields(good, datasets[0], rules, keep)
+
+
+def typed_fields(good_records: DataFrame, dataset: Dataset, rules: Rules, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the typed fields of records that ``rules`` is known to accept."""
+    values = [_typed(F.get("fields", index), field, rules) for index, field in enumerate(dataset.fields)]
+    return good_records.select(*keep, _split(dataset.fields).alias("fields")).select(*keep, *values)
 
 
 def rejected_records(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:

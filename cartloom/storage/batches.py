@@ -80,6 +80,12 @@ class UpsertTable:
         else:
             self._snapshots.append(self._latest(self._versions(), rows, batch), batch)
 
+    def add(self, increments: DataFrame, batch: int) -> None:
+        """Add ``increments``, any number per key, to the other columns. Meant for a table of few keys."""
+        stored = self.read(before=batch)
+        sums = [F.sum(column).alias(column) for column in stored.columns if column not in self.keys]
+        self.upsert(increments.select(*stored.columns).union(stored).groupBy(*self.keys).agg(*sums), batch)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
         snapshot, changes = self._parts(before)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     file_system, location = files.resolve(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share rows among the actions of a block. Their lineage stays, so a lost executor only costs time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

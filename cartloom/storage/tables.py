@@ -27,20 +27,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    path = table_path(folder, name)
-    _replacing(rows, partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    _replacing(rows, partition_by).parquet(table_path(folder, name))
+    return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
-def write_clustered(
-    rows: DataFrame, folder: str, name: str, cluster_by: Sequence[str], split_by: Sequence[str]
-) -> DataFrame:
-    """Write rows sorted by ``cluster_by``, so that parquet statistics let a filtered read skip the rest.
-
-    ``split_by`` continues the sort key: a cluster too large for one task is cut into several files.
-    """
-    order = [*cluster_by, *split_by]
-    return write_table(rows.repartitionByRange(*order).sortWithinPartitions(*order), folder, name)
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Read with a known schema, which also types the partition columns and serves a table without files."""
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

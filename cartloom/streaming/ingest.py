@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartloom.model.star import Model
 from cartloom.session import run_each
 from cartloom.sources.landing import LANDED_DDL, ORDER_LANDING
-from cartloom.sources.records import TOLERANT, is_record, rejected_records, typed_records
+from cartloom.sources.records import TOLERANT, is_record, rejected_records, typed_fields, typed_records
 from cartloom.sources.schemas import LINE_DATASETS, ORDER_DATASETS, ORDERS, Dataset
 from cartloom.storage.batches import AppendTable
+from cartloom.storage.scratch import cached
 from cartloom.streaming.job import StreamJob
 
 MATCH_WINDOW = "INTERVAL 24 HOURS"
@@ -55,20 +56,17 @@ class LandedFileLoader(StreamJob):
         )
 
     def _load(self, lines: DataFrame, batch: int) -> None:
-        lines.persist()
-        counts = lines.groupBy("folder", "dataset", "landed_at", "file_path").agg(
-            F.count_if(is_record()).alias("records"),
-            F.count_if(is_record() & TOLERANT.accepts(ORDER_DATASETS)).alias("rows_loaded"),
-        )
-        outputs = {
-            self._ledger: counts,
-            self.quarantine: rejected_records(lines, ORDER_DATASETS),
-            **{self.staged(kind): typed_records(lines, [kind], TOLERANT, ["folder"]) for kind in ORDER_DATASETS},
-        }
-        try:
+        with cached(lines.withColumn("good", is_record() & TOLERANT.accepts(ORDER_DATASETS))) as checked:
+            outputs = {
+                self._ledger: checked.groupBy("folder", "dataset", "landed_at", "file_path").agg(
+                    F.count_if(is_record()).alias("records"), F.count_if("good").alias("rows_loaded")
+                ),
+                self.quarantine: rejected_records(checked.where("NOT good"), ORDER_DATASETS),
+            }
+            for dataset in ORDER_DATASETS:
+                good = checked.where(F.col("good") & (F.col("dataset") == dataset.name))
+                outputs[self.staged(dataset)] = typed_fields(good, dataset, TOLERANT, ["folder"])
             run_each(lines.sparkSession, lambda table: table.append(outputs[table], batch), outputs)
-        finally:
-            lines.unpersist()
 
 
 class LateOrderMatcher(StreamJob):
@@ -120,7 +118,7 @@ class LateOrderMatcher(StreamJob):
             self._orders: typed_records(landed, [ORDERS], TOLERANT, origin).withColumnsRenamed(as_order),
             self._lines: typed_records(landed, list(LINE_DATASETS.values()), TOLERANT, origin),
         }
-        orders, lines = run_each(self.spark, lambda table: table.append(parsed[table], batch), parsed)
+        orders, lines = run_each(self.spark, lambda table: table.append(parsed[table], batch), parsed).values()
         earlier_orders, earlier_lines = self._orders.read(before=batch), self._lines.read(before=batch)
         if batch > 0:
             earlier_orders = earlier_orders.where(_near("order_landed_at", lines, "landed_at"))
@@ -134,7 +132,8 @@ class FactAppender(StreamJob):
     """Enriches arriving order lines and appends them to a stored fact table, exactly once."""
 
     def writer(self) -> DataStreamWriter:
-        return self.arriving_fact().writeStream.format("parquet").option("path", self.path("fact_order_lines"))
+        fact = Model(self.arriving_staging()).fact
+        return fact.writeStream.format("parquet").option("path", self.path("fact_order_lines"))
 
     def result(self) -> DataFrame:
         schema = Model.read(self.spark, self.data_dir).fact.schema

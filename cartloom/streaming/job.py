@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartloom.model.star import Model
 from cartloom.sources.schemas import LINE_DATASETS
 from cartloom.sources.staging import Staging
 from cartloom.storage import files
@@ -62,10 +61,10 @@ class StreamJob(ABC):
         reader = reader.option("maxFileAge", "36500d")
         return reader.parquet(table_path(files.escape_glob(self.data_dir), f"{{{table}}}"))
 
-    def arriving_fact(self) -> DataFrame:
-        """The fact rows of arriving order lines; orders and the catalogue are static."""
+    def arriving_staging(self) -> Staging:
+        """The staging tables with both line tables as streams; orders and the catalogue are static."""
         lines = {dataset: self.arriving(dataset.table, dataset.ddl) for dataset in LINE_DATASETS.values()}
-        return Model(Staging.read(self.spark, self.data_dir).replacing(lines)).fact
+        return Staging.read(self.spark, self.data_dir).replacing(lines)
 
     def path(self, name: str) -> str:
         return files.join(self.out_dir, name)
@@ -76,18 +75,17 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", self.path("checkpoint")).start()
 
 
-def upsert_batch(table: UpsertTable, rows: DataFrame, batch: int) -> None:
-    """Store a micro-batch once. A replayed one is still run, because Spark rebuilds its state that way."""
-    if batch in table.batches():
-        rows.write.format("noop").mode("overwrite").save()
-    else:
-        table.upsert(rows, batch)
+def upserting(updates: DataFrame, table: UpsertTable) -> DataStreamWriter:
+    """A sink that upserts, exactly once, the groups which each micro-batch changed."""
 
+    def store(rows: DataFrame, batch: int) -> None:
+        if batch in table.batches():
+            # A replayed batch must still be run, because that is how Spark rebuilds its state.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(rows, batch)
 
-def upserting(updates: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """A sink that upserts the groups which each micro-batch changed."""
-    writer = updates.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda rows, batch: upsert_batch(table, rows, batch))
+    return updates.writeStream.outputMode("update").foreachBatch(store)
 
 
 @contextmanager

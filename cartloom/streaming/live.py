@@ -1,4 +1,4 @@
-"""Streams that keep figures current. Spark's state holds what was seen, so a batch costs what it brings.
+"""Streams of orders whose figures live in Spark's state store, so that a batch costs what it brings.
 
 A stream cannot count distinct values directly. These jobs send the first sighting of each key through the
 aggregation a second time, as a marker row, and count the markers.
@@ -11,42 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartloom.functions.labels import check_status, cohort, time_slot
-from cartloom.functions.ratios import rounded_percent
+from cartloom.functions.labels import check_status, cohort
 from cartloom.operators.joins import stack
-from cartloom.operators.pairs import count_pairs
 from cartloom.quality.checks import LINE_CHECKS, ORDER_CHECKS, UNIQUE_ORDERS
 from cartloom.sources.schemas import ORDERS, PRIOR_LINES, TRAIN_LINES, Dataset
 from cartloom.storage.batches import UpsertTable
 from cartloom.storage.tables import literal_rows
-from cartloom.streaming.job import StreamJob, upsert_batch, upserting
-
-
-class DepartmentKpis(StreamJob):
-    """Items, exact orders and reorder rate per department and time slot."""
-
-    _KEYS = ("department", "time_slot")
-
-    @cached_property
-    def _table(self) -> UpsertTable:
-        ddl = "department string, time_slot string, items_sold bigint, orders bigint, reorder_rate_pct double"
-        return UpsertTable(self.spark, self.path("kpis"), ddl, self._KEYS)
-
-    def writer(self) -> DataStreamWriter:
-        lines = self.arriving_fact().select("department", time_slot().alias("time_slot"), "order_id", "reordered")
-        figures = (
-            _with_markers(lines, [*self._KEYS, "order_id"])
-            .groupBy(*self._KEYS)
-            .agg(
-                F.count_if(~F.col("marker")).alias("items_sold"),
-                F.count_if("marker").alias("orders"),
-                rounded_percent(F.sum("reordered"), F.count("reordered"), 1).alias("reorder_rate_pct"),
-            )
-        )
-        return upserting(figures, self._table)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
+from cartloom.streaming.job import StreamJob, upserting
 
 
 class CustomerUpserts(StreamJob):
@@ -128,57 +99,6 @@ class QualityMonitor(StreamJob):
         return rows.withColumn("table_name", F.lit(dataset.table))
 
 
-class CrossSelling(StreamJob):
-    """Baskets per department pair, counted once however the lines of a basket are spread over batches.
-
-    The state remembers when each department joined each basket. A batch adds the pairs of the baskets
-    that it enlarged, and takes back the pairs that those baskets had before.
-    """
-
-    _KEYS = ("dept_a", "dept_b")
-
-    @cached_property
-    def _table(self) -> UpsertTable:
-        ddl = "dept_a string, dept_b string, co_orders bigint"
-        return UpsertTable(self.spark, self.path("pairs"), ddl, self._KEYS)
-
-    def writer(self) -> DataStreamWriter:
-        # The timestamp is that of the micro-batch, and stays the same when the batch is replayed.
-        this_batch = F.current_timestamp()
-        baskets = (
-            self.arriving_fact()
-            .select("order_id", "department")
-            .dropDuplicates()
-            .withColumn("joined_at", this_batch)
-            .groupBy("order_id")
-            .agg(F.collect_list(F.struct("department", "joined_at")).alias("entries"))
-            .withColumn("now", this_batch)
-        )
-        return baskets.writeStream.outputMode("update").foreachBatch(self._count)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-    def _count(self, enlarged: DataFrame, batch: int) -> None:
-        def version(entries, sign: int):
-            return F.struct(F.sort_array(entries["department"]).alias("members"), F.lit(sign).alias("baskets"))
-
-        before = F.filter("entries", lambda entry: entry["joined_at"] != F.col("now"))
-        mixes = (
-            enlarged.select(F.inline(F.array(version(F.col("entries"), 1), version(before, -1))))
-            .groupBy("members")
-            .agg(F.sum("baskets").alias("baskets"))
-            .persist()
-        )
-        try:
-            gained = count_pairs(mixes).where("item_a < item_b").toDF(*self._KEYS, "co_orders")
-            counts = gained.unionByName(self._table.read(before=batch))
-            totals = counts.groupBy(*self._KEYS).agg(F.sum("co_orders").alias("co_orders"))
-            upsert_batch(self._table, totals, batch)
-        finally:
-            mixes.unpersist()
-
-
 def _with_markers(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     markers = rows.select(*key).dropDuplicates().withColumn("marker", F.lit(True))
     return stack([rows.withColumn("marker", F.lit(False)), markers], fill_missing=True)

@@ -7,8 +7,9 @@ it starts afresh in shared scratch space.
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.storage.scratch import new_folder
+from cartloom.streaming.baskets import CrossSelling, DepartmentKpis
 from cartloom.streaming.ingest import FactAppender, LandedFileLoader, LateOrderMatcher
-from cartloom.streaming.live import CrossSelling, CustomerUpserts, DepartmentKpis, QualityMonitor
+from cartloom.streaming.live import CustomerUpserts, QualityMonitor
 
 
 def stream_load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
