@@ -36,6 +36,15 @@ def time_slot(names: Sequence = TIME_SLOTS) -> Column:
     return first_match(zip(daytime, names[:-1], strict=True), names[-1])
 
 
+def in_time_slots(slots: Sequence[str]) -> Column:
+    """A filter for these slots. Without the night it also bounds the hour, which a parquet scan can use."""
+    hours = [hour for slot in slots for hour in DAYTIME_SLOTS.get(slot, ())]
+    chosen = time_slot().isin(list(slots))
+    if NIGHT_SLOT in slots or not hours:
+        return chosen
+    return F.col("order_hour_of_day").between(min(hours), max(hours)) & chosen
+
+
 def cohort(first_order_number: Column) -> Column:
     """Whether a customer's history is known from their very first order."""
     return F.when(first_order_number == 1, "Nouveau").otherwise("Existant")

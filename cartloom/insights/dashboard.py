@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.functions.labels import DAY_NAMES, day_name, time_slot
+from cartloom.functions.labels import DAY_NAMES, day_name, in_time_slots, time_slot
 from cartloom.functions.ratios import percent, ratio, rounded_percent
 from cartloom.model.star import Model
 from cartloom.model.totals import line_totals
@@ -122,7 +122,7 @@ def _filtered_fact(model: Model, filters: Filters) -> DataFrame:
         products = model.lookup(model.products.where(wanted).select("product_id"))
         fact = fact.where(wanted).join(products, "product_id", "left_semi")
     if filters.time_slots is not None:
-        fact = fact.where(F.col("time_slot").isin(list(filters.time_slots)))
+        fact = fact.where(in_time_slots(filters.time_slots))
     if filters.total_orders is not None:
         customers = model.baskets.groupBy("user_id").agg(F.count_distinct("order_id").alias("total_orders"))
         engaged = customers.where(F.col("total_orders").between(*filters.total_orders))

@@ -33,5 +33,6 @@ def cluster_customers(model: Model, groups: int = 6, seed: int = 11) -> DataFram
     if not any(varies for _, _, varies in moments):
         return points.withColumn("cluster", F.lit(0))
     vectors = points.select("*", feature_vector(list(habits)))
-    learner = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
+    # The default block solver fails when there are fewer distinct customers than groups.
+    learner = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster")
     return learner.fit(vectors).transform(vectors).drop("features")

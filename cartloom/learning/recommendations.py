@@ -31,8 +31,8 @@ def recommend(staging: Staging, per_user: int = 10, groups: int = 32, seed: int
     if histories.isEmpty():
         return literal_rows(histories.sparkSession, [], "user_id bigint, rk int, product_id bigint, score double")
     profiles = HashingTF(inputCol="aisles", outputCol="features", numFeatures=AISLE_FEATURES).transform(histories)
-    learner = KMeans(k=groups, seed=seed, maxIter=ITERATIONS, distanceMeasure="cosine", predictionCol="taste")
-    fitted = learner.fit(profiles)
+    learner = KMeans(k=groups, seed=seed, maxIter=ITERATIONS, distanceMeasure="cosine", solver="row")
+    fitted = learner.setPredictionCol("taste").fit(profiles)
     customers, members = fitted.transform(profiles), fitted.summary.clusterSizes
 
     appeal = materialize(

@@ -16,7 +16,7 @@ from cartloom.learning.history import (
     known_orders,
     linear_score,
 )
-from cartloom.model.star import Model
+from cartloom.sources.schemas import PRIOR_LINES
 from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
 
@@ -84,7 +84,7 @@ def _features(bought: Column, visits: Column, since_last: Column, since_first: C
 
 def _habits(staging: Staging) -> DataFrame:
     """One row per customer and product. An order's age is its distance from their last past order."""
-    lines = Model(staging.only_lines("prior")).lines.select("order_id", "product_id").dropna()
+    lines = staging[PRIOR_LINES].select("order_id", "product_id").dropna()
     orders = known_orders(staging)
     visits = (
         orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")

@@ -17,7 +17,6 @@ from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
 from cartloom.model.customers import customer_columns, customer_sums
 from cartloom.model.totals import LINE_TOTALS, line_totals
-from cartloom.operators.joins import join_null_safe
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, is_underspread, stored_bytes
 from cartloom.session import run_each
 from cartloom.sources import schemas
@@ -90,10 +89,8 @@ class Model:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """All staged lines. Too few to occupy every core, they are spread by order first."""
-        lines = self.staging.lines
-        tables = [self.staging[dataset] for dataset in schemas.LINE_DATASETS.values()]
-        return lines.repartition(*self.keys("order_id")) if is_underspread(*tables) else lines
+        """All staged lines."""
+        return self.staging.lines
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -168,6 +165,13 @@ class Model:
         totals = self.order_totals(sets).select(*self.keys("order_id"), *sets.columns)
         return totals.join(self.staging.orders, self.keys("order_id"), "left_semi")
 
+    def spread(self) -> "Model":
+        """The model to write the fact from: lines too few to occupy every core are dealt out by order first."""
+        if not is_underspread(*(self.staging[dataset] for dataset in schemas.LINE_DATASETS.values())):
+            return self
+        computed = {name: getattr(self, name) for name in self._computed}
+        return Model(self.staging, computed | {"lines": self.lines.repartition(*self.keys("order_id"))})
+
     def keep(self, *frames: str) -> "Model":
         """Compute the named frames now and once, for work that reads them several times."""
         pending = {name: getattr(self, name) for name in frames if name not in self._computed}
@@ -182,7 +186,7 @@ class Model:
         """Write the four tables, replacing earlier ones, and return the model that reads them."""
         # The others join the stored dimension, whose size is a fact even if catalogue ids repeat.
         products = write_table(self.products, out_dir, "dim_product", self.scope)
-        source = Model(self.staging, {"products": products})
+        source = Model(self.staging, {"products": products}).spread()
 
         def write(table: str) -> DataFrame:
             return write_table(getattr(source, TABLES[table]), out_dir, table, self.scope)
@@ -230,10 +234,13 @@ class StoredModel(Model):
         return ArraySets("department")
 
     def fact_of(self, products: DataFrame) -> DataFrame:
-        product = self.keys("product_id")
-        lines = self.fact.join(self.lookup(products.select(*product)), product, "left_semi")
-        # The attributes settle which lines belong to a product whose id is listed more than once.
-        return join_null_safe(lines, self.lookup(products.distinct()), [*product, *PRODUCT_ATTRIBUTES])
+        # The attributes settle which lines belong to a product whose id is listed more than once. Lines
+        # are matched by id first, so that only those of the wanted products are compared.
+        attributes = F.struct(*PRODUCT_ATTRIBUTES)
+        others = [column for column in products.columns if column not in PRODUCT_ATTRIBUTES]
+        wanted = products.groupBy(*others).agg(F.collect_set(attributes).alias("listings"))
+        lines = self.fact.join(self.lookup(wanted), self.keys("product_id"))
+        return lines.where(F.array_contains("listings", attributes)).drop("listings")
 
     def basket_sets(self, sets: SetEncoding) -> DataFrame:
         members = self.fact.select(*self.keys("order_id"), *sets.encode())

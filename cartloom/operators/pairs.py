@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import sum_or_zero
+from cartloom.operators.sizes import over_all_cores
 from cartloom.storage.scratch import materialize
 
 # No row is expanded into more than TILE * TILE pairs; a larger basket is cut into tiles first.
@@ -111,22 +112,17 @@ def _tiles(baskets: DataFrame, tile: int) -> DataFrame:
     An ordinary basket is its own single tile and stays where it is. The tiles of a large one are dealt
     out over the cluster, one band of rows at a time, so that no task is left with the whole basket.
     """
-    others = [column for column in baskets.columns if column != "members"]
     size = F.size("members")
-    small = baskets.where(size <= tile).select(
-        *others, F.col("members").alias("left"), F.col("members").alias("right")
+    small = baskets.where(size <= tile).selectExpr("members AS left", "members AS right")
+    starts = F.explode(F.sequence(F.lit(1), size, F.lit(tile)))
+    bands = (
+        baskets.where(size > tile)
+        .withColumn("start", starts)
+        .select(F.slice("members", F.col("start"), size).alias("members"))
     )
     large = (
-        baskets.where(size > tile)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(tile))))
-        .select(*others, F.slice("members", F.col("start"), size).alias("members"))
-        # A stated partition count keeps adaptive execution from merging these few but costly rows.
-        .repartition(baskets.sparkSession.sparkContext.defaultParallelism, "members")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(tile))))
-        .select(
-            *others,
-            F.slice("members", 1, tile).alias("left"),
-            F.slice("members", F.col("start"), tile).alias("right"),
-        )
+        over_all_cores(bands)
+        .withColumn("start", starts)
+        .select(F.slice("members", 1, tile).alias("left"), F.slice("members", F.col("start"), tile).alias("right"))
     )
     return small.unionByName(large)

@@ -22,7 +22,10 @@ def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
 
 def is_underspread(*tables: DataFrame) -> bool:
     """Whether tables are so small that their scan has fewer splits than the cluster has cores."""
-    if any(table.isStreaming for table in tables):
-        return False
     cores = tables[0].sparkSession.sparkContext.defaultParallelism
     return stored_bytes(*tables) < min(cores * SMALLEST_SPLIT_BYTES, MAX_SPREAD_BYTES)
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are small but costly, which adaptive execution would merge into one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)

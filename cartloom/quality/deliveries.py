@@ -22,7 +22,11 @@ def resent_files(lines: DataFrame) -> DataFrame:
         lines.where(is_record())
         .withColumn("digest", F.sha2(F.concat_ws(":", "line_no", "line"), 256))
         .groupBy("folder", "dataset", "file_path")
-        .agg(F.count("*").alias("records"), F.struct(*parts).alias("fingerprint"), F.min("landed_at").alias("landed_at"))
+        .agg(
+            F.count("*").alias("records"),
+            F.array(*parts).alias("fingerprint"),
+            F.min("landed_at").alias("landed_at"),
+        )
     )
     first = F.min(F.struct("landed_at", "file_path"))["file_path"].alias("original_file")
     return (
@@ -48,5 +52,6 @@ def department_drift(model: Model) -> DataFrame:
         model.product_sales.groupBy("folder", "department")
         .agg(*summed_totals())
         .withColumns(rates)
-        .select("folder", "department", "items", *rates, F.lag("folder").over(history).alias("previous_folder"), *changes)
+        .withColumn("previous_folder", F.lag("folder").over(history))
+        .select("folder", "department", "items", *rates, "previous_folder", *changes)
     )

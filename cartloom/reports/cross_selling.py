@@ -8,13 +8,14 @@ from cartloom.functions.sets import SetEncoding
 from cartloom.model.star import Model
 from cartloom.operators.pairs import count_pairs, with_margins
 from cartloom.operators.ranking import descending_then, top
+from cartloom.operators.sizes import over_all_cores
 from cartloom.reports.kpis import share_pct
 
 
 def shared_baskets(model: Model, sets: SetEncoding) -> DataFrame:
     """The triangle of :func:`count_pairs` for a product attribute. Equal baskets are expanded only once."""
     mixes = model.basket_sets(sets).groupBy(*model.keys(*sets.columns)).agg(F.count("*").alias("baskets"))
-    return count_pairs(mixes.withColumn("members", sets.members()), model.scope)
+    return count_pairs(over_all_cores(mixes).withColumn("members", sets.members()), model.scope)
 
 
 def top_pairs(model: Model, limit: int = 15, min_orders: int = 100) -> DataFrame:

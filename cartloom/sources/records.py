@@ -35,13 +35,19 @@ class Rules:
     mandatory_fields: bool
     length_limits: bool
 
+    @property
+    def null_spellings(self) -> tuple[str, ...]:
+        return (NULL_WORD, f'"{NULL_WORD}"', '""', "") if self.null_word else ('""', "")
+
+    def allows_null(self, field: Field) -> bool:
+        return field.optional or not self.mandatory_fields
+
     def accepts(self, datasets: Sequence[Dataset]) -> Column:
         """Whether ``line`` is a good record of its ``dataset``."""
         return _matches({dataset: map(self._pattern, dataset.fields) for dataset in datasets})
 
     def _pattern(self, field: Field) -> str:
-        null = f'(?:{NULL_WORD}|"{NULL_WORD}"|""|)' if self.null_word else '(?:""|)'
-        nullable = field.optional or not self.mandatory_fields
+        null, nullable = f"(?:{'|'.join(self.null_spellings)})", self.allows_null(field)
         if field.type != "string":
             number = NUMBER_PATTERNS[field.type]
             return f'(?:{number}|"{number}"|{null})' if nullable else f'(?:{number}|"{number}")'
@@ -104,18 +110,18 @@ def _matches(field_patterns: dict) -> Column:
 
 
 def _split(fields: Sequence[Field]) -> Column:
-    """The fields of a good record. Those of a dataset with text keep their quotes."""
+    """The fields of a good record, quotes included. Only quoted text can hide a comma."""
     line = F.col("line")
     if all(field.type != "string" for field in fields):
-        return F.split(F.replace(line, F.lit('"')), ",")
+        return F.split(line, ",")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def _typed(raw: Column, field: Field, rules: Rules) -> Column:
-    if field.type != "string":
-        digits = F.btrim(raw, F.lit('"'))
-        return F.when(~digits.isin("", NULL_WORD), digits.try_cast(field.type)).alias(field.name)
-    inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(raw.startswith('"'), inner).otherwise(raw)
-    return F.when(~text.isin(["", NULL_WORD] if rules.null_word else [""]), text).alias(field.name)
+    if field.type == "string":
+        inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        value = F.when(raw.startswith('"'), inner).otherwise(raw)
+    else:
+        value = F.replace(raw, F.lit('"')).try_cast(field.type)
+    return (F.when(~raw.isin(*rules.null_spellings), value) if rules.allows_null(field) else value).alias(field.name)

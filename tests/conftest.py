@@ -47,6 +47,14 @@ def empty_dir(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty"), shops.EMPTY_SHOP)
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session that, as with very large tables, finds nothing small enough to broadcast by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture
 def model_of(spark, tmp_path_factory):
     """Makes a model of the tiny shop with some of its tables replaced."""

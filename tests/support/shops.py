@@ -170,6 +170,11 @@ def messy_landing() -> list[tuple]:
         AISLES: [*sound[AISLES], (3, "second name"), (4, None), (None, "no id")],
         DEPARTMENTS: [*sound[DEPARTMENTS], (3, None)],
     }
+    unfit = {
+        ORDERS: [*sound[ORDERS], (1, None, "prior", 1, 7, 24, None), (None, 1, "prior", 1, 0, 0, None)],
+        PRODUCTS: [*sound[PRODUCTS][:200], (201, "moved", None, 99)],
+    }
+    resent = csv_lines(TRAIN_LINES, sound[TRAIN_LINES][::3])
     return [
         *landed_folder("2025-03-02", clean_shop(1)),
         *landed_folder("2025-03-09", sound | repeated_ids),
@@ -177,9 +182,19 @@ def messy_landing() -> list[tuple]:
         *landed_folder("2025-03-23", clean_shop(3), CORRUPT_RECORDS),
         *landed_folder("2025-03-30", {dataset: TINY_SHOP[dataset] for dataset in DATASETS[1:]}, ["oops"]),
         *landed_folder("2025-04-06", EMPTY_SHOP),
+        *landed_folder("2025-04-13", sound | unfit),
+        *landed_file("2025-03-09", TRAIN_LINES, 9, datetime(2025, 3, 14), resent),
     ]
 
 
+def write_csv_folder(folder: Path, shop: Shop) -> str:
+    """Write one CSV file per dataset, as an export delivers them."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for dataset, records in shop.items():
+        (folder / f"{dataset.name}.csv").write_text("\n".join(csv_lines(dataset, records)) + "\n", encoding="utf-8")
+    return str(folder)
+
+
 def write_rows(path: Path, schema: pa.Schema, records: Iterable[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
