@@ -135,8 +135,11 @@ class BitSets(SetEncoding):
 
 def set_encoding(dimension: DataFrame, name: str, member: Column | None = None) -> SetEncoding:
     """Bits if the dimension turns out to have few values of the member, arrays otherwise."""
-    values = dimension.select(name if member is None else member).distinct()
-    found = [row[0] for row in values.take(MAX_BIT_MEMBERS + 1)]
+    values = dimension.select(name if member is None else member)
+    rows = values.take(MAX_BIT_MEMBERS + 1)
+    if len(rows) > MAX_BIT_MEMBERS:
+        rows = values.distinct().take(MAX_BIT_MEMBERS + 1)
+    found = {row[0] for row in rows}
     if not 0 < len(found) <= MAX_BIT_MEMBERS:
         return ArraySets(name, member)
     return BitSets(name, member, sorted(found, key=_nulls_first), values.schema[0].dataType)

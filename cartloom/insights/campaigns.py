@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import percent, ratio
 from cartloom.model.star import Model
-from cartloom.operators.joins import join_null_safe, stack
+from cartloom.operators.joins import join_null_safe, regrouped, stack
 from cartloom.operators.ranking import ranked_top
 from cartloom.reports.segments import LIST_LABELS, segmented_customers, with_segments
 from cartloom.storage.scratch import materialize
@@ -54,7 +54,7 @@ def reactivation_targets(model: Model, favourites: int = 3) -> DataFrame:
     habits = (
         model.fact.join(materialize(at_risk, "at-risk"), "user_id", "left_semi")
         .groupBy("user_id", "product_id")
-        .agg(F.count_distinct("order_id").alias("orders"), F.max("order_number").alias("last_order_number"))
+        .agg(F.count_distinct(regrouped("order_id")).alias("orders"), F.max("order_number").alias("last_order_number"))
     )
     order = [F.desc("orders"), F.desc("last_order_number"), F.asc("product_id")]
     return (

@@ -46,7 +46,7 @@ class Model:
     def __init__(self, staging: Staging, computed: Mapping[str, DataFrame] | None = None):
         self.staging = staging
         self.scope = staging.scope
-        self._computed: set[str] = set()
+        self._computed: dict[str, DataFrame] = {}
         self._adopt(computed or {})
 
     @classmethod
@@ -169,8 +169,7 @@ class Model:
         """The model to write the fact from: lines too few to occupy every core are dealt out by order first."""
         if not is_underspread(*(self.staging[dataset] for dataset in schemas.LINE_DATASETS.values())):
             return self
-        computed = {name: getattr(self, name) for name in self._computed}
-        return Model(self.staging, computed | {"lines": self.lines.repartition(*self.keys("order_id"))})
+        return Model(self.staging, self._computed | {"lines": self.lines.repartition(*self.keys("order_id"))})
 
     def keep(self, *frames: str) -> "Model":
         """Compute the named frames now and once, for work that reads them several times."""
@@ -186,7 +185,7 @@ class Model:
         """Write the four tables, replacing earlier ones, and return the model that reads them."""
         # The others join the stored dimension, whose size is a fact even if catalogue ids repeat.
         products = write_table(self.products, out_dir, "dim_product", self.scope)
-        source = Model(self.staging, {"products": products}).spread()
+        source = Model(self.staging, self._computed | {"products": products}).spread()
 
         def write(table: str) -> DataFrame:
             return write_table(getattr(source, TABLES[table]), out_dir, table, self.scope)

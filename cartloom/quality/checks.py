@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import check_status
 from cartloom.functions.ratios import sum_or_zero
 from cartloom.model.star import Model, StoredModel
-from cartloom.operators.joins import stack
+from cartloom.operators.joins import regrouped, stack
 
 UNIQUE_ORDERS = "orders_grain_unique"
 KNOWN_CUSTOMERS = "fact_lines_no_orphan_orders"
@@ -73,7 +73,7 @@ def violation_keys(model: Model) -> DataFrame:
     """The orders and products to repair, with the violations that each contributes to a check."""
     order_key, product_key = model.keys("order_id"), model.keys("product_id")
     line_key = model.keys("order_id", "product_id")
-    bad_lines = model.fact.where(_any(FACT_CHECKS.values()))
+    bad_lines = model.fact.where(_any(FACT_CHECKS.values())).withColumn("order_id", regrouped("order_id"))
     bad_products = placed_products(model).where(_any(PRODUCT_CHECKS.values()))
     by_key = [
         _one_row_per_check(bad_lines.groupBy(*line_key).agg(*offenders(FACT_CHECKS)), line_key),

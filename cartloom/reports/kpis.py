@@ -59,7 +59,8 @@ def by_department(model: Model) -> DataFrame:
 
 def by_aisle(model: Model) -> DataFrame:
     """Volume, reorder rate and range sold of each aisle within each department."""
-    shelves = set_encoding(model.products, "shelf", F.struct("department", "aisle"))
+    names = ["department", "aisle"]
+    shelves = set_encoding(model.products.select(*names).distinct(), "shelf", F.struct(*names))
     return (
         _catalog_sales(model, shelves)
         .select(*model.keys("shelf.*", "orders", "items_sold"), reorder_rate_pct(), "distinct_products")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.sets import ArraySets
 from cartloom.model.star import Model
 from cartloom.model.totals import line_totals, summed_totals
-from cartloom.operators.joins import join_null_safe
+from cartloom.operators.joins import join_null_safe, regrouped
 
 PRODUCT_NAMES = ("product_name", "department", "aisle")
 
@@ -45,7 +45,7 @@ def _figures(
     lines = model.fact_of(join_null_safe(model.products, groups, model.keys(*names)))
     figures = lines.groupBy(*model.keys(*numbers), *split_by).agg(
         *line_totals(),
-        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct(regrouped("order_id")).alias("orders"),
         F.count_distinct("user_id").alias("unique_buyers"),
     )
     return figures.join(groups, model.keys(*numbers))

@@ -51,7 +51,8 @@ def with_segments(customers: DataFrame, labels: Labels, within: Sequence[str], p
     best_first = {
         "f_score": -F.col("total_orders"),
         "m_score": -F.col("reorder_rate"),
-        "r_score": F.col("avg_days_between_orders"),
+        # Equal mean gaps must tie even where sums of fractional days differ in their last bits.
+        "r_score": F.rint(F.col("avg_days_between_orders") * 1e11),
     }
     frequency, loyalty, interval = map(F.col, best_first)
     segment = first_match(

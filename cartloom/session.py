@@ -14,21 +14,27 @@ MAX_CONCURRENT_ACTIONS = 8
 
 # No result depends on these settings; they only make the jobs faster or steadier.
 SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the aggregation that follows must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash the orders instead of sorting the lines whenever every partition of orders is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+# The same, for what can only be set when Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A job with many reports compiles several hundred stages, and many of them are alike.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the library's settings; under ``spark-submit``, leave ``master`` out."""
-    builder = SparkSession.builder.appName("cartloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get a session with those of ``SETTINGS`` that nobody has set. Under ``spark-submit``, leave ``master`` out."""
+    builder = SparkSession.builder.appName("cartloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.operators.joins import stack
-from cartloom.sources.schemas import DATASETS
+from cartloom.sources.schemas import CATALOG_DATASETS, DATASETS, ORDER_DATASETS
 from cartloom.storage import files
 from cartloom.storage.scratch import materialize
 from cartloom.storage.tables import table_path
@@ -16,16 +16,20 @@ LANDED_DDL = (
 )
 ORDER_LANDING = "raw_order_csv"
 CATALOG_LANDING = "raw_catalog_csv"
+LANDINGS = {ORDER_LANDING: ORDER_DATASETS, CATALOG_LANDING: CATALOG_DATASETS}
 
 _DATASET_NAMES = [dataset.name for dataset in DATASETS]
 
 
 def read_landing(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """Lines that were already landed as parquet tables; both tables unless some are named."""
-    reader = spark.read.schema(LANDED_DDL)
-    return stack(
-        reader.parquet(table_path(data_dir, table)) for table in tables or (ORDER_LANDING, CATALOG_LANDING)
-    )
+
+    def read(table: str) -> DataFrame:
+        # Stating a table's datasets lets Spark leave it out of the plans for all others.
+        holds = " OR ".join(f"dataset = '{dataset.name}'" for dataset in LANDINGS[table])
+        return spark.read.schema(LANDED_DDL).parquet(table_path(data_dir, table)).where(holds)
+
+    return stack(map(read, tables or LANDINGS))
 
 
 def land_csv_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

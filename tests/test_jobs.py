@@ -114,6 +114,7 @@ def test_views_follow_the_model_tables(spark, messy_dir, tmp_path):
     session, staged = spark.newSession(), tmp_path / "staging"
     views.publish_views(Model.read(session, write_shop(staged, TINY_SHOP)).store(str(tmp_path)))
     assert session.table("v_kpi_global").first().total_lines == 6
+    assert spark.table("global_temp.v_top_products").count() == 3
 
     Model.read(spark, write_shop(staged, messy_shop())).store(str(tmp_path))
     views.refresh_views(session)

@@ -7,7 +7,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from cartloom import Staging
+from cartloom.model.bucketing import save_bucketed
+from cartloom.plans.analyses import run_analysis
 from cartloom.registry import QUERIES
+from cartloom.sources.landing import read_landing
+from cartloom.sources.loading import parse_tolerant
+from cartloom.sources.schemas import PRIOR_LINES
+from tests.support.comparing import assert_same_table, defined
+from tests.support.shops import clean_shop, write_shop
 
 # Reports that must never shuffle single lines: they sum them per order first.
 PER_ORDER = [
@@ -103,3 +111,42 @@ def test_parsing_one_dataset_skips_the_others_and_shuffles_nothing(plan):
 def test_a_dashboard_filter_reaches_the_scans(plan):
     pushed = "".join(re.findall(r"PushedFilters: .*", "\n".join(plan("bi_measures_filtered"))))
     assert "In(department, [creamery,greengrocery])" in pushed and "(order_hour_of_day,11)" in pushed
+
+
+def test_parsing_the_catalogue_does_not_open_the_landed_orders(spark, sample_dir):
+    steps = plan_of(parse_tolerant(read_landing(spark, sample_dir)).products)
+    assert sum("FileScan" in step for step in steps) == 1
+
+
+@pytest.fixture(scope="module")
+def hot_order_dir(tmp_path_factory):
+    """Several files of lines, in each of which one order has most of the rows."""
+    folder, shop = tmp_path_factory.mktemp("hot"), clean_shop(1)
+    for part in range(1, 5):
+        write_shop(folder, {PRIOR_LINES: [(1, place % 300, place, place % 3) for place in range(5000)]}, part=part)
+    return write_shop(folder, shop, part=0)
+
+
+@pytest.mark.parametrize("name", ["fact_order_lines", "bi_top_products_by_slot", "quality_violation_keys"])
+def test_the_lines_of_a_hot_order_are_split_over_tasks(spark, hot_order_dir, name):
+    session = spark.newSession()
+    scaled_down = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "100",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    }
+    for key, value in scaled_down.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    result = QUERIES[name](session, hot_order_dir)
+    result.collect()
+    assert "skew=true" in "".join(plan_of(result))
+
+
+def test_bucketed_tables_need_no_shuffle_by_order(shuffling_spark, messy_dir, tmp_path):
+    shuffling_spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    model = save_bucketed(Staging.read(shuffling_spark, messy_dir), "bucketed", buckets=8)
+    for name in ("fact_order_lines", "dim_customer", "kpi_by_department"):
+        result = run_analysis(model, name)
+        assert "hashpartitioning(order_id" not in "".join(plan_of(result))
+        assert_same_table(result, defined(name, messy_dir))

@@ -4,6 +4,7 @@ import pytest
 
 from cartloom import Model
 from cartloom.plans.analyses import run_analysis
+from cartloom.sources.schemas import ORDERS, PRIOR_LINES, TRAIN_LINES
 from tests.support.comparing import assert_same_rows
 
 SALT = 'Salt, "fine"'
@@ -82,6 +83,14 @@ def test_fewer_than_four_customers_fill_the_first_quartiles(tiny):
     assert_same_rows(scored, [(1, 1, 1, 1, "Champions"), (2, 2, 2, 2, "Clients fidèles")])
 
 
+def test_equal_fractional_gaps_tie_whatever_the_basket_size(model_of):
+    users = range(1, 13)
+    orders = [(user, user, "prior", 2, 0, 9, 0.1) for user in users]
+    lines = [(user, 10, place + 1, 0) for user in users for place in range(user)]
+    scored = run_analysis(model_of({ORDERS: orders, PRIOR_LINES: lines, TRAIN_LINES: []}), "customer_segments")
+    assert_same_rows(scored.select("user_id", "r_score"), [(user, (user + 2) // 3) for user in users])
+
+
 def test_an_unknown_analysis_is_refused_with_the_known_names(tiny):
     with pytest.raises(KeyError, match="kpi_global"):
         run_analysis(tiny, "kpi_galactic")
