@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom import registry
@@ -14,7 +15,7 @@ from cartloom.plans.build import build
 from cartloom.plans.refresh import refresh_folders
 from cartloom.quality.checks import QualityError, enforce_gate
 from cartloom.session import build_session
-from cartloom.sources.landing import land_csv_folders
+from cartloom.sources.landing import append_landing, land_csv_folders
 from cartloom.storage import files
 from cartloom.storage.tables import write_csv, write_table
 
@@ -34,7 +35,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return options.action(build_session(), options)
     except (FileNotFoundError, QualityError) as problem:
         log.error("%s", problem)
-        return 1
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("%s: missing input", problem.getMessageParameters()["path"])
+    return 1
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -47,6 +52,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> int:
+    append_landing(land_csv_folders(spark, options.raw_dir), options.out)
+    return 0
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     enforce_gate(Model.read(spark, options.data, options.folder))
     log.info("All quality checks passed.")
@@ -96,9 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     gated.add_argument("--raw-dir", required=True, help="folder with the six CSV datasets")
     gated.add_argument("--no-export", action="store_true", help="write chart data, but no dashboard exports")
     refresh = command("refresh", _refresh, "Load folders of CSV files, skipping bad records, and report on them.")
-    refresh.add_argument("--raw-dir", required=True, nargs="+", help="folders with the six CSV datasets")
-    for subparser in (gated, refresh):
-        subparser.add_argument("--out", required=True, help="folder whose tables are replaced")
+    land = command("land", _land, "Add new CSV files to the landing tables that loads, audits and streams read.")
+    for subparser in (refresh, land):
+        subparser.add_argument("--raw-dir", required=True, nargs="+", help="folders of CSV files")
+    for subparser in (gated, refresh, land):
+        subparser.add_argument("--out", required=True, help="folder for the tables")
 
     check = command("check", _check, "Run the nine quality checks on staging tables.")
     analyse = command("analyse", _analyse, "Run one analysis on staging tables, with your own thresholds.")

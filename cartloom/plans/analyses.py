@@ -1,6 +1,7 @@
 """Every analysis of a model under the name by which users, exports and reports ask for it."""
 
 from collections.abc import Callable
+from functools import partial
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
@@ -46,6 +47,7 @@ STANDING_ANALYSES: dict[str, Analysis] = {
 
 ANALYSES: dict[str, Analysis] = {
     **STANDING_ANALYSES,
+    **{check: partial(checks.violation_counts, names=[check]) for check in checks.CHECK_NAMES},
     "dataset_summary": audits.dataset_summary,
     "staging_constraint_report": audits.constraint_report,
     "fact_grain_duplicates": audits.grain_duplicates,

@@ -44,7 +44,7 @@ def refresh_folders(lines: DataFrame, out_dir: str) -> DataFrame:
     reports = {
         "staging_counts": load.report,
         "model_counts": row_counts(model.tables, model.scope),
-        "checks": violation_counts(model).where(F.col("check_name").isin(*SUMMARY_CHECKS.values())),
+        "checks": violation_counts(model, SUMMARY_CHECKS.values()),
     }
     reporting = files.join(out_dir, "reporting")
     saved = run_each(model.spark, lambda name: write_table(reports[name], reporting, name), reports)

@@ -9,7 +9,7 @@ from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.model.star import Model
 from cartloom.operators.ranking import descending_then
 from cartloom.plans.analyses import run_analysis
-from cartloom.reports.assortment import RANK_BANDS
+from cartloom.reports.assortment import SHORT_BAND_LABELS
 from cartloom.reports.segments import DASHBOARD_LABELS
 from cartloom.session import run_each
 from cartloom.storage.tables import write_table
@@ -21,7 +21,7 @@ SECTIONS = {
     "kpi_by_department": {},
     "orders_per_hour": {},
     "orders_per_weekday": {},
-    "assortment_long_tail": {},
+    "assortment_long_tail": {"labels": SHORT_BAND_LABELS},
     "reorder_must_have_products": {},
     "customer_segment_summary": {"labels": DASHBOARD_LABELS},
     "assortment_cross_selling": {"limit": 10},
@@ -60,7 +60,7 @@ def _headlines(saved: Mapping[str, DataFrame]) -> DataFrame:
         ranking = saved[section].where(F.isnotnull(key)).orderBy(*descending_then(measure, key))
         return ranking.limit(1).select(shown).scalar()
 
-    top_decile = F.when(F.col("segment") == next(iter(RANK_BANDS)), F.col("pct_orders"))
+    top_decile = F.when(F.col("segment") == SHORT_BAND_LABELS[0], F.col("pct_orders"))
     came_back = sum_or_zero(F.when(F.col("commande_n") == 1, F.col("nb_users")))
     return saved["data_summary"].withColumns(
         {

@@ -1,6 +1,6 @@
 """The nine checks that decide whether reports may be published, and the keys behind their violations."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ PRODUCT_CHECKS = {
     "products_no_orphan_aisle": "has_aisle IS NULL",
     "products_no_orphan_dept": "has_department IS NULL",
 }
+CHECK_NAMES = (UNIQUE_ORDERS, *ORDER_CHECKS, *FACT_CHECKS, *PRODUCT_CHECKS)
 
 
 class QualityError(Exception):
@@ -43,16 +44,19 @@ class QualityError(Exception):
         super().__init__(f"Quality checks failed: {listed}")
 
 
-def violation_counts(model: Model) -> DataFrame:
-    """``check_name`` and ``violations`` for all nine checks, in one pass over each checked table."""
-    orders = _order_violations(model)
-    order_checks = [UNIQUE_ORDERS, *ORDER_CHECKS]
+def violation_counts(model: Model, names: Collection[str] = CHECK_NAMES) -> DataFrame:
+    """``check_name`` and ``violations`` for the named checks, in one pass over each table that they concern."""
+    order_sums = [sum_or_zero(check).alias(check) for check in (UNIQUE_ORDERS, *ORDER_CHECKS)]
     totals = [
-        orders.groupBy(*model.scope).agg(*(sum_or_zero(check).alias(check) for check in order_checks)),
+        _order_violations(model).groupBy(*model.scope).agg(*order_sums),
         _fact_violations(model),
         placed_products(model).groupBy(*model.scope).agg(*offenders(PRODUCT_CHECKS)),
     ]
-    return stack(_one_row_per_check(wide, model.scope) for wide in totals)
+    return stack(
+        _one_row_per_check(wide.select(*model.keys(*wanted)), model.scope)
+        for wide in totals
+        if (wanted := [check for check in wide.columns if check in names])
+    )
 
 
 def gate_report(model: Model) -> DataFrame:

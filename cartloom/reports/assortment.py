@@ -1,5 +1,7 @@
 """How well the range earns its shelf space: product scores, the long tail and depth by department."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +13,10 @@ from cartloom.operators.ranking import descending_then
 from cartloom.reports.kpis import reorder_rate_pct
 from cartloom.reports.products import PRODUCT_NAMES, figures_of_all, orders_per_product
 
-# Bands of the product ranking, each with the percentage of all sold products at which it ends.
-RANK_BANDS = {
-    "Top 10% produits": 10,
-    "Top 10-30% produits": 30,
-    "Top 30-50% produits": 50,
-    "Longue traîne (50%+)": 100,
-}
+# The percentage of all sold products at which each band of the ranking ends, and two ways to name the bands.
+BAND_ENDS = (10, 30, 50, 100)
+BAND_LABELS = ("Top 10% produits", "Top 10-30% produits", "Top 30-50% produits", "Longue traîne (50%+)")
+SHORT_BAND_LABELS = ("Top 10% produits", "10-30%", "30-50%", "Longue traine (50%+)")
 
 
 def product_performance(model: Model, min_orders: int = 20) -> DataFrame:
@@ -38,15 +37,14 @@ def product_performance(model: Model, min_orders: int = 20) -> DataFrame:
     )
 
 
-def long_tail(model: Model) -> DataFrame:
+def long_tail(model: Model, labels: Sequence[str] = BAND_LABELS) -> DataFrame:
     """The share of orders that the best 10%, 30% and 50% of products take.
 
     No product is ranked: a tier of equally ordered products is divided among the bands that it overlaps.
     """
-    ends = list(RANK_BANDS.values())
     bands = [
         F.struct(F.lit(label).alias("segment"), F.lit(start).alias("from_pct"), F.lit(end).alias("to_pct"))
-        for label, start, end in zip(RANK_BANDS, [0, *ends[:-1]], ends, strict=True)
+        for label, start, end in zip(labels, [0, *BAND_ENDS[:-1]], BAND_ENDS, strict=True)
     ]
     overlap = F.expr(
         "least(ahead + products, all_products * to_pct DIV 100)"
@@ -64,7 +62,7 @@ def long_tail(model: Model) -> DataFrame:
         )
         .withColumn("pct_orders", rounded_percent("total_orders", "all_orders", 1))
         .drop("all_orders")
-        .orderBy(*model.scope, label_position("segment", RANK_BANDS))
+        .orderBy(*model.scope, label_position("segment", labels))
     )
 
 

@@ -12,7 +12,7 @@ from cartloom.model.star import Model
 from cartloom.model.totals import summed_totals
 from cartloom.operators.ranking import descending_then
 from cartloom.reports import kpis, reorder
-from cartloom.reports.assortment import RANK_BANDS
+from cartloom.reports.assortment import BAND_LABELS
 
 TOP_DEPARTMENTS = 12
 LOYALTY_MARK_PCT = 60
@@ -72,7 +72,7 @@ CHARTS = {
         panels=[f"reorder_rate_pct >= {LOYALTY_MARK_PCT} AS at_least_60"],
     ),
     "long_tail": Chart(
-        "assortment_long_tail", order=_as_listed("segment", RANK_BANDS), label="segment", value="pct_orders"
+        "assortment_long_tail", order=_as_listed("segment", BAND_LABELS), label="segment", value="pct_orders"
     ),
     "segments": Chart(
         "customer_segment_summary",

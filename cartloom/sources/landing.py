@@ -46,8 +46,7 @@ def land_csv_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         if not files.find(spark, folder, pattern):
             raise FileNotFoundError(f"{folder}: missing input, no CSV file of any dataset")
 
-    paths = [files.join(files.escape_glob(folder), pattern) for folder in folders]
-    text = spark.read.text(paths).select(
+    text = spark.read.text([files.escape_glob(folder) for folder in folders], pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").alias("modified"),
@@ -73,3 +72,15 @@ def land_csv_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     line_no = (F.col("row") + F.col("shift")).cast("int").alias("line_no")
     numbered = text.join(materialize(splits, "landed-splits"), ["uri", "split"])
     return numbered.select("file_path", line_no, "folder", "dataset", "landed_at", "line")
+
+
+def append_landing(lines: DataFrame, data_dir: str) -> None:
+    """Add landed lines to the two landing tables, where jobs and streams find them. No file is added twice."""
+    spark = lines.sparkSession
+    for table, datasets in LANDINGS.items():
+        path = table_path(data_dir, table)
+        new = lines.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
+        if files.find(spark, path, "*.parquet"):
+            known = materialize(read_landing(spark, data_dir, table).select("file_path").distinct(), "landed-files")
+            new = new.join(known, "file_path", "left_anti")
+        new.write.parquet(path, mode="append")

@@ -53,6 +53,18 @@ def test_refresh_reports_violations_without_failing_and_its_tables_can_be_analys
     assert written.read_text().splitlines()[1:] == ["Banana,produce,fresh fruits,3,3,33.3,2"]
 
 
+def test_landing_a_folder_again_adds_only_its_new_files(spark, tmp_path):
+    for delivered in ({ORDERS: TINY_SHOP[ORDERS]}, TINY_SHOP):
+        assert cartloom("land", "--raw-dir", write_csv_folder(tmp_path / "week", delivered), "--out", tmp_path) == 0
+    assert registry.QUERIES["load_orders"](spark, str(tmp_path)).count() == 3
+    assert registry.QUERIES["load_catalog"](spark, str(tmp_path)).count() == 9
+
+
+def test_a_missing_table_is_named(tmp_path, caplog):
+    assert cartloom("run", "dim_time", "--data", tmp_path) == 1
+    assert "stg_orders.parquet: missing input" in caplog.text
+
+
 def test_run_stores_a_query_result_and_hands_a_job_its_folder(tiny_dir, tmp_path):
     assert cartloom("run", "dim_time", "--data", tiny_dir, "--out", tmp_path) == 0
     assert cartloom("run", "build_star_schema", "--data", tiny_dir, "--out", tmp_path / "model") == 0

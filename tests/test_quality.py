@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartloom.plans.analyses import run_analysis
 from cartloom.quality import acceptance, checks
 from cartloom.sources.schemas import ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
 from tests.support.comparing import assert_same_rows
@@ -32,6 +33,7 @@ def test_a_fault_fails_just_its_check_and_is_traced_to_its_keys(model_of, check)
     with pytest.raises(checks.QualityError, match=check) as stopped:
         checks.enforce_gate(model)
     assert stopped.value.failures == {check: 1}
+    assert_same_rows(run_analysis(model, check), [(check, 1)])
     assert_same_rows(checks.violation_keys(model), [(check, order, product, 1)])
 
 
