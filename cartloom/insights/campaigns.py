@@ -50,9 +50,9 @@ def segment_migration(model: Model) -> DataFrame:
 
 def reactivation_targets(model: Model, favourites: int = 3) -> DataFrame:
     """The customers at risk, each with the products they ordered most often and most recently."""
-    at_risk = segmented_customers(model).where(F.col("segment") == LIST_LABELS.at_risk).select("user_id")
+    segments = materialize(segmented_customers(model).select("user_id", "segment"), "segments")
     habits = (
-        model.fact.join(materialize(at_risk, "at-risk"), "user_id", "left_semi")
+        model.fact.join(segments.where(F.col("segment") == LIST_LABELS.at_risk), "user_id", "left_semi")
         .groupBy("user_id", "product_id")
         .agg(F.count_distinct(regrouped("order_id")).alias("orders"), F.max("order_number").alias("last_order_number"))
     )

@@ -16,6 +16,7 @@ from cartloom.operators.ranking import descending_then, ranked_top
 from cartloom.reports.cross_selling import shared_baskets
 from cartloom.reports.products import figures_of_all
 from cartloom.reports.segments import segmented_customers
+from cartloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -125,6 +126,7 @@ def _filtered_fact(model: Model, filters: Filters) -> DataFrame:
         fact = fact.where(in_time_slots(filters.time_slots))
     if filters.total_orders is not None:
         customers = model.baskets.groupBy("user_id").agg(F.count_distinct("order_id").alias("total_orders"))
-        engaged = customers.where(F.col("total_orders").between(*filters.total_orders))
-        fact = fact.join(engaged, "user_id", "left_semi")
+        engaged = customers.where(F.col("total_orders").between(*filters.total_orders)).select("user_id")
+        # Spark can split the orders of a shared account in a join with a table, but not with an aggregate.
+        fact = fact.join(materialize(engaged, "engaged"), "user_id", "left_semi")
     return fact

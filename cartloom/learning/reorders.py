@@ -21,26 +21,22 @@ from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
 
 ROC_BINS = 1000
-HABIT_COUNTS = ("visits", "past_orders", "latest_orders", "previous_age", "oldest_age")
 
 
 def predict(staging: Staging) -> DataFrame:
-    """``past_orders`` and ``probability`` for the products of every customer who has a next order."""
+    """``past_orders`` and ``probability`` for the products of every customer who has a next order.
+
+    A shared account can have several next orders; its probability is that of any of them holding the product.
+    """
     habits = materialize(_habits(staging), "habits")
-    earlier = F.col("past_orders") - F.col("latest_orders")
-    then = _features(earlier, F.col("visits") - 1, F.col("previous_age") - 1, F.col("oldest_age"))
-    now = _features(F.col("past_orders"), F.col("visits"), F.col("newest_age"), F.col("oldest_age") + 1)
-    label = (F.col("latest_orders") > 0).cast("double").alias("label")
-    # Habits are a few small counts, so equal ones are merged and the solver's passes read little.
-    examples = materialize(habits.where(earlier > 0).groupBy(*HABIT_COUNTS).count(), "examples")
+    examples, features = materialize(_examples(habits), "examples"), _features()
     if examples.isEmpty():
-        log_odds = now[0]
+        log_odds = features[0]
     else:
         learner = LogisticRegression(maxIter=25, tol=1e-4, regParam=1e-4, weightCol="count")
-        log_odds = linear_score(learner.fit(examples.select(label, "count", feature_vector(then))), now)
-    return habits.where("has_next").select(
-        "user_id", "product_id", "past_orders", (1 / (1 + F.exp(-log_odds))).alias("probability")
-    )
+        log_odds = linear_score(learner.fit(examples.select("label", "count", feature_vector(features))), features)
+    probability = (1 - (1 + F.exp(log_odds)) ** -F.col("next_orders")).alias("probability")
+    return habits.where("next_orders > 0").select("user_id", "product_id", "past_orders", probability)
 
 
 def evaluate(predictions: DataFrame, staging: Staging) -> DataFrame:
@@ -68,42 +64,59 @@ def evaluate(predictions: DataFrame, staging: Staging) -> DataFrame:
     )
 
 
-def _features(bought: Column, visits: Column, since_last: Column, since_first: Column) -> list[Column]:
-    """How often, how lately and for how long a product was bought, all counted in orders."""
+def _features() -> list[Column]:
+    """How often a product was bought, overall and since its first purchase, and whether lately or long ago."""
+    bought, span = F.col("past_orders"), F.col("span")
 
     def log_odds(hits: Column, chances: Column) -> Column:
         return F.log((hits + 0.5) / (F.greatest(chances, hits) - hits + 1.5))
 
-    return [
-        log_odds(bought, visits),
-        log_odds(bought - 1, since_first - 1),
-        F.log(bought),
-        F.log1p(since_last),
-    ]
+    staleness = F.least(F.col("age_sum") / bought / span, F.lit(1.0))
+    return [log_odds(bought, F.col("visits")), log_odds(bought - 1, span - 1), F.log(bought), staleness]
 
 
-def _habits(staging: Staging) -> DataFrame:
-    """One row per customer and product. An order's age is its distance from their last past order."""
-    lines = staging[PRIOR_LINES].select("order_id", "product_id").dropna()
-    orders = known_orders(staging)
-    visits = (
-        orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
-        .groupBy("order_id", "user_id")
-        .agg(F.max("order_number").cast("bigint").alias("number"))
+def _examples(habits: DataFrame) -> DataFrame:
+    """The habits as they were one order earlier, labelled with that order. Equal ones are merged and counted."""
+    earlier = habits.selectExpr(
+        "double(in_last_order) AS label",
+        "visits - 1 AS visits",
+        "past_orders - int(in_last_order) AS past_orders",
+        "span - 1 AS span",
+        "age_sum - past_orders + int(in_last_order) AS age_sum",
     )
-    customers = visits.groupBy("user_id").agg(F.count("*").alias("visits"), F.max("number").alias("last"))
-    upcoming = orders.where(is_held_out()).select("user_id", F.lit(True).alias("has_next")).distinct()
-    customers = customers.join(upcoming, "user_id", "left").fillna({"has_next": False})
-    age = F.col("last") - F.col("number")
+    return earlier.where("span > 0").groupBy(*earlier.columns).count()
+
+
+def _habits(staging: Staging) -> DataFrame:
+    """One row per customer and product. An order's age is its distance from their last past order.
+
+    A customer's own figures are joined last, when even a shared account has just one row per product.
+    """
+    lines, orders = staging[PRIOR_LINES].select("order_id", "product_id").dropna(), known_orders(staging)
+    number = F.max("order_number").cast("bigint").alias("number")
+    with_lines = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    visits = materialize(with_lines.groupBy("order_id", "user_id").agg(number), "visits")
+    upcoming = orders.where(is_held_out()).groupBy("user_id").agg(F.count_distinct("order_id").alias("next_orders"))
+    customers = visits.groupBy("user_id").agg(F.count("*").alias("visits"), F.max("number").alias("last_visit"))
     return (
         lines.distinct()
-        .join(materialize(visits.join(customers, "user_id"), "visits"), "order_id")
-        .groupBy("user_id", "product_id", "visits", "has_next")
+        .join(visits, "order_id")
+        .groupBy("user_id", "product_id")
         .agg(
             F.count("*").alias("past_orders"),
-            F.count_if(age == 0).alias("latest_orders"),
-            F.min(age).alias("newest_age"),
-            F.min(F.when(age > 0, age)).alias("previous_age"),
-            F.max(age).alias("oldest_age"),
+            F.min("number").alias("first_bought"),
+            F.max("number").alias("last_bought"),
+            F.sum(F.col("number").cast("double")).alias("number_sum"),
+        )
+        .join(customers.join(upcoming, "user_id", "left"), "user_id")
+        .selectExpr(
+            "user_id",
+            "product_id",
+            "next_orders",
+            "visits",
+            "past_orders",
+            "last_bought = last_visit AS in_last_order",
+            "last_visit - first_bought + 1 AS span",
+            "double(last_visit) * past_orders - number_sum AS age_sum",
         )
     )

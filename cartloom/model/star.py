@@ -17,7 +17,7 @@ from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
 from cartloom.model.customers import customer_columns, customer_sums
 from cartloom.model.totals import LINE_TOTALS, line_totals
-from cartloom.operators.sizes import MAX_BROADCAST_BYTES, is_underspread, stored_bytes
+from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, is_underspread, stored_bytes
 from cartloom.session import run_each
 from cartloom.sources import schemas
 from cartloom.sources.staging import Staging
@@ -131,7 +131,7 @@ class Model:
 
         A larger one is shuffled, and adaptive execution splits the partitions of best sellers.
         """
-        return F.broadcast(rows) if self._catalog_bytes <= MAX_BROADCAST_BYTES else rows
+        return F.broadcast(rows) if self._catalog_is_small else rows
 
     def with_orders(self, rows: DataFrame) -> DataFrame:
         """Each row once per row of its order, with that order's attributes."""
@@ -194,10 +194,11 @@ class Model:
         return StoredModel(self.staging, {"dim_product": products, **written})
 
     @cached_property
-    def _catalog_bytes(self) -> int:
+    def _catalog_is_small(self) -> bool:
         if "products" in self._computed:
-            return stored_bytes(self.products)
-        return stored_bytes(*(self.staging[dataset] for dataset in schemas.CATALOG_DATASETS))
+            # Repeated ids multiply the dimension with rows that compress to next to nothing.
+            return stored_bytes(self.products) <= MAX_BROADCAST_BYTES and self.products.count() <= MAX_BROADCAST_ROWS
+        return stored_bytes(*(self.staging[dataset] for dataset in schemas.CATALOG_DATASETS)) <= MAX_BROADCAST_BYTES
 
     def _adopt(self, frames: Mapping[str, DataFrame]) -> None:
         for name, frame in frames.items():

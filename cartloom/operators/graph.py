@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from cartloom.operators.arrow import ship_with_tasks
 from cartloom.operators.pairs import both_directions
+from cartloom.operators.sizes import MAX_BROADCAST_ROWS
 from cartloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-MAX_BROADCAST_NODES = 1_000_000
 ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -63,7 +63,7 @@ def pagerank(edges: DataFrame, weight: str, iterations: int = 20, damping: float
     try:
         nodes = links.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
         count = nodes.count()
-        send = F.broadcast if count <= MAX_BROADCAST_NODES else lambda rows: rows
+        send = F.broadcast if count <= MAX_BROADCAST_ROWS else lambda rows: rows
         scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
         received = (1 - damping) / max(count, 1) + damping * F.sum(F.col("weight") * F.col("offer"))
         update = [F.count("*").alias("links"), F.sum("weight").alias("strength"), received.alias("score")]

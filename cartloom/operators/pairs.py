@@ -49,7 +49,7 @@ def frequent_pairs(
     ``baskets`` is a stored table of ``order_id`` and ascending ``members``. The result has
     ``item_a < item_b``, their ``co_orders``, and the baskets of each as ``orders_a`` and ``orders_b``.
 
-    Three exact filters keep most pairs from ever being formed or shuffled:
+    Pairs are counted inside each task as they are formed. Three exact filters cut their number:
 
     * an item in too few baskets takes no part;
     * two items whose popularity differs by more than ``min_share`` allows are not paired;

@@ -86,26 +86,24 @@ def with_tiles(
     Only the last row of each tile is looked up; every row is then scored by comparing it with those.
     ``rows`` is read several times, so it should be a stored table.
     """
-    keys = {name: _sort_key(measure, F.col(identity)) for name, measure in measures.items()}
-    entries = [F.struct(F.lit(index).alias("measure"), key.alias("value")) for index, key in enumerate(keys.values())]
-    values = rows.select(*within, F.inline(F.array(*entries)), F.lit(1).alias("weight"))
+    keyed = rows.withColumn("keys", F.array(*(_sort_key(measure, F.col(identity)) for measure in measures.values())))
+    values = keyed.select(*within, F.posexplode("keys").alias("measure", "value"), F.lit(1).alias("weight"))
 
     def tile_ends(total: Column) -> list[Column]:
         size, spare = F.call_function("div", total, F.lit(tiles)), total % tiles
         return [size * tile + F.least(spare, F.lit(tile)) for tile in range(1, tiles)]
 
-    ends = values_at_ranks(values, [*within, "measure"], tile_ends, per_group if within else F.broadcast)
-    cuts = ends.groupBy(*within).agg(
-        *(
-            F.collect_list(F.when(F.col("measure") == index, F.col("value"))).alias(name)
-            for index, name in enumerate(keys)
-        )
+    def score(measure: int) -> Column:
+        own_ends = range(measure * (tiles - 1), (measure + 1) * (tiles - 1))
+        return F.expr(" + ".join(["1", *(f"int(keys[{measure}] > ends[{end}])" for end in own_ends)]))
+
+    ends = (
+        values_at_ranks(values, [*within, "measure"], tile_ends, per_group)
+        .groupBy(*within)
+        .agg(F.expr("sort_array(collect_list(struct(measure, pick, value))).value AS ends"))
     )
-    scores = {
-        name: 1 + sum((key > F.get(name, pick)).cast("int") for pick in range(tiles - 1))
-        for name, key in keys.items()
-    }
-    return with_totals(rows, per_group(cuts) if within else cuts, within).withColumns(scores)
+    scores = {name: score(measure) for measure, name in enumerate(measures)}
+    return with_totals(keyed, per_group(ends) if within else ends, within).withColumns(scores).drop("keys", "ends")
 
 
 def _sort_key(measure: Column, identity: Column) -> Column:

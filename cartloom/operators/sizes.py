@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bytes on disk up to which a table is broadcast.
+# The bytes on disk, and the rows, up to which a table is broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_ROWS = 1_000_000
 # Spark does not cut a scan into splits smaller than this (the default of spark.sql.files.openCostInBytes).
 SMALLEST_SPLIT_BYTES = 4 << 20
 MAX_SPREAD_BYTES = 64 << 20
@@ -28,4 +29,4 @@ def is_underspread(*tables: DataFrame) -> bool:
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are small but costly, which adaptive execution would merge into one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)

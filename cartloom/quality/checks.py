@@ -9,6 +9,7 @@ from cartloom.functions.labels import check_status
 from cartloom.functions.ratios import sum_or_zero
 from cartloom.model.star import Model, StoredModel
 from cartloom.operators.joins import regrouped, stack
+from cartloom.operators.sizes import broadcast_if_small
 
 UNIQUE_ORDERS = "orders_grain_unique"
 KNOWN_CUSTOMERS = "fact_lines_no_orphan_orders"
@@ -99,7 +100,7 @@ def placed_products(model: Model) -> DataFrame:
     for parent, table in (("aisle", model.staging.aisles), ("department", model.staging.departments)):
         key = model.keys(f"{parent}_id")
         known = table.select(*key).distinct().withColumn(f"has_{parent}", F.lit(True))
-        products = products.join(model.lookup(known), key, "left")
+        products = products.join(broadcast_if_small(known, table), key, "left")
     return products
 
 

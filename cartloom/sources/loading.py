@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match
 from cartloom.operators.joins import stack
+from cartloom.operators.sizes import broadcast_if_small
 from cartloom.session import run_each
 from cartloom.sources.records import STRICT, TOLERANT, Rules, is_record, typed_records
 from cartloom.sources.schemas import DATASETS, Dataset
@@ -47,7 +48,7 @@ def load_strict(lines: DataFrame, out_dir: str) -> Load:
 
     def sound_lines(dataset: Dataset) -> DataFrame:
         loaded = verdicts.where((F.col("dataset") == dataset.name) & (F.col("status") == "loaded"))
-        return lines.join(loaded.select("folder"), "folder", "left_semi")
+        return lines.join(broadcast_if_small(loaded.select("folder"), verdicts), "folder", "left_semi")
 
     staging = _write_staging(lines, sound_lines, STRICT, out_dir)
     report = verdicts.join(_stored_counts(staging), _KEYS, "left").fillna(0, ["rows_loaded", "null_fields"])

@@ -127,7 +127,7 @@ def test_components_follow_long_chains_and_large_stars(table):
 
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 1000])
 def test_pagerank_equals_the_power_iteration(table, monkeypatch, max_broadcast_nodes):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", max_broadcast_nodes)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", max_broadcast_nodes)
     edges = [(a, b, weight) for (a, b), weight in subset_counts(random_baskets(12, 30), 2).items()]
     links = [*edges, *((b, a, weight) for a, b, weight in edges)]
     strength = Counter()
