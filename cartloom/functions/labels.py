@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Weekday names by order_dow, which counts from Sunday.
 DAY_NAMES = ("Dimanche", "Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi")
-SHORT_DAY_NAMES = tuple(name[:3] for name in DAY_NAMES)
+SHORT_DAY_NAMES = ("Dim", "Lun", "Mar", "Mer", "Jeu", "Ven", "Sam")
 
 # Time slots with their first and last hour; every other hour is night.
 DAYTIME_SLOTS = {"Matin": (6, 11), "Apres-midi": (12, 17), "Soir": (18, 21)}

@@ -20,6 +20,7 @@ from cartloom.model.totals import LINE_TOTALS, line_totals
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, is_underspread, stored_bytes
 from cartloom.session import run_each
 from cartloom.sources import schemas
+from cartloom.sources.loading import stage_folder
 from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
 from cartloom.storage.tables import read_table, write_table
@@ -54,6 +55,11 @@ class Model:
         """The model of the staging tables in ``data_dir``; see :meth:`Staging.read`."""
         return Model(Staging.read(spark, data_dir, folder))
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, input_dir: str, strict: bool = True) -> "Model":
+        """The model of the CSV files in one export folder; see :func:`stage_folder`."""
+        return Model(stage_folder(spark, input_dir, strict)).keep("products")
+
     @property
     def spark(self) -> SparkSession:
         return self.staging.orders.sparkSession

@@ -16,7 +16,7 @@ from cartloom.operators.counting import row_counts
 from cartloom.plans.exports import write_chart_data, write_exports
 from cartloom.quality.checks import violation_counts
 from cartloom.sources.landing import land_csv_folders
-from cartloom.sources.loading import load_strict
+from cartloom.sources.loading import describe_fault, load_strict
 from cartloom.sources.staging import BY_FOLDER
 from cartloom.storage import files
 from cartloom.storage.tables import add_csv_headers, literal_rows
@@ -75,10 +75,8 @@ def _load_faults(report: DataFrame) -> dict[str, str | None]:
     seen = defaultdict(set)
     for row in report.select("folder", "dataset", "status", "bad_file", "bad_line_no").collect():
         seen[row.folder].add(row.status)
-        if row.status == "missing":
-            log.error("%s: missing input, no %s file", row.folder, row.dataset)
-        elif row.status == "failed":
-            log.error("%s: malformed record in %s, line %d", row.folder, row.bad_file, row.bad_line_no)
+        if row.status != "loaded":
+            log.error("%s", describe_fault(row))
     return {
         folder: "missing_input" if "missing" in statuses else "load_failed" if "failed" in statuses else None
         for folder, statuses in seen.items()

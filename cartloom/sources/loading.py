@@ -3,21 +3,27 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match
 from cartloom.operators.joins import stack
 from cartloom.operators.sizes import broadcast_if_small
 from cartloom.session import run_each
+from cartloom.sources.landing import land_csv_folders
 from cartloom.sources.records import STRICT, TOLERANT, Rules, is_record, typed_records
 from cartloom.sources.schemas import DATASETS, Dataset
 from cartloom.sources.staging import BY_FOLDER, Staging
+from cartloom.storage.scratch import new_folder
 from cartloom.storage.tables import write_table
 
 _KEYS = ["folder", "dataset"]
 
 
+class LoadError(Exception):
+    """A dataset of an export is missing or has a malformed record."""
+
+
 @dataclass(frozen=True)
 class Load:
     """The written tables, partitioned by folder, and a report with a row per folder and dataset."""
@@ -71,6 +77,22 @@ def load_tolerant(lines: DataFrame, out_dir: str) -> Load:
     return Load(staging, report)
 
 
+def stage_folder(spark: SparkSession, input_dir: str, strict: bool = True) -> Staging:
+    """Load the CSV files of one export folder into scratch tables. A strict load raises on what it cannot load."""
+    lines, out_dir = land_csv_folders(spark, [input_dir]), new_folder(spark, "staging")
+    load = (load_strict if strict else load_tolerant)(lines, out_dir)
+    if strict and (faults := load.report.where("status != 'loaded'").collect()):
+        raise LoadError("; ".join(sorted(map(describe_fault, faults))))
+    return Staging(lambda dataset: load.staging[dataset].drop("folder"))
+
+
+def describe_fault(outcome: Row) -> str:
+    """Why a dataset was not loaded, from its row in the report of a strict load."""
+    if outcome.status == "missing":
+        return f"{outcome.folder}: missing input, no {outcome.dataset} file"
+    return f"{outcome.folder}: malformed record in {outcome.bad_file}, line {outcome.bad_line_no}"
+
+
 def parse_tolerant(lines: DataFrame) -> Staging:
     """What the tolerant load would stage, parsed on the fly, for a query that reads it only once."""
     return Staging(lambda dataset: typed_records(lines, [dataset], TOLERANT, keep=BY_FOLDER), BY_FOLDER)

@@ -5,10 +5,10 @@ from datetime import datetime
 
 import pytest
 
-from cartloom import Staging
+from cartloom import Model, Staging
 from cartloom.sources import queries
 from cartloom.sources.landing import LANDED_DDL, land_csv_folders
-from cartloom.sources.loading import load_strict, load_tolerant
+from cartloom.sources.loading import LoadError, load_strict, load_tolerant
 from cartloom.sources.schemas import AISLES, DATASETS, ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
 from cartloom.storage.tables import literal_rows
 from tests.support import shops
@@ -69,6 +69,14 @@ def test_a_malformed_record_fails_its_dataset_alone_and_leaves_no_rows(spark, tm
         Staging.read(spark, str(tmp_path)).orders
 
 
+def test_a_model_straight_from_csv_refuses_or_skips_a_bad_record(spark, tmp_path):
+    # One corrupt line, made up for the test.
+    folder = shops.write_csv_folder(tmp_path / "week", TINY_SHOP | {TRAIN_LINES: [(2, 10, 1, 1), (2, "milk", 2, 0)]})
+    with pytest.raises(LoadError, match="week/order_products__train.csv, line 3"):
+        Model.from_csv(spark, folder)
+    assert Model.from_csv(spark, folder, strict=False).fact.count() == 4
+
+
 def test_each_reject_gets_the_first_rule_that_it_breaks(spark, tmp_path):
     # Corrupt records, made up for the test.
     reasons = {
