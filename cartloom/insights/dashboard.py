@@ -40,7 +40,8 @@ def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filt
     ``nb_produits_par_rayon`` counts all sold products of the aisle, or of the shop if not grouped by aisle.
     """
     orders, buyers = F.col("nb_commandes"), F.col("nb_clients_actifs")
-    groups = _filtered_fact(model, filters).groupBy(*group_by).agg(
+    lines = _filtered_fact(model, filters)
+    groups = lines.groupBy(*group_by).agg(
         *line_totals(),
         F.count_distinct("order_id").alias("nb_commandes"),
         F.count_distinct("user_id").alias("nb_clients_actifs"),
@@ -116,12 +117,9 @@ def co_purchase_matrix(model: Model) -> DataFrame:
 
 
 def _filtered_fact(model: Model, filters: Filters) -> DataFrame:
-    fact = model.fact.withColumns({"day_name": day_name(), "time_slot": time_slot()})
+    fact = model.fact
     if filters.departments is not None:
-        wanted = F.col("department").isin(list(filters.departments))
-        # Filtering by id as well drops the other lines before they are shuffled to their orders.
-        products = model.lookup(model.products.where(wanted).select("product_id"))
-        fact = fact.where(wanted).join(products, "product_id", "left_semi")
+        fact = model.fact_of(model.products.where(F.col("department").isin(list(filters.departments))))
     if filters.time_slots is not None:
         fact = fact.where(in_time_slots(filters.time_slots))
     if filters.total_orders is not None:
@@ -129,4 +127,4 @@ def _filtered_fact(model: Model, filters: Filters) -> DataFrame:
         engaged = customers.where(F.col("total_orders").between(*filters.total_orders)).select("user_id")
         # Spark can split the orders of a shared account in a join with a table, but not with an aggregate.
         fact = fact.join(materialize(engaged, "engaged"), "user_id", "left_semi")
-    return fact
+    return fact.withColumns({"day_name": day_name(), "time_slot": time_slot()})

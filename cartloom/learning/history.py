@@ -1,4 +1,4 @@
-"""What models may learn from, what is held out to judge them, and small helpers around MLlib."""
+"""What models may learn from, what is held out to score them, and small helpers around MLlib."""
 
 from collections.abc import Sequence
 

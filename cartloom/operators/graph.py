@@ -22,29 +22,29 @@ ITERATIONS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and the ``component_size``.
 
-    Every task merges the nodes that its own edges connect, and the graph is contracted to the merged nodes
+    Every task merges the nodes that its own edges connect, and the graph is reduced to the merged nodes
     until no edge is left. Roots are drawn afresh in each iteration, so even a long chain spread over all
     tasks shrinks by a constant factor each time. ``edges`` should be a stored table.
     """
     edges = edges.select("item_a", "item_b")
     draws = random.Random(0)
-    contractions = []
-    while not (contractions and edges.isEmpty()):
+    merges = []
+    while not (merges and edges.isEmpty()):
         find_roots = partial(_local_roots, multiplier=draws.getrandbits(64) | 1)
         proposals = edges.mapInArrow(find_roots, "node bigint, root bigint, priority bigint")
         roots = materialize(proposals.groupBy("node").agg(F.min_by("root", "priority").alias("root")), "roots")
-        contractions.append(roots)
-        contracted = (
+        merges.append(roots)
+        remaining = (
             edges.join(roots.toDF("item_a", "root_a"), "item_a")
             .join(roots.toDF("item_b", "root_b"), "item_b")
             .where("root_a != root_b")
             .selectExpr("least(root_a, root_b) AS item_a", "greatest(root_a, root_b) AS item_b")
         )
-        edges = materialize(contracted.distinct(), "contracted-edges")
+        edges = materialize(remaining.distinct(), "remaining-edges")
 
-    labels = contractions.pop()
-    while contractions:
-        onward = contractions.pop().join(labels.toDF("root", "final"), "root", "left")
+    labels = merges.pop()
+    while merges:
+        onward = merges.pop().join(labels.toDF("root", "final"), "root", "left")
         labels = materialize(onward.select("node", F.coalesce("final", "root").alias("root")), "labels")
     components = labels.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")

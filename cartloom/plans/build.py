@@ -1,7 +1,8 @@
 """The gated build: strict load, star schema, quality gate, and only then chart data and exports.
 
 Each export folder is built on its own, but all are built by the same Spark jobs, with ``folder`` in every
-key. A run replaces the ``staging``, ``model``, ``charts`` and ``exports`` tables of its output folder.
+key. Only a few status rows per folder are collected, to decide which folders go on.
+A run replaces the ``staging``, ``model``, ``charts`` and ``exports`` tables of its output folder.
 """
 
 import logging

@@ -11,9 +11,7 @@ from cartloom.storage import files
 from cartloom.storage.scratch import materialize
 from cartloom.storage.tables import table_path
 
-LANDED_DDL = (
-    "file_path string, line_no int, folder string, dataset string, landed_at timestamp_ntz, line string"
-)
+LANDED_DDL = "file_path string, line_no int, folder string, dataset string, landed_at timestamp_ntz, line string"
 ORDER_LANDING = "raw_order_csv"
 CATALOG_LANDING = "raw_catalog_csv"
 LANDINGS = {ORDER_LANDING: ORDER_DATASETS, CATALOG_LANDING: CATALOG_DATASETS}

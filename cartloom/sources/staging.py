@@ -40,12 +40,7 @@ class Staging:
             if folder is not None:
                 table = spark.read.schema(f"{dataset.ddl}, folder string").parquet(path)
                 return table.where(F.col("folder") == folder).drop("folder")
-            table = spark.read.schema(dataset.ddl).parquet(path)
-            if "folder" not in table.columns:
-                return table
-            if len(files.find(spark, path, "folder=*")) > 1:
-                raise ValueError(f"{path} holds several export folders; name the one to read.")
-            return table.drop("folder")
+            return single_data_set(spark.read.schema(dataset.ddl).parquet(path), path)
 
         return cls(open_table)
 
@@ -88,3 +83,12 @@ class Staging:
     @property
     def departments(self) -> DataFrame:
         return self[schemas.DEPARTMENTS]
+
+
+def single_data_set(table: DataFrame, path: str) -> DataFrame:
+    """A staging table without the ``folder`` that a load partitioned it by. Ids of several folders would clash."""
+    if "folder" not in table.columns:
+        return table
+    if len(files.find(table.sparkSession, path, "folder=*")) > 1:
+        raise ValueError(f"{path} holds several export folders, which must be read one at a time.")
+    return table.drop("folder")

@@ -27,3 +27,8 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern; none if the folder does not exist."""
     file_system, location = resolve(spark, join(escape_glob(folder), pattern))
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.isFile(location)

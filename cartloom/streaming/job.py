@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartloom.sources.schemas import LINE_DATASETS
-from cartloom.sources.staging import Staging
+from cartloom.sources.schemas import LINE_DATASETS, Dataset
+from cartloom.sources.staging import Staging, single_data_set
 from cartloom.storage import files
 from cartloom.storage.batches import UpsertTable
 from cartloom.storage.tables import table_path
@@ -55,15 +55,20 @@ class StreamJob(ABC):
         return self.result()
 
     def arriving(self, table: str, ddl: str) -> DataFrame:
-        """A table as a stream. Braces make its path a pattern, which may match a folder or a single file."""
+        """A table of ``data_dir`` as a stream."""
         reader = self.spark.readStream.schema(ddl).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        return reader.parquet(table_path(files.escape_glob(self.data_dir), f"{{{table}}}"))
+        # A stream takes a folder or a pattern. Braces make a pattern of a table that is a single file.
+        name = f"{{{table}}}" if files.is_file(self.spark, table_path(self.data_dir, table)) else table
+        return reader.parquet(table_path(self.data_dir, name))
+
+    def arriving_dataset(self, dataset: Dataset) -> DataFrame:
+        return single_data_set(self.arriving(dataset.table, dataset.ddl), table_path(self.data_dir, dataset.table))
 
     def arriving_staging(self) -> Staging:
         """The staging tables with both line tables as streams; orders and the catalogue are static."""
-        lines = {dataset: self.arriving(dataset.table, dataset.ddl) for dataset in LINE_DATASETS.values()}
+        lines = {dataset: self.arriving_dataset(dataset) for dataset in LINE_DATASETS.values()}
         return Staging.read(self.spark, self.data_dir).replacing(lines)
 
     def path(self, name: str) -> str:

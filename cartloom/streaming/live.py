@@ -32,7 +32,7 @@ class CustomerUpserts(StreamJob):
         return UpsertTable(self.spark, self.path("customers"), ddl, ["user_id"])
 
     def writer(self) -> DataStreamWriter:
-        orders = self.arriving(ORDERS.table, ORDERS.ddl).where("user_id IS NOT NULL")
+        orders = self.arriving_dataset(ORDERS).where("user_id IS NOT NULL")
         order = F.struct(
             F.col("order_number").alias("last_order_number"),
             F.col("order_id").alias("last_order_id"),
@@ -94,7 +94,7 @@ class QualityMonitor(StreamJob):
 
     def _findings(self, dataset: Dataset) -> DataFrame:
         flags = [F.expr(condition).alias(check) for check, condition in self._ROW_CHECKS[dataset].items()]
-        rows = self.arriving(dataset.table, dataset.ddl).select("order_id", *flags)
+        rows = self.arriving_dataset(dataset).select("order_id", *flags)
         rows = _with_markers(rows, ["order_id"]) if dataset == ORDERS else rows.withColumn("marker", F.lit(False))
         return rows.withColumn("table_name", F.lit(dataset.table))
 

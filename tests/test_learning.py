@@ -70,13 +70,13 @@ def test_every_past_product_of_a_returning_customer_gets_a_probability(spark, da
 def test_reorder_probabilities_beat_the_mean_and_match_purchase_frequency(spark, sample_dir, tmp_path):
     predicted = queries.predict_reorders(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
     truth = purchases_of(sample_dir, "train").drop_duplicates(PURCHASE)
-    judged = predicted[predicted.user_id.isin(truth.user_id)].merge(truth, how="left", on=PURCHASE)
-    bought = judged.order_id.notna()
+    scored = predicted[predicted.user_id.isin(truth.user_id)].merge(truth, how="left", on=PURCHASE)
+    bought = scored.order_id.notna()
     visits = purchases_of(sample_dir, "prior").groupby("user_id").order_id.nunique()
-    error, area = ((judged.probability - bought) ** 2).mean(), roc_area(judged.probability, bought)
+    error, area = ((scored.probability - bought) ** 2).mean(), roc_area(scored.probability, bought)
 
     assert error <= 0.9 * bought.var(ddof=0)
-    assert area >= roc_area(judged.past_orders / judged.user_id.map(visits), bought) - 0.01
+    assert area >= roc_area(scored.past_orders / scored.user_id.map(visits), bought) - 0.01
     assert reported_quality(tmp_path).mean_squared_error == pytest.approx(error)
     assert reported_quality(tmp_path).roc_area == pytest.approx(area, abs=0.005)
 
@@ -125,9 +125,9 @@ def test_every_customer_with_a_held_out_order_gets_a_forecast(spark, data_dir):
 def test_forecasts_beat_the_median_without_reading_held_out_gaps(spark, sample_dir, tmp_path):
     predicted = queries.predict_days_to_next_order(spark, sample_dir, str(tmp_path))
     orders = orders_of(sample_dir).rename(columns={next_order.GAP: "gap"})
-    judged = orders.query("held_out").merge(predicted.toPandas(), on="user_id")
-    error = (judged.gap - judged.predicted_days).abs().mean()
-    assert error <= 0.9 * (judged.gap - orders.query("not held_out").gap.median()).abs().mean()
+    scored = orders.query("held_out").merge(predicted.toPandas(), on="user_id")
+    error = (scored.gap - scored.predicted_days).abs().mean()
+    assert error <= 0.9 * (scored.gap - orders.query("not held_out").gap.median()).abs().mean()
     assert reported_quality(tmp_path).mean_absolute_error == pytest.approx(error)
 
     staging = Staging.read(spark, sample_dir)

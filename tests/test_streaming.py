@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from cartloom.sources.landing import land_csv_folders
+from cartloom.sources.loading import load_tolerant
 from cartloom.sources.schemas import ORDER_DATASETS, ORDERS, PRIOR_LINES, TRAIN_LINES
 from cartloom.streaming.baskets import CrossSelling, DepartmentKpis
 from cartloom.streaming.ingest import FactAppender, LandedFileLoader, LateOrderMatcher
@@ -67,6 +69,14 @@ def test_a_crash_between_the_ledger_and_the_totals_is_repaired(spark, messy_dir,
     assert_same_table(CrossSelling(spark, str(data), str(out)).catch_up(), defined("stream_cross_selling", messy_dir))
 
 
+def test_a_batch_without_usable_lines_changes_nothing(spark, tmp_path):
+    data = shops.write_shop(tmp_path / "data", shops.TINY_SHOP, part=0)
+    job = DepartmentKpis(spark, data, str(tmp_path / "out"))
+    before = job.catch_up().collect()
+    shops.write_shop(tmp_path / "data", {PRIOR_LINES: [(99, 10, 1, 0), (1, None, 1, 0)]}, part=1)
+    assert_same_rows(job.catch_up(), before)
+
+
 def test_the_loader_stages_good_records_and_quarantines_the_others(spark, messy_dir, tmp_path):
     session = spark.newSession()
     # Some files land in the hour that summer time skips there.
@@ -80,6 +90,13 @@ def test_the_loader_stages_good_records_and_quarantines_the_others(spark, messy_
     assert_same_table(loader.quarantine.read(), rejects)
 
 
+@pytest.mark.parametrize(("job", "expected_rows"), [(FactAppender, 6), (CrossSelling, 3), (CustomerUpserts, 2)])
+def test_a_stream_can_follow_the_tables_that_a_load_wrote(spark, tmp_path, job, expected_rows):
+    lines = land_csv_folders(spark, [shops.write_csv_folder(tmp_path / "week", shops.TINY_SHOP)])
+    load_tolerant(lines, str(tmp_path / "staging"))
+    assert job(spark, str(tmp_path / "staging"), str(tmp_path / "out")).catch_up().count() == expected_rows
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     data, settings = tmp_path / "data", spark.conf.getAll
     shops.write_shop(data, {ORDERS: [(8, 1, "train", 4, 0, 9, 2.0)]}, part=0)
