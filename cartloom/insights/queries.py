@@ -129,7 +129,7 @@ def bought_together_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product pairs that occur in at least 0.5% of baskets."""
+    """The product pairs that occur in at least 0.5% of baskets, as candidates for joint promotions."""
     return affinity.frequent_product_pairs(Model.read(spark, data_dir))
 
 

@@ -19,6 +19,7 @@ from cartloom.storage.tables import literal_rows
 
 AISLE_FEATURES = 1024
 ITERATIONS = 8
+NO_AISLE = -1
 
 
 def recommend(staging: Staging, per_user: int = 10, groups: int = 32, seed: int = 5) -> DataFrame:
@@ -72,7 +73,7 @@ def evaluate(recommendations: DataFrame, staging: Staging) -> DataFrame:
 
 def _histories(staging: Staging) -> DataFrame:
     """Each customer's distinct ``products``, which are at most the catalogue, and the aisle of each."""
-    aisle = F.coalesce(F.col("aisle_id").cast("string"), F.lit("unknown")).alias("aisle")
+    aisle = F.coalesce("aisle_id", F.lit(NO_AISLE)).alias("aisle")
     catalog = broadcast_if_small(staging.products.select("product_id", aisle), staging.products)
     owned = past_purchases(staging).distinct().join(catalog, "product_id")
     lists = [F.collect_list("product_id").alias("products"), F.collect_list("aisle").alias("aisles")]

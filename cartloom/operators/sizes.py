@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # The bytes on disk, and the rows, up to which a table is broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 1_000_000
-# Spark does not cut a scan into splits smaller than this (the default of spark.sql.files.openCostInBytes).
+# By default, Spark does not cut a scan into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 MAX_SPREAD_BYTES = 64 << 20
 

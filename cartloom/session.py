@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash the orders instead of sorting the lines whenever every partition of orders is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let several cores share a table of a few megabytes.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 # The same, for what can only be set when Spark starts.
 STARTUP_SETTINGS = {

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from cartloom import registry
@@ -75,3 +77,8 @@ def test_list_gives_every_query_a_purpose(capsys):
     assert cartloom("list") == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(registry.QUERIES)
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in registry.QUERIES if f"* `{name}`" not in readme] == []
