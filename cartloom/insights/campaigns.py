@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import percent, ratio
 from cartloom.model.star import Model
-from cartloom.operators.joins import join_null_safe, regrouped, stack
+from cartloom.operators.joins import join_null_safe, stack
 from cartloom.operators.ranking import ranked_top
+from cartloom.operators.skew import regrouped
 from cartloom.reports.segments import LIST_LABELS, segmented_customers, with_segments
 from cartloom.storage.scratch import materialize
 

@@ -48,10 +48,11 @@ def _order_figures(model: Model) -> list[DataFrame]:
     """The numbers of orders and of customers by ``department`` and mask of ``cells``."""
     sets = model.department_sets
     baskets = model.basket_sets(sets)
-    placed = model.staging.orders.select("order_id", "user_id", _cell().alias("cells"))
     merged = F.bit_or("cells").alias("cells")
-    orders = sets.explode(baskets.join(placed.groupBy("order_id").agg(merged), "order_id"), and_null=True)
-    visits = sets.explode(baskets.join(placed.where("user_id IS NOT NULL"), "order_id"), and_null=True)
+    order_cells = model.staging.orders.withColumn("cells", _cell()).groupBy("order_id").agg(merged)
+    orders = sets.explode(baskets.join(order_cells, "order_id"), and_null=True)
+    placed = model.orders.join(baskets).where("user_id IS NOT NULL").withColumn("cells", _cell())
+    visits = sets.explode(placed, and_null=True)
     return [
         orders.groupBy("department", "cells").agg(F.count("*").alias("nb_commandes")),
         visits.groupBy("user_id", "department").agg(merged, F.lit(1).alias("nb_clients_actifs")).drop("user_id"),

@@ -46,8 +46,8 @@ def first_basket_retention(model: Model, milestone: int = 5) -> DataFrame:
     """
     sets, orders = model.department_sets, model.staging.orders
     first_baskets = (
-        model.basket_sets(sets)
-        .join(orders.where("order_number = 1"), "order_id")
+        model.orders.join(model.basket_sets(sets))
+        .where("order_number = 1")
         .groupBy("user_id")
         .agg(*sets.union())
         .join(orders.groupBy("user_id").agg((F.max("order_number") >= milestone).alias("stayed")), "user_id")

@@ -94,8 +94,8 @@ def _habits(staging: Staging) -> DataFrame:
     """
     lines, orders = staging[PRIOR_LINES].select("order_id", "product_id").dropna(), known_orders(staging)
     number = F.max("order_number").cast("bigint").alias("number")
-    with_lines = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
-    visits = materialize(with_lines.groupBy("order_id", "user_id").agg(number), "visits")
+    placed = orders.groupBy("order_id", "user_id").agg(number)
+    visits = materialize(placed.join(lines.select("order_id").distinct(), "order_id"), "visits")
     upcoming = orders.where(is_held_out()).groupBy("user_id").agg(F.count_distinct("order_id").alias("next_orders"))
     customers = visits.groupBy("user_id").agg(F.count("*").alias("visits"), F.max("number").alias("last_visit"))
     return (

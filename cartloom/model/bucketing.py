@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.model.star import Model
+from cartloom.operators.skew import KeyedTable
 from cartloom.session import run_each
 from cartloom.sources.schemas import CATALOG_DATASETS, LINE_DATASETS, ORDERS, Dataset
 from cartloom.sources.staging import Staging
@@ -45,4 +46,6 @@ def open_bucketed(spark: SparkSession, database: str) -> Model:
             return lines.where(F.col("eval_set") == eval_sets[dataset]).drop("eval_set")
         return spark.table(f"{database}.{dataset.table}")
 
-    return Model(Staging(open_table), {"lines": lines})
+    model = Model(Staging(open_table), {"lines": lines})
+    model.orders = KeyedTable(model.orders.rows, model.orders.keys, split=False)
+    return model

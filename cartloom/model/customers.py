@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import ratio
 from cartloom.functions.sets import SetEncoding
+from cartloom.operators.skew import KeyedTable
 
 # The columns of customer_sums that add up across batches.
 ADDITIVE_SUMS = {
@@ -25,15 +26,14 @@ ADDITIVE_SUMS = {
 
 
 def customer_sums(
-    order_totals: DataFrame, orders: DataFrame, departments: SetEncoding, scope: Sequence[str] = ()
+    order_totals: DataFrame, orders: KeyedTable, departments: SetEncoding, scope: Sequence[str] = ()
 ) -> DataFrame:
     """What the lines summed in ``order_totals`` add to each customer.
 
     ``earlier_items`` there counts an order's lines from earlier batches: such an order is not counted
     again, and its earlier lines now sit in a larger basket.
     """
-    order_key = [*scope, "order_id"]
-    repeated = orders.groupBy(*order_key).agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = orders.rows.groupBy(*orders.keys).agg(F.count("*").alias("copies")).where("copies > 1")
     items, earlier, days = F.col("items"), F.col("earlier_items"), F.col("days_since_prior_order")
     # A basket of b lines adds b for each of them, so one that grows from a to a + b adds b * (b + 2a).
     basket_growth = items.cast("double") * (items + 2 * earlier) * F.coalesce("copies", F.lit(1))
@@ -41,8 +41,7 @@ def customer_sums(
     single = F.expr("count_if(earlier_items = 0 AND copies IS NULL)")
     others = F.expr("count(DISTINCT CASE WHEN earlier_items = 0 AND copies > 1 THEN order_id END)")
     return (
-        order_totals.join(repeated, order_key, "left")
-        .join(orders, order_key)
+        orders.join(order_totals.join(repeated, orders.keys, "left"))
         .groupBy(*scope, "user_id")
         .agg(
             (single + others).alias("total_orders"),

@@ -18,6 +18,7 @@ from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
 from cartloom.model.customers import customer_columns, customer_sums
 from cartloom.model.totals import LINE_TOTALS, line_totals
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, is_underspread, stored_bytes
+from cartloom.operators.skew import KeyedTable
 from cartloom.session import run_each
 from cartloom.sources import schemas
 from cartloom.sources.loading import stage_folder
@@ -84,7 +85,7 @@ class Model:
         """dim_customer: one row per user with a fact row; orders without a user count as one customer."""
         departments = self.department_id_sets
         totals = self.order_totals(departments).withColumn("earlier_items", F.lit(0))
-        sums = customer_sums(totals, self.staging.orders, departments, self.scope)
+        sums = customer_sums(totals, self.orders, departments, self.scope)
         return sums.select(*self.scope, *customer_columns(departments.size()))
 
     @cached_property
@@ -98,15 +99,20 @@ class Model:
         """All staged lines."""
         return self.staging.lines
 
+    @cached_property
+    def orders(self) -> KeyedTable:
+        """The staged orders, for joins with figures per order."""
+        return KeyedTable(self.staging.orders.drop("eval_set"), self.keys("order_id"))
+
     @cached_property
     def sales(self) -> DataFrame:
         """Lines with their orders. This is the one large shuffle, so it carries no names."""
-        return self.with_orders(self.lines)
+        return self.lines.join(self.orders.rows, self.keys("order_id"))
 
     @cached_property
     def baskets(self) -> DataFrame:
         """The fact per order: its attributes and line totals. An order delivered twice has two rows."""
-        return self.with_orders(self.order_totals())
+        return self.orders.join(self.order_totals())
 
     @cached_property
     def product_sales(self) -> DataFrame:
@@ -139,10 +145,6 @@ class Model:
         """
         return F.broadcast(rows) if self._catalog_is_small else rows
 
-    def with_orders(self, rows: DataFrame) -> DataFrame:
-        """Each row once per row of its order, with that order's attributes."""
-        return rows.join(self.staging.orders.drop("eval_set"), self.keys("order_id"))
-
     def listed_lines(self, *product_columns: Column | str) -> DataFrame:
         """The lines whose product is in dim_product, with the given columns of that dimension."""
         catalog = self.products.select(*self.keys("product_id"), *product_columns)
@@ -150,7 +152,8 @@ class Model:
 
     def fact_of(self, products: DataFrame) -> DataFrame:
         """The fact of some rows of dim_product, with any columns added to them. No other line is shuffled."""
-        return self.with_orders(self.lines.join(self.lookup(products), self.keys("product_id")))
+        lines = self.lines.join(self.lookup(products), self.keys("product_id"))
+        return lines.join(self.orders.rows, self.keys("order_id"))
 
     def order_totals(self, *sets: SetEncoding) -> DataFrame:
         """Per order id of the listed lines, known or not: their totals, and these sets of product attributes.
@@ -168,8 +171,7 @@ class Model:
 
     def basket_sets(self, sets: SetEncoding) -> DataFrame:
         """One row per order of the fact, with the set of a product attribute over its lines."""
-        totals = self.order_totals(sets).select(*self.keys("order_id"), *sets.columns)
-        return totals.join(self.staging.orders, self.keys("order_id"), "left_semi")
+        return self.orders.known(self.order_totals(sets).select(*self.keys("order_id"), *sets.columns))
 
     def spread(self) -> "Model":
         """The model to write the fact from: lines too few to occupy every core are dealt out by order first."""

@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, matched by column name; ``fill_missing`` gives absent columns nulls."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), frames)
 
 
@@ -24,12 +25,3 @@ def with_totals(rows: DataFrame, totals: DataFrame, within: Sequence[str] = ())
         return rows.join(totals, list(within))
     packed = totals.select(F.struct(*totals.columns)).scalar()
     return rows.withColumn("totals", packed).select(*rows.columns, "totals.*")
-
-
-def regrouped(key: str) -> Column:
-    """A whole-number join key, for use in the aggregation that follows the join.
-
-    Spark does not split a hot key of a join whose partitioning the next step relies on, unless the session
-    forces it to. Hiding the key behind an expression gives the aggregation a shuffle of its own.
-    """
-    return F.shiftleft(key, 0).alias(key)

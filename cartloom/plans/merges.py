@@ -47,7 +47,7 @@ class CustomerTable:
             .agg(F.sum("items").alias("earlier_items"))
         )
         totals = totals.join(begun, "order_id", "left").fillna(0, ["earlier_items"])
-        added = customer_sums(totals, staging.orders, departments)
+        added = customer_sums(totals, model.orders, departments)
 
         stored = self._customers.read()
         old, number = F.col("old"), F.lit(batch).cast("bigint")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import check_status
 from cartloom.functions.ratios import sum_or_zero
 from cartloom.model.star import Model, StoredModel
-from cartloom.operators.joins import regrouped, stack
+from cartloom.operators.joins import stack
 from cartloom.operators.sizes import broadcast_if_small
+from cartloom.operators.skew import regrouped
 
 UNIQUE_ORDERS = "orders_grain_unique"
 KNOWN_CUSTOMERS = "fact_lines_no_orphan_orders"
@@ -117,7 +118,7 @@ def _fact_violations(model: Model) -> DataFrame:
         return model.fact.groupBy(*model.scope).agg(*offenders(FACT_CHECKS))
     before_join = {check: condition for check, condition in FACT_CHECKS.items() if check != KNOWN_CUSTOMERS}
     lines = model.listed_lines("product_name").groupBy(*model.keys("order_id"))
-    orders = model.with_orders(lines.agg(F.count("*").alias("items"), *offenders(before_join)))
+    orders = model.orders.join(lines.agg(F.count("*").alias("items"), *offenders(before_join)))
     orders = orders.withColumn(KNOWN_CUSTOMERS, F.when(F.expr(FACT_CHECKS[KNOWN_CUSTOMERS]), F.col("items")))
     return orders.groupBy(*model.scope).agg(*(sum_or_zero(check).alias(check) for check in FACT_CHECKS))
 

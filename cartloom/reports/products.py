@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartloom.functions.sets import ArraySets
 from cartloom.model.star import Model
 from cartloom.model.totals import line_totals, summed_totals
-from cartloom.operators.joins import join_null_safe, regrouped
+from cartloom.operators.joins import join_null_safe
+from cartloom.operators.skew import regrouped
 
 PRODUCT_NAMES = ("product_name", "department", "aisle")
 

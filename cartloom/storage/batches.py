@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartloom.operators.joins import join_null_safe
+from cartloom.operators.joins import join_null_safe, stack
 from cartloom.storage import files
+from cartloom.storage.tables import literal_rows
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,7 @@ class AppendTable:
     ddl: str
 
     def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete batches, ascending."""
         markers = files.find(self.spark, self.path, "batch=*/_SUCCESS")
         numbers = (int(marker.rsplit("/", 2)[1].removeprefix("batch=")) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
@@ -41,10 +43,11 @@ class AppendTable:
         return self.read_batches(self.batches(before)).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.ddl}, batch bigint")
+        """The rows of these batches, each with its ``batch`` number."""
+        ddl = f"{self.ddl}, batch bigint"
         if not batches:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*map(self._folder, batches))
+            return literal_rows(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:
         return files.join(self.path, f"batch={batch}")
@@ -68,17 +71,19 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which hold each key once. Batch numbers must rise."""
-        snapshots, changes = self._snapshots.batches(), self._changes.batches()
-        if batch in snapshots or batch in changes:
+        taken = self.batches()
+        if batch in taken:
             return
-        if batch < max(snapshots + changes, default=batch):
-            raise ValueError(f"Batch {batch} is older than batch {max(snapshots + changes)} of the table.")
-        if not snapshots:
+        if taken and batch < taken[-1]:
+            raise ValueError(f"Batch {batch} is older than batch {taken[-1]} of the table.")
+        snapshot, changes = self._parts()
+        if not snapshot:
             self._snapshots.append(rows, batch)
-        elif sum(number > snapshots[-1] for number in changes) < self.max_changes:
+        elif len(changes) < self.max_changes:
             self._changes.append(rows, batch)
         else:
-            self._snapshots.append(self._latest(self._versions(), rows, batch), batch)
+            stored = [self._snapshots.read_batches(snapshot), self._changes.read_batches(changes)]
+            self._snapshots.append(self._newest(stack([*stored, rows.withColumn("batch", F.lit(batch))])), batch)
 
     def add(self, increments: DataFrame, batch: int) -> None:
         """Add ``increments``, any number per key, to the other columns. Meant for a table of few keys."""
@@ -96,16 +101,10 @@ class UpsertTable:
         untouched = join_null_safe(base, changed.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(self._newest(changed) if len(changes) > 1 else changed.drop("batch"))
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if any, and the batches of changes since."""
         snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [number for number in self._changes.batches(before) if [number] > snapshot]
-
-    def _versions(self) -> DataFrame:
-        snapshot, changes = self._parts(None)
-        return self._snapshots.read_batches(snapshot).unionByName(self._changes.read_batches(changes))
-
-    def _latest(self, versions: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
-        return self._newest(versions.unionByName(rows.withColumn("batch", F.lit(batch))))
+        return snapshot, [number for number in self._changes.batches(before) if number > snapshot[0]]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))

@@ -83,8 +83,8 @@ class DepartmentKpis(BasketStream):
     def increments(self, model: Model, grown: DataFrame) -> DataFrame:
         slot = time_slot().alias("time_slot")
         orders = (
-            grown.join(model.staging.orders.select("order_id", slot), "order_id")
-            .select("order_id", "time_slot", "gained")
+            model.orders.join(grown)
+            .select("order_id", slot, "gained")
             .distinct()
             .select(F.explode("gained").alias("department"), "time_slot", F.lit(1).alias("orders"))
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartloom.model.star import Model
+from cartloom.operators.joins import stack
 from cartloom.session import run_each
 from cartloom.sources.landing import LANDED_DDL, ORDER_LANDING
 from cartloom.sources.records import TOLERANT, is_record, rejected_records, typed_fields, typed_records
@@ -123,9 +124,12 @@ class LateOrderMatcher(StreamJob):
         if batch > 0:
             earlier_orders = earlier_orders.where(_near("order_landed_at", lines, "landed_at"))
             earlier_lines = earlier_lines.where(_near("landed_at", orders, "order_landed_at"))
-        prompt = _attach(lines, orders.unionByName(earlier_orders), "left").withColumn("belated", F.lit(False))
+        # An inner and an anti join, because Spark cannot split the copies of an order in an outer one.
+        candidates = orders.unionByName(earlier_orders)
+        matched = _attach(lines, candidates, "inner")
+        unmatched = _attach(lines, candidates.select("folder", "order_id", "order_landed_at").distinct(), "left_anti")
         belated = _attach(earlier_lines, orders, "inner").withColumn("belated", F.lit(True))
-        self._matches.append(prompt.unionByName(belated), batch)
+        self._matches.append(stack([matched, unmatched, belated], fill_missing=True), batch)
 
 
 class FactAppender(StreamJob):

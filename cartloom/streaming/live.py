@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartloom.functions.labels import check_status, cohort
 from cartloom.operators.joins import stack
+from cartloom.operators.skew import first_sightings
 from cartloom.quality.checks import LINE_CHECKS, ORDER_CHECKS, UNIQUE_ORDERS
 from cartloom.sources.schemas import ORDERS, PRIOR_LINES, TRAIN_LINES, Dataset
 from cartloom.storage.batches import UpsertTable
@@ -100,5 +101,5 @@ class QualityMonitor(StreamJob):
 
 
 def _with_markers(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    markers = rows.select(*key).dropDuplicates().withColumn("marker", F.lit(True))
+    markers = first_sightings(rows.select(*key)).withColumn("marker", F.lit(True))
     return stack([rows.withColumn("marker", F.lit(False)), markers], fill_missing=True)

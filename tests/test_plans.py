@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from cartloom import Staging
 from cartloom.model.bucketing import save_bucketed
+from cartloom.operators import skew
 from cartloom.plans.analyses import run_analysis
 from cartloom.registry import QUERIES
 from cartloom.sources.landing import read_landing
 from cartloom.sources.loading import parse_tolerant
-from cartloom.sources.schemas import PRIOR_LINES
+from cartloom.sources.schemas import ORDERS, PRIOR_LINES
 from tests.support.comparing import assert_same_table, defined
 from tests.support.shops import clean_shop, write_shop
 
@@ -118,17 +119,23 @@ def test_parsing_the_catalogue_does_not_open_the_landed_orders(spark, sample_dir
     assert sum("FileScan" in step for step in steps) == 1
 
 
-@pytest.fixture(scope="module")
-def hot_order_dir(tmp_path_factory):
-    """Several files of lines, in each of which one order has most of the rows."""
-    folder, shop = tmp_path_factory.mktemp("hot"), clean_shop(1)
-    for part in range(1, 5):
-        write_shop(folder, {PRIOR_LINES: [(1, place % 300, place, place % 3) for place in range(5000)]}, part=part)
-    return write_shop(folder, shop, part=0)
+HOT_ROWS = {
+    "lines": {PRIOR_LINES: [(1, place % 300, place, place % 3) for place in range(5000)]},
+    "copies": {ORDERS: [(1, 1, "prior", 1, 0, 9, None)] * 20_000},
+}
 
 
-@pytest.mark.parametrize("name", ["fact_order_lines", "bi_top_products_by_slot", "quality_violation_keys"])
-def test_the_lines_of_a_hot_order_are_split_over_tasks(spark, hot_order_dir, name):
+@pytest.mark.parametrize(
+    ("hot", "name"),
+    [
+        *(("lines", name) for name in ("fact_order_lines", "bi_top_products_by_slot", "quality_violation_keys")),
+        *(("copies", name) for name in ("fact_order_lines", "dim_customer", "kpi_by_hour", "quality_gate")),
+    ],
+)
+def test_a_hot_order_is_split_over_tasks(spark, tmp_path, monkeypatch, hot, name):
+    for part in range(5):
+        write_shop(tmp_path, HOT_ROWS[hot] if part else clean_shop(1, customers=10), part=part)
+    monkeypatch.setattr(skew, "MIN_SPLIT_BYTES", 0)
     session = spark.newSession()
     scaled_down = {
         "autoBroadcastJoinThreshold": "-1",
@@ -138,12 +145,13 @@ def test_the_lines_of_a_hot_order_are_split_over_tasks(spark, hot_order_dir, nam
     }
     for key, value in scaled_down.items():
         session.conf.set(f"spark.sql.{key}", value)
-    result = QUERIES[name](session, hot_order_dir)
+    result = QUERIES[name](session, str(tmp_path))
     result.collect()
     assert "skew=true" in "".join(plan_of(result))
 
 
-def test_bucketed_tables_need_no_shuffle_by_order(shuffling_spark, messy_dir, tmp_path):
+def test_bucketed_tables_need_no_shuffle_by_order(shuffling_spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SPLIT_BYTES", 0)
     shuffling_spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
     model = save_bucketed(Staging.read(shuffling_spark, messy_dir), "bucketed", buckets=8)
     for name in ("fact_order_lines", "dim_customer", "kpi_by_department"):
