@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from cartloom.operators.arrow import ship_with_tasks
 from cartloom.operators.pairs import both_directions
-from cartloom.operators.sizes import MAX_BROADCAST_ROWS
-from cartloom.storage.scratch import materialize
+from cartloom.operators.sizes import MAX_BROADCAST_ROWS, shuffle_partitions
+from cartloom.storage.scratch import cached, materialize
 
 ship_with_tasks(__name__)
 
 ITERATIONS_PER_CHECKPOINT = 5
+MIN_EDGES_PER_TASK = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,9 +59,10 @@ def pagerank(edges: DataFrame, weight: str, iterations: int = 20, damping: float
     The links stay partitioned by their target. While there are few enough nodes, scores are broadcast to
     them and an iteration needs no shuffle; otherwise Spark joins by shuffling.
     """
-    directed = both_directions(materialize(edges.select("item_a", "item_b", weight), "edges"))
-    links = directed.toDF("source", "node", "weight").repartition("node").persist()
-    try:
+    stored = materialize(edges.select("item_a", "item_b", weight), "edges")
+    # Spark does not merge the partitions of cached rows, so a small graph is given few.
+    partitions = min(stored.count() // MIN_EDGES_PER_TASK + 1, shuffle_partitions(stored.sparkSession))
+    with cached(both_directions(stored).toDF("source", "node", "weight").repartition(partitions, "node")) as links:
         nodes = links.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
         count = nodes.count()
         send = F.broadcast if count <= MAX_BROADCAST_ROWS else lambda rows: rows
@@ -73,8 +75,6 @@ def pagerank(edges: DataFrame, weight: str, iterations: int = 20, damping: float
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores, "scores")
         return scores
-    finally:
-        links.unpersist()
 
 
 def _local_roots(batches: Iterable[pa.RecordBatch], multiplier: int) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Size checks on stored tables. Every broadcast of data that can grow stands behind one of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The bytes on disk, and the rows, up to which a table is broadcast.
@@ -27,6 +27,10 @@ def is_underspread(*tables: DataFrame) -> bool:
     return stored_bytes(*tables) < min(cores * SMALLEST_SPLIT_BYTES, MAX_SPREAD_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are small but costly, which adaptive execution would merge into one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
