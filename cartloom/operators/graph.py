@@ -20,19 +20,21 @@ ITERATIONS_PER_CHECKPOINT = 5
 MIN_EDGES_PER_TASK = 50_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_merge: int = 500_000) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and the ``component_size``.
 
-    Every task merges the nodes that its own edges connect, and the graph is reduced to the merged nodes
-    until no edge is left. Roots are drawn afresh in each iteration, so even a long chain spread over all
-    tasks shrinks by a constant factor each time. ``edges`` should be a stored table.
+    The edges are dealt out by their number, so no task holds many more than ``edges_per_merge``. Every task
+    merges the nodes that its own edges connect, and the graph is reduced to the merged nodes until no edge is
+    left. Roots are drawn afresh in each iteration, so even a long chain spread over all tasks shrinks by a
+    constant factor each time. ``edges`` should be a stored table.
     """
     edges = edges.select("item_a", "item_b")
     draws = random.Random(0)
     merges = []
-    while not (merges and edges.isEmpty()):
+    while (count := edges.count()) or not merges:
         find_roots = partial(_local_roots, multiplier=draws.getrandbits(64) | 1)
-        proposals = edges.mapInArrow(find_roots, "node bigint, root bigint, priority bigint")
+        dealt = edges.repartition(count // edges_per_merge + 1)
+        proposals = dealt.mapInArrow(find_roots, "node bigint, root bigint, priority bigint")
         roots = materialize(proposals.groupBy("node").agg(F.min_by("root", "priority").alias("root")), "roots")
         merges.append(roots)
         remaining = (
@@ -77,6 +79,18 @@ def pagerank(edges: DataFrame, weight: str, iterations: int = 20, damping: float
         return scores
 
 
+def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the numbers below ``count``, the lowest one that edges from ``left`` to ``right`` join it to."""
+    parent = np.arange(count)
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+        left, right = left[left != right], right[left != right]
+    return parent
+
+
 def _local_roots(batches: Iterable[pa.RecordBatch], multiplier: int) -> Iterator[pa.RecordBatch]:
     """Map each node of one partition's edges to the node of lowest priority that those edges reach."""
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
@@ -87,9 +101,5 @@ def _local_roots(batches: Iterable[pa.RecordBatch], multiplier: int) -> Iterator
     scrambled = (ids.view(np.uint64) * np.uint64(multiplier)).view(np.int64)
     priorities, first_seen, places = np.unique(scrambled, return_index=True, return_inverse=True)
     nodes, (left, right) = ids[first_seen], places.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while (parent[left] != parent[right]).any():
-        np.minimum.at(parent, np.maximum(parent[left], parent[right]), np.minimum(parent[left], parent[right]))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
+    parent = lowest_reachable(len(nodes), left, right)
     yield pa.record_batch({"node": nodes, "root": nodes[parent], "priority": priorities[parent]})
