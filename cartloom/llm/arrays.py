@@ -81,3 +81,15 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Slices of whole texts that keep a task's working arrays small, however large Spark's batches are."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
+
+
+def stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch of true values starts, and where it ends."""
+    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def sliding(data: np.ndarray, dtype) -> np.ndarray:
+    """The number of ``dtype`` that starts at each byte, with zeros beyond the end."""
+    padded = np.concatenate([data, np.zeros(np.dtype(dtype).itemsize, np.uint8)])
+    return np.ndarray(len(data), dtype, padded, strides=1)

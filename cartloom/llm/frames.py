@@ -39,6 +39,11 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
 
+def fingerprint(*values: Column | str) -> Column:
+    """A 128-bit hash, long enough to stand for the values among any number of rows."""
+    return F.struct(F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low"))
+
+
 def packed_row() -> Column:
     """All input columns as one, ``row``, so that none can clash with an operator's working columns."""
     return F.struct("*").alias("row")
