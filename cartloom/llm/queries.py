@@ -9,11 +9,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.llm import arrays, packing, quality
+from cartloom.llm import (
+    arrays,
+    embeddings,
+    jaccard,
+    language,
+    mixing,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    toxicity,
+    urls,
+)
 from cartloom.llm.tokens import Encoder
 from cartloom.storage.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SITE_RULES = (
+    urls.SiteRule("allow", "org"),
+    urls.SiteRule("block", "example.org", "/es/"),
+    urls.SiteRule("block", "example.org", "/en/1"),
+    urls.SiteRule("allow", "com", "/fr/"),
+    urls.SiteRule("block", "com", "/de/"),
+)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -25,6 +44,46 @@ def production_encoder(tokenizer_dir: str | None = None) -> Encoder:
     return Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def held_out() -> Column:
+    """The fifth of the documents that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, from a grammar whose insults are learned from the labels."""
+    docs = read_corpus(spark, data_dir)
+    model = toxicity.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out(), "score", predicted, "n_clauses")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's most likely language, its probability, and whether another comes close."""
+    docs = read_corpus(spark, data_dir)
+    identified = language.identify(docs, language.fit(docs.where(~held_out())))
+    return identified.select("doc_id", held_out(), "lang_pred", "score", "ambiguous")
+
+
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of 16 shards of near equal size, with a checksum of the text that arrives there."""
+    return sharding.assign_shards(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "size",
+        F.crc32("text").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page: by the site rules, else by rules mined from what the lists block."""
+    pages = read_corpus(spark, data_dir, "pages")
+    judged = urls.judge(pages, SITE_RULES, urls.mine_rules(urls.label_by_lists(pages, SITE_RULES)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     encoder = production_encoder(tokenizer_dir)
@@ -33,6 +92,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard.near_duplicates(read_corpus(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, whether it is too short or repetitive, and whether all rules keep it."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -41,6 +105,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, (too_short | repetitive).alias("base_failed"), "kept")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of those that the base patterns find."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda found: found.kind.isin(*kinds))
+
+    def listing(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return secrets.scan(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.BASE_PATTERNS),
+        F.sha2(listing(of_kind(*secrets.BASE_PATTERNS)), 256).alias("base_sha256"),
+        listing(F.col("secrets")).alias("spans"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near copies under its label, linked by a cosine of 0.98."""
+    return embeddings.near_duplicates(read_corpus(spark, data_dir, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training mix as large as the corpus, with the sources evened out and none read more than four times."""
+    return mixing.mix(read_corpus(spark, data_dir))
+
+
 def _crc32_of_ids(column: str, dtype: np.dtype) -> Column:
     """The checksum of ids as little-endian 32-bit numbers, whatever width they are stored in."""
 
