@@ -1,7 +1,7 @@
 """When a customer will order next, to time reminders and to notice who is lapsing.
 
 A customer's mean gap is trusted more the more gaps it rests on. A regression learns from each customer's
-last past gap how to blend it with everyone else's.
+last past gap how to blend it with everyone else's. No gap is too long to count, so long absences are forecast too.
 """
 
 from pyspark.ml.regression import LinearRegression
@@ -15,24 +15,16 @@ from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
 
 GAP = "days_since_prior_order"
-# Gaps above this quantile count as if they were at it, so that one long absence does not skew a habit.
-OUTLIER_QUANTILE = 0.99
 
 
 def predict(staging: Staging) -> DataFrame:
     """``history_orders`` and ``predicted_days`` for every customer who has a held-out order."""
     orders = known_orders(staging)
     history = orders.where(~is_held_out())
-    quantiles = history.agg(F.percentile_approx(GAP, [0.5, OUTLIER_QUANTILE])).first()[0]
-    typical, longest = (max(value, 0.0) for value in quantiles or (0.0, 0.0))
-
-    def plausible(days: Column) -> Column:
-        return F.when(days < 0, 0.0).when(days > longest, longest).otherwise(days)
-
     gap = F.col("gap")
     rhythms = materialize(
         history.groupBy("user_id", "order_id")
-        .agg(F.max("order_number").alias("number"), plausible(F.max(GAP)).alias("gap"))
+        .agg(F.max("order_number").alias("number"), _not_negative(F.max(GAP)).alias("gap"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("history_orders"),
@@ -45,12 +37,12 @@ def predict(staging: Staging) -> DataFrame:
     examples = rhythms.where("gaps > 0")
     lowest, highest = examples.agg(F.min("last_gap"), F.max("last_gap")).first()
     if lowest == highest:
-        forecast = F.lit(typical)
+        forecast = F.lit(lowest or 0.0)
     else:
         then = _features(F.col("gap_sum") - F.col("last_gap"), F.col("gaps") - 1)
         learner = LinearRegression(solver="normal", regParam=1e-3, labelCol="last_gap")
         fitted = learner.fit(examples.select("last_gap", feature_vector(then)))
-        forecast = plausible(linear_score(fitted, _features(F.col("gap_sum"), F.col("gaps"))))
+        forecast = _not_negative(linear_score(fitted, _features(F.col("gap_sum"), F.col("gaps"))))
     customers = orders.where(is_held_out()).select("user_id").distinct()
     known = customers.join(rhythms, "user_id", "left").fillna(0)
     return known.select("user_id", "history_orders", forecast.alias("predicted_days"))
@@ -69,4 +61,8 @@ def evaluate(predictions: DataFrame, staging: Staging) -> DataFrame:
 
 def _features(gap_sum: Column, gaps: Column) -> list[Column]:
     trust, mean = gaps / (gaps + 0.5), F.zeroifnull(ratio(gap_sum, gaps))
-    return [trust, trust * mean, trust * mean * mean]
+    return [trust, trust * mean]
+
+
+def _not_negative(days: Column) -> Column:
+    return F.when(days < 0, 0.0).otherwise(days)

@@ -8,10 +8,12 @@ customer is compared with another, and none is scored against every product.
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.learning.history import held_out_purchases, past_purchases
+from cartloom.operators.joins import stack
+from cartloom.operators.ranking import descending_then, ranked_top
 from cartloom.operators.sizes import broadcast_if_small
 from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
@@ -20,6 +22,7 @@ from cartloom.storage.tables import literal_rows
 AISLE_FEATURES = 1024
 ITERATIONS = 8
 NO_AISLE = -1
+EVERYONE = -1
 
 
 def recommend(staging: Staging, per_user: int = 10, groups: int = 32, seed: int = 5) -> DataFrame:
@@ -34,31 +37,30 @@ def recommend(staging: Staging, per_user: int = 10, groups: int = 32, seed: int
     profiles = HashingTF(inputCol="aisles", outputCol="features", numFeatures=AISLE_FEATURES).transform(histories)
     learner = KMeans(k=groups, seed=seed, maxIter=ITERATIONS, distanceMeasure="cosine", solver="row")
     fitted = learner.setPredictionCol("taste").fit(profiles)
-    customers, members = fitted.transform(profiles), fitted.summary.clusterSizes
+    customers = materialize(fitted.transform(profiles).select("user_id", "taste", "products"), "tastes")
+    owned = customers.select("user_id", "taste", F.explode("products").alias("product_id"))
+    rankings = _rankings(owned)
 
-    appeal = materialize(
-        customers.select("taste", F.explode("products").alias("product_id"))
-        .groupBy("taste", "product_id")
-        .agg(F.count("*").alias("buyers"))
-        .withColumn("all_buyers", F.sum("buyers").over(Window.partitionBy("product_id"))),
-        "appeal",
+    # At worst a customer owns the very top of a ranking, so this many places always hold enough others.
+    # Only where their group's ranking is shorter do they look at everyone's.
+    lengths = dict(rankings.groupBy("ranking").count().collect())
+    enough, own_length = F.size("products") + per_user, F.lit([lengths.get(taste, 0) for taste in range(groups)])
+    consulted = F.array_compact(F.array("taste", F.when(F.get(own_length, "taste") < enough, EVERYONE)))
+    offers = (
+        customers.withColumn("ranking", F.explode(consulted))
+        .select("user_id", "taste", "ranking", F.explode(F.sequence(F.lit(1), enough.cast("bigint"))).alias("place"))
+        .join(broadcast_if_small(rankings, rankings), ["ranking", "place"])
     )
-    overall = appeal.select("product_id", "all_buyers").distinct()
-    rankings = appeal.groupBy("taste").agg(_ranking("buyers", "all_buyers").alias("ranking"))
-    overall_ranking = overall.agg(_ranking("all_buyers")).scalar()
-
-    # At worst a customer owns the very top of a ranking, so this many entries always hold enough others.
-    enough = F.size("products") + per_user
-    offers = F.concat(F.slice("ranking", 1, enough), F.slice(overall_ranking, 1, enough))
-    picks = F.slice(F.array_except(offers, "products"), 1, per_user)
-    score = (F.zeroifnull("buyers") + F.col("all_buyers") / sum(members)) / (F.get(F.lit(members), "taste") + 1)
-    return (
-        customers.join(broadcast_if_small(rankings, appeal), "taste")
-        .select("user_id", "taste", F.posexplode(picks).alias("place", "product_id"))
-        .join(broadcast_if_small(appeal.drop("all_buyers"), appeal), ["taste", "product_id"], "left")
-        .join(broadcast_if_small(overall, appeal), "product_id")
-        .select("user_id", (F.col("place") + 1).alias("rk"), "product_id", score.alias("score"))
+    unowned = (
+        stack([offers, owned], fill_missing=True)
+        .groupBy("user_id", "taste", "product_id")
+        .agg(*(F.max(count).alias(count) for count in ("buyers", "all_buyers")), F.expr("any(place IS NULL) AS owns"))
+        .where("NOT owns")
     )
+    members = fitted.summary.clusterSizes
+    score = (F.col("buyers") + F.col("all_buyers") / sum(members)) / (F.get(F.lit(members), "taste") + 1)
+    best = ranked_top(unowned.withColumn("score", score), per_user, descending_then("score", "product_id"), ["user_id"])
+    return best.select("user_id", "rk", "product_id", "score")
 
 
 def evaluate(recommendations: DataFrame, staging: Staging) -> DataFrame:
@@ -80,7 +82,20 @@ def _histories(staging: Staging) -> DataFrame:
     return materialize(owned.groupBy("user_id").agg(*lists), "histories")
 
 
-def _ranking(*counts: str) -> Column:
-    """An aggregate: the product ids by descending counts."""
-    entry = F.struct(*((-F.col(count)).alias(count) for count in counts), "product_id")
-    return F.sort_array(F.collect_list(entry))["product_id"]
+def _rankings(owned: DataFrame) -> DataFrame:
+    """Each product's ``place`` in the ``ranking`` of every group that buys it, and in that of everyone.
+
+    Products with equal counts form a tier. Only the tiers are ranked in one sequence, not the products.
+    """
+    appeal = (
+        owned.groupBy(F.col("taste").alias("ranking"), "product_id")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("all_buyers", F.sum("buyers").over(Window.partitionBy("product_id")))
+    )
+    appeal = materialize(appeal, "appeal")
+    entries = appeal.union(appeal.withColumns({"ranking": F.lit(EVERYONE), "buyers": F.lit(0)}).distinct())
+    tier = ["ranking", "buyers", "all_buyers"]
+    so_far = F.sum("count").over(Window.partitionBy("ranking").orderBy(F.desc("buyers"), F.desc("all_buyers")))
+    tiers = entries.groupBy(*tier).count().select(*tier, (so_far - F.col("count")).alias("ahead"))
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*tier).orderBy("product_id"))
+    return materialize(entries.join(tiers, tier).withColumn("place", place).drop("ahead"), "rankings")

@@ -16,6 +16,7 @@ from cartloom.learning.history import (
     known_orders,
     linear_score,
 )
+from cartloom.operators.skew import KeyedTable
 from cartloom.sources.schemas import PRIOR_LINES
 from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import materialize
@@ -24,10 +25,7 @@ ROC_BINS = 1000
 
 
 def predict(staging: Staging) -> DataFrame:
-    """``past_orders`` and ``probability`` for the products of every customer who has a next order.
-
-    A shared account can have several next orders; its probability is that of any of them holding the product.
-    """
+    """``past_orders`` and ``probability`` for the products of every customer who has a next order."""
     habits = materialize(_habits(staging), "habits")
     examples, features = materialize(_examples(habits), "examples"), _features()
     if examples.isEmpty():
@@ -35,8 +33,8 @@ def predict(staging: Staging) -> DataFrame:
     else:
         learner = LogisticRegression(maxIter=25, tol=1e-4, regParam=1e-4, weightCol="count")
         log_odds = linear_score(learner.fit(examples.select("label", "count", feature_vector(features))), features)
-    probability = (1 - (1 + F.exp(log_odds)) ** -F.col("next_orders")).alias("probability")
-    return habits.where("next_orders > 0").select("user_id", "product_id", "past_orders", probability)
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    return habits.where("returns").select("user_id", "product_id", "past_orders", probability)
 
 
 def evaluate(predictions: DataFrame, staging: Staging) -> DataFrame:
@@ -95,12 +93,12 @@ def _habits(staging: Staging) -> DataFrame:
     lines, orders = staging[PRIOR_LINES].select("order_id", "product_id").dropna(), known_orders(staging)
     number = F.max("order_number").cast("bigint").alias("number")
     placed = orders.groupBy("order_id", "user_id").agg(number)
-    visits = materialize(placed.join(lines.select("order_id").distinct(), "order_id"), "visits")
-    upcoming = orders.where(is_held_out()).groupBy("user_id").agg(F.count_distinct("order_id").alias("next_orders"))
+    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+    visits = materialize(KeyedTable(placed, ["order_id"]).join(baskets), "visits")
+    upcoming = orders.where(is_held_out()).select("user_id", F.lit(True).alias("returns")).distinct()
     customers = visits.groupBy("user_id").agg(F.count("*").alias("visits"), F.max("number").alias("last_visit"))
     return (
-        lines.distinct()
-        .join(visits, "order_id")
+        visits.withColumn("product_id", F.explode("products"))
         .groupBy("user_id", "product_id")
         .agg(
             F.count("*").alias("past_orders"),
@@ -112,7 +110,7 @@ def _habits(staging: Staging) -> DataFrame:
         .selectExpr(
             "user_id",
             "product_id",
-            "next_orders",
+            "returns",
             "visits",
             "past_orders",
             "last_bought = last_visit AS in_last_order",

@@ -12,6 +12,7 @@ from cartloom.learning import next_order, queries, recommendations, reorders
 from cartloom.learning.history import is_held_out
 from cartloom.sources.schemas import ORDERS, PRIOR_LINES, PRODUCTS
 from tests.support.comparing import assert_same_rows, defined, run_sql
+from tests.support.shops import write_shop
 
 PURCHASE = ["user_id", "product_id"]
 HABITS = ["z_frequency", "z_loyalty", "z_interval"]
@@ -135,6 +136,25 @@ def test_forecasts_beat_the_median_without_reading_held_out_gaps(spark, sample_d
     assert_same_rows(next_order.predict(staging.replacing({ORDERS: altered})), predicted)
 
 
+def test_a_customer_with_long_absences_gets_a_long_forecast(spark, tmp_path):
+    rhythms = {user: 3.0 + user % 20 for user in range(300)} | {999: 200.0}
+    orders = [
+        (10 * user + number, user, "prior" if number < 6 else "test", number, 0, 9, days)
+        for user, days in rhythms.items()
+        for number in range(2, 7)
+    ]
+    predicted = next_order.predict(Staging.read(spark, write_shop(tmp_path, {ORDERS: orders})))
+    assert predicted.where("user_id = 999").first().predicted_days == pytest.approx(200, rel=0.1)
+
+
+def test_a_probability_is_for_one_order_however_many_are_held_out(spark, messy_dir):
+    staging = without_train_lines(spark, messy_dir)
+    more = staging.orders.where(is_held_out()).withColumn("order_id", F.col("order_id") + 10**6)
+    doubled = staging.replacing({ORDERS: staging.orders.union(more)})
+    once, twice = (reorders.predict(source).agg(F.avg("probability")).first()[0] for source in (staging, doubled))
+    assert twice == pytest.approx(once, rel=1e-3)
+
+
 @on_awkward_tables
 def test_clustering_standardises_every_customer(spark, data_dir):
     habits = ["ln(total_orders)", "reorder_rate", "avg_days_between_orders"]
