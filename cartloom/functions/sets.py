@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from cartloom.operators.joins import join_null_safe
+
 WORD_BITS = 64
 MAX_BIT_MEMBERS = 512
 
@@ -38,8 +40,8 @@ class SetEncoding(ABC):
         """Aggregates that gather encoded members into a set; equal sets get equal values."""
 
     @abstractmethod
-    def union(self) -> list[Column]:
-        """Aggregates that merge sets."""
+    def merge(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        """One row per group of ``keys`` with the union of its sets, none of them empty, and other ``aggregates``."""
 
     @abstractmethod
     def size(self) -> Column:
@@ -70,8 +72,10 @@ class ArraySets(SetEncoding):
         complete = F.when(F.bool_or(F.isnull(self._set)), F.concat(values, F.lit([None]))).otherwise(values)
         return [F.sort_array(complete).alias(self._set)]
 
-    def union(self) -> list[Column]:
-        return [F.sort_array(F.array_distinct(F.flatten(F.collect_set(self._set)))).alias(self._set)]
+    def merge(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        # Collecting members rather than whole sets keeps a group's buffer within the vocabulary.
+        merged = rows.withColumn(self._set, F.explode(self._set)).groupBy(*keys).agg(*self.collect())
+        return join_null_safe(rows.groupBy(*keys).agg(*aggregates), merged, keys) if aggregates else merged
 
     def size(self) -> Column:
         return F.size(self._set).cast("bigint")
@@ -102,11 +106,11 @@ class BitSets(SetEncoding):
         ]
 
     def collect(self) -> list[Column]:
-        return self.union()
-
-    def union(self) -> list[Column]:
         return [F.bit_or(word).alias(word) for word in self.columns]
 
+    def merge(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(*aggregates, *self.collect())
+
     def size(self) -> Column:
         return sum(F.bit_count(word).cast("bigint") for word in self.columns)
 

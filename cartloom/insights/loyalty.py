@@ -45,13 +45,9 @@ def first_basket_retention(model: Model, milestone: int = 5) -> DataFrame:
     A ``lift`` above 1 means that they stay more often than new customers in general.
     """
     sets, orders = model.department_sets, model.staging.orders
-    first_baskets = (
-        model.orders.join(model.basket_sets(sets))
-        .where("order_number = 1")
-        .groupBy("user_id")
-        .agg(*sets.union())
-        .join(orders.groupBy("user_id").agg((F.max("order_number") >= milestone).alias("stayed")), "user_id")
-    )
+    first_orders = model.orders.join(model.basket_sets(sets)).where("order_number = 1")
+    careers = orders.groupBy("user_id").agg((F.max("order_number") >= milestone).alias("stayed"))
+    first_baskets = sets.merge(first_orders, ["user_id"]).join(careers, "user_id")
     overall_pct = F.max(F.when(F.isnull("department"), F.col("retention_pct"))).over(Window.partitionBy())
     return (
         sets.explode(first_baskets, and_null=True)

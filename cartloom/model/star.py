@@ -17,7 +17,7 @@ from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
 from cartloom.model.customers import customer_columns, customer_sums
 from cartloom.model.totals import LINE_TOTALS, line_totals
-from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, is_underspread, stored_bytes
+from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, stored_bytes
 from cartloom.operators.skew import KeyedTable
 from cartloom.session import run_each
 from cartloom.sources import schemas
@@ -91,8 +91,7 @@ class Model:
     @cached_property
     def fact(self) -> DataFrame:
         """fact_order_lines: every line with the attributes of its order and its product."""
-        joined = self.sales.join(self.lookup(self.products), self.keys("product_id"))
-        return joined.select(*self.keys(*FACT_COLUMNS))
+        return self._with_names(self.sales)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -173,11 +172,9 @@ class Model:
         """One row per order of the fact, with the set of a product attribute over its lines."""
         return self.orders.known(self.order_totals(sets).select(*self.keys("order_id"), *sets.columns))
 
-    def spread(self) -> "Model":
-        """The model to write the fact from: lines too few to occupy every core are dealt out by order first."""
-        if not is_underspread(*(self.staging[dataset] for dataset in schemas.LINE_DATASETS.values())):
-            return self
-        return Model(self.staging, self._computed | {"lines": self.lines.repartition(*self.keys("order_id"))})
+    def fact_to_write(self) -> DataFrame:
+        """The fact by a shuffle join, which shares the costly encoding of its wide rows among all tasks."""
+        return self._with_names(self.lines.join(self.orders.rows.hint("merge"), self.keys("order_id")))
 
     def keep(self, *frames: str) -> "Model":
         """Compute the named frames now and once, for work that reads them several times."""
@@ -193,7 +190,8 @@ class Model:
         """Write the four tables, replacing earlier ones, and return the model that reads them."""
         # The others join the stored dimension, whose size is a fact even if catalogue ids repeat.
         products = write_table(self.products, out_dir, "dim_product", self.scope)
-        source = Model(self.staging, self._computed | {"products": products}).spread()
+        source = Model(self.staging, self._computed | {"products": products})
+        source.fact = source.fact_to_write()
 
         def write(table: str) -> DataFrame:
             return write_table(getattr(source, TABLES[table]), out_dir, table, self.scope)
@@ -208,6 +206,9 @@ class Model:
             return stored_bytes(self.products) <= MAX_BROADCAST_BYTES and self.products.count() <= MAX_BROADCAST_ROWS
         return stored_bytes(*(self.staging[dataset] for dataset in schemas.CATALOG_DATASETS)) <= MAX_BROADCAST_BYTES
 
+    def _with_names(self, sales: DataFrame) -> DataFrame:
+        return sales.join(self.lookup(self.products), self.keys("product_id")).select(*self.keys(*FACT_COLUMNS))
+
     def _adopt(self, frames: Mapping[str, DataFrame]) -> None:
         for name, frame in frames.items():
             setattr(self, name, frame)

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 # The bytes on disk, and the rows, up to which a table is broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 1_000_000
-# By default, Spark does not cut a scan into splits smaller than this.
-SMALLEST_SPLIT_BYTES = 4 << 20
-MAX_SPREAD_BYTES = 64 << 20
 
 
 def stored_bytes(*tables: DataFrame) -> int:
@@ -21,12 +18,6 @@ def broadcast_if_small(rows: DataFrame, bound: DataFrame) -> DataFrame:
     return F.broadcast(rows) if stored_bytes(bound) <= MAX_BROADCAST_BYTES else rows
 
 
-def is_underspread(*tables: DataFrame) -> bool:
-    """Whether tables are so small that their scan has fewer splits than the cluster has cores."""
-    cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    return stored_bytes(*tables) < min(cores * SMALLEST_SPLIT_BYTES, MAX_SPREAD_BYTES)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -11,13 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.arrow import ship_with_tasks
-from cartloom.operators.sizes import stored_bytes
 
 ship_with_tasks(__name__)
 
-# By default, Spark splits no partition below this size, so a smaller table need not pay for the chance.
-MIN_SPLIT_BYTES = 256 << 20
-
 
 def regrouped(key: str) -> Column:
     """A whole-number key behind an expression, which makes Spark forget that rows are partitioned by it."""
@@ -25,7 +21,7 @@ def regrouped(key: str) -> Column:
 
 
 class KeyedTable:
-    """A stored table to be joined with per-key totals, although one of its keys may have countless copies.
+    """A table to be joined with per-key totals, although one of its keys may have countless copies.
 
     The last of ``keys`` must be a whole number. Without ``split``, joins keep the partitioning of their inputs.
     """
@@ -33,7 +29,7 @@ class KeyedTable:
     def __init__(self, rows: DataFrame, keys: Sequence[str], split: bool = True):
         self.rows = rows
         self.keys = list(keys)
-        self._split = split and stored_bytes(rows) > MIN_SPLIT_BYTES
+        self._split = split
 
     def join(self, totals: DataFrame) -> DataFrame:
         """Each row of ``totals`` with each of the table's rows for its key."""
@@ -44,8 +40,7 @@ class KeyedTable:
 
     def known(self, totals: DataFrame) -> DataFrame:
         """The rows of ``totals`` whose key is in the table."""
-        keys = self.rows.select(*self.keys)
-        return totals.join(keys.distinct() if self._split else keys, self.keys, "left_semi")
+        return totals.join(self.rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
 
 def first_sightings(keys: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def main_series(charts: Tables) -> DataFrame:
 
 def write_fact_export(model: Model, out_dir: str) -> DataFrame:
     """Replace the CSV export of the whole fact, and return it as it reads back."""
-    return write_csv(model.spread().fact, files.join(out_dir, "fact_order_lines"), model.scope)
+    return write_csv(model.fact_to_write(), files.join(out_dir, "fact_order_lines"), model.scope)
 
 
 def product_control_figures(fact: DataFrame) -> DataFrame:

@@ -62,5 +62,5 @@ def test_both_set_encodings_hold_the_same_sets(spark, monkeypatch, limit, kind):
     assert_same_rows(encoding.explode(held).select("group", "name"), members)
     with_totals = encoding.explode(held, and_null=True).select("group", "name")
     assert_same_rows(with_totals, members + [(group, None) for group in GROUPS])
-    merged = held.where("group > 1").agg(*encoding.union()).select(encoding.members())
+    merged = encoding.merge(held.where("group > 1"), []).select(encoding.members())
     assert merged.first()[0] == [None, "", *NAMES[63:66], NAMES[-1]]

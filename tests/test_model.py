@@ -4,7 +4,6 @@ from cartloom import Model, Staging, StoredModel
 from cartloom.functions import sets
 from cartloom.model import queries, star
 from cartloom.model.clustering import write_clustered_fact
-from cartloom.operators import skew
 from cartloom.plans.analyses import run_analysis
 from cartloom.session import run_each
 from tests.support.comparing import assert_same_rows, assert_same_table, defined
@@ -29,7 +28,6 @@ def test_a_reopened_model_gives_the_defined_tables_and_reports(spark, messy_dir,
 
 
 def test_the_plans_for_huge_orders_and_catalogues_give_the_same_results(shuffling_spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_SPLIT_BYTES", 0)
     monkeypatch.setattr(star, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(sets, "MAX_BIT_MEMBERS", 3)
     names = ["dim_customer", "kpi_by_department", "kpi_by_aisle", "kpi_top_products", "aisle_affinity"]

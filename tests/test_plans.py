@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from cartloom import Staging
 from cartloom.model.bucketing import save_bucketed
-from cartloom.operators import skew
 from cartloom.plans.analyses import run_analysis
 from cartloom.registry import QUERIES
 from cartloom.sources.landing import read_landing
@@ -132,10 +131,9 @@ HOT_ROWS = {
         *(("copies", name) for name in ("fact_order_lines", "dim_customer", "kpi_by_hour", "quality_gate")),
     ],
 )
-def test_a_hot_order_is_split_over_tasks(spark, tmp_path, monkeypatch, hot, name):
+def test_a_hot_order_is_split_over_tasks(spark, tmp_path, hot, name):
     for part in range(5):
         write_shop(tmp_path, HOT_ROWS[hot] if part else clean_shop(1, customers=10), part=part)
-    monkeypatch.setattr(skew, "MIN_SPLIT_BYTES", 0)
     session = spark.newSession()
     scaled_down = {
         "autoBroadcastJoinThreshold": "-1",
@@ -150,8 +148,7 @@ def test_a_hot_order_is_split_over_tasks(spark, tmp_path, monkeypatch, hot, name
     assert "skew=true" in "".join(plan_of(result))
 
 
-def test_bucketed_tables_need_no_shuffle_by_order(shuffling_spark, messy_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_SPLIT_BYTES", 0)
+def test_bucketed_tables_need_no_shuffle_by_order(shuffling_spark, messy_dir, tmp_path):
     shuffling_spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
     model = save_bucketed(Staging.read(shuffling_spark, messy_dir), "bucketed", buckets=8)
     for name in ("fact_order_lines", "dim_customer", "kpi_by_department"):
