@@ -43,7 +43,7 @@ def aisle_rules(
     model: Model, min_support: Fraction = Fraction(1, 100), min_confidence: Fraction = Fraction(1, 2)
 ) -> DataFrame:
     """Rules "a basket with these aisles also has that one", for reminders at the checkout."""
-    found = _aisle_sets(model, min_support)
+    found = materialize(_aisle_sets(model, min_support), "aisle-sets")
     premises = found.selectExpr("members AS premise", "orders AS premise_orders")
     base_rates = found.where("size(members) = 1").selectExpr("members[0] AS then_aisle_id", "support AS base_rate")
     confidence = ratio("orders", "premise_orders")
@@ -117,7 +117,8 @@ def product_centrality(model: Model, min_orders: int = 5, iterations: int = 20)
 
 def _aisle_sets(model: Model, min_support: Fraction) -> DataFrame:
     sets = set_encoding(model.staging.aisles, "aisle_id")
-    return frequent_itemsets(materialize(model.basket_sets(sets).drop("order_id"), "aisle-baskets"), sets, min_support)
+    baskets = materialize(model.basket_sets(sets), "aisle-baskets")
+    return frequent_itemsets(baskets.select("order_id", sets.members().alias("members")), min_support)
 
 
 def _listed(ids: str) -> Column:

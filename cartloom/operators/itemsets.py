@@ -1,104 +1,94 @@
-"""Frequent itemsets over a small vocabulary, by count distribution (Agrawal and Shafer, 1996).
+"""Frequent itemsets in two passes, by the partition method (Savasere, Omiecinski and Navathe, 1995).
 
-Baskets never move. In each pass every task counts the candidate sets in its own baskets and only the
-counts are shuffled. The number of candidates depends on the vocabulary and the support, not on the number
-of baskets, so the job scales with the cluster.
+Baskets are dealt into chunks of bounded size. A set that is frequent overall is frequent in at least one chunk,
+so mining each chunk gives all candidates, and a second pass counts each in the chunks that did not report it.
+Inside a chunk, an item is one bit vector over the baskets, and a set's count is the popcount of their AND.
+Candidates and counts stay in DataFrames throughout.
 """
 
 import math
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
-from itertools import combinations, combinations_with_replacement, groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.sets import BitSets, SetEncoding
 from cartloom.operators.arrow import ship_with_tasks
-from cartloom.storage.tables import literal_rows
+from cartloom.operators.sizes import shuffle_partitions
+from cartloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-MAX_CANDIDATES = 1_000_000
-CANDIDATES_PER_STEP = 1024
+_COUNTS = "chunk int, members array<bigint>, orders bigint"
 
-Itemset = tuple[int, ...]
 
+def frequent_itemsets(baskets: DataFrame, min_support: Fraction, chunk_baskets: int = 100_000) -> DataFrame:
+    """Every ascending set of ``members`` held by ``min_support`` of the baskets, with its ``orders`` and ``support``.
 
-def frequent_itemsets(
-    baskets: DataFrame, sets: SetEncoding, min_support: Fraction, max_candidates: int = MAX_CANDIDATES
-) -> DataFrame:
-    """Every set of ``members`` held by ``min_support`` of the baskets, with its ``orders``.
-
-    ``baskets`` is a stored table with the columns of ``sets``. Where the vocabulary or a pass is too large
-    for its candidates to be broadcast, FP-growth, which shuffles the baskets instead, does the job.
+    ``baskets`` is a stored table of ``order_id`` and whole-number ``members``.
     """
     total = baskets.count()
-    min_count = max(math.ceil(total * min_support), 1)
-    found = _level_wise(baskets, sets, min_count, max_candidates) if isinstance(sets, BitSets) else None
-    if found is None:
-        found = _fp_growth(baskets.select(sets.members().alias("members")), total, min_count)
-    return found.withColumn("support", F.try_divide("orders", F.lit(total)))
-
-
-def _level_wise(baskets: DataFrame, sets: BitSets, min_count: int, max_candidates: int) -> DataFrame | None:
-    found: dict[Itemset, int] = {}
-    # The first pass counts all pairs, and each single item as a pair with itself.
-    candidates = list(combinations_with_replacement(range(len(sets.values)), 2))
-    while candidates:
-        if len(found) + len(candidates) > max_candidates:
-            return None
-        counts = _count(baskets.select(*sets.columns), candidates, min_count)
-        found.update(counts)
-        frequent = {itemset for itemset in counts if itemset[0] != itemset[1]}
-        candidates = list(islice(_extensions(frequent), max_candidates + 1))
-    rows = [([sets.values[index] for index in dict.fromkeys(itemset)], count) for itemset, count in found.items()]
-    return literal_rows(baskets.sparkSession, rows, f"members array<{sets.value_type.simpleString()}>, orders bigint")
-
-
-def _extensions(frequent: Collection[Itemset]) -> Iterator[Itemset]:
-    """The sets one larger whose every subset is frequent."""
-    for _, siblings in groupby(sorted(frequent), key=lambda itemset: itemset[:-1]):
-        for first, second in combinations(siblings, 2):
-            candidate = (*first, second[-1])
-            if all(subset in frequent for subset in combinations(candidate, len(first))):
-                yield candidate
-
-
-def _count(words: DataFrame, candidates: list[Itemset], min_count: int) -> dict[Itemset, int]:
-    shared = words.sparkSession.sparkContext.broadcast(np.array(candidates, dtype=np.int16))
-    try:
-        counts = (
-            words.mapInArrow(lambda batches: _count_in(batches, shared.value), "candidate bigint, n bigint")
-            .groupBy("candidate")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= min_count)
-        )
-        return {candidates[index]: count for index, count in counts.collect()}
-    finally:
-        shared.destroy()
-
-
-def _count_in(batches: Iterable[pa.RecordBatch], candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Transpose baskets into one bit vector per item; a set's count is the popcount of their AND."""
-    counts = np.zeros(len(candidates), dtype=np.int64)
-    for batch in batches:
-        words = np.column_stack([column.to_numpy() for column in batch.columns])
-        words = np.pad(words, ((0, -len(words) % 64), (0, 0)))
-        held = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")
-        by_item = np.packbits(np.ascontiguousarray(held.T), axis=1).view(np.uint64)
-        for start in range(0, len(candidates), CANDIDATES_PER_STEP):
-            step = slice(start, start + CANDIDATES_PER_STEP)
-            together = np.bitwise_and.reduce(by_item[candidates[step].T])
-            counts[step] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"candidate": seen, "n": counts[seen]})
-
-
-def _fp_growth(baskets: DataFrame, total: int, min_count: int) -> DataFrame:
-    # FP-growth rounds its threshold up; half a basket less keeps float error from raising it by one.
-    model = FPGrowth(itemsCol="members", minSupport=(min_count - 0.5) / max(total, 1)).fit(baskets)
-    return model.freqItemsets.select(F.sort_array("items").alias("members"), F.col("freq").alias("orders"))
+    chunks = total // chunk_baskets + 1
+    tasks = min(chunks, shuffle_partitions(baskets.sparkSession))
+
+    def by_chunk(rows: DataFrame, chunk):
+        return rows.select("members", chunk.alias("chunk")).repartitionById(tasks, "chunk").groupBy("chunk")
+
+    def mine(chunk: pa.Table) -> pa.Table:
+        min_count = max(math.ceil(len(chunk) * min_support), 1)
+        items, counts = np.unique(pc.list_flatten(chunk["members"]).to_numpy(), return_counts=True)
+        items = items[counts >= min_count]
+        return _counts_table(chunk, list(_extend([], items, _bit_vectors(chunk, items), min_count)))
+
+    def count(chunk: pa.Table, wanted: pa.Table) -> pa.Table:
+        items = np.unique(pc.list_flatten(wanted["members"]).to_numpy())
+        vectors, itemsets = _bit_vectors(chunk, items), wanted["members"].to_pylist() if len(chunk) else []
+        shared = (np.bitwise_and.reduce(vectors[np.searchsorted(items, members)]) for members in itemsets)
+        return _counts_table(chunk, [(members, np.bitwise_count(bits).sum()) for members, bits in zip(itemsets, shared)])
+
+    dealt = by_chunk(baskets, F.pmod(F.hash("order_id"), F.lit(chunks)))
+    reported = materialize(dealt.applyInArrow(mine, _COUNTS), "itemsets")
+    reporters = reported.groupBy("members").agg(F.collect_list("chunk").alias("chunks"))
+    silent = F.explode(F.array_except(F.sequence(F.lit(0), F.lit(chunks - 1)), "chunks"))
+    return (
+        reported.union(dealt.cogroup(by_chunk(reporters, silent)).applyInArrow(count, _COUNTS))
+        .groupBy("members")
+        .agg(F.sum("orders").alias("orders"))
+        .where(F.col("orders") >= math.ceil(total * min_support))
+        .withColumn("support", F.try_divide("orders", F.lit(total)))
+    )
+
+
+def _bit_vectors(baskets: pa.Table, items: np.ndarray) -> np.ndarray:
+    """For each of the ascending ``items``, one bit per basket."""
+    members = baskets["members"].combine_chunks()
+    held, holder = members.flatten().to_numpy(), pc.list_parent_indices(members).to_numpy().astype(np.uint64)
+    wanted = np.isin(held, items)
+    word, bit = np.divmod(holder[wanted], np.uint64(64))
+    vectors = np.zeros((len(items), len(baskets) // 64 + 1), np.uint64)
+    np.bitwise_or.at(vectors, (np.searchsorted(items, held[wanted]), word), np.uint64(1) << bit)
+    return vectors
+
+
+def _extend(prefix: list[int], items: np.ndarray, vectors: np.ndarray, min_count: int) -> Iterator[tuple[list, int]]:
+    """The frequent sets that add ``items`` to ``prefix``. ``vectors`` marks the baskets with the prefix and each."""
+    counts = np.bitwise_count(vectors).sum(axis=1)
+    frequent = counts >= min_count
+    items, vectors = items[frequent], vectors[frequent]
+    for nth, orders in enumerate(counts[frequent]):
+        members = [*prefix, int(items[nth])]
+        yield members, orders
+        yield from _extend(members, items[nth + 1 :], vectors[nth + 1 :] & vectors[nth], min_count)
+
+
+def _counts_table(chunk: pa.Table, found: list[tuple[list, int]]) -> pa.Table:
+    return pa.table(
+        {
+            "chunk": chunk["chunk"].take(np.zeros(len(found), np.int64)),
+            "members": pa.array([members for members, _ in found], pa.list_(pa.int64())),
+            "orders": pa.array([int(orders) for _, orders in found], pa.int64()),
+        }
+    )

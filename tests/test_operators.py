@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartloom.functions.sets import ArraySets, set_encoding
 from cartloom.operators import graph, sizes
 from cartloom.operators.counting import row_counts
 from cartloom.operators.itemsets import frequent_itemsets
@@ -101,12 +100,10 @@ def test_frequent_pairs_are_exact_with_tiles_and_baskets_set_aside(table, min_co
     assert_same_rows(frequent_pairs(stored, min_count, min_share, tile=4), expected)
 
 
-@pytest.mark.parametrize(("as_bits", "max_candidates"), [(True, 10**6), (True, 80), (False, 10**6)])
-def test_frequent_itemsets_by_either_method(table, as_bits, max_candidates):
+@pytest.mark.parametrize("chunk_baskets", [2, 80, 10**6])
+def test_frequent_itemsets_do_not_depend_on_the_chunks(table, chunk_baskets):
     baskets = random_baskets(300, 10)
-    lines = table([(order, item) for order, basket in enumerate(baskets) for item in basket], "id int, item bigint")
-    sets = set_encoding(lines, "item") if as_bits else ArraySets("item")
-    stored = materialize(lines.select("id", *sets.encode()).groupBy("id").agg(*sets.collect()), "test")
+    stored = table(list(enumerate(baskets)), "order_id bigint, members array<bigint>")
     expected = [
         (list(subset), count, count / 300)
         for size in range(1, 11)
@@ -114,7 +111,7 @@ def test_frequent_itemsets_by_either_method(table, as_bits, max_candidates):
         if count >= 21
     ]
     assert max(len(members) for members, _, _ in expected) > 4
-    assert_same_rows(frequent_itemsets(stored, sets, Fraction(7, 100), max_candidates), expected)
+    assert_same_rows(frequent_itemsets(stored, Fraction(7, 100), chunk_baskets), expected)
 
 
 def test_components_follow_long_chains_and_large_stars(table):
@@ -122,7 +119,7 @@ def test_components_follow_long_chains_and_large_stars(table):
     star = [2**62, *range(1000, 1300)]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), (5000, 5001)]
     expected = [(node, min(nodes), len(nodes)) for nodes in (chain, star, [5000, 5001]) for node in nodes]
-    assert_same_rows(graph.connected_components(table(edges, "item_a bigint, item_b bigint")), expected)
+    assert_same_rows(graph.connected_components(table(edges, "item_a bigint, item_b bigint"), 250), expected)
 
 
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 1000])
