@@ -13,7 +13,7 @@ def cluster_customers(model: Model, groups: int = 6, seed: int = 11) -> DataFram
 
     Frequency is taken on a log scale, so a shared account with countless orders does not own the axis.
     """
-    customers = model.keep("customers").customers
+    customers = model.keep("customer_totals").customers
     habits = {
         "z_frequency": F.log("total_orders"),
         "z_loyalty": F.col("reorder_rate"),

@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cartloom.learning import clusters, next_order, recommendations, reorders
 from cartloom.model.star import Model
 from cartloom.sources.staging import Staging
-from cartloom.storage.scratch import new_folder
+from cartloom.storage.scratch import new_folder, scratch_scope
 from cartloom.storage.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def predict_reorders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The chance that each customer's next order holds each product that they bought before."""
     staging = Staging.read(spark, data_dir)
     return _store_and_score(reorders.predict(staging), reorders.evaluate, staging, out_dir, "reorders")
 
 
+@scratch_scope()
 def recommend_new_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten products for each customer that they have never bought."""
     staging = Staging.read(spark, data_dir)
@@ -31,6 +33,7 @@ def recommend_new_products(spark: SparkSession, data_dir: str, out_dir: str | No
     return _store_and_score(suggested, recommendations.evaluate, staging, out_dir, "recommendations")
 
 
+@scratch_scope()
 def predict_days_to_next_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The number of days after which each customer is expected to order again."""
     staging = Staging.read(spark, data_dir)

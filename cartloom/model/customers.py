@@ -2,6 +2,9 @@
 
 Its means are weighted by lines. They are kept as sums until the last step, so that a batch of new lines
 can be added to a stored customer without reading the old lines again.
+
+Analyses count each fact row once. The published dimension is defined on the fact joined to the orders once more,
+so there a line whose order has k rows counts k times k. The two agree whenever the quality gate passes.
 """
 
 from collections.abc import Sequence
@@ -23,6 +26,7 @@ ADDITIVE_SUMS = {
     "flag_sum": "bigint",
     "flag_count": "bigint",
 }
+REJOINED = "rejoined_"
 
 
 def customer_sums(
@@ -35,37 +39,40 @@ def customer_sums(
     """
     repeated = orders.rows.groupBy(*orders.keys).agg(F.count("*").alias("copies")).where("copies > 1")
     items, earlier, days = F.col("items"), F.col("earlier_items"), F.col("days_since_prior_order")
-    # A basket of b lines adds b for each of them, so one that grows from a to a + b adds b * (b + 2a).
-    basket_growth = items.cast("double") * (items + 2 * earlier) * F.coalesce("copies", F.lit(1))
+    copies = F.coalesce("copies", F.lit(1))
+    terms = {
+        "total_items": items,
+        # A basket of b lines adds b for each of them, so one that grows from a to a + b adds b * (b + 2a).
+        "basket_sum": items.cast("double") * (items + 2 * earlier) * copies,
+        "day_sum": days * items,
+        "day_count": F.when(days.isNotNull(), items),
+        "flag_sum": F.col("flag_sum"),
+        "flag_count": F.col("flag_count"),
+    }
+    rejoined = {name: term * copies for name, term in terms.items()}
+    rejoined["basket_sum"] *= copies
     # Only the few orders with several rows need a distinct count; the others are simply counted.
     single = F.expr("count_if(earlier_items = 0 AND copies IS NULL)")
     others = F.expr("count(DISTINCT CASE WHEN earlier_items = 0 AND copies > 1 THEN order_id END)")
-    return (
-        orders.join(order_totals.join(repeated, orders.keys, "left"))
-        .groupBy(*scope, "user_id")
-        .agg(
-            (single + others).alias("total_orders"),
-            F.sum(items).alias("total_items"),
-            F.sum(basket_growth).alias("basket_sum"),
-            F.sum(days * items).alias("day_sum"),
-            F.sum(F.when(days.isNotNull(), items)).alias("day_count"),
-            F.sum("flag_sum").alias("flag_sum"),
-            F.sum("flag_count").alias("flag_count"),
-            F.max("order_number").alias("max_order_number"),
-            *departments.union(),
-        )
+    return departments.merge(
+        orders.join(order_totals.join(repeated, orders.keys, "left")),
+        [*scope, "user_id"],
+        (single + others).alias("total_orders"),
+        F.max("order_number").alias("max_order_number"),
+        *(F.sum(term).alias(name) for name, term in terms.items()),
+        *(F.sum(term).alias(REJOINED + name) for name, term in rejoined.items()),
     )
 
 
-def customer_columns(distinct_departments: Column) -> list[Column | str]:
-    """The dimension's columns, computed from the sums."""
+def customer_columns(prefix: str = "") -> list[Column | str]:
+    """A customer's measures from the sums; with the prefix ``REJOINED``, those of the published dimension."""
     return [
         "user_id",
         "total_orders",
-        "total_items",
-        ratio("basket_sum", "total_items").alias("avg_basket_size"),
+        F.col(f"{prefix}total_items").alias("total_items"),
+        ratio(f"{prefix}basket_sum", f"{prefix}total_items").alias("avg_basket_size"),
         "max_order_number",
-        ratio("day_sum", "day_count").alias("avg_days_between_orders"),
-        ratio("flag_sum", "flag_count").alias("reorder_rate"),
-        distinct_departments.alias("distinct_departments"),
+        ratio(f"{prefix}day_sum", f"{prefix}day_count").alias("avg_days_between_orders"),
+        ratio(f"{prefix}flag_sum", f"{prefix}flag_count").alias("reorder_rate"),
+        "distinct_departments",
     ]

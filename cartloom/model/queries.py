@@ -25,7 +25,7 @@ def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's order count, basket size, order interval, reorder rate and department breadth."""
-    return Model.read(spark, data_dir).customers
+    return Model.read(spark, data_dir).customer_dimension
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

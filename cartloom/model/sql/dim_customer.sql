@@ -1,4 +1,8 @@
--- uses: fact_order_lines, basket_sizes
+-- uses: fact_order_lines
+WITH rejoined AS (
+    SELECT stg_orders.*, reordered, department_id, count(*) OVER (PARTITION BY order_id) AS basket_size
+    FROM fact_order_lines JOIN stg_orders USING (order_id)
+)
 SELECT
     user_id,
     count(DISTINCT order_id) AS total_orders,
@@ -8,5 +12,5 @@ SELECT
     sum(days_since_prior_order) / count(days_since_prior_order) AS avg_days_between_orders,
     sum(reordered) / count(reordered) AS reorder_rate,
     count(DISTINCT department_id) AS distinct_departments
-FROM fact_order_lines JOIN basket_sizes USING (order_id)
+FROM rejoined
 GROUP BY ALL

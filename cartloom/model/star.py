@@ -8,23 +8,24 @@ computes those summaries with ids and numbers only: names come from the catalogu
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
-from cartloom.model.customers import customer_columns, customer_sums
+from cartloom.model.customers import REJOINED, customer_columns, customer_sums
 from cartloom.model.totals import LINE_TOTALS, line_totals
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, stored_bytes
 from cartloom.operators.skew import KeyedTable
 from cartloom.session import run_each
 from cartloom.sources import schemas
 from cartloom.sources.loading import stage_folder
-from cartloom.sources.staging import Staging
+from cartloom.sources.staging import Staging, read_data_set
+from cartloom.storage import files
 from cartloom.storage.scratch import materialize
-from cartloom.storage.tables import read_table, write_table
+from cartloom.storage.tables import ddl_of, literal_rows, write_table
 
 ORDER_ATTRIBUTES = ("user_id", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order")
 PRODUCT_ATTRIBUTES = ("product_name", "aisle", "department", "aisle_id", "department_id")
@@ -33,10 +34,14 @@ FACT_COLUMNS = (*schemas.PRIOR_LINES.columns, "eval_set", *ORDER_ATTRIBUTES, *PR
 # The stored tables, and the attribute of a model that holds each.
 TABLES = {
     "fact_order_lines": "fact",
-    "dim_customer": "customers",
+    "dim_customer": "customer_dimension",
     "dim_product": "products",
     "dim_time": "times",
 }
+# What is stored beside them, so that the folder can answer every report by itself.
+CUSTOMER_TOTALS = "customer_totals"
+INPUTS_FOLDER = "inputs"
+KEPT_INPUTS = (schemas.ORDERS, *schemas.CATALOG_DATASETS)
 
 
 class Model:
@@ -81,12 +86,22 @@ class Model:
         return moments.withColumns({"day_name": day_name(), "time_slot": time_slot()})
 
     @cached_property
-    def customers(self) -> DataFrame:
-        """dim_customer: one row per user with a fact row; orders without a user count as one customer."""
+    def customer_totals(self) -> DataFrame:
+        """The sums of each user with a fact row; orders without a user count as one customer."""
         departments = self.department_id_sets
         totals = self.order_totals(departments).withColumn("earlier_items", F.lit(0))
         sums = customer_sums(totals, self.orders, departments, self.scope)
-        return sums.select(*self.scope, *customer_columns(departments.size()))
+        return sums.withColumn("distinct_departments", departments.size()).drop(*departments.columns)
+
+    @property
+    def customers(self) -> DataFrame:
+        """Each customer's measures over their fact rows, and the two sums behind their reorder rate."""
+        return self.customer_totals.select(*self.scope, *customer_columns(), "flag_sum", "flag_count")
+
+    @property
+    def customer_dimension(self) -> DataFrame:
+        """dim_customer: the same measures as they are published, which differ where an order has several rows."""
+        return self.customer_totals.select(*self.scope, *customer_columns(REJOINED))
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -121,8 +136,8 @@ class Model:
 
     @cached_property
     def order_summary(self) -> DataFrame:
-        """The order totals that serve customers, baskets and department reports alike."""
-        return self.order_totals(self.department_id_sets, self.department_sets)
+        """The order totals with every set that a standing report needs."""
+        return self.order_totals(self.department_id_sets, self.department_sets, self.shelf_sets, self.product_sets)
 
     @cached_property
     def department_sets(self) -> SetEncoding:
@@ -133,6 +148,21 @@ class Model:
     def department_id_sets(self) -> SetEncoding:
         return set_encoding(self.staging.departments, "department_id")
 
+    @cached_property
+    def shelf_sets(self) -> SetEncoding:
+        """A shelf is the names of a department and an aisle."""
+        names = ["department", "aisle"]
+        return set_encoding(self.products.select(*names).distinct(), "shelf", F.struct(*names))
+
+    @cached_property
+    def product_sets(self) -> SetEncoding:
+        return ArraySets("product_id")
+
+    @property
+    def is_summarised(self) -> bool:
+        """Whether :meth:`keep_summaries` has stored the order summary, so that the lines need not be read again."""
+        return "order_summary" in self._computed
+
     def keys(self, *columns: str) -> list[str]:
         """These columns as a join or grouping key, which never reaches across export folders."""
         return [*self.scope, *columns]
@@ -154,6 +184,25 @@ class Model:
         lines = self.lines.join(self.lookup(products), self.keys("product_id"))
         return lines.join(self.orders.rows, self.keys("order_id"))
 
+    def fact_with(self, *product_columns: Column) -> DataFrame:
+        """The fact with more columns, which are computed once per product rather than once per line."""
+        return self.sales.join(self.lookup(self.products.select("*", *product_columns)), self.keys("product_id"))
+
+    def purchases_of(self, products: DataFrame) -> DataFrame:
+        """The orders that hold these rows of dim_product, at least once each: enough for distinct counts."""
+        if not self.is_summarised:
+            return self.fact_of(products)
+        held = self.product_sets.explode(self.order_totals(self.product_sets))
+        return self.orders.join(held.join(self.lookup(products), self.keys("product_id")))
+
+    def lines_per_product(self) -> DataFrame:
+        """Each product's ``count`` of lines, which no count of its orders exceeds. No line is shuffled for it."""
+        return self.lines.groupBy(*self.keys("product_id")).count()
+
+    def only_products(self, products: DataFrame) -> "Model":
+        """The model of the lines of some stored rows of dim_product."""
+        return Model(self.staging, {"lines": self.lines, "products": products})
+
     def order_totals(self, *sets: SetEncoding) -> DataFrame:
         """Per order id of the listed lines, known or not: their totals, and these sets of product attributes.
 
@@ -162,7 +211,7 @@ class Model:
         """
         order = self.keys("order_id")
         columns = [*order, *LINE_TOTALS, *(column for encoding in sets for column in encoding.columns)]
-        if "order_summary" in self._computed and set(columns) <= set(self.order_summary.columns):
+        if self.is_summarised and set(columns) <= set(self.order_summary.columns):
             return self.order_summary.select(*columns)
         lines = self.listed_lines(*(column for encoding in sets for column in encoding.encode()))
         collected = (column for encoding in sets for column in encoding.collect())
@@ -183,21 +232,34 @@ class Model:
         return self
 
     def keep_summaries(self) -> "Model":
-        """Prepare for many reports: two passes over the lines give what most of them start from."""
-        return self.keep("order_summary", "product_sales").keep("customers")
+        """Prepare for many reports: two passes over the lines give all that the standing ones need."""
+        return self.keep("order_summary", "product_sales").keep(CUSTOMER_TOTALS)
 
     def store(self, out_dir: str) -> "StoredModel":
-        """Write the four tables, replacing earlier ones, and return the model that reads them."""
+        """Replace the four tables, and beside them the customers' sums, the orders and the catalogue.
+
+        Returns the model that reads them. Catalog tables and views over that folder show the new rows.
+        """
         # The others join the stored dimension, whose size is a fact even if catalogue ids repeat.
         products = write_table(self.products, out_dir, "dim_product", self.scope)
         source = Model(self.staging, self._computed | {"products": products})
-        source.fact = source.fact_to_write()
 
-        def write(table: str) -> DataFrame:
-            return write_table(getattr(source, TABLES[table]), out_dir, table, self.scope)
+        def write(rows: DataFrame, table: str, *subfolder: str) -> DataFrame:
+            return write_table(rows, files.join(out_dir, *subfolder), table, self.scope)
+
+        def write_customers() -> DataFrame:
+            source.customer_totals = write(source.customer_totals, CUSTOMER_TOTALS)
+            return write(source.customer_dimension, "dim_customer")
 
-        written = run_each(self.spark, write, [table for table in TABLES if table != "dim_product"])
-        return StoredModel(self.staging, {"dim_product": products, **written})
+        writers = {
+            "fact_order_lines": lambda: write(source.fact_to_write(), "fact_order_lines"),
+            "dim_customer": write_customers,
+            "dim_time": lambda: write(source.times, "dim_time"),
+            **{dataset: partial(write, self.staging[dataset], dataset.table, INPUTS_FOLDER) for dataset in KEPT_INPUTS},
+        }
+        written = run_each(self.spark, lambda table: writers[table](), writers) | {"dim_product": products}
+        staging = self.staging.replacing({dataset: written[dataset] for dataset in KEPT_INPUTS})
+        return StoredModel(staging, {table: written[table] for table in TABLES}, source.customer_totals)
 
     @cached_property
     def _catalog_is_small(self) -> bool:
@@ -216,18 +278,34 @@ class Model:
 
 
 class StoredModel(Model):
-    """A model whose reports answer from its four stored tables, and so never join lines to orders again."""
+    """A model whose reports answer from a stored fact, and so never join lines to orders again.
 
-    def __init__(self, staging: Staging, tables: Mapping[str, DataFrame]):
-        super().__init__(staging, {name: tables[table] for table, name in TABLES.items()})
+    ``tables`` holds the fact and any of the dimensions. What is not stored is derived from staging.
+    """
+
+    def __init__(self, staging: Staging, tables: Mapping[str, DataFrame], customer_totals: DataFrame | None = None):
+        frames = {TABLES[table]: rows for table, rows in tables.items() if table != "dim_customer"}
+        super().__init__(staging, frames if customer_totals is None else frames | {CUSTOMER_TOTALS: customer_totals})
         self.tables = dict(tables)
 
     @classmethod
-    def open(cls, staging: Staging, model_dir: str) -> "StoredModel":
-        """Read the tables that :meth:`Model.store` wrote for this staging layer."""
-        derived = Model(staging)
-        layouts = {table: getattr(derived, name).schema for table, name in TABLES.items()}
-        return cls(staging, {table: read_table(derived.spark, model_dir, table, layouts[table]) for table in TABLES})
+    def open(
+        cls, spark: SparkSession, model_dir: str, folder: str | None = None, staging_dir: str | None = None
+    ) -> "StoredModel":
+        """Read what :meth:`Model.store` or a stream wrote to ``model_dir``, or one export ``folder`` of it.
+
+        The orders and the catalogue are taken from there too, unless a ``staging_dir`` is given. The audits of
+        the staged lines need one.
+        """
+        staging = Staging.read(spark, staging_dir or files.join(model_dir, INPUTS_FOLDER), folder)
+        layouts = Model(Staging(lambda dataset: literal_rows(spark, [], dataset.ddl)))
+        stored = {
+            table: read_data_set(spark, model_dir, table, ddl_of(getattr(layouts, frame)), folder)
+            for table, frame in (TABLES | {CUSTOMER_TOTALS: CUSTOMER_TOTALS}).items()
+            if frame == "fact" or files.find(spark, model_dir, f"{table}.parquet")
+        }
+        customer_totals = stored.pop(CUSTOMER_TOTALS, None)
+        return cls(staging, stored, customer_totals)
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -237,11 +315,6 @@ class StoredModel(Model):
     def product_sales(self) -> DataFrame:
         return self.fact.groupBy(*self.keys("product_id", *PRODUCT_ATTRIBUTES)).agg(*line_totals())
 
-    @cached_property
-    def department_sets(self) -> SetEncoding:
-        # Bits would freeze today's departments into the plan of a view that must follow the tables.
-        return ArraySets("department")
-
     def fact_of(self, products: DataFrame) -> DataFrame:
         # The attributes settle which lines belong to a product whose id is listed more than once. Lines
         # are matched by id first, so that only those of the wanted products are compared.
@@ -251,13 +324,23 @@ class StoredModel(Model):
         lines = self.fact.join(self.lookup(wanted), self.keys("product_id"))
         return lines.where(F.array_contains("listings", attributes)).drop("listings")
 
+    def fact_with(self, *product_columns: Column) -> DataFrame:
+        return self.fact.select("*", *product_columns)
+
     def basket_sets(self, sets: SetEncoding) -> DataFrame:
         members = self.fact.select(*self.keys("order_id"), *sets.encode())
         return members.groupBy(*self.keys("order_id")).agg(*sets.collect())
 
+    def lines_per_product(self) -> DataFrame:
+        return self.fact.groupBy(*self.keys("product_id")).count()
+
+    def only_products(self, products: DataFrame) -> "Model":
+        return StoredModel(self.staging, {"fact_order_lines": self.fact_of(products), "dim_product": products})
+
     def keep_summaries(self) -> "Model":
-        return self.keep("baskets", "product_sales")
+        return self.keep("baskets", "product_sales", CUSTOMER_TOTALS)
 
     def only_folders(self, folders: Sequence[str]) -> "StoredModel":
-        chosen = {name: table.where(F.col("folder").isin(list(folders))) for name, table in self.tables.items()}
-        return StoredModel(self.staging.only_folders(folders), chosen)
+        is_chosen = F.col("folder").isin(list(folders))
+        tables = {name: table.where(is_chosen) for name, table in self.tables.items()}
+        return StoredModel(self.staging.only_folders(folders), tables, self.customer_totals.where(is_chosen))

@@ -25,7 +25,7 @@ def acceptance_tests(model: Model) -> DataFrame:
     model.keep_summaries()
     verdicts = run_each(model.spark, lambda tests: tests.first().asDict(), _data_tests(model))
     results = [(name, bool(passed)) for verdict in verdicts.values() for name, passed in verdict.items()]
-    results.append(("no_personal_columns", not personal_columns(model.customers, model.fact)))
+    results.append(("no_personal_columns", not personal_columns(model.customer_dimension, model.fact)))
     return literal_rows(model.spark, results, "test_name string, passed boolean")
 
 

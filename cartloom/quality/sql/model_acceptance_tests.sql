@@ -20,7 +20,7 @@ FROM (VALUES
         FROM reorder_by_department WHERE (reorder_rate_pct BETWEEN 0 AND 100) IS NOT TRUE
     )),
     ('segment_cover', (
-        SELECT coalesce(sum(nb_clients), 0) = (SELECT count(user_id) FROM dim_customer)
+        SELECT coalesce(sum(nb_clients), 0) = (SELECT count(user_id) FROM customer_measures)
         FROM customer_segment_summary
     )),
     ('long_tail_total', (SELECT sum(round(10 * pct_orders)) BETWEEN 995 AND 1005 FROM assortment_long_tail)),

@@ -72,7 +72,7 @@ def segmented_customers(model: Model, labels: Labels = LIST_LABELS) -> DataFrame
     """All of dim_customer with scores and segments."""
     # A data set has nine quartile limits, and there are no more data sets than catalogue rows.
     per_group = model.lookup if model.scope else F.broadcast
-    return with_segments(model.keep("customers").customers, labels, model.scope, per_group)
+    return with_segments(model.keep("customer_totals").customers, labels, model.scope, per_group)
 
 
 def customer_segments(model: Model, labels: Labels = LIST_LABELS) -> DataFrame:

@@ -1,3 +1,3 @@
--- uses: dim_customer
+-- uses: customer_measures
 SELECT count(*) AS nb_customers, avg(reorder_rate) AS avg_reorder_rate
-FROM dim_customer
+FROM customer_measures

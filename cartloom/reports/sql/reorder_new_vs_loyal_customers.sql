@@ -1,4 +1,4 @@
--- uses: dim_customer
+-- uses: customer_measures
 WITH bands(segment, fewest) AS (
     VALUES ('1 commande', 1), ('2-5 commandes', 2), ('6-10 commandes', 6), ('10+ commandes', 11)
 )
@@ -8,5 +8,5 @@ SELECT
     round(10 * avg(avg_basket_size)) / 10 AS avg_basket,
     round(1000 * avg(reorder_rate)) / 10 AS avg_reorder_rate_pct,
     round(10 * avg(avg_days_between_orders)) / 10 AS avg_days_between_orders
-FROM dim_customer ASOF JOIN bands ON total_orders >= fewest
+FROM customer_measures ASOF JOIN bands ON total_orders >= fewest
 GROUP BY ALL

@@ -1,10 +1,10 @@
--- uses: dim_customer, segment_rules
+-- uses: customer_measures, segment_rules
 FROM (
     SELECT
         *,
         (ntile(4) OVER (ORDER BY total_orders DESC, user_id))::INT AS f_score,
         (ntile(4) OVER (ORDER BY reorder_rate DESC, user_id))::INT AS m_score,
         (ntile(4) OVER (ORDER BY avg_days_between_orders, user_id))::INT AS r_score
-    FROM dim_customer
+    FROM customer_measures
 )
 NATURAL JOIN segment_rules

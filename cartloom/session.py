@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,8 +43,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one Spark action per item concurrently, so that small jobs fill the gaps that large ones leave.
 
-    The actions inherit the caller's job group and tags and are cancelled with them.
+    The actions inherit the caller's scratch scope, job group and tags, and are cancelled with them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        inheriting = inheritable_thread_target(spark)
+        futures = {item: pool.submit(copy_context().run, inheriting(action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}

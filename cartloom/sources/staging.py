@@ -4,11 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartloom.operators.joins import stack
 from cartloom.sources import schemas
 from cartloom.sources.schemas import Dataset
 from cartloom.storage import files
+from cartloom.storage.batches import AppendTable
 from cartloom.storage.tables import table_path
 
 BY_FOLDER = ("folder",)
@@ -34,15 +36,7 @@ class Staging:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, folder: str | None = None) -> "Staging":
         """Read ``stg_*.parquet`` from ``data_dir``. If a load put several export folders there, name one."""
-
-        def open_table(dataset: Dataset) -> DataFrame:
-            path = table_path(data_dir, dataset.table)
-            if folder is not None:
-                table = spark.read.schema(f"{dataset.ddl}, folder string").parquet(path)
-                return table.where(F.col("folder") == folder).drop("folder")
-            return single_data_set(spark.read.schema(dataset.ddl).parquet(path), path)
-
-        return cls(open_table)
+        return cls(lambda dataset: read_data_set(spark, data_dir, dataset.table, dataset.ddl, folder))
 
     def __getitem__(self, dataset: Dataset) -> DataFrame:
         if dataset not in self._opened:
@@ -85,10 +79,18 @@ class Staging:
         return self[schemas.DEPARTMENTS]
 
 
+def read_data_set(spark: SparkSession, data_dir: str, table: str, ddl: str, folder: str | None = None) -> DataFrame:
+    """One data set's rows of a table that a job wrote, or of the complete batches that a stream has added."""
+    path, columns = table_path(data_dir, table), StructType.fromDDL(ddl).names
+    ddl = ddl if folder is None else f"{ddl}, folder string"
+    is_streamed = bool(files.find(spark, path, "batch=*"))
+    rows = AppendTable(spark, path, ddl).read() if is_streamed else spark.read.schema(ddl).parquet(path)
+    return (single_data_set(rows, path) if folder is None else rows.where(F.col("folder") == folder)).select(*columns)
+
+
 def single_data_set(table: DataFrame, path: str) -> DataFrame:
-    """A staging table without the ``folder`` that a load partitioned it by. Ids of several folders would clash."""
-    if "folder" not in table.columns:
-        return table
-    if len(files.find(table.sparkSession, path, "folder=*")) > 1:
+    """A table without the ``folder`` that a load partitioned it by. Ids of several folders would clash."""
+    partitions = files.find(table.sparkSession, path, "{folder=*,batch=*/folder=*}")
+    if len(set(map(files.base_name, partitions))) > 1:
         raise ValueError(f"{path} holds several export folders, which must be read one at a time.")
     return table.drop("folder")

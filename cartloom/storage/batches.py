@@ -23,6 +23,7 @@ class AppendTable:
     spark: SparkSession
     path: str
     ddl: str
+    partition_by: tuple[str, ...] = ()
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -35,7 +36,7 @@ class AppendTable:
         if not files.find(self.spark, self._folder(batch), "_SUCCESS"):
             columns = StructType.fromDDL(self.ddl).names
             writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._folder(batch), mode="overwrite")
+            writer.parquet(self._folder(batch), mode="overwrite", partitionBy=list(self.partition_by))
         return self.read_batches([batch]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -47,7 +48,8 @@ class AppendTable:
         ddl = f"{self.ddl}, batch bigint"
         if not batches:
             return literal_rows(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*map(self._folder, batches))
+        rows = self.spark.read.schema(ddl).option("basePath", self.path).parquet(*map(self._folder, batches))
+        return rows.select(*StructType.fromDDL(ddl).names)
 
     def _folder(self, batch: int) -> str:
         return files.join(self.path, f"batch={batch}")
@@ -85,6 +87,10 @@ class UpsertTable:
             stored = [self._snapshots.read_batches(snapshot), self._changes.read_batches(changes)]
             self._snapshots.append(self._newest(stack([*stored, rows.withColumn("batch", F.lit(batch))])), batch)
 
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Make ``rows`` the whole table from this batch on."""
+        self._snapshots.append(rows, batch)
+
     def add(self, increments: DataFrame, batch: int) -> None:
         """Add ``increments``, any number per key, to the other columns. Meant for a table of few keys."""
         stored = self.read(before=batch)

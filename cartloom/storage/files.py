@@ -23,6 +23,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern; none if the folder does not exist."""
     file_system, location = resolve(spark, join(escape_glob(folder), pattern))

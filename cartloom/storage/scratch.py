@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.storage import files
 
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -31,16 +34,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, now, and go on from the written copy.
 
     This cuts lineage, lets later readers prune columns, and tells the optimizer the true size. The copy
-    is removed when the application ends.
+    is removed when the enclosing :func:`scratch_scope` ends, or else when the application does.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
     file_system, location = files.resolve(spark, path)
     file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((file_system, location))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that :func:`materialize` makes in a block or job. Its results must not read them."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for file_system, location in made:
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share rows among the actions of a block. Their lineage stays, so a lost executor only costs time."""

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartloom.storage import files
+from cartloom.storage.catalog import refresh_tables_at
 
 # RFC 4180 as spreadsheet and dashboard tools read it: quotes are doubled and nothing is trimmed.
 CSV_DIALECT = {
@@ -26,8 +27,13 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
+def ddl_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     _replacing(rows, partition_by).parquet(table_path(folder, name))
+    refresh_tables_at(rows.sparkSession, table_path(folder, name))
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
@@ -48,6 +54,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path).select(*schema.names)
 
 
+def empty_csv(spark: SparkSession, path: str) -> None:
+    """Replace a CSV table by one without any file."""
+    _replacing(literal_rows(spark, [], "part string, value string"), ["part"]).csv(path)
+
+
 def add_csv_headers(partitions: DataFrame, path: str, header: Sequence[str]) -> None:
     """Give each of these partitions of a CSV table a file that holds just the header."""
     names = [F.lit(name).alias(name) for name in header]

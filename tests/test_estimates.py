@@ -38,7 +38,7 @@ def test_buyer_reach(spark, data_dir):
 
 
 def test_customer_quartiles(spark, data_dir):
-    customers = defined("dim_customer", data_dir)
+    customers = defined("customer_measures", data_dir)
     cuts = queries.approx_customer_quartiles(spark, data_dir).collect()
     assert len({(cut.metric, cut.percentile) for cut in cuts}) == len(cuts) == 9
     for metric, percentile, count, cut in cuts:

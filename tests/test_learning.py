@@ -160,7 +160,7 @@ def test_clustering_standardises_every_customer(spark, data_dir):
     habits = ["ln(total_orders)", "reorder_rate", "avg_days_between_orders"]
     scores = [f"coalesce(({x} - avg({x}) OVER ()) / nullif(stddev_pop({x}) OVER (), 0), 0)" for x in habits]
     clustered = queries.cluster_customers(spark, data_dir).collect()
-    expected = defined("dim_customer", data_dir, f"SELECT user_id, {', '.join(scores)} FROM result")
+    expected = defined("customer_measures", data_dir, f"SELECT user_id, {', '.join(scores)} FROM result")
     assert_same_rows([row[:4] for row in clustered], expected)
     assert all(row.cluster in range(6) for row in clustered)
 

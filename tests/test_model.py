@@ -1,6 +1,6 @@
 import pytest
 
-from cartloom import Model, Staging, StoredModel
+from cartloom import Model, StoredModel
 from cartloom.functions import sets
 from cartloom.model import queries, star
 from cartloom.model.clustering import write_clustered_fact
@@ -22,9 +22,9 @@ def test_a_rerun_replaces_the_stored_tables(spark, messy_dir, tiny_dir, tmp_path
 
 def test_a_reopened_model_gives_the_defined_tables_and_reports(spark, messy_dir, tmp_path):
     queries.build_star_schema(spark, messy_dir, str(tmp_path))
-    stored = StoredModel.open(Staging.read(spark, messy_dir), str(tmp_path))
+    stored = StoredModel.open(spark, str(tmp_path))
     reports = ["quality_gate", "kpi_global", "kpi_by_aisle", "assortment_product_performance", "bi_measures_cube"]
-    assert_as_defined(stored, [*star.TABLES, *reports], messy_dir)
+    assert_as_defined(stored, [*star.TABLES, *reports, "approx_frequent_pairs"], messy_dir)
 
 
 def test_the_plans_for_huge_orders_and_catalogues_give_the_same_results(shuffling_spark, messy_dir, monkeypatch):

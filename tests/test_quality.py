@@ -53,5 +53,5 @@ def test_a_sound_model_passes_all_acceptance_tests(model_of):
 
 def test_a_personal_column_fails_only_its_own_acceptance_test(model_of):
     model = model_of({})
-    model.customers = model.customers.withColumn("Contact_EMail", F.lit(None).cast("string"))
+    model.fact = model.fact.withColumn("Contact_EMail", F.lit(None).cast("string"))
     assert_same_rows(acceptance.acceptance_tests(model).where("NOT passed"), [("no_personal_columns", False)])

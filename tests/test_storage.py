@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from cartloom.session import run_each
 from cartloom.storage.batches import AppendTable, UpsertTable
-from cartloom.storage.scratch import materialize, shared_root
+from cartloom.storage.scratch import materialize, scratch_scope, shared_root
 from cartloom.storage.tables import literal_rows, write_csv
 from tests.support.comparing import assert_same_rows
 from tests.support.shops import AWKWARD_NAMES
@@ -75,6 +76,17 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(path.startswith(root) for path in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    def make(_) -> Path:
+        return Path(materialize(spark.range(3), "test").inputFiles()[0].removeprefix("file://"))
+
+    outside = make(0)
+    with scratch_scope():
+        inside = [make(0), *run_each(spark, make, range(2)).values()]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -75,7 +75,7 @@ def test_report(tiny, name, parameters, expected):
 
 
 def test_customer_means_are_weighted_by_lines(tiny):
-    assert_same_rows(tiny.customers, [(1, 2, 5, 2.6, 2, 7.0, 0.2, 3), (2, 1, 1, 1.0, 1, None, 0.0, 1)])
+    assert_same_rows(tiny.customer_dimension, [(1, 2, 5, 2.6, 2, 7.0, 0.2, 3), (2, 1, 1, 1.0, 1, None, 0.0, 1)])
 
 
 def test_fewer_than_four_customers_fill_the_first_quartiles(tiny):
