@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import ratio
-from cartloom.functions.sets import ArraySets, set_encoding
+from cartloom.functions.sets import set_encoding
 from cartloom.model.star import Model
 from cartloom.operators.graph import connected_components, pagerank
 from cartloom.operators.itemsets import frequent_itemsets
@@ -84,12 +84,14 @@ def bought_together(model: Model, partners: int = 5, min_orders: int = 20) -> Da
 def frequent_product_pairs(model: Model, min_support: Fraction = Fraction(1, 200)) -> DataFrame:
     """The product pairs found in at least ``min_support`` of the baskets.
 
-    So few products are that common that counting their pairs exactly costs no more than a sketch would,
-    and the estimates have no error.
+    So few products are that common that baskets are cut down to them before anything else is done. Counting
+    their pairs exactly then costs no more than a sketch would, and the estimates have no error.
     """
-    baskets = _product_baskets(model)
-    total = baskets.count()
-    return frequent_pairs(baskets, max(math.ceil(total * min_support), 1)).select(
+    total = model.baskets.select("order_id").distinct().count()
+    min_count = max(math.ceil(total * min_support), 1)
+    common = model.lines_per_product().where(F.col("count") >= min_count)
+    candidates = materialize(model.products.join(common, "product_id", "left_semi"), "common-products")
+    return frequent_pairs(_product_baskets(model.only_products(candidates)), min_count).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("co_orders").alias("co_orders_estimate"),
@@ -127,7 +129,7 @@ def _listed(ids: str) -> Column:
 
 def _product_baskets(model: Model) -> DataFrame:
     """A basket holds each product once, so none is larger than the catalogue."""
-    return materialize(model.basket_sets(ArraySets("product_id")).toDF("order_id", "members"), "product-baskets")
+    return materialize(model.basket_sets(model.product_sets).toDF("order_id", "members"), "product-baskets")
 
 
 def _lift(baskets: Column) -> Column:

@@ -63,8 +63,7 @@ def _product_figures(model: Model) -> DataFrame:
     """Line totals by ``department`` and single cell, and each sold product with the mask of all its cells."""
     is_cell = F.col("product_id").isNull()
     return (
-        model.sales.withColumn("cell", _cell())
-        .join(model.lookup(model.products), "product_id")
+        model.fact.withColumn("cell", _cell())
         .groupingSets([["department", "product_id"], ["department", "cell"]], "department", "product_id", "cell")
         .agg(F.bit_or("cell").alias("cells"), *line_totals())
         .select(

@@ -40,7 +40,7 @@ def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filt
     ``nb_produits_par_rayon`` counts all sold products of the aisle, or of the shop if not grouped by aisle.
     """
     orders, buyers = F.col("nb_commandes"), F.col("nb_clients_actifs")
-    lines = _filtered_fact(model, filters)
+    lines = filtered_fact(model.keep("baskets"), filters)
     groups = lines.groupBy(*group_by).agg(
         *line_totals(),
         F.count_distinct("order_id").alias("nb_commandes"),
@@ -49,7 +49,9 @@ def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filt
         F.count_distinct("user_id", "order_id").alias("customer_orders"),
     )
     aisle = ["aisle"] if "aisle" in group_by else []
-    ranges = model.product_sales.groupBy(*aisle).agg(F.count_distinct("product_id").alias("aisle_range"))
+    shown_aisles = model.lookup(_chosen_products(model, filters).select("aisle").distinct())
+    shown = model.products.join(shown_aisles, aisle, "left_semi") if aisle else model.products
+    ranges = model.fact_of(shown).groupBy(*aisle).agg(F.count_distinct("product_id").alias("aisle_range"))
     all_orders = model.baskets.agg(F.count_distinct("order_id").alias("all_orders"))
     rate_pct = rounded_percent(F.nullifzero("reorders"), "flag_count", 1)
     return with_totals(with_totals(groups, ranges, aisle), all_orders).select(
@@ -69,7 +71,7 @@ def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filt
 
 def top_products_by_slot(model: Model, limit: int = 20) -> DataFrame:
     """The best sellers of each department in each time slot."""
-    figures = figures_of_all(model, time_slot().alias("time_slot"))
+    figures = figures_of_all(model, model.basket_sets(model.product_sets), time_slot().alias("time_slot"))
     page = ["department", "time_slot"]
     return ranked_top(figures, limit, descending_then("items", "product_name", "aisle"), page).select(
         *page,
@@ -94,7 +96,10 @@ def department_day_matrix(model: Model) -> DataFrame:
 
 def customer_scatter(model: Model, band_pct: int = 5) -> DataFrame:
     """Customers by segment, number of orders and band of reorder rate: a scatter plot of any customer base."""
-    band = (F.floor(F.col("reorder_rate") * (100 / band_pct)) * band_pct).alias("reorder_rate_from_pct")
+    # Flooring on the whole-number sums keeps a rate such as 0.29 out of the band below.
+    hundredfold, width = 100 * F.col("flag_sum"), band_pct * F.nullifzero("flag_count")
+    bands_below = F.call_function("div", hundredfold - F.pmod(hundredfold, width), width)
+    band = (bands_below * band_pct).alias("reorder_rate_from_pct")
     return segmented_customers(model).groupBy("segment", "total_orders", band).agg(F.count("*").alias("nb_clients"))
 
 
@@ -116,10 +121,9 @@ def co_purchase_matrix(model: Model) -> DataFrame:
     )
 
 
-def _filtered_fact(model: Model, filters: Filters) -> DataFrame:
-    fact = model.fact
-    if filters.departments is not None:
-        fact = model.fact_of(model.products.where(F.col("department").isin(list(filters.departments))))
+def filtered_fact(model: Model, filters: Filters) -> DataFrame:
+    """The fact rows that pass the slicers, with their ``day_name`` and ``time_slot``."""
+    fact = model.fact if filters.departments is None else model.fact_of(_chosen_products(model, filters))
     if filters.time_slots is not None:
         fact = fact.where(in_time_slots(filters.time_slots))
     if filters.total_orders is not None:
@@ -128,3 +132,9 @@ def _filtered_fact(model: Model, filters: Filters) -> DataFrame:
         # Spark can split the orders of a shared account in a join with a table, but not with an aggregate.
         fact = fact.join(materialize(engaged, "engaged"), "user_id", "left_semi")
     return fact.withColumns({"day_name": day_name(), "time_slot": time_slot()})
+
+
+def _chosen_products(model: Model, filters: Filters) -> DataFrame:
+    if filters.departments is None:
+        return model.products
+    return model.products.where(F.col("department").isin(list(filters.departments)))

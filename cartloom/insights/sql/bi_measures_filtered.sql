@@ -1,4 +1,4 @@
--- uses: timed_fact, dim_customer, basket_sizes
+-- uses: timed_fact, customer_measures, basket_sizes
 WITH ranges AS (SELECT aisle, count(DISTINCT product_id) AS sold FROM timed_fact GROUP BY ALL)
 SELECT
     aisle,
@@ -13,6 +13,6 @@ SELECT
     max(sold) AS nb_produits_par_rayon,
     nb_commandes / (SELECT count(*) FROM basket_sizes) AS part_commandes,
     count(DISTINCT (user_id, order_id)) / nb_clients_actifs AS commandes_par_client
-FROM timed_fact JOIN ranges USING (aisle) JOIN dim_customer USING (user_id)
+FROM timed_fact JOIN ranges USING (aisle) JOIN customer_measures USING (user_id)
 WHERE department IN ('greengrocery', 'creamery') AND time_slot = 'Matin' AND total_orders BETWEEN 6 AND 50
 GROUP BY aisle

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.ratios import ratio, rounded_percent, rounded_ratio, sum_or_zero
-from cartloom.functions.sets import SetEncoding, set_encoding
+from cartloom.functions.sets import SetEncoding
 from cartloom.model.star import Model
-from cartloom.model.totals import summed_totals
+from cartloom.model.totals import LINE_TOTALS, line_totals, summed_totals
 from cartloom.operators.joins import stack
 from cartloom.operators.ranking import descending_then, ranked_top
 from cartloom.reports.products import PRODUCT_NAMES, figures_of_best
@@ -59,10 +59,8 @@ def by_department(model: Model) -> DataFrame:
 
 def by_aisle(model: Model) -> DataFrame:
     """Volume, reorder rate and range sold of each aisle within each department."""
-    names = ["department", "aisle"]
-    shelves = set_encoding(model.products.select(*names).distinct(), "shelf", F.struct(*names))
     return (
-        _catalog_sales(model, shelves)
+        _catalog_sales(model, model.shelf_sets)
         .select(*model.keys("shelf.*", "orders", "items_sold"), reorder_rate_pct(), "distinct_products")
         .orderBy(*model.scope, *descending_then("items_sold", "department", "aisle"))
     )
@@ -104,19 +102,24 @@ def basket_distribution(model: Model) -> DataFrame:
 
 def _catalog_sales(model: Model, sections: SetEncoding) -> DataFrame:
     """Line totals, products and orders per section of the catalogue, without a distinct count over lines."""
-    section = model.keys(sections.name)
-    products = model.product_sales.withColumn(sections.name, sections.member)
-    orders = sections.explode(model.basket_sets(sections)).groupBy(*section).agg(F.count("*").alias("orders"))
-    return (
-        stack([products, orders], fill_missing=True)
-        .groupBy(*section)
-        .agg(
-            *summed_totals(),
-            F.sum("orders").alias("orders"),
-            F.count_distinct("product_id").alias("distinct_products"),
-        )
-        .withColumnRenamed("items", "items_sold")
-    )
+    if model.is_summarised:
+        products = model.product_sales.withColumn(sections.name, sections.member)
+        rows = stack([products, sections.explode(model.basket_sets(sections))], fill_missing=True)
+    else:
+        rows = sections.explode(_products_and_orders(model, sections))
+    counts = [F.count("order_id").alias("orders"), F.count_distinct("product_id").alias("distinct_products")]
+    sales = rows.groupBy(*model.keys(sections.name)).agg(*summed_totals(), *counts)
+    return sales.withColumnRenamed("items", "items_sold")
+
+
+def _products_and_orders(model: Model, sections: SetEncoding) -> DataFrame:
+    """From one pass over the fact: each product with its line totals and section, and each order with its sections."""
+    # A product id that is listed in two sections gets a row for each.
+    listing = [f"listing_{column}" for column in sections.columns]
+    placed = model.fact_with(*sections.encode()).withColumns(dict(zip(listing, map(F.col, sections.columns))))
+    product, order = model.keys("product_id", *listing), model.keys("order_id")
+    groups = placed.groupingSets([product, order], *product, "order_id").agg(*line_totals(), *sections.collect())
+    return groups.withColumns({total: F.when(F.isnull("order_id"), F.col(total)) for total in LINE_TOTALS})
 
 
 def _demand_by(model: Model, moment: str, label: Column) -> DataFrame:

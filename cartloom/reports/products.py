@@ -5,19 +5,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.functions.sets import ArraySets
 from cartloom.model.star import Model
-from cartloom.model.totals import line_totals, summed_totals
+from cartloom.model.totals import LINE_TOTALS, line_totals, summed_totals
 from cartloom.operators.joins import join_null_safe
 from cartloom.operators.skew import regrouped
+from cartloom.storage.scratch import materialize
 
 PRODUCT_NAMES = ("product_name", "department", "aisle")
+# The numbers that stand in for a product's names in shuffles. An id that is listed under two can be the first of both.
+_NUMBERS = ("first_id", "variant")
 
 
 def orders_per_product(model: Model) -> DataFrame:
     """Each sold ``product_id`` with its distinct ``orders``. A basket holds no more than the catalogue."""
-    sets = ArraySets("product_id")
-    return sets.explode(model.basket_sets(sets)).groupBy(*model.keys("product_id")).agg(F.count("*").alias("orders"))
+    held = model.product_sets.explode(model.basket_sets(model.product_sets))
+    return held.groupBy(*model.keys("product_id")).agg(F.count("*").alias("orders"))
 
 
 def figures_of_best(model: Model, names: Sequence[str], rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -26,27 +28,40 @@ def figures_of_best(model: Model, names: Sequence[str], rank: Callable[[DataFram
     ``rank`` chooses by line totals. Those combine before the shuffle and distinct counts do not, so the
     latter are taken for the winners only.
     """
-    totals = model.product_sales.groupBy(*model.keys(*names)).agg(*summed_totals())
-    return _figures(model, rank(totals), names, ["rk"]).orderBy(*model.keys("rk"))
-
-
-def figures_of_all(model: Model, *split_by: Column) -> DataFrame:
-    """Line totals, orders and buyers of every sold product, optionally split by columns of the fact."""
-    # An id that is listed under two names can be the first of both.
-    variant = F.row_number().over(Window.partitionBy(*model.keys("first_id")).orderBy(*PRODUCT_NAMES))
-    groups = model.products.groupBy(*model.keys(*PRODUCT_NAMES)).agg(F.min("product_id").alias("first_id"))
-    return _figures(model, groups.withColumn("variant", variant), PRODUCT_NAMES, ["first_id", "variant"], *split_by)
-
-
-def _figures(
-    model: Model, groups: DataFrame, names: Sequence[str], numbers: Sequence[str], *split_by: Column
-) -> DataFrame:
-    """``groups`` has one row per product; its ``numbers`` stand in for its ``names`` while lines are shuffled."""
-    groups = model.lookup(groups.select(*model.keys(*names, *numbers)))
-    lines = model.fact_of(join_null_safe(model.products, groups, model.keys(*names)))
-    figures = lines.groupBy(*model.keys(*numbers), *split_by).agg(
-        *line_totals(),
-        F.count_distinct(regrouped("order_id")).alias("orders"),
-        F.count_distinct("user_id").alias("unique_buyers"),
+    best = rank(model.product_sales.groupBy(*model.keys(*names)).agg(*summed_totals()))
+    winners = materialize(best, "best-products")
+    listings = join_null_safe(model.products, model.lookup(winners.drop(*LINE_TOTALS)), model.keys(*names))
+    purchases = model.purchases_of(listings).groupBy(*model.keys("rk"))
+    reach = purchases.agg(
+        F.count_distinct(regrouped("order_id")).alias("orders"), F.count_distinct("user_id").alias("unique_buyers")
     )
-    return figures.join(groups, model.keys(*numbers))
+    return reach.join(model.lookup(winners), model.keys("rk")).orderBy(*model.keys("rk"))
+
+
+def figures_of_all(model: Model, baskets: DataFrame, *split_by: Column) -> DataFrame:
+    """Line totals, ``orders`` and ``unique_buyers`` of every sold product, optionally split by labels of the orders.
+
+    ``baskets`` are the model's sets of products per order. Counted from those, orders simply add up, except
+    under a name that several ids share, and no line is copied for a distinct count.
+    """
+    names, order = model.keys(*PRODUCT_NAMES), model.orders.keys
+    variant = F.dense_rank().over(Window.partitionBy(*model.keys("first_id")).orderBy(*PRODUCT_NAMES))
+    namesakes = Window.partitionBy(*names)
+    numbers = {"first_id": F.min("product_id").over(namesakes), "shared": F.count("*").over(namesakes) > 1}
+    listings = materialize(model.products.withColumns(numbers).withColumn("variant", variant), "product-numbers")
+
+    placed = model.orders.rows.select(*order, *split_by)
+    labels = placed.columns[len(order) :]
+    product = model.keys(*_NUMBERS, *labels)
+
+    def per_product(rows: DataFrame, count: str) -> DataFrame:
+        held = model.product_sets.explode(rows).join(model.lookup(listings), model.keys("product_id"))
+        return held.groupBy(*product).agg(F.expr(count))
+
+    order_count = "count_if(NOT shared) + count(DISTINCT CASE WHEN shared THEN order_id END) AS orders"
+    orders = per_product(baskets.join(placed.distinct(), order) if labels else baskets, order_count)
+    buyers = per_product(model.orders.join(baskets).select("*", *split_by), "count(DISTINCT user_id) AS unique_buyers")
+    # Spark drops this outer join, and with it the count of buyers, for a caller that does not use them.
+    reach = orders.join(buyers, product, "left")
+    named = reach.join(model.lookup(listings.select(*names, *_NUMBERS).distinct()), model.keys(*_NUMBERS))
+    return join_null_safe(model.fact.groupBy(*names, *split_by).agg(*line_totals()), named, [*names, *labels])

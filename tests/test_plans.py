@@ -7,9 +7,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from cartloom import Staging
+from cartloom import Model, Staging
+from cartloom.learning.recommendations import recommend
 from cartloom.model.bucketing import save_bucketed
+from cartloom.operators import sizes
 from cartloom.plans.analyses import run_analysis
+from cartloom.plans.exports import EXPORTS
 from cartloom.registry import QUERIES
 from cartloom.sources.landing import read_landing
 from cartloom.sources.loading import parse_tolerant
@@ -98,6 +101,28 @@ def test_lines_meet_their_orders_without_names(plan, name):
         assert not re.search(r"\b(product_name|aisle|department)#", "".join(path))
 
 
+@pytest.mark.parametrize("name", ["kpi_by_department", "kpi_by_aisle", "assortment_product_performance"])
+def test_each_line_table_is_scanned_once_and_no_line_is_copied_before_its_shuffle(plan, name):
+    paths = paths_to_first_shuffle(plan(name))
+    assert len(paths) == 2 and not any("Expand" in step for path in paths for step in path)
+
+
+def test_product_performance_expands_no_rows_for_its_distinct_counts(plan):
+    assert "Expand" not in "".join(plan("assortment_product_performance"))
+
+
+def test_after_the_two_summary_passes_no_export_reads_the_lines(shuffling_spark, sample_dir):
+    model = Model.read(shuffling_spark, sample_dir).keep_summaries()
+    for name in EXPORTS:
+        assert not any("stg_order_products" in path for path in run_analysis(model, name).inputFiles())
+
+
+def test_customers_are_never_shuffled_by_their_taste_group_alone(shuffling_spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    steps = "".join(plan_of(recommend(Staging.read(shuffling_spark, messy_dir))))
+    assert not re.search(r"hashpartitioning\((taste|ranking)#\d+, \d+\)|Subquery|Broadcast", steps)
+
+
 def test_a_scan_reads_only_the_columns_in_use(plan):
     for scan, *_ in paths_to_first_shuffle(plan("assortment_cross_selling")):
         assert scan.endswith("ReadSchema: struct<order_id:bigint,product_id:bigint>")
