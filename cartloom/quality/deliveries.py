@@ -5,53 +5,70 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import percent
 from cartloom.model.star import Model
-from cartloom.model.totals import summed_totals
+from cartloom.model.totals import LINE_TOTALS, summed_totals
 from cartloom.sources.records import is_record
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
-    """Files with the very records, in the same places, of an earlier file of their folder and dataset.
+def landed_files(lines: DataFrame) -> DataFrame:
+    """Each landed file with its landing time, its number of ``records`` and a ``fingerprint`` of them.
 
-    Every load counts such records twice. A file's fingerprint is combined from SHA-256 hashes of its
-    numbered lines, so many tasks can share a large file and only one row per file is shuffled.
+    The fingerprint is combined from SHA-256 hashes of the numbered records, so many tasks can share a large
+    file and only one row per file is shuffled.
     """
     # Two parts of fifteen hexadecimal digits each fit a bigint.
     parts = [F.bit_xor(F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint")) for start in (1, 16)]
-    content = ["folder", "dataset", "records", "fingerprint"]
-    landed = (
-        lines.where(is_record())
-        .withColumn("digest", F.sha2(F.concat_ws(":", "line_no", "line"), 256))
+    return (
+        lines.withColumn("digest", F.when(is_record(), F.sha2(F.concat_ws(":", "line_no", "line"), 256)))
         .groupBy("folder", "dataset", "file_path")
         .agg(
-            F.count("*").alias("records"),
-            F.array(*parts).alias("fingerprint"),
             F.min("landed_at").alias("landed_at"),
+            F.count("digest").alias("records"),
+            F.array(*parts).alias("fingerprint"),
         )
     )
-    first = F.min(F.struct("landed_at", "file_path"))["file_path"].alias("original_file")
-    return (
-        landed.join(landed.groupBy(*content).agg(first), content)
-        .where("file_path != original_file")
-        .select("folder", "dataset", "file_path", "landed_at", "original_file", "records")
-    )
 
 
-def department_drift(model: Model) -> DataFrame:
-    """Each department's share of items and reorder rate per export folder, with the change in points.
+def with_originals(landed: DataFrame, *precedence: str) -> DataFrame:
+    """Add ``original_file``: the first, by ``precedence``, time and name, of the files with the same records."""
+    alike = Window.partitionBy("folder", "dataset", "records", "fingerprint")
+    first = F.first("file_path").over(alike.orderBy(*precedence, "landed_at", "file_path"))
+    return landed.withColumn("original_file", F.when(F.col("records") > 0, first).otherwise(F.col("file_path")))
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files with the very records, in the same places, of an earlier file of their folder and dataset.
+
+    A plain load counts such records twice.
+    """
+    resent = with_originals(landed_files(lines)).where("file_path != original_file")
+    return resent.select("folder", "dataset", "file_path", "landed_at", "original_file", "records")
+
+
+def department_drift(model: Model, folders: DataFrame) -> DataFrame:
+    """Each department's items, share of items and reorder rate per export folder, with the change since the last.
 
-    The change is since the last folder in which the department sold. A sudden one points to a truncated
-    export or a reshuffled catalogue. ``model`` must hold several folders.
+    Each of the landed ``folders`` has a row for every department that sold in any of them, with zeros where it
+    sold nothing. A sudden change points to a truncated export or a reshuffled catalogue; an even cut shows in
+    ``items_change`` alone. ``model`` must hold several folders.
     """
     history = Window.partitionBy("department").orderBy("folder")
-    rates = {
-        "share_pct": percent("items", F.sum("items").over(Window.partitionBy("folder"))),
+    figures = {
+        "items": F.zeroifnull("items"),
+        "share_pct": F.zeroifnull(percent("items", F.sum("items").over(Window.partitionBy("folder")))),
         "reorder_rate_pct": percent("flag_sum", "flag_count"),
     }
-    changes = [(F.col(rate) - F.lag(rate).over(history)).alias(rate.replace("_pct", "_change")) for rate in rates]
+    changes = {f"{name.removesuffix('_pct')}_change": F.col(name) - F.lag(name).over(history) for name in figures}
+    by_folder = F.map_from_entries(F.collect_list(F.struct("folder", F.struct(*LINE_TOTALS))))
     return (
         model.product_sales.groupBy("folder", "department")
         .agg(*summed_totals())
-        .withColumns(rates)
-        .withColumn("previous_folder", F.lag("folder").over(history))
-        .select("folder", "department", "items", *rates, "previous_folder", *changes)
+        .groupBy("department")
+        .agg(by_folder.alias("sales"))
+        .withColumn("folders", folders.agg(F.collect_set("folder")).scalar())
+        .withColumn("folder", F.explode("folders"))
+        .withColumn("sales", F.try_element_at("sales", "folder"))
+        .select("folder", "department", "sales.*")
+        .withColumns(figures)
+        .withColumns({"previous_folder": F.lag("folder").over(history), **changes})
+        .select("folder", "department", *figures, "previous_folder", *changes)
     )

@@ -59,5 +59,6 @@ def resent_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each department's share and reorder rate move from one landed export to the next."""
-    return deliveries.department_drift(Model(parse_tolerant(read_landing(spark, data_dir))).keep("products"))
+    """How each department's items, share and reorder rate move from one landed export to the next."""
+    lines = read_landing(spark, data_dir)
+    return deliveries.department_drift(Model(parse_tolerant(lines)).keep("products"), lines.select("folder"))

@@ -1,4 +1,4 @@
--- uses: load_orders, load_order_lines, load_catalog
+-- uses: load_orders, load_order_lines, load_catalog, landed_lines
 WITH sales AS (
     SELECT
         items.folder,
@@ -16,11 +16,18 @@ WITH sales AS (
         ON (departments.folder, departments.dataset, departments.entity_id)
             = (items.folder, 'departments', products.department_id)
     GROUP BY items.folder, departments.name
+),
+everywhere AS (
+    SELECT folder, department, coalesce(items, 0) AS items, coalesce(share_pct, 0) AS share_pct, reorder_rate_pct
+    FROM (SELECT DISTINCT folder FROM landed_lines)
+    CROSS JOIN (SELECT DISTINCT department FROM sales)
+    LEFT JOIN sales USING (folder, department)
 )
 SELECT
     *,
     lag(folder) OVER history AS previous_folder,
+    items - lag(items) OVER history AS items_change,
     share_pct - lag(share_pct) OVER history AS share_change,
     reorder_rate_pct - lag(reorder_rate_pct) OVER history AS reorder_rate_change
-FROM sales
+FROM everywhere
 WINDOW history AS (PARTITION BY department ORDER BY folder)
