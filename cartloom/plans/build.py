@@ -2,25 +2,30 @@
 
 Each export folder is built on its own, but all are built by the same Spark jobs, with ``folder`` in every
 key. Only a few status rows per folder are collected, to decide which folders go on.
-A run replaces the ``staging``, ``model``, ``charts`` and ``exports`` tables of its output folder.
+A run replaces the ``staging``, ``model``, ``charts`` and ``exports`` tables of its output folder, so no export
+or chart of an earlier run outlives a run that does not write it again.
 """
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.model.star import Model, StoredModel
 from cartloom.operators.counting import row_counts
-from cartloom.plans.exports import write_chart_data, write_exports
+from cartloom.plans.exports import EXPORTS, write_chart_data, write_exports
 from cartloom.quality.checks import violation_counts
+from cartloom.reports.charts import CHARTS
+from cartloom.session import run_each
 from cartloom.sources.landing import land_csv_folders
 from cartloom.sources.loading import describe_fault, load_strict
 from cartloom.sources.staging import BY_FOLDER
 from cartloom.storage import files
-from cartloom.storage.tables import add_csv_headers, literal_rows
+from cartloom.storage.scratch import scratch_scope
+from cartloom.storage.tables import add_csv_headers, empty_csv, literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +51,14 @@ def build(spark: SparkSession, input_dir: str, out_dir: str, no_export: bool = F
         lines = land_csv_folders(spark, [input_dir])
     except FileNotFoundError as missing:
         log.error("%s", missing)
+        if _was_published(spark, out_dir, files.base_name(input_dir)):
+            _withdraw(spark, files.join(out_dir, "exports"), EXPORTS)
+            _withdraw(spark, files.join(out_dir, "charts"), CHARTS)
         return 1
     return max((outcome.exit_code for outcome in build_folders(lines, out_dir, no_export).collect()), default=1)
 
 
+@scratch_scope()
 def build_folders(lines: DataFrame, out_dir: str, no_export: bool = False) -> DataFrame:
     """Build every export folder among the landed ``lines``, and return each one's :class:`Outcome`."""
     load = load_strict(lines, files.join(out_dir, "staging"))
@@ -99,8 +108,10 @@ def _sizes(tables: Mapping[str, DataFrame]) -> Counter:
 def _publish(model: StoredModel, folders: list[str], out_dir: str, no_export: bool) -> Counter:
     """Write exports and chart data for these folders alone, and return the exported rows of each."""
     charts_dir, exports_dir = files.join(out_dir, "charts"), files.join(out_dir, "exports")
-    # With nothing to publish, the writes are only needed to withdraw what an earlier run published.
-    if not folders and not files.find(model.spark, charts_dir, "*"):
+    if no_export or not folders:
+        _withdraw(model.spark, exports_dir, EXPORTS)
+    if not folders:
+        _withdraw(model.spark, charts_dir, CHARTS)
         return Counter()
     exports = {} if no_export else write_exports(model, exports_dir)
     write_chart_data(model, charts_dir, reports=exports)
@@ -110,3 +121,14 @@ def _publish(model: StoredModel, folders: list[str], out_dir: str, no_export: bo
             partitions = literal_rows(model.spark, empty, "folder string")
             add_csv_headers(partitions, files.join(exports_dir, name), export.drop("folder").columns)
     return Counter({folder: sum(sizes[folder, name] for name in exports) for folder in folders})
+
+
+def _was_published(spark: SparkSession, out_dir: str, folder: str) -> bool:
+    partitions = files.find(spark, out_dir, "{charts,exports}/*/folder=*")
+    return f"folder={folder}" in {unquote(files.base_name(partition)) for partition in partitions}
+
+
+def _withdraw(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
+    """Replace those of the CSV tables that an earlier run published by empty ones."""
+    published = [name for name in tables if files.find(spark, folder, f"{name}/folder=*")]
+    run_each(spark, lambda name: empty_csv(spark, files.join(folder, name)), published)

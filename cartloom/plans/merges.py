@@ -1,6 +1,6 @@
 """Stored dimensions that take in new data by upsert instead of being rebuilt."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match
@@ -8,15 +8,16 @@ from cartloom.model.customers import ADDITIVE_SUMS, customer_columns, customer_s
 from cartloom.model.star import Model
 from cartloom.operators.joins import join_null_safe, with_totals
 from cartloom.sources.records import TOLERANT, typed_records
-from cartloom.sources.schemas import PRODUCTS
+from cartloom.sources.schemas import CATALOG_DATASETS, DATASETS, LINE_DATASETS, ORDERS, PRODUCTS
 from cartloom.sources.staging import Staging
 from cartloom.storage import files
 from cartloom.storage.batches import AppendTable, UpsertTable
-from cartloom.storage.scratch import materialize
+from cartloom.storage.intake import FileLedger, InputFile, list_files, read_files
+from cartloom.storage.scratch import materialize, scratch_scope
 
 
 class CustomerTable:
-    """dim_customer, kept current by batches of order lines.
+    """The customers' measures, kept current by batches of order lines.
 
     It stores each customer's sums and each order's number of lines, so a batch never reads earlier lines,
     even where it adds to a basket that an earlier batch began.
@@ -24,19 +25,51 @@ class CustomerTable:
 
     def __init__(self, spark: SparkSession, path: str):
         sums = ", ".join(f"{name} {kind}" for name, kind in ADDITIVE_SUMS.items())
-        ddl = (
-            f"user_id bigint, {sums}, max_order_number int, departments array<bigint>,"
-            " first_batch bigint, last_batch bigint"
-        )
+        ddl = f"user_id bigint, {sums}, max_order_number int, departments array<bigint>, eval_sets array<string>"
+        self._spark = spark
         self._customers = UpsertTable(spark, files.join(path, "customers"), ddl, ["user_id"])
         self._baskets = AppendTable(spark, files.join(path, "baskets"), "order_id bigint, items bigint")
+        self._ledger = FileLedger(spark, files.join(path, "files"))
 
-    def merge(self, staging: Staging, batch: int) -> None:
-        """Add the lines of ``staging`` as the batch with this number, unless it was added before."""
-        merged = self._customers.batches()
-        if batch in merged:
-            return
-        model = Model(staging)
+    def catch_up(self, data_dir: str) -> None:
+        """Merge the prior and then the train line files of ``data_dir`` that no earlier run has taken.
+
+        The table always ends as a fresh run would leave it. If something has changed for the lines already
+        merged (a file is rewritten or gone, the catalogue has grown, or their order has gained a row), it is
+        therefore built again.
+        """
+        staging = Staging.read(self._spark, data_dir)
+        present = list_files(self._spark, data_dir, [dataset.table for dataset in DATASETS])
+        taken, merged = self._ledger.as_of(self._customers.batches())
+        if merged and (taken - present or self._concerns_merged_lines(present - taken, merged)):
+            taken, merged = set(), []
+        line_tables = {dataset.table for dataset in LINE_DATASETS.values()}
+        for eval_set, dataset in LINE_DATASETS.items():
+            new = {file for file in present - taken if file.table == dataset.table}
+            if merged and not new:
+                continue
+            taken |= new | {file for file in present if file.table not in line_tables}
+            batch, lines = self._ledger.next_batch(), read_files(self._spark, new, dataset.table, dataset.ddl)
+            self._ledger.record(taken, batch, since=min([*merged, batch]))
+            self._merge(Model(staging, {"lines": lines}), eval_set, batch, merged)
+            merged.append(batch)
+
+    def read(self) -> DataFrame:
+        """The measures, with the ``change`` that the train lines made to each customer."""
+        has_prior, has_train = (F.array_contains("eval_sets", eval_set) for eval_set in LINE_DATASETS)
+        change = first_match([(~has_prior, "inserted"), (has_train, "updated")], default="unchanged")
+        customers = self._customers.read().withColumn("distinct_departments", F.size("departments").cast("bigint"))
+        return customers.select(*customer_columns(), change.alias("change"))
+
+    def _concerns_merged_lines(self, new: set[InputFile], merged: list[int]) -> bool:
+        if {file.table for file in new} & {dataset.table for dataset in CATALOG_DATASETS}:
+            return True
+        orders = read_files(self._spark, new, ORDERS.table, ORDERS.ddl)
+        return not self._baskets.read_batches(merged).join(orders, "order_id", "left_semi").isEmpty()
+
+    @scratch_scope()
+    def _merge(self, model: Model, eval_set: str, batch: int, merged: list[int]) -> None:
+        """Add the model's lines to the ``merged`` batches. Without any, they replace the table."""
         departments = model.department_id_sets
         totals = materialize(model.order_totals(departments), "order-totals")
         self._baskets.append(totals.select("order_id", "items"), batch)
@@ -49,67 +82,58 @@ class CustomerTable:
         totals = totals.join(begun, "order_id", "left").fillna(0, ["earlier_items"])
         added = customer_sums(totals, model.orders, departments)
 
-        stored = self._customers.read()
-        old, number = F.col("old"), F.lit(batch).cast("bigint")
-        earlier_departments = F.coalesce(old["departments"], F.array())
+        stored, old = self._customers.read(before=batch if merged else 0), F.col("old")
         touched = join_null_safe(added, stored.select("user_id", F.struct("*").alias("old")), ["user_id"], "left")
         updated = touched.select(
             "user_id",
             *((F.zeroifnull(name) + F.zeroifnull(old[name])).alias(name) for name in ADDITIVE_SUMS),
             F.greatest("max_order_number", old["max_order_number"]).alias("max_order_number"),
-            F.array_union(departments.members(), earlier_departments).alias("departments"),
-            F.coalesce(old["first_batch"], number).alias("first_batch"),
-            number.alias("last_batch"),
+            F.array_union(departments.members(), F.coalesce(old["departments"], F.array())).alias("departments"),
+            F.array_union(F.lit([eval_set]), F.coalesce(old["eval_sets"], F.array())).alias("eval_sets"),
         )
-        self._customers.upsert(updated, batch)
-
-    def read(self) -> DataFrame:
-        """The dimension, with the ``change`` that the latest batch made to each customer."""
-        latest = max(self._customers.batches(), default=0)
-        change = first_match(
-            [(F.col("first_batch") == latest, "inserted"), (F.col("last_batch") == latest, "updated")],
-            default="unchanged",
-        )
-        columns = customer_columns(F.size("departments").cast("bigint"))
-        return self._customers.read().select(*columns, change.alias("change"))
+        (self._customers.upsert if merged else self._customers.replace)(updated, batch)
 
 
 class ProductTable:
-    """Every product that was ever exported, as of its last export. Retired products stay."""
+    """Every product that was ever exported, as of its last export. Retired products stay.
+
+    It also stores each product's winning record in every snapshot. Files may therefore come in any order and
+    any number of times: only the products whose records they change are worked out again.
+    """
 
     _VALUES = PRODUCTS.columns[1:]
+    _LISTING = ["product_id", "folder"]
 
     def __init__(self, spark: SparkSession, path: str):
         ddl = f"{PRODUCTS.ddl}, first_folder string, last_folder string, changes int"
         self._products = UpsertTable(spark, files.join(path, "products"), ddl, ["product_id"])
+        ddl = f"{PRODUCTS.ddl}, folder string, file_path string, line_no int"
+        self._listings = UpsertTable(spark, files.join(path, "listings"), ddl, self._LISTING)
 
+    @scratch_scope()
     def merge(self, lines: DataFrame) -> None:
-        """Upsert each folder's snapshot among the landed ``lines``, in the order of the folders' names.
-
-        Any number of snapshots is applied in one job. One that is not newer than a product's stored row
-        leaves that row alone, so applying it again changes nothing.
-        """
-        listings = self._listings(lines).withColumn("stored", F.lit(False))
-        known = self._products.read().withColumn("stored", F.lit(True))
-        product, values = Window.partitionBy("product_id"), F.struct(*self._VALUES)
-        applied_until = F.max(F.when(F.col("stored"), F.col("last_folder"))).over(product)
-        updated = (
-            listings.unionByName(known)
-            .withColumn("applied_until", applied_until)
-            .where("stored OR applied_until IS NULL OR last_folder > applied_until")
-            .withColumn("differs", values != F.lag(values).over(product.orderBy("last_folder")))
-            .groupBy("product_id")
+        """Upsert the product records among the landed ``lines``. Snapshots apply in the order of their names."""
+        stored = self._listings.read()
+        records = typed_records(lines, [PRODUCTS], TOLERANT, ["folder", "file_path", "line_no"])
+        rivals = records.withColumn("arrived", F.lit(True)).unionByName(stored.withColumn("arrived", F.lit(False)))
+        record = F.struct(*self._VALUES, "file_path", "line_no")
+        changed = materialize(
+            rivals.groupBy(*self._LISTING)
             .agg(
-                F.max_by(values, "last_folder").alias("latest"),
-                F.min("first_folder").alias("first_folder"),
-                F.max("last_folder").alias("last_folder"),
-                (F.sum("changes") + F.count_if("differs")).cast("int").alias("changes"),
-                F.bool_and("stored").alias("untouched"),
+                F.max_by(record, F.struct("file_path", "line_no", "arrived")).alias("winner"),
+                F.max(F.when(~F.col("arrived"), record)).alias("holder"),
             )
-            .where("NOT untouched")
-            .select("product_id", "latest.*", "first_folder", "last_folder", "changes")
+            .where("NOT winner <=> holder")
+            .select(*self._LISTING, "winner.*"),
+            "listings",
         )
-        self._products.upsert(updated, max(self._products.batches(), default=-1) + 1)
+        if changed.isEmpty():
+            return
+        others = stored.join(changed, "product_id", "left_semi").join(changed, self._LISTING, "left_anti")
+        batch = max(self._products.batches(), default=-1) + 1
+        # The listings are written last, so a run that stops in between finds the same changes again.
+        self._products.upsert(self._latest(changed.unionByName(others)), batch)
+        self._listings.upsert(changed, batch)
 
     def read(self) -> DataFrame:
         """All products; ``is_listed`` marks those of the latest snapshot."""
@@ -117,12 +141,17 @@ class ProductTable:
         newest = products.agg(F.max("last_folder").alias("newest"))
         return with_totals(products, newest).withColumn("is_listed", F.expr("last_folder = newest")).drop("newest")
 
-    def _listings(self, lines: DataFrame) -> DataFrame:
-        """One row per product and snapshot; of repeated records, the last one in the files wins."""
-        records = typed_records(lines, [PRODUCTS], TOLERANT, ["folder", "file_path", "line_no"])
-        winner: Column = F.max_by(F.struct(*self._VALUES), F.struct("file_path", "line_no"))
+    def _latest(self, listings: DataFrame) -> DataFrame:
+        values = F.struct(*self._VALUES)
+        differs = values != F.lag(values).over(Window.partitionBy("product_id").orderBy("folder"))
         return (
-            records.groupBy("product_id", "folder")
-            .agg(winner.alias("listed"))
-            .selectExpr("product_id", "listed.*", "folder AS first_folder", "folder AS last_folder", "0 AS changes")
+            listings.withColumn("differs", differs)
+            .groupBy("product_id")
+            .agg(
+                F.max_by(values, "folder").alias("latest"),
+                F.min("folder").alias("first_folder"),
+                F.max("folder").alias("last_folder"),
+                F.count_if("differs").cast("int").alias("changes"),
+            )
+            .select("product_id", "latest.*", "first_folder", "last_folder", "changes")
         )

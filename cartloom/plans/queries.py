@@ -9,8 +9,7 @@ from cartloom.plans.merges import CustomerTable, ProductTable
 from cartloom.plans.refresh import refresh_folders
 from cartloom.plans.report import write_report
 from cartloom.sources.landing import CATALOG_LANDING, read_landing
-from cartloom.sources.staging import Staging
-from cartloom.storage.scratch import new_folder
+from cartloom.storage.scratch import new_folder, scratch_scope
 
 
 def build_from_csv(
@@ -20,11 +19,14 @@ def build_from_csv(
     return build_folders(read_landing(spark, data_dir), out_dir or new_folder(spark, "build"), no_export)
 
 
-def warehouse_refresh_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_refresh_from_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Refresh the warehouse from every landed export folder, and report table sizes and violations."""
-    return refresh_folders(read_landing(spark, data_dir), out_dir or new_folder(spark, "warehouse"))
+    return refresh_folders(read_landing(spark, data_dir), out_dir or new_folder(spark, "warehouse"), database)
 
 
+@scratch_scope()
 def export_bi_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export three dimensions and ten aggregates as CSV, and return the manifest."""
     written = exports.write_exports(Model.read(spark, data_dir), out_dir or new_folder(spark, "exports"))
@@ -37,18 +39,23 @@ def export_fact_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return exports.product_control_figures(written)
 
 
+@scratch_scope()
 def build_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the data behind the report charts, and return their main series."""
     written = exports.write_chart_data(Model.read(spark, data_dir), out_dir or new_folder(spark, "charts"))
     return exports.main_series(written)
 
 
-def publish_reporting_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_reporting_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Store the model, publish the eight reporting views on it, and return each one's control figures."""
-    views.publish_views(Model.read(spark, data_dir).store(out_dir or new_folder(spark, "model")))
-    return views.control_totals(spark)
+    model_dir = out_dir or new_folder(spark, "model")
+    database = views.publish_views(Model.read(spark, data_dir).store(model_dir), model_dir, database)
+    return views.control_totals(spark, database)
 
 
+@scratch_scope()
 def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each section of the business analysis, and return its headline figures."""
     return write_report(Model.read(spark, data_dir), out_dir or new_folder(spark, "report"))
@@ -56,10 +63,8 @@ def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def merge_train_into_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the customers of the prior lines, upsert those that the train lines touch, and return all."""
-    staging = Staging.read(spark, data_dir)
     customers = CustomerTable(spark, out_dir or new_folder(spark, "customers"))
-    customers.merge(staging.only_lines("prior"), batch=0)
-    customers.merge(staging.only_lines("train"), batch=1)
+    customers.catch_up(data_dir)
     return customers.read()
 
 

@@ -35,11 +35,14 @@ SUMMARY_CHECKS = {
 }
 
 
-def refresh_folders(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Refresh every export folder among the landed ``lines``; return table sizes and violations for each."""
+def refresh_folders(lines: DataFrame, out_dir: str, database: str | None = None) -> DataFrame:
+    """Refresh every export folder among the landed ``lines``; return table sizes and violations for each.
+
+    The model's tables and the views are published in ``database``; see :func:`publish_views`.
+    """
     load = load_tolerant(lines, files.join(out_dir, "raw"))
     model = Model(load.staging).store(files.join(out_dir, "analytics"))
-    publish_views(model)
+    publish_views(model, files.join(out_dir, "analytics"), database)
 
     reports = {
         "staging_counts": load.report,

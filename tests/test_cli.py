@@ -29,6 +29,16 @@ def test_build_publishes_a_sound_export_and_withdraws_it_when_a_rerun_fails_the_
     assert cartloom("check", "--data", out / "staging") == 1
 
 
+@pytest.mark.parametrize("delivered", [BAD_FLAG, {}], ids=["failed gate", "no files"])
+def test_a_failed_rerun_without_exports_withdraws_the_earlier_ones(tmp_path, delivered):
+    for table in ("exports/dim_time", "charts/hours"):
+        (tmp_path / "out" / table / "folder=week").mkdir(parents=True)
+        (tmp_path / "out" / table / "folder=week" / "earlier.csv").write_text("left,over\n1,2\n")
+    raw = write_csv_folder(tmp_path / "week", delivered)
+    assert cartloom("build", "--raw-dir", raw, "--out", tmp_path / "out", "--no-export") == 1
+    assert not list((tmp_path / "out").rglob("*.csv"))
+
+
 def test_build_without_exports_still_writes_chart_data(tmp_path):
     raw, out = write_csv_folder(tmp_path / "week", TINY_SHOP), tmp_path / "out"
     assert cartloom("build", "--raw-dir", raw, "--out", out, "--no-export") == 0

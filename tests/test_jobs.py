@@ -6,19 +6,21 @@ from pathlib import Path
 import pytest
 
 from cartloom import Model, Staging
+from cartloom.model import queries as model_queries
+from cartloom.model.star import TABLES
 from cartloom.plans import queries, views
 from cartloom.plans.analyses import STANDING_ANALYSES, run_analysis
 from cartloom.plans.exports import EXPORTS
-from cartloom.plans.merges import CustomerTable, ProductTable
 from cartloom.plans.report import SECTIONS
 from cartloom.reports.charts import CHARTS
+from cartloom.reports.segments import DASHBOARD_LABELS
 from cartloom.session import run_each
 from cartloom.sources.landing import read_landing
 from cartloom.sources.loading import load_strict
-from cartloom.sources.schemas import DATASETS, LINE_DATASETS
+from cartloom.sources.schemas import DATASETS, LINE_DATASETS, ORDERS, TRAIN_LINES
 from cartloom.storage.tables import read_csv
 from tests.support.comparing import assert_same_rows, assert_same_table, defined, rows
-from tests.support.shops import TINY_SHOP, messy_shop, write_shop
+from tests.support.shops import TINY_SHOP, messy_landing, messy_shop, write_shop
 
 CLEAN, REPEATED_IDS, HEADERS_ONLY = "2025-03-02", "2025-03-09", "2025-04-06"
 
@@ -103,26 +105,49 @@ def test_a_refresh_keeps_three_layers_and_replaces_them(spark, sample_dir, messy
 
     assert_same_table(summary, defined("warehouse_refresh_from_csv", messy_dir))
     assert names_in(tmp_path / "raw") == {dataset.table for dataset in DATASETS}
-    assert names_in(tmp_path / "analytics") == {"fact_order_lines", "dim_customer", "dim_product", "dim_time"}
+    assert names_in(tmp_path / "analytics") == {*TABLES, "customer_totals", "inputs"}
     assert names_in(tmp_path / "reporting") == {"staging_counts", "model_counts", "checks"}
     assert all(session.catalog.tableExists(view) for view in views.VIEWS)
     through_view = session.sql("SELECT folder, total_lines FROM v_kpi_global")
     assert_same_rows(through_view, summary.where("fact_rows > 0").select("folder", "fact_rows"))
 
 
-def test_views_follow_the_model_tables(spark, messy_dir, tmp_path):
-    session, staged = spark.newSession(), tmp_path / "staging"
-    views.publish_views(Model.read(session, write_shop(staged, TINY_SHOP)).store(str(tmp_path)))
+def test_views_follow_the_model_tables(spark, tiny_dir, messy_dir, tmp_path):
+    session = spark.newSession()
+    queries.publish_reporting_views(session, tiny_dir, str(tmp_path), "shop")
     assert session.table("v_kpi_global").first().total_lines == 6
-    assert spark.table("global_temp.v_top_products").count() == 3
+    assert spark.table("shop.v_top_products").count() == 3
 
-    Model.read(spark, write_shop(staged, messy_shop())).store(str(tmp_path))
-    views.refresh_views(session)
-    assert_same_table(views.control_totals(session), defined("publish_reporting_views", messy_dir))
+    model_queries.build_star_schema(spark, messy_dir, str(tmp_path))
+    assert_same_table(views.control_totals(session, "shop"), defined("publish_reporting_views", messy_dir))
+    assert spark.table("shop.v_top_products").count() == 50
     labels = {row.segment for row in session.table("v_segment_summary").collect()}
     assert {"Acheteurs frequents", "Clients fideles", "Clients a risque"} <= labels
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
+def test_each_view_has_the_rows_of_its_report(request, spark, tmp_path, tables):
+    model = Model.read(spark.newSession(), request.getfixturevalue(tables)).store(str(tmp_path))
+    database = views.publish_views(model, str(tmp_path))
+    reports = {
+        "v_kpi_global": ("kpi_global", {}, []),
+        "v_dept_performance": ("kpi_by_department", {}, ["items_per_product"]),
+        "v_top_products": ("kpi_top_products", {"limit": 50}, []),
+        "v_time_patterns": ("kpi_by_hour", {}, ["items"]),
+        "v_customer_segments": ("customer_segments", {"labels": DASHBOARD_LABELS}, []),
+        "v_segment_summary": ("customer_segment_summary", {"labels": DASHBOARD_LABELS}, ["avg_departments"]),
+        "v_cross_selling": ("cross_selling_pair_share", {}, []),
+        "v_retention": ("customer_cohort_retention", {}, []),
+    }
+
+    def compare(view: str) -> None:
+        report, parameters, left_out = reports[view]
+        expected = run_analysis(model, report, **parameters).drop(*left_out).toArrow()
+        assert_same_table(spark.newSession().table(f"{database}.{view}"), expected)
+
+    run_each(spark, compare, views.VIEWS)
+
+
 def test_exports_and_chart_data_are_replaced_by_a_rerun(spark, tiny_dir, tmp_path):
     for stale in ("exports/dim_customer", "exports/fact_order_lines", "charts/hours"):
         (tmp_path / stale).mkdir(parents=True)
@@ -148,17 +173,47 @@ def test_the_report_saves_every_section_despite_failed_checks(spark, messy_dir,
     assert spark.read.parquet(str(tmp_path / "assortment_cross_selling.parquet")).count() == 10
 
 
-def test_customers_merged_from_batches_that_split_baskets_equal_a_rebuild(spark, messy_dir, tmp_path):
-    staging, customers = Staging.read(spark, messy_dir), CustomerTable(spark, str(tmp_path))
-    for batch in (0, 1, 1, 2, 0):
-        share = f"pmod(hash(order_id, product_id), 3) = {batch}"
-        lines = {dataset: staging[dataset].where(share) for dataset in LINE_DATASETS.values()}
-        customers.merge(staging.replacing(lines), batch)
-    assert_same_table(customers.read().drop("change"), defined("dim_customer", messy_dir))
+def written_files(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def test_customers_merged_from_files_that_split_baskets_equal_a_fresh_run(spark, messy_dir, tmp_path):
+    data, out, shop = tmp_path / "data", tmp_path / "out", messy_shop()
+    for part in range(2):
+        lines = {dataset: shop[dataset][part::2] for dataset in LINE_DATASETS.values()}
+        write_shop(data, lines if part else shop | lines, part=part)
+        merged = queries.merge_train_into_customers(spark, str(data), str(out))
+    assert_same_table(merged, defined("merge_train_into_customers", messy_dir))
+    assert names_in(out / "customers" / "snapshots") == {"batch=0"}
+
+    before = written_files(out)
+    queries.merge_train_into_customers(spark, str(data), str(out))
+    assert written_files(out) == before
+
+
+def test_customers_are_rebuilt_only_if_something_changes_for_merged_lines(spark, tmp_path):
+    newcomer = {ORDERS: [(4, 3, "train", 1, 0, 9, None)], TRAIN_LINES: [(4, 10, 1, 0), (5, 11, 1, 0)]}
+    late_order = {ORDERS: [(5, 2, "train", 2, 0, 9, 3.0)]}
+    rewritten = {TRAIN_LINES: [(4, 12, 1, 1)]}
+    data, out = tmp_path / "data", tmp_path / "out"
+    for delivery, part, snapshots in [(TINY_SHOP, 0, 1), (newcomer, 1, 1), (late_order, 2, 2), (rewritten, 1, 3)]:
+        merged = queries.merge_train_into_customers(spark, write_shop(data, delivery, part=part), str(out))
+        assert_same_table(merged, defined("merge_train_into_customers", data))
+        assert len(names_in(out / "customers" / "snapshots")) == snapshots
+
+
+def test_catalogue_files_may_come_late_out_of_order_and_twice(spark, messy_dir, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
 
+    def delivery(line: tuple) -> int:
+        """An older folder comes after newer ones, and the second file of every folder last."""
+        return 2 if line[0].endswith("-1.csv") else 1 if line[2] == CLEAN else 0
 
-def test_catalogue_snapshots_may_come_one_by_one_and_twice(spark, messy_dir, tmp_path):
-    lines, products = read_landing(spark, messy_dir), ProductTable(spark, str(tmp_path))
-    for arrived in (f"= '{CLEAN}'", f"<= '{REPEATED_IDS}'", f"> '{REPEATED_IDS}'", f"= '{REPEATED_IDS}'"):
-        products.merge(lines.where(f"folder {arrived}"))
-    assert_same_table(products.read(), defined("merge_catalog_exports", messy_dir))
+    for part in range(3):
+        write_shop(data, {}, [line for line in messy_landing() if delivery(line) == part], part)
+        merged = queries.merge_catalog_exports(spark, str(data), str(out))
+        assert_same_table(merged, defined("merge_catalog_exports", data))
+    before = written_files(out)
+    again = queries.merge_catalog_exports(spark, str(data), str(out))
+    assert_same_table(again, defined("merge_catalog_exports", messy_dir))
+    assert written_files(out) == before
