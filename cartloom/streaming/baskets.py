@@ -1,8 +1,8 @@
 """Streams that count baskets exactly, although the lines of one basket arrive in any number of batches.
 
-Their state is a ledger of the departments that each order has gained so far. A batch sums its lines per
-order, looks those orders up, and adds to the stored figures only what is new. That costs one row per order,
-where deduplicating in Spark's state store would shuffle and look up every line.
+Spark's state store remembers, per order, when each of its departments was seen. Lines are merged per order
+before they reach it, and it returns only the orders that a batch touches. What those gained is added to the
+stored figures, so a batch costs what it brings, however late its lines are.
 """
 
 from abc import abstractmethod
@@ -14,13 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartloom.functions.labels import time_slot
 from cartloom.model.star import Model
-from cartloom.model.totals import line_totals
+from cartloom.model.totals import LINE_TOTALS, line_totals
 from cartloom.operators.joins import stack
 from cartloom.operators.pairs import count_pairs
+from cartloom.operators.skew import KeyedTable
 from cartloom.reports.kpis import reorder_rate_pct
-from cartloom.sources.staging import Staging
-from cartloom.storage.batches import AppendTable, UpsertTable
-from cartloom.storage.scratch import cached
+from cartloom.storage.batches import UpsertTable
+from cartloom.storage.scratch import materialize, scratch_scope
 from cartloom.streaming.job import StreamJob
 
 
@@ -31,47 +31,38 @@ class BasketStream(StreamJob):
     KEYS: tuple[str, ...]
 
     @abstractmethod
-    def increments(self, model: Model, grown: DataFrame) -> DataFrame:
-        """What a batch adds, given the model of its lines and the ledger rows of the baskets that it enlarged."""
+    def increments(self, changes: DataFrame, orders: KeyedTable) -> DataFrame:
+        """What one batch of :meth:`changes` adds, given its orders."""
+
+    def changes(self, lines: DataFrame) -> DataFrame:
+        """The stream of enlarged baskets: the ``earlier`` departments of each, and those ``gained`` in this batch."""
+
+        def departments(is_new: bool) -> Column:
+            sightings = F.filter("sightings", lambda sighting: (sighting.now == F.col("now")) == is_new)
+            return F.sort_array(F.array_distinct(sightings.department))
+
+        # In a stream, the current time is the start of the batch, and the same again if the batch is replayed.
+        return (
+            lines.withColumn("now", F.current_timestamp())
+            .groupBy("order_id")
+            .agg(F.collect_set(F.struct("department", "now")).alias("sightings"))
+            .withColumn("now", F.current_timestamp())
+            .withColumn("earlier", departments(is_new=False))
+            .select("order_id", "earlier", F.array_except(departments(is_new=True), "earlier").alias("gained"))
+        )
 
     @cached_property
     def totals(self) -> UpsertTable:
         return UpsertTable(self.spark, self.path("totals"), self.DDL, self.KEYS)
 
-    @cached_property
-    def ledger(self) -> AppendTable:
-        ddl = "order_id bigint, earlier array<string>, gained array<string>"
-        return AppendTable(self.spark, self.path("baskets"), ddl)
-
     def writer(self) -> DataStreamWriter:
-        return self.arriving_staging().lines.writeStream.foreachBatch(self._update)
-
-    def _update(self, lines: DataFrame, batch: int) -> None:
-        model = Model(Staging.read(lines.sparkSession, self.data_dir), {"lines": lines})
-        self.totals.add(self.increments(model, self._record_baskets(model, batch)), batch)
-
-    def _record_baskets(self, model: Model, batch: int) -> DataFrame:
-        sets = model.department_sets
-        arrived = model.basket_sets(sets).select("order_id", sets.members().alias("gained"))
-        nothing = F.array().cast("array<string>")
-        if not self.ledger.batches(before=batch):
-            return self.ledger.append(arrived.withColumn("earlier", nothing), batch)
-        with cached(arrived):
-            # Constant bounds let parquet statistics skip the parts of the ledger that hold other orders.
-            lowest, highest = arrived.agg(F.min("order_id"), F.max("order_id")).first()
-            known = (
-                self.ledger.read(before=batch)
-                .where(F.col("order_id").between(lowest, highest))
-                .join(arrived, "order_id", "left_semi")
-                .groupBy("order_id")
-                .agg(F.flatten(F.collect_list("gained")).alias("earlier"))
-            )
-            grown = (
-                arrived.join(known, "order_id", "left")
-                .withColumn("earlier", F.coalesce("earlier", nothing))
-                .withColumn("gained", F.array_except("gained", "earlier"))
-            )
-            return self.ledger.append(grown.where("size(gained) > 0"), batch)
+        lines = Model(self.arriving_staging()).listed_lines("department")
+        return self.changes(lines).writeStream.outputMode("update").foreachBatch(self._update)
+
+    @scratch_scope()
+    def _update(self, changes: DataFrame, batch: int) -> None:
+        stored = materialize(changes, "basket-changes")
+        self.totals.add(self.increments(stored, self.model_of(stored).orders), batch)
 
 
 class DepartmentKpis(BasketStream):
@@ -80,15 +71,20 @@ class DepartmentKpis(BasketStream):
     DDL = "department string, time_slot string, items bigint, orders bigint, flag_sum bigint, flag_count bigint"
     KEYS = ("department", "time_slot")
 
-    def increments(self, model: Model, grown: DataFrame) -> DataFrame:
-        slot = time_slot().alias("time_slot")
-        orders = (
-            model.orders.join(grown)
-            .select("order_id", slot, "gained")
-            .distinct()
-            .select(F.explode("gained").alias("department"), "time_slot", F.lit(1).alias("orders"))
+    def changes(self, lines: DataFrame) -> DataFrame:
+        """The lines themselves, and one marker row for each department that an order gains."""
+        markers = super().changes(lines).selectExpr("order_id", "explode(gained) AS department", "true AS marker")
+        return stack([lines.select("order_id", "department", "reordered"), markers], fill_missing=True)
+
+    def increments(self, changes: DataFrame, orders: KeyedTable) -> DataFrame:
+        slots = orders.rows.groupBy("order_id", time_slot().alias("time_slot")).agg(F.count("*").alias("copies"))
+        return (
+            changes.groupBy("order_id", "department")
+            .agg(*line_totals(), F.count("marker").alias("orders"))
+            .withColumn("items", F.col("items") - F.col("orders"))
+            .join(slots, "order_id")
+            .withColumns({total: F.col(total) * F.col("copies") for total in LINE_TOTALS})
         )
-        return stack([model.fact.groupBy("department", slot).agg(*line_totals()), orders], fill_missing=True)
 
     def result(self) -> DataFrame:
         return self.totals.read().select(*self.KEYS, F.col("items").alias("items_sold"), "orders", reorder_rate_pct())
@@ -100,11 +96,12 @@ class CrossSelling(BasketStream):
     DDL = "dept_a string, dept_b string, co_orders bigint"
     KEYS = ("dept_a", "dept_b")
 
-    def increments(self, model: Model, grown: DataFrame) -> DataFrame:
+    def increments(self, changes: DataFrame, orders: KeyedTable) -> DataFrame:
         def version(departments: Column, sign: int) -> Column:
             return F.struct(F.sort_array(departments).alias("members"), (sign * F.col("count")).alias("baskets"))
 
         versions = F.array(version(F.concat("earlier", "gained"), 1), version(F.col("earlier"), -1))
+        grown = orders.known(changes.where("size(gained) > 0"))
         mixes = grown.groupBy("earlier", "gained").count().select(F.inline(versions))
         return count_pairs(mixes).where("item_a < item_b").toDF(*self.KEYS, "co_orders")
 

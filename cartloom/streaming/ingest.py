@@ -12,8 +12,10 @@ from cartloom.session import run_each
 from cartloom.sources.landing import LANDED_DDL, ORDER_LANDING
 from cartloom.sources.records import TOLERANT, is_record, rejected_records, typed_fields, typed_records
 from cartloom.sources.schemas import LINE_DATASETS, ORDER_DATASETS, ORDERS, Dataset
+from cartloom.sources.staging import BY_FOLDER
 from cartloom.storage.batches import AppendTable
 from cartloom.storage.scratch import cached
+from cartloom.storage.tables import ddl_of, table_path
 from cartloom.streaming.job import StreamJob
 
 MATCH_WINDOW = "INTERVAL 24 HOURS"
@@ -23,7 +25,8 @@ class LandedFileLoader(StreamJob):
     """Appends good order and line records to staging tables and bad ones to a quarantine, and counts both."""
 
     def staged(self, dataset: Dataset) -> AppendTable:
-        return AppendTable(self.spark, self.path(dataset.table), f"folder string, {dataset.ddl}")
+        path = table_path(self.out_dir, dataset.table)
+        return AppendTable(self.spark, path, f"folder string, {dataset.ddl}", BY_FOLDER)
 
     @cached_property
     def quarantine(self) -> AppendTable:
@@ -133,15 +136,21 @@ class LateOrderMatcher(StreamJob):
 
 
 class FactAppender(StreamJob):
-    """Enriches arriving order lines and appends them to a stored fact table, exactly once."""
+    """Enriches arriving order lines and appends them, exactly once, to a fact that ``StoredModel.open`` reads."""
+
+    @cached_property
+    def _fact(self) -> AppendTable:
+        layout = Model.read(self.spark, self.data_dir).fact
+        return AppendTable(self.spark, table_path(self.out_dir, "fact_order_lines"), ddl_of(layout))
 
     def writer(self) -> DataStreamWriter:
-        fact = Model(self.arriving_staging()).fact
-        return fact.writeStream.format("parquet").option("path", self.path("fact_order_lines"))
+        return self.arriving_staging().lines.writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
-        schema = Model.read(self.spark, self.data_dir).fact.schema
-        return self.spark.read.schema(schema).parquet(self.path("fact_order_lines"))
+        return self._fact.read()
+
+    def _append(self, lines: DataFrame, batch: int) -> None:
+        self._fact.append(self.model_of(lines).fact_to_write(), batch)
 
 
 def _attach(lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:

@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartloom.sources.schemas import LINE_DATASETS, Dataset
+from cartloom.model.star import Model
+from cartloom.sources.schemas import LINE_DATASETS, ORDERS, Dataset
 from cartloom.sources.staging import Staging, single_data_set
 from cartloom.storage import files
 from cartloom.storage.batches import UpsertTable
 from cartloom.storage.tables import table_path
+from cartloom.streaming.orders import OrderIndex
 
 # Exact results under unlimited lateness need state that grows with the orders, so it is kept on disk
 # rather than on the heap. A session's own choice for any of these settings wins.
@@ -71,6 +73,11 @@ class StreamJob(ABC):
         lines = {dataset: self.arriving_dataset(dataset) for dataset in LINE_DATASETS.values()}
         return Staging.read(self.spark, self.data_dir).replacing(lines)
 
+    def model_of(self, lines: DataFrame) -> Model:
+        """The model of one batch's stored rows of lines, with only the orders that they can belong to."""
+        orders = OrderIndex(self.spark, self.data_dir, self.path("order-index")).near(lines)
+        return Model(Staging.read(lines.sparkSession, self.data_dir).replacing({ORDERS: orders}), {"lines": lines})
+
     def path(self, name: str) -> str:
         return files.join(self.out_dir, name)
 

@@ -59,7 +59,7 @@ def test_a_restart_after_a_crash_neither_loses_nor_doubles_rows(spark, messy_dir
     assert_same_table(job(spark, str(data), str(out)).catch_up(), defined(definition, messy_dir))
 
 
-def test_a_crash_between_the_ledger_and_the_totals_is_repaired(spark, messy_dir, tmp_path):
+def test_a_crash_between_the_state_and_the_totals_is_repaired(spark, messy_dir, tmp_path):
     data, out = tmp_path / "data", tmp_path / "out"
     for part in range(PARTS):
         deliver(data, part, LINES)
@@ -77,6 +77,29 @@ def test_a_batch_without_usable_lines_changes_nothing(spark, tmp_path):
     assert_same_rows(job.catch_up(), before)
 
 
+def test_a_small_batch_with_one_very_late_line_reads_few_orders(spark, tmp_path):
+    session, data = spark.newSession(), tmp_path / "data"
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "100")
+    orders = [(order, order, "prior", 1, 0, 9, None) for order in range(2000)]
+    random.Random(0).shuffle(orders)
+    shops.write_shop(data, shops.TINY_SHOP | {ORDERS: orders, TRAIN_LINES: []}, part=0)
+    for part in range(4):
+        shops.write_shop(data, {PRIOR_LINES: [(500 * part + nth, 10, 1, 0) for nth in range(500)]}, part=part)
+    job = CrossSelling(session, str(data), str(tmp_path / "out"), files_per_batch=1)
+    job.catch_up()
+
+    seen, increments = [], job.increments
+
+    def watched(changes, known):
+        seen.append((changes.count(), len(known.rows.inputFiles()), known.rows.count()))
+        return increments(changes, known)
+
+    job.increments = watched
+    shops.write_shop(data, {PRIOR_LINES: [(order, 11, 2, 0) for order in (3, 1998, 1999)]}, part=4)
+    assert_same_rows(job.catch_up(), [("dairy eggs", "produce", 3)])
+    assert seen == [(3, 2, 3)]
+
+
 def test_the_loader_stages_good_records_and_quarantines_the_others(spark, messy_dir, tmp_path):
     session = spark.newSession()
     # Some files land in the hour that summer time skips there.
