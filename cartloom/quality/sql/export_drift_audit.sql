@@ -1,21 +1,12 @@
--- uses: load_orders, load_order_lines, load_catalog, landed_lines
+-- uses: load_orders, load_order_lines, loaded_products, landed_lines
 WITH sales AS (
     SELECT
-        items.folder,
-        departments.name AS department,
+        folder, department,
         count(*) AS items,
-        100 * count(*) / sum(count(*)) OVER (PARTITION BY items.folder) AS share_pct,
+        100 * count(*) / sum(count(*)) OVER (PARTITION BY folder) AS share_pct,
         100 * avg(reordered) AS reorder_rate_pct
-    FROM load_order_lines AS items
-    JOIN load_orders USING (folder, order_id)
-    JOIN load_catalog AS products
-        ON (products.folder, products.dataset, products.entity_id) = (items.folder, 'products', product_id)
-    JOIN load_catalog AS aisles
-        ON (aisles.folder, aisles.dataset, aisles.entity_id) = (items.folder, 'aisles', products.aisle_id)
-    JOIN load_catalog AS departments
-        ON (departments.folder, departments.dataset, departments.entity_id)
-            = (items.folder, 'departments', products.department_id)
-    GROUP BY items.folder, departments.name
+    FROM load_order_lines JOIN load_orders USING (folder, order_id) JOIN loaded_products USING (folder, product_id)
+    GROUP BY folder, department
 ),
 everywhere AS (
     SELECT folder, department, coalesce(items, 0) AS items, coalesce(share_pct, 0) AS share_pct, reorder_rate_pct

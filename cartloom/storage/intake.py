@@ -37,7 +37,7 @@ def read_files(spark: SparkSession, inputs: Iterable[InputFile], table: str, ddl
 class FileLedger:
     """For each batch of a job, all files that its result rests on, and the batch ``since`` which it was built.
 
-    A job records a batch before it writes anything. If it is then stopped, the next run gives that number up.
+    If a job is stopped between recording a batch and completing it, its next run gives that number up.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,10 +46,13 @@ class FileLedger:
     def next_batch(self) -> int:
         return max(self._entries.batches(), default=-1) + 1
 
-    def record(self, inputs: Iterable[InputFile], batch: int, since: int) -> None:
+    def record(self, inputs: Iterable[InputFile], batch: int, since: int = 0) -> None:
         rows = literal_rows(self._entries.spark, [(*file, since) for file in inputs], self._entries.ddl)
         self._entries.append(rows.coalesce(1), batch)
 
+    def latest(self) -> set[InputFile]:
+        return self.as_of(self._entries.batches())[0]
+
     def as_of(self, completed: Sequence[int]) -> tuple[set[InputFile], list[int]]:
         """The files taken by the last of the ``completed`` batches, and the batches that hold their rows."""
         entries = self._entries.read_batches(completed[-1:]).collect()

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cartloom.model.growing import GrowingModel
 from cartloom.model.star import Model
 from cartloom.operators.joins import stack
+from cartloom.reports import kpis
 from cartloom.session import run_each
-from cartloom.sources.landing import LANDED_DDL, ORDER_LANDING
+from cartloom.sources.landing import CATALOG_LANDING, LANDED_DDL, ORDER_LANDING, read_landing
 from cartloom.sources.records import TOLERANT, is_record, rejected_records, typed_fields, typed_records
 from cartloom.sources.schemas import LINE_DATASETS, ORDER_DATASETS, ORDERS, Dataset
 from cartloom.sources.staging import BY_FOLDER
@@ -153,6 +155,22 @@ class FactAppender(StreamJob):
         self._fact.append(self.model_of(lines).fact_to_write(), batch)
 
 
+class LandedWarehouse(StreamJob):
+    """Carries landing order files through staging into the fact. A line meets its order however late either comes."""
+
+    @cached_property
+    def _tables(self) -> GrowingModel:
+        return GrowingModel(self.spark, self.out_dir, read_landing(self.spark, self.data_dir, CATALOG_LANDING))
+
+    def writer(self) -> DataStreamWriter:
+        lines = self.arriving(ORDER_LANDING, LANDED_DDL).withColumn("landed_date", F.col("landed_at").cast("date"))
+        return lines.writeStream.foreachBatch(self._tables.add)
+
+    def result(self) -> DataFrame:
+        """The department KPIs of each folder, from the streamed tables."""
+        return kpis.by_department(self._tables.model())
+
+
 def _attach(lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
     candidates = orders.withColumnsRenamed({"folder": "order_folder", "order_id": "known_order_id"})
     belongs = F.expr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.storage.scratch import new_folder
 from cartloom.streaming.baskets import CrossSelling, DepartmentKpis
-from cartloom.streaming.ingest import FactAppender, LandedFileLoader, LateOrderMatcher
+from cartloom.streaming.ingest import FactAppender, LandedFileLoader, LandedWarehouse, LateOrderMatcher
 from cartloom.streaming.live import CustomerUpserts, QualityMonitor
 
 
@@ -45,3 +45,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_cross_selling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the number of baskets per department pair current."""
     return CrossSelling(spark, data_dir, out_dir or new_folder(spark, "live-pairs")).catch_up()
+
+
+def stream_landed_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry landing files through staging into the fact, and report each folder's departments from there."""
+    return LandedWarehouse(spark, data_dir, out_dir or new_folder(spark, "live-warehouse")).catch_up()

@@ -7,9 +7,9 @@ import pytest
 
 from cartloom.sources.landing import land_csv_folders
 from cartloom.sources.loading import load_tolerant
-from cartloom.sources.schemas import ORDER_DATASETS, ORDERS, PRIOR_LINES, TRAIN_LINES
+from cartloom.sources.schemas import CATALOG_DATASETS, ORDER_DATASETS, ORDERS, PRIOR_LINES, TRAIN_LINES
 from cartloom.streaming.baskets import CrossSelling, DepartmentKpis
-from cartloom.streaming.ingest import FactAppender, LandedFileLoader, LateOrderMatcher
+from cartloom.streaming.ingest import FactAppender, LandedFileLoader, LandedWarehouse, LateOrderMatcher
 from cartloom.streaming.live import CustomerUpserts, QualityMonitor
 from tests.support import shops
 from tests.support.comparing import assert_same_rows, assert_same_table, defined
@@ -21,6 +21,7 @@ PARTS = 3
 STREAMS = [
     (LandedFileLoader, "stream_load_landed_files", ()),
     (LateOrderMatcher, "stream_match_late_orders", ()),
+    (LandedWarehouse, "stream_landed_to_reports", ()),
     (FactAppender, "stream_fact_append", LINES),
     (DepartmentKpis, "stream_department_kpis", LINES),
     (CrossSelling, "stream_cross_selling", LINES),
@@ -38,7 +39,9 @@ def deliver(folder: Path, part: int, followed: tuple) -> None:
         for dataset, records in shops.messy_shop().items()
         if dataset in followed or part == 0
     }
-    shops.write_shop(folder, tables, landed[part::PARTS], part)
+    catalog = {dataset.name for dataset in CATALOG_DATASETS}
+    arriving = [line for nth, line in enumerate(landed) if part == (0 if line[3] in catalog else nth % PARTS)]
+    shops.write_shop(folder, tables, arriving, part)
 
 
 def lose_last_commit(out_dir: Path) -> None:
