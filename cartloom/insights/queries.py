@@ -4,13 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.insights import affinity, campaigns, cube, cycles, dashboard, demand, estimates, loyalty
+from cartloom.insights import (
+    affinity,
+    campaigns,
+    cube,
+    cycles,
+    dashboard,
+    demand,
+    estimates,
+    loyalty,
+    pages,
+    substitutes,
+)
 from cartloom.model.star import Model
+from cartloom.storage.scratch import new_folder
 
 # The dashboard's opening view: fresh food, bought in the morning by established customers.
 FRESH_MORNINGS = dashboard.Filters(
     departments=("greengrocery", "creamery"), time_slots=("Matin",), total_orders=(6, 50)
 )
+# The view for the evening shift: perishables, bought later in the day by returning customers.
+LATE_PERISHABLES = dashboard.Filters(
+    departments=("greengrocery", "creamery", "freezer", "bread oven"),
+    time_slots=("Apres-midi", "Soir"),
+    total_orders=(2, 100),
+)
 
 
 def bi_measures_filtered(
@@ -23,6 +41,14 @@ def bi_measures_filtered(
     return dashboard.measures(Model.read(spark, data_dir), group_by, filters)
 
 
+def bi_dashboard_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, filters: dashboard.Filters = LATE_PERISHABLES
+) -> DataFrame:
+    """Write the data of every dashboard visual under one choice of slicers, and return it as one table."""
+    written = pages.write_visuals(Model.read(spark, data_dir), filters, out_dir or new_folder(spark, "dashboard"))
+    return pages.as_one_table(written)
+
+
 def bi_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's cards for every choice of department, day and time slot, with exact totals."""
     return cube.measures_cube(Model.read(spark, data_dir))
@@ -133,6 +159,11 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.frequent_product_pairs(Model.read(spark, data_dir))
 
 
+def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three products of its aisle that most customers switch to from each product."""
+    return substitutes.product_substitutes(Model.read(spark, data_dir))
+
+
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of products connected by strong co-purchase links, as candidates for bundles."""
     return affinity.product_bundles(Model.read(spark, data_dir))

@@ -6,7 +6,7 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
-from cartloom.insights import affinity, campaigns, cube, cycles, dashboard, demand, estimates, loyalty
+from cartloom.insights import affinity, campaigns, cube, cycles, dashboard, demand, estimates, loyalty, substitutes
 from cartloom.learning import clusters
 from cartloom.model.star import TABLES, Model
 from cartloom.quality import acceptance, audits, checks
@@ -78,6 +78,7 @@ ANALYSES: dict[str, Analysis] = {
     "aisle_association_rules": affinity.aisle_rules,
     "bought_together_products": affinity.bought_together,
     "approx_frequent_pairs": affinity.frequent_product_pairs,
+    "product_substitutes": substitutes.product_substitutes,
     "product_bundles": affinity.product_bundles,
     "product_centrality": affinity.product_centrality,
     "approx_buyer_reach": estimates.buyer_reach,
