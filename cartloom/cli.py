@@ -9,7 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom import registry
-from cartloom.model.star import Model
+from cartloom.functions.labels import TIME_SLOTS
+from cartloom.insights import dashboard, pages
+from cartloom.model.star import Model, StoredModel
 from cartloom.plans.analyses import ANALYSES, run_analysis
 from cartloom.plans.build import build
 from cartloom.plans.refresh import refresh_folders
@@ -25,7 +27,10 @@ log = logging.getLogger("cartloom")
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code: 1 for missing input or failed checks, else 0."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if "model" in options and not (options.data or options.model):
+        parser.error("one of --data and --model is required")
     if options.command == "list":
         for name in registry.QUERIES:
             print(f"{name:33}{registry.purpose(name)}")
@@ -48,7 +53,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
-    summary = refresh_folders(land_csv_folders(spark, options.raw_dir), options.out)
+    summary = refresh_folders(land_csv_folders(spark, options.raw_dir), options.out, options.database)
     summary.orderBy("folder").show(len(options.raw_dir), truncate=False)
     return 0
 
@@ -59,14 +64,23 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    enforce_gate(Model.read(spark, options.data, options.folder))
+    enforce_gate(_model(spark, options))
     log.info("All quality checks passed.")
     return 0
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> int:
-    model = Model.read(spark, options.data, options.folder)
-    _deliver(run_analysis(model, options.name, **dict(options.set)), options)
+    _deliver(run_analysis(_model(spark, options), options.name, **dict(options.set)), options.name, options)
+    return 0
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
+    model, filters = _model(spark, options), dashboard.Filters(options.department, options.time_slot, options.orders)
+    if options.measures_by is not None:
+        _deliver(dashboard.measures(model, options.measures_by, filters), "bi_measures", options)
+    else:
+        for name, rows in pages.visuals(model, filters).items():
+            _deliver(rows, name, options)
     return 0
 
 
@@ -77,15 +91,21 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         query(spark, options.data, out_dir=out_dir).show(options.rows, truncate=False)
         log.info("Output is in %s", out_dir)
     else:
-        _deliver(query(spark, options.data), options)
+        _deliver(query(spark, options.data), options.name, options)
     return 0
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _model(spark: SparkSession, options: argparse.Namespace) -> Model:
+    if options.model:
+        return StoredModel.open(spark, options.model, options.folder, options.data)
+    return Model.read(spark, options.data, options.folder)
+
+
+def _deliver(result: DataFrame, name: str, options: argparse.Namespace) -> None:
     if options.out and options.format == "csv":
-        result = write_csv(result, files.join(options.out, options.name))
+        result = write_csv(result, files.join(options.out, name))
     elif options.out:
-        result = write_table(result, options.out, options.name)
+        result = write_table(result, options.out, name)
     result.show(options.rows, truncate=False)
 
 
@@ -109,23 +129,30 @@ def _parser() -> argparse.ArgumentParser:
     gated.add_argument("--raw-dir", required=True, help="folder with the six CSV datasets")
     gated.add_argument("--no-export", action="store_true", help="write chart data, but no dashboard exports")
     refresh = command("refresh", _refresh, "Load folders of CSV files, skipping bad records, and report on them.")
+    refresh.add_argument("--database", help="where to publish the tables and views in the catalog")
     land = command("land", _land, "Add new CSV files to the landing tables that loads, audits and streams read.")
     for subparser in (refresh, land):
         subparser.add_argument("--raw-dir", required=True, nargs="+", help="folders of CSV files")
     for subparser in (gated, refresh, land):
         subparser.add_argument("--out", required=True, help="folder for the tables")
 
-    check = command("check", _check, "Run the nine quality checks on staging tables.")
-    analyse = command("analyse", _analyse, "Run one analysis on staging tables, with your own thresholds.")
+    check = command("check", _check, "Run the nine quality checks.")
+    analyse = command("analyse", _analyse, "Run one analysis, with your own thresholds.")
     analyse.add_argument("name", choices=ANALYSES, metavar="ANALYSIS")
     analyse.add_argument("--set", type=_setting, action="append", default=[], help="such as limit=50")
+    sliced = command("dashboard", _dashboard, "Compute the dashboard's visuals. A slicer left out keeps every row.")
+    sliced.add_argument("--department", nargs="+", help="the departments to keep")
+    sliced.add_argument("--time-slot", nargs="+", choices=TIME_SLOTS, help="the time slots to keep")
+    sliced.add_argument("--orders", nargs=2, type=int, metavar=("MIN", "MAX"), help="orders per customer to keep")
+    sliced.add_argument("--measures-by", nargs="*", metavar="COLUMN", help="give the ten measures per group instead")
+    for subparser in (check, analyse, sliced):
+        subparser.add_argument("--data", help="folder with the staging tables")
+        subparser.add_argument("--model", help="folder with a stored or streamed model, to answer from its fact")
+        subparser.add_argument("--folder", help="the export to read, if the tables hold several")
     run = command("run", _run, "Run any listed query or job. A stream resumes from its earlier --out.")
     run.add_argument("name", choices=registry.QUERIES, metavar="QUERY")
-    for subparser in (check, analyse, run):
-        subparser.add_argument("--data", required=True, help="folder with the input tables")
-    for subparser in (check, analyse):
-        subparser.add_argument("--folder", help="the export to read, if the tables hold several")
-    for subparser in (analyse, run):
+    run.add_argument("--data", required=True, help="folder with the input tables")
+    for subparser in (analyse, sliced, run):
         subparser.add_argument("--out", help="folder for the output")
         subparser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of a query's result")
         subparser.add_argument("--rows", type=int, default=30, help="how many rows to print")

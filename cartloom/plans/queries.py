@@ -1,15 +1,26 @@
 """Entry points for the end-to-end jobs. Each writes to ``out_dir``, or else to a new shared scratch folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartloom.model.star import Model
-from cartloom.plans import exports, views
+from cartloom.operators.counting import row_counts
+from cartloom.operators.joins import stack
+from cartloom.plans import answers, exports, views
 from cartloom.plans.build import build_folders
+from cartloom.plans.increments import DailyWarehouse
 from cartloom.plans.merges import CustomerTable, ProductTable
 from cartloom.plans.refresh import refresh_folders
 from cartloom.plans.report import write_report
+from cartloom.quality.checks import enforce_gate
+from cartloom.quality.quarantine import set_aside
 from cartloom.sources.landing import CATALOG_LANDING, read_landing
+from cartloom.sources.staging import Staging
+from cartloom.storage import files
 from cartloom.storage.scratch import new_folder, scratch_scope
+from cartloom.storage.tables import literal_rows
 
 
 def build_from_csv(
@@ -55,6 +66,59 @@ def publish_reporting_views(
     return views.control_totals(spark, database)
 
 
+def publish_reporting_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the model of the prior lines in a database, rebuild it with all lines, and read the views both times.
+
+    The views are published once. Each phase's control figures are read by a new session, as a dashboard would.
+    """
+    staging, model_dir = Staging.read(spark, data_dir), out_dir or new_folder(spark, "model")
+    database = views.publish_views(Model(staging.only_lines("prior")).store(model_dir), model_dir, database)
+
+    def read_views(phase: str) -> list[tuple]:
+        return [(phase, *figures) for figures in views.control_totals(spark.newSession(), database).collect()]
+
+    initial = read_views("initial")
+    Model(staging).store(model_dir)
+    ddl = "phase string, view_name string, row_count bigint, control_total bigint"
+    return literal_rows(spark, [*initial, *read_views("refreshed")], ddl)
+
+
+def analyse_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the model once, save the 18 standard analyses and the checks from it, and return their control figures.
+
+    A later run into the same folder opens the stored model, and builds it again only if an input file has changed.
+    """
+    out_dir = out_dir or new_folder(spark, "answers")
+    answers.store_if_changed(spark, data_dir, files.join(out_dir, "model"))
+    return answers.write_answers(spark, files.join(out_dir, "model"), files.join(out_dir, "answers"))
+
+
+def warehouse_daily_increment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date | None = None
+) -> DataFrame:
+    """Extend staging and the fact by the newly landed files, skipping re-sent ones, and report every landing day."""
+    warehouse = DailyWarehouse(spark, data_dir, out_dir or new_folder(spark, "daily-warehouse"))
+    warehouse.catch_up(until)
+    return warehouse.days()
+
+
+def quarantine_and_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine the faulty staged rows, build a model that passes the gate from the rest, and count both."""
+    out_dir = out_dir or new_folder(spark, "repaired")
+    staging_dir, quarantine_dir, model_dir = (files.join(out_dir, name) for name in ("staging", "quarantine", "model"))
+    kept, quarantined = set_aside(Model.read(spark, data_dir), staging_dir, quarantine_dir)
+    model = Model(kept).store(model_dir)
+    enforce_gate(model)
+    outcomes = {
+        dataset.table: rows.unionByName(kept[dataset].withColumn("outcome", F.lit("kept")))
+        for dataset, rows in quarantined.items()
+    }
+    counts = [row_counts(outcomes, ["outcome"]), row_counts(model.tables).withColumn("outcome", F.lit("built"))]
+    return stack(counts).select("table_name", "outcome", "row_count")
+
+
 @scratch_scope()
 def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each section of the business analysis, and return its headline figures."""

@@ -79,8 +79,8 @@ def violation_keys(model: Model) -> DataFrame:
     """The orders and products to repair, with the violations that each contributes to a check."""
     order_key, product_key = model.keys("order_id"), model.keys("product_id")
     line_key = model.keys("order_id", "product_id")
-    bad_lines = model.fact.where(_any(FACT_CHECKS.values())).withColumn("order_id", regrouped("order_id"))
-    bad_products = placed_products(model).where(_any(PRODUCT_CHECKS.values()))
+    bad_lines = model.fact.where(any_of(FACT_CHECKS.values())).withColumn("order_id", regrouped("order_id"))
+    bad_products = placed_products(model).where(any_of(PRODUCT_CHECKS.values()))
     by_key = [
         _one_row_per_check(bad_lines.groupBy(*line_key).agg(*offenders(FACT_CHECKS)), line_key),
         _one_row_per_check(_order_violations(model), order_key),
@@ -127,5 +127,5 @@ def _one_row_per_check(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     return wide.unpivot(list(keys), None, "check_name", "violations")
 
 
-def _any(conditions: Iterable[str]) -> str:
+def any_of(conditions: Iterable[str]) -> str:
     return " OR ".join(f"({condition})" for condition in conditions)

@@ -215,3 +215,8 @@ def write_shop(folder: Path, shop: Shop, landed: Sequence[tuple] = (), part: int
         path = folder / f"{table}.parquet"
         write_rows(path if part is None else path / f"part-{part}.parquet", schema, records)
     return str(folder)
+
+
+def written_files(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -5,7 +5,8 @@ import pytest
 from cartloom import registry
 from cartloom.cli import main
 from cartloom.sources.schemas import DATASETS, ORDERS, PRIOR_LINES
-from tests.support.shops import TINY_SHOP, write_csv_folder
+from tests.support.comparing import assert_same_rows, assert_same_table, defined, run_sql
+from tests.support.shops import EMPTY_SHOP, TINY_SHOP, write_csv_folder, write_shop
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -65,6 +66,44 @@ def test_refresh_reports_violations_without_failing_and_its_tables_can_be_analys
     assert written.read_text().splitlines()[1:] == ["Banana,produce,fresh fruits,3,3,33.3,2"]
 
 
+def test_a_stored_model_answers_without_its_staging_tables(tiny_dir, tmp_path):
+    data, model = write_shop(tmp_path / "data", TINY_SHOP), tmp_path / "model"
+    assert cartloom("run", "build_star_schema", "--data", data, "--out", model) == 0
+    write_shop(tmp_path / "data", EMPTY_SHOP)
+    assert cartloom("check", "--model", model) == 0
+    for name in ("customer_segments", "customer_cohort_retention"):
+        assert cartloom("analyse", name, "--model", model, "--out", tmp_path) == 0
+        assert_same_table(run_sql(tmp_path, f"FROM {name}"), defined(name, tiny_dir))
+    for arguments in (["unknown", "--model", model], ["kpi_global"]):
+        with pytest.raises(SystemExit):
+            cartloom("analyse", *arguments)
+
+
+def test_streamed_tables_can_be_checked_and_analysed(tiny_dir, tmp_path):
+    assert cartloom("land", "--raw-dir", write_csv_folder(tmp_path / "week", TINY_SHOP), "--out", tmp_path / "in") == 0
+    streams = [("stream_landed_to_reports", tmp_path / "in", None), ("stream_fact_append", tiny_dir, tiny_dir)]
+    for stream, data, staging in streams:
+        assert cartloom("run", stream, "--data", data, "--out", tmp_path / stream) == 0
+        tables = ["--model", tmp_path / stream, "--data", staging or tmp_path / stream]
+        assert cartloom("check", *tables) == 0
+        for name in ("kpi_global", "dim_customer"):
+            assert cartloom("analyse", name, *tables, "--out", tmp_path) == 0
+            assert_same_table(run_sql(tmp_path, f"FROM {name}"), defined(name, tiny_dir))
+
+
+def test_the_dashboard_takes_its_slicers_and_its_grouping_from_the_command_line(tiny_dir, tmp_path):
+    command = ["dashboard", "--data", tiny_dir, "--out", tmp_path]
+    assert cartloom(*command, "--department", "produce", "dairy eggs", "--orders", 2, 9) == 0
+    assert_same_rows(run_sql(tmp_path, "FROM volume"), [("produce", 2), ("dairy eggs", 2)])
+    assert_same_rows(run_sql(tmp_path, "FROM co_purchase"), [("dairy eggs", "produce", 2)])
+    cards = {"nb_commandes": 2.0, "nb_clients_actifs": 1.0, "taille_panier": 2.0, "taux_reachat": 0.25}
+    assert_same_rows(run_sql(tmp_path, "FROM cards"), cards.items())
+
+    assert cartloom(*command, "--time-slot", "Matin", "Nuit", "--measures-by", "day_name") == 0
+    measures = run_sql(tmp_path, "SELECT day_name, nb_articles FROM bi_measures")
+    assert_same_rows(measures, [("Dimanche", 2), ("Samedi", 1)])
+
+
 def test_landing_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     for delivered in ({ORDERS: TINY_SHOP[ORDERS]}, TINY_SHOP):
         assert cartloom("land", "--raw-dir", write_csv_folder(tmp_path / "week", delivered), "--out", tmp_path) == 0

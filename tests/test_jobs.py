@@ -20,7 +20,7 @@ from cartloom.sources.loading import load_strict
 from cartloom.sources.schemas import DATASETS, LINE_DATASETS, ORDERS, TRAIN_LINES
 from cartloom.storage.tables import read_csv
 from tests.support.comparing import assert_same_rows, assert_same_table, defined, rows
-from tests.support.shops import TINY_SHOP, messy_landing, messy_shop, write_shop
+from tests.support.shops import TINY_SHOP, messy_landing, messy_shop, write_shop, written_files
 
 CLEAN, REPEATED_IDS, HEADERS_ONLY = "2025-03-02", "2025-03-09", "2025-04-06"
 
@@ -173,10 +173,6 @@ def test_the_report_saves_every_section_despite_failed_checks(spark, messy_dir,
     assert spark.read.parquet(str(tmp_path / "assortment_cross_selling.parquet")).count() == 10
 
 
-def written_files(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
 def test_customers_merged_from_files_that_split_baskets_equal_a_fresh_run(spark, messy_dir, tmp_path):
     data, out, shop = tmp_path / "data", tmp_path / "out", messy_shop()
     for part in range(2):
