@@ -1,4 +1,4 @@
--- uses: fact_order_lines, segmented_customers, segment_rules
+-- uses: fact_order_lines, segmented_customers
 WITH earlier_scores AS (
     SELECT
         user_id,
@@ -8,11 +8,23 @@ WITH earlier_scores AS (
     FROM (SELECT *, days_since_prior_order AS gap FROM fact_order_lines WHERE eval_set = 'prior')
     GROUP BY user_id
 ),
+earlier AS (
+    SELECT
+        user_id,
+        CASE
+            WHEN f_score = 1 AND m_score = 1 THEN 'Champions'
+            WHEN greatest(f_score, m_score, r_score) <= 2 THEN 'Clients fidèles'
+            WHEN f_score = 1 AND m_score >= 3 THEN 'Acheteurs fréquents peu engagés'
+            WHEN f_score >= 3 AND m_score = 1 THEN 'Gros paniers occasionnels'
+            WHEN f_score >= 3 AND r_score >= 3 THEN 'Clients à risque'
+            ELSE 'Clients réguliers'
+        END AS segment
+    FROM earlier_scores
+),
 moves AS (
     SELECT earlier.segment AS segment_before, later.segment AS segment_after, count(*) AS nb_clients
     FROM segmented_customers AS later
-    LEFT JOIN (FROM earlier_scores NATURAL JOIN segment_rules) AS earlier
-        ON earlier.user_id IS NOT DISTINCT FROM later.user_id
+    LEFT JOIN earlier ON earlier.user_id IS NOT DISTINCT FROM later.user_id
     GROUP BY ALL
 )
 SELECT *, 100 * nb_clients / sum(nb_clients) OVER (PARTITION BY segment_before) AS pct_of_before

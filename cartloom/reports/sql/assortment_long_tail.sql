@@ -1,14 +1,14 @@
 -- uses: assortment_pareto_curve
-WITH bands(segment, last_pct) AS (
-    VALUES
-        ('Top 10% produits', 10), ('Top 10-30% produits', 30),
-        ('Top 30-50% produits', 50), ('Longue traîne (50%+)', 100)
-),
-placed AS (SELECT orders, 100 * rk / count(*) OVER () AS rank_pct FROM assortment_pareto_curve)
+WITH placed AS (SELECT orders, 100 * rk / count(*) OVER () AS rank_pct FROM assortment_pareto_curve)
 SELECT
-    segment,
+    CASE
+        WHEN rank_pct <= 10 THEN 'Top 10% produits'
+        WHEN rank_pct <= 30 THEN 'Top 10-30% produits'
+        WHEN rank_pct <= 50 THEN 'Top 30-50% produits'
+        ELSE 'Longue traîne (50%+)'
+    END AS segment,
     count(*) AS nb_products,
     sum(orders)::BIGINT AS total_orders,
     round(1000 * total_orders / (SELECT sum(orders) FROM placed)) / 10 AS pct_orders
-FROM placed ASOF JOIN bands ON rank_pct <= last_pct
+FROM placed
 GROUP BY segment
