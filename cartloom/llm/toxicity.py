@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartloom.llm import arrays, letters
 from cartloom.llm.frames import valid_text
+from cartloom.llm.shingles import shingle_hashes
 from cartloom.llm.transducers import HOSTILE, Symbol, Transducer, toxic_grammar
 from cartloom.operators.joins import stack
 from cartloom.storage.scratch import materialize
@@ -81,14 +82,15 @@ def score(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
 def fit(docs: DataFrame, labels: DataFrame, docs_per_class: int = 5000) -> ToxicityModel:
     """Learn from at most ``docs_per_class`` documents of each value of ``labels.toxic``, drawn by ``doc_id``.
 
-    Null labels are ignored, and equal texts count once, as toxic if any of them is. Without examples of both
-    classes, the built-in model is returned.
+    Null labels are ignored. Copies and most near copies count once per label, lest their other words pass for
+    insults. Without examples of both classes, the built-in model is returned.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean"))
     classes = (known.where(F.col("toxic") == value) for value in (True, False))
     drawn = stack(rows.orderBy(F.xxhash64("doc_id")).limit(docs_per_class) for rows in classes)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = materialize(texts.groupBy(valid_text().alias("text")).agg(F.max("toxic").alias("toxic")), "toxic-sample")
+    texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    distinct = texts.groupBy("toxic", _lowest_shingle().alias("family")).agg(F.min("text").alias("text"))
+    sample = materialize(distinct.drop("family"), "toxic-sample")
 
     candidates = _candidates(sample)
     ballots = sample.where("toxic").mapInArrow(partial(_vote, terms=list(candidates)), "term string")
@@ -103,9 +105,24 @@ def fit(docs: DataFrame, labels: DataFrame, docs_per_class: int = 5000) -> Toxic
     return replace(model, curve=_fit_curve(points[:, 1:], points[:, 0], prior, np.array(model.curve)))
 
 
+def _lowest_shingle() -> Column:
+    """The smallest hash of the three-word windows of ``text``, which its near copies are likely to share."""
+
+    @F.arrow_udf("bigint")
+    def lowest_shingle(texts: pa.Array) -> pa.Array:
+        lowest = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
+        for part in arrays.text_portions(texts, BATCH_BYTES):
+            hashes, bounds = shingle_hashes(texts[part], 3)
+            np.minimum.at(lowest[part], arrays.owners(bounds), hashes)
+        return pa.array(lowest.view(np.int64))
+
+    return lowest_shingle("text")
+
+
 def _tokenize(texts: pa.Array) -> _Tokens:
+    raw = arrays.flat(texts)[0].tobytes()
     for sign, plain in PLAIN_SIGNS.items():
-        if sign.encode()[:2] in arrays.flat(texts)[0].tobytes():
+        if sign.encode()[0] in raw:
             texts = pc.replace_substring(texts, sign, plain)
     data, bounds = letters.fold(texts, MARKS + "'")
     is_letter = data >= ord("a")
@@ -202,7 +219,7 @@ def _candidates(sample: DataFrame) -> dict[str, float]:
 
 
 def _vote(batches: Iterable[pa.RecordBatch], terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Each toxic document names its surest candidates. The innocent words of a much-copied one get no vote."""
+    """Each toxic document names its surest candidates, so a word that merely keeps them company gets no vote."""
     for _, vocabulary, pairs in _distinct_words(batches):
         term = _look_up(vocabulary, terms)[pairs & 0xFFFFFFFF]
         found = np.unique((pairs >> 32 << 32 | term)[term < len(terms)])
