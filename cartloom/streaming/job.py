@@ -1,13 +1,12 @@
 """What all streaming jobs share: file sources, checkpoints, state settings and an exactly-once upsert sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartloom.model.star import Model
+from cartloom.session import temporary_defaults
 from cartloom.sources.schemas import LINE_DATASETS, ORDERS, Dataset
 from cartloom.sources.staging import Staging, single_data_set
 from cartloom.storage import files
@@ -83,7 +82,7 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         # A query copies the session's settings when it starts, so they need to hold only until then.
-        with _defaults(self.spark, STATE_SETTINGS):
+        with temporary_defaults(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", self.path("checkpoint")).start()
 
 
@@ -98,15 +97,3 @@ def upserting(updates: DataFrame, table: UpsertTable) -> DataStreamWriter:
             table.upsert(rows, batch)
 
     return updates.writeStream.outputMode("update").foreachBatch(store)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
