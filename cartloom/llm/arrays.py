@@ -3,6 +3,7 @@
 Ragged data is a flat array with ``bounds``: item ``i`` is ``values[bounds[i] : bounds[i + 1]]``.
 """
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,7 +81,15 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Slices of whole texts that keep a task's working arrays small, however large Spark's batches are."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused Python worker would otherwise keep its largest footprint."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.operators.sizes import shuffle_partitions
+from cartloom.session import temporary_defaults
+from cartloom.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,6 +57,12 @@ def unpacked(rows: DataFrame, *outputs: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *outputs)
 
 
+def materialize_from_texts(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for a plan that hands whole texts to Python, in batches that are small on both sides."""
+    with temporary_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}):
+        return materialize(rows, purpose)
+
+
 def with_position(
     rows: DataFrame, within: Sequence[str], weight: Column, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:

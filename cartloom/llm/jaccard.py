@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm import arrays
-from cartloom.llm.frames import fingerprint, packed_row, unpacked
+from cartloom.llm.frames import fingerprint, materialize_from_texts, packed_row, unpacked
 from cartloom.llm.linking import link_groups, with_classes
 from cartloom.llm.shingles import TOKEN, token_sets
 from cartloom.operators.ranking import top
@@ -48,7 +48,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, tile_tok
     sets = token_sets(docs, width).select(
         F.col("doc_id").alias("id"), size, key.alias("key"), F.when(may_link, F.col("tokens")).alias("tokens")
     )
-    sets = materialize(sets, "token-sets")
+    sets = materialize_from_texts(sets, "token-sets")
 
     merged = sets.where("key IS NOT NULL").groupBy("key", "n_shingles", "tokens")
     items = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies"))

@@ -17,9 +17,8 @@ from pyspark.sql.types import StructType
 
 from cartloom.llm import arrays
 from cartloom.llm.cutting import plan_patterns
-from cartloom.llm.frames import unpacked, valid_text, with_position
+from cartloom.llm.frames import materialize_from_texts, unpacked, valid_text, with_position
 from cartloom.llm.tokens import BATCH_BYTES, Encoder
-from cartloom.storage.scratch import materialize
 from cartloom.storage.tables import literal_rows
 
 _SLOTS = "length bigint, first_rank bigint, pieces bigint, origin bigint, per_stride bigint, stride bigint"
@@ -46,7 +45,7 @@ def pack(
     source = docs.select(F.struct(*keep).alias("row"), valid_text().alias("text"))
     measures = StructType.fromDDL("start bigint, length bigint, ids binary, doc_tokens bigint")
     cut = partial(_cut_documents, encoder=encoder, capacity=capacity, end_id=end_id)
-    pieces = materialize(source.mapInArrow(cut, StructType([source.schema["row"], *measures])), "pieces")
+    pieces = materialize_from_texts(source.mapInArrow(cut, StructType([source.schema["row"], *measures])), "pieces")
 
     # At most ``capacity`` lengths, and two patterns for each of them.
     histogram = dict(pieces.groupBy("length").count().collect())
