@@ -15,10 +15,13 @@ PATTERNS_PER_PRICING = 96
 TOLERANCE = 1e-7
 
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int, gap: float = 5e-4) -> list[tuple[Pattern, int]]:
+def plan_patterns(
+    histogram: Mapping[int, int], capacity: int, gap: float = 1e-4, max_pricings: int = 100
+) -> list[tuple[Pattern, int]]:
     """Patterns, and how often each is used, that hold exactly the pieces of ``histogram``.
 
-    The program is solved to within ``gap`` of its optimum, or one sequence. Its uses are rounded down, and the
+    The program is solved to within ``gap`` of its optimum or one sequence, unless it is still creeping towards
+    it after ``max_pricings``; every solution on the way places all pieces. Its uses are rounded down, and the
     few pieces that this leaves over are put together as tightly as they fit.
     """
     left, plan = Counter(histogram), []
@@ -29,14 +32,16 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, gap: float = 5e-4
             plan.append((pattern, times))
             left.subtract({length: count * times for length, count in pattern.items()})
 
-    for pattern, uses in solve_relaxation(histogram, capacity, gap):
+    for pattern, uses in solve_relaxation(histogram, capacity, gap, max_pricings):
         use(pattern, uses + 0.01)
     while left := +left:
         use(_tightest_pattern(left, capacity), np.inf)
     return plan
 
 
-def solve_relaxation(histogram: Mapping[int, int], capacity: int, gap: float) -> list[tuple[Pattern, float]]:
+def solve_relaxation(
+    histogram: Mapping[int, int], capacity: int, gap: float, max_pricings: int
+) -> list[tuple[Pattern, float]]:
     """Fractional uses of patterns, by the revised simplex method with patterns generated as they pay off."""
     if not histogram:
         return []
@@ -49,7 +54,7 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int, gap: float) ->
     uses = np.maximum(inverse @ demand, 0)
     lower_bound = lengths @ demand / capacity
 
-    while True:
+    for _ in range(max_pricings):
         prices = inverse.sum(axis=0)
         offers = _best_patterns(lengths, prices, capacity)
         worth = offers @ prices
