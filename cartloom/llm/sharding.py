@@ -45,10 +45,12 @@ def assign_shards(
     homes = _place_groups(groups, total, shards, lots=int(total[2] // lot_rows) + 1)
     distinct = rows.groupBy("group", "part", "draw").agg(F.count("*").alias("rows"))
     placed = materialize(distinct.join(homes, ["group", "part"]), "placed")
-    first_slots = with_position(placed, ["shard"], F.col("rows"), ["group"])
+    first_slots = with_position(placed, ["shard"], F.col("rows"), ["group"]).select("*", "group.*")
 
-    nth_copy = F.row_number().over(Window.partitionBy("group", "draw").orderBy("draw")) - 1
-    joined = docs.select(packed_row(), *keys, size.alias("size")).join(first_slots, ["group", "draw"])
+    # With plain numbers as keys, Spark sees that the window needs no other partitioning than the join.
+    identity = ["high", "low", "draw"]
+    nth_copy = F.row_number().over(Window.partitionBy(*identity).orderBy("draw")) - 1
+    joined = docs.select(packed_row(), *keys, size.alias("size")).select("*", "group.*").join(first_slots, identity)
     return unpacked(joined.withColumn("slot", F.col("position") + nth_copy), "size", "shard", "slot")
 
 
