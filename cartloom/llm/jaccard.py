@@ -55,7 +55,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, tile_tok
     items = materialize(items.select("*", _routing(percent).alias("route")).select(*items.columns, "route.*"), "sets")
     payload = ["group", "id", "copies", "n_shingles", "tokens"]
     members = items.withColumnRenamed("family", "group").select(*payload)
-    probes = items.join(_families_to_probe(items, percent), "key").select(*payload)
+    probes = items.join(materialize(_families_to_probe(items, percent), "probes"), "key").select(*payload)
     load = F.octet_length("tokens") / TOKEN.itemsize
     findings = link_groups(members, probes, load, tile_tokens, partial(PrefixTree, percent=percent))
     classes = with_classes(sets.drop("tokens"), items, findings)

@@ -22,6 +22,7 @@ from cartloom.storage.scratch import materialize
 
 # The cells of the largest matrix that one step of a comparison works on.
 MAX_CELLS = 1 << 21
+PROBE_FACTOR = 8
 
 
 class Index(Protocol):
@@ -38,21 +39,22 @@ def link_groups(
 ) -> DataFrame:
     """Compare the probes of each ``group`` with its members. Returns stored rows of ``id``, ``root``, ``links``.
 
-    A group whose members' ``load`` exceeds ``tile_load`` is dealt over several tiles, and its probes visit each.
-    A task holds the members of one tile while the probes stream past.
+    A large group becomes a grid of tiles: its members are dealt into bands with about ``tile_load`` of ``load``
+    each, its probes into wider bands, and every two meet once. No task thus has more than a bounded share of a
+    group. It holds the members of one tile while the probes stream past.
     """
-    tiles = members.groupBy("group").agg(F.ceil(F.sum(load) / tile_load).alias("tiles"))
-    large = materialize(tiles.where("tiles > 1"), "large-groups")
     rows = members.withColumn("probing", F.lit(False)).unionByName(probes.withColumn("probing", F.lit(True)))
-    count = F.coalesce("tiles", F.lit(1))
-    visited = F.when(F.col("probing"), F.sequence(F.lit(0), count - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("id"), count))
-    )
+    sides = {"member_band": (~F.col("probing"), tile_load), "probe_band": (F.col("probing"), PROBE_FACTOR * tile_load)}
+    bands = [F.ceil(F.sum(F.when(own, load)) / limit).alias(name) for name, (own, limit) in sides.items()]
+    large = materialize(rows.groupBy("group").agg(*bands).where("member_band * probe_band > 1"), "large-groups")
+    rows = rows.join(broadcast_if_small(large, large), "group", "left")
+    for name, (own, _) in sides.items():
+        count = F.coalesce(name, F.lit(1))
+        one, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), count - 1)
+        rows = rows.withColumn(name, F.explode(F.when(own, one).otherwise(every)))
     findings = (
-        rows.join(broadcast_if_small(large, large), "group", "left")
-        .withColumn("tile", F.explode(visited))
-        .withColumn("tile", F.xxhash64("group", "tile"))
-        .drop("group", "tiles")
+        rows.withColumn("tile", F.xxhash64("group", *sides))
+        .drop("group", *sides)
         .repartition(shuffle_partitions(rows.sparkSession), "tile")
         .sortWithinPartitions("tile", "probing")
         .mapInArrow(partial(_link_tiles, make_index=index), "id bigint, root bigint, links bigint")

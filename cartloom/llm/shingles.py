@@ -26,7 +26,7 @@ from cartloom.llm.frames import whole_text
 from cartloom.operators.sizes import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
-TEXT_BYTES_PER_BUCKET = 8 << 20
+TEXT_BYTES_PER_BUCKET = 12 << 20
 
 # Big-endian, so that comparing the bytes of two tokens gives the global order.
 TOKEN = np.dtype([("frequency", ">u4"), ("signature", ">u8"), ("weight", ">u4")])
@@ -34,7 +34,7 @@ TOKEN = np.dtype([("frequency", ">u4"), ("signature", ">u8"), ("weight", ">u4")]
 _LOW_BYTES = np.array([(1 << 8 * kept) - 1 for kept in range(9)], np.uint64)
 _ROSTER = pa.struct(dict.fromkeys(["doc_ids", "sizes", "members", "circle_sizes"], pa.list_(pa.int64())))
 _ENVELOPE = {"block": pa.int64(), "roster": _ROSTER, "circles": pa.binary()}
-_QUESTIONS = pa.schema({"bucket": pa.int64(), **_ENVELOPE, "shingles": pa.binary(), "holders": pa.binary()})
+_QUESTIONS = pa.schema({"bucket": pa.int32(), **_ENVELOPE, "shingles": pa.binary(), "holders": pa.binary()})
 _ANSWERS = pa.schema({**_ENVELOPE, "signatures": pa.binary(), "frequencies": pa.binary()})
 _SETS = "doc_id bigint, n_shingles bigint, n_shared bigint, tokens binary"
 
@@ -43,11 +43,13 @@ def token_sets(docs: DataFrame, width: int) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and the ``n_shared`` ones as ``tokens``, the bytes of ``TOKEN`` records."""
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET
-    ask = partial(_ask, width=width, buckets=buckets + shuffle_partitions(docs.sparkSession))
+    tasks = shuffle_partitions(docs.sparkSession)
+    ask = partial(_ask, width=width, buckets=max(buckets, tasks))
     return (
         # Sorted, a partition falls into the same blocks when its task has to run again.
         texts.sortWithinPartitions("doc_id", "text")
         .mapInArrow(ask, from_arrow_schema(_QUESTIONS))
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, from_arrow_schema(_ANSWERS))
         .groupBy("block")
@@ -109,13 +111,14 @@ def _questions(docs: pa.RecordBatch, block: int, width: int, buckets: int) -> It
         "members": np.concatenate([everyone, rows[arrays.ranges(row_bounds[examples], holders[examples])]]),
         "circle_sizes": np.concatenate([np.ones_like(everyone), holders[examples]]),
     }
-    yield pa.RecordBatch.from_pylist([{"bucket": -1 - block, "block": block, "roster": roster}], _QUESTIONS)
+    carrier = int(arrays.scramble(np.array([block]))[0]) % buckets
+    yield pa.RecordBatch.from_pylist([{"bucket": carrier, "block": block, "roster": roster}], _QUESTIONS)
 
     bucket = (shingles % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket << 32 | circles)
     cuts = arrays.runs(bucket[order])
     columns = {
-        "bucket": bucket[order[cuts[:-1]]],
+        "bucket": bucket[order[cuts[:-1]]].astype(np.int32),
         "block": np.full(len(cuts) - 1, block),
         "roster": pa.nulls(len(cuts) - 1, _ROSTER),
         "circles": arrays.blobs(circles[order].astype(np.uint32), cuts),
@@ -127,6 +130,7 @@ def _questions(docs: pa.RecordBatch, block: int, width: int, buckets: int) -> It
 
 def _answer(bucket: pa.Table) -> pa.Table:
     """Tell each block, for its shingles that several documents hold, how many do and a signature of which."""
+    arrays.release_memory()
     shingles, bounds = arrays.flat(bucket["shingles"], np.uint64)
     circles, holders = (arrays.flat(bucket[name], np.uint32)[0] for name in ("circles", "holders"))
     numbers = np.unique(shingles, return_inverse=True)[1]
