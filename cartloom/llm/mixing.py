@@ -61,7 +61,7 @@ def mix(
     max_epochs: float = 4.0,
     budget: float = 1.0,
     tokens: Callable[[Column], Column] = word_count,
-    block_tokens: int = 1 << 18,
+    block_tokens: int = 1 << 15,
     seed: int = 0,
 ) -> DataFrame:
     """One row for each time that a document is read, in a mix of ``budget`` times the corpus's tokens.
