@@ -22,6 +22,7 @@ from cartloom.llm import (
     toxicity,
     urls,
 )
+from cartloom.llm.frames import whole_text
 from cartloom.llm.tokens import Encoder
 from cartloom.storage.tables import table_path
 
@@ -69,7 +70,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(read_corpus(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         "size",
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(whole_text()).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
