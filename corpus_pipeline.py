@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cartloom.llm import jaccard, mixing, packing, quality, secrets
 from cartloom.llm.frames import packed_row, unpacked
 from cartloom.llm.queries import production_encoder, read_corpus
-from cartloom.storage.scratch import materialize
+from cartloom.storage.scratch import new_folder, scratch_scope
+from cartloom.storage.tables import table_path
 
 # The share of the cleaned corpus's tokens that the training mix takes.
 TOKEN_BUDGET = 0.8
@@ -54,9 +55,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is stored in the shared folder and read again."""
-    docs = read_corpus(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table, and return the packed pieces.
+
+    Each stage's result replaces the table of its name in ``out_dir``, by default a new folder in shared scratch
+    space, and is read back from there.
+    """
+    docs, out_dir = read_corpus(spark, sf_dir), out_dir or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(table_path(out_dir, name), mode="overwrite")
+        docs = read_corpus(spark, out_dir, name)
     return docs
