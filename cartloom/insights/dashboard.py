@@ -14,7 +14,7 @@ from cartloom.operators.joins import with_totals
 from cartloom.operators.pairs import both_directions
 from cartloom.operators.ranking import descending_then, ranked_top
 from cartloom.reports.cross_selling import shared_baskets
-from cartloom.reports.products import figures_of_all
+from cartloom.reports.products import orders_of_all
 from cartloom.reports.segments import segmented_customers
 from cartloom.storage.scratch import materialize
 
@@ -71,7 +71,7 @@ def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filt
 
 def top_products_by_slot(model: Model, limit: int = 20) -> DataFrame:
     """The best sellers of each department in each time slot."""
-    figures = figures_of_all(model, model.basket_sets(model.product_sets), time_slot().alias("time_slot"))
+    figures = orders_of_all(model, time_slot().alias("time_slot"))
     page = ["department", "time_slot"]
     return ranked_top(figures, limit, descending_then("items", "product_name", "aisle"), page).select(
         *page,

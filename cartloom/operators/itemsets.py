@@ -47,7 +47,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: Fraction, chunk_baskets:
         items = np.unique(pc.list_flatten(wanted["members"]).to_numpy())
         vectors, itemsets = _bit_vectors(chunk, items), wanted["members"].to_pylist() if len(chunk) else []
         shared = (np.bitwise_and.reduce(vectors[np.searchsorted(items, members)]) for members in itemsets)
-        return _counts_table(chunk, [(members, np.bitwise_count(bits).sum()) for members, bits in zip(itemsets, shared)])
+        return _counts_table(chunk, list(zip(itemsets, (np.bitwise_count(bits).sum() for bits in shared))))
 
     dealt = by_chunk(baskets, F.pmod(F.hash("order_id"), F.lit(chunks)))
     reported = materialize(dealt.applyInArrow(mine, _COUNTS), "itemsets")

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.arrow import ship_with_tasks
+from cartloom.session import temporary_defaults
+from cartloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -20,6 +22,15 @@ def regrouped(key: str) -> Column:
     return F.shiftleft(key, 0).alias(key)
 
 
+def materialize_splitting(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store a result whose aggregation relies on the partitioning of the join before it.
+
+    Spark is told to split a hot key all the same. The shuffle that this costs is paid only if there is one.
+    """
+    with temporary_defaults(rows.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+        return materialize(rows, purpose)
+
+
 class KeyedTable:
     """A table to be joined with per-key totals, although one of its keys may have countless copies.
 

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import label_position
 from cartloom.functions.ratios import percent, rounded_percent, rounded_ratio
 from cartloom.model.star import Model
-from cartloom.operators.joins import with_totals
 from cartloom.operators.ranking import descending_then
 from cartloom.reports.kpis import reorder_rate_pct
 from cartloom.reports.products import PRODUCT_NAMES, figures_of_all, orders_per_product
-from cartloom.storage.scratch import materialize
 
 # The percentage of all sold products at which each band of the ranking ends, and two ways to name the bands.
 BAND_ENDS = (10, 30, 50, 100)
@@ -22,11 +20,9 @@ SHORT_BAND_LABELS = ("Top 10% produits", "10-30%", "30-50%", "Longue traine (50%
 
 def product_performance(model: Model, min_orders: int = 20) -> DataFrame:
     """Reach and loyalty of each product with enough orders; penetration is its share of all buyers."""
-    baskets = materialize(model.basket_sets(model.product_sets), "product-baskets")
-    buyers = model.orders.join(baskets).groupBy(*model.scope).agg(F.count_distinct("user_id").alias("all_buyers"))
-    scored = figures_of_all(model, baskets).where(F.col("orders") >= min_orders)
     return (
-        with_totals(scored, buyers, model.scope)
+        figures_of_all(model)
+        .where(F.col("orders") >= min_orders)
         .select(
             *model.keys(*PRODUCT_NAMES, "unique_buyers"),
             F.col("orders").alias("total_orders"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartloom.model.star import Model
 from cartloom.model.totals import LINE_TOTALS, line_totals, summed_totals
-from cartloom.operators.joins import join_null_safe
-from cartloom.operators.skew import regrouped
+from cartloom.operators.joins import join_null_safe, with_totals
+from cartloom.operators.skew import materialize_splitting, regrouped
 from cartloom.storage.scratch import materialize
 
 PRODUCT_NAMES = ("product_name", "department", "aisle")
@@ -38,30 +38,42 @@ def figures_of_best(model: Model, names: Sequence[str], rank: Callable[[DataFram
     return reach.join(model.lookup(winners), model.keys("rk")).orderBy(*model.keys("rk"))
 
 
-def figures_of_all(model: Model, baskets: DataFrame, *split_by: Column) -> DataFrame:
-    """Line totals, ``orders`` and ``unique_buyers`` of every sold product, optionally split by labels of the orders.
+def figures_of_all(model: Model) -> DataFrame:
+    """Line totals, ``orders`` and ``unique_buyers`` of every sold product, and ``all_buyers``, those of any.
 
-    ``baskets`` are the model's sets of products per order. Counted from those, orders simply add up, except
-    under a name that several ids share, and no line is copied for a distinct count.
+    Lines are summed per order and product where the join has put them. Orders then add up, and only buyers
+    need a distinct count. An order that has rows of several customers counts with the first.
     """
-    names, order = model.keys(*PRODUCT_NAMES), model.orders.keys
-    variant = F.dense_rank().over(Window.partitionBy(*model.keys("first_id")).orderBy(*PRODUCT_NAMES))
-    namesakes = Window.partitionBy(*names)
-    numbers = {"first_id": F.min("product_id").over(namesakes), "shared": F.count("*").over(namesakes) > 1}
-    listings = materialize(model.products.withColumns(numbers).withColumn("variant", variant), "product-numbers")
-
-    placed = model.orders.rows.select(*order, *split_by)
-    labels = placed.columns[len(order) :]
-    product = model.keys(*_NUMBERS, *labels)
-
-    def per_product(rows: DataFrame, count: str) -> DataFrame:
-        held = model.product_sets.explode(rows).join(model.lookup(listings), model.keys("product_id"))
-        return held.groupBy(*product).agg(F.expr(count))
-
-    order_count = "count_if(NOT shared) + count(DISTINCT CASE WHEN shared THEN order_id END) AS orders"
-    orders = per_product(baskets.join(placed.distinct(), order) if labels else baskets, order_count)
-    buyers = per_product(model.orders.join(baskets).select("*", *split_by), "count(DISTINCT user_id) AS unique_buyers")
-    # Spark drops this outer join, and with it the count of buyers, for a caller that does not use them.
-    reach = orders.join(buyers, product, "left")
-    named = reach.join(model.lookup(listings.select(*names, *_NUMBERS).distinct()), model.keys(*_NUMBERS))
-    return join_null_safe(model.fact.groupBy(*names, *split_by).agg(*line_totals()), named, [*names, *labels])
+    numbered, product = _numbered_names(model), model.keys(*_NUMBERS)
+    nth_customer = F.row_number().over(Window.partitionBy("order_id", *product).orderBy("user_id"))
+    habits = materialize_splitting(
+        _numbered_fact(model, numbered)
+        .groupBy("order_id", *product, "user_id")
+        .agg(*line_totals())
+        .withColumn("counts", nth_customer == 1)
+        .groupBy(*product, "user_id")
+        .agg(*summed_totals(), F.count_if("counts").alias("orders")),
+        "habits",
+    )
+    counts = [F.sum("orders").alias("orders"), F.count("user_id").alias("unique_buyers")]
+    overall = habits.groupBy(*model.scope).agg(F.count_distinct("user_id").alias("all_buyers"))
+    figures = habits.groupBy(*product).agg(*summed_totals(), *counts).join(numbered, product)
+    return with_totals(figures, overall, model.scope)
+
+
+def orders_of_all(model: Model, *split_by: Column) -> DataFrame:
+    """The ``items`` and ``orders`` of every sold product, split by columns of the fact."""
+    numbered, product = _numbered_names(model), model.keys(*_NUMBERS)
+    counts = [F.count("*").alias("items"), F.count_distinct("order_id").alias("orders")]
+    figures = _numbered_fact(model, numbered).groupBy(*product, *split_by).agg(*counts)
+    return materialize_splitting(figures, "product-orders").join(numbered, product)
+
+
+def _numbered_names(model: Model) -> DataFrame:
+    variant = F.row_number().over(Window.partitionBy(*model.keys("first_id")).orderBy(*PRODUCT_NAMES))
+    groups = model.products.groupBy(*model.keys(*PRODUCT_NAMES)).agg(F.min("product_id").alias("first_id"))
+    return model.lookup(materialize(groups.withColumn("variant", variant), "product-numbers"))
+
+
+def _numbered_fact(model: Model, numbered: DataFrame) -> DataFrame:
+    return model.fact_of(join_null_safe(model.products, numbered, model.keys(*PRODUCT_NAMES)))

@@ -3,20 +3,22 @@
 import contextlib
 import io
 import re
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartloom import Model, Staging
 from cartloom.learning.recommendations import recommend
 from cartloom.model.bucketing import save_bucketed
-from cartloom.operators import sizes
+from cartloom.operators import sizes, skew
 from cartloom.plans.analyses import run_analysis
 from cartloom.plans.exports import EXPORTS
 from cartloom.registry import QUERIES
 from cartloom.sources.landing import read_landing
 from cartloom.sources.loading import parse_tolerant
 from cartloom.sources.schemas import ORDERS, PRIOR_LINES
+from cartloom.storage.scratch import materialize
 from tests.support.comparing import assert_same_table, defined
 from tests.support.shops import clean_shop, write_shop
 
@@ -56,6 +58,20 @@ def plan_of(result: DataFrame) -> list[str]:
     return text.getvalue().splitlines()
 
 
+def main_pass(session: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """A query's result or, if it stores its pass over the lines, that pass as it ran."""
+    stored = []
+
+    def run_and_store(rows: DataFrame, purpose: str) -> DataFrame:
+        rows.toArrow()
+        stored.append(rows)
+        return materialize(rows, purpose)
+
+    with mock.patch.object(skew, "materialize", run_and_store):
+        result = QUERIES[name](session, data_dir)
+    return stored[0] if stored else result
+
+
 def paths_to_first_shuffle(plan: list[str]) -> list[list[str]]:
     """For each scan of order lines, the steps from that scan up to the first shuffle."""
 
@@ -77,7 +93,12 @@ def paths_to_first_shuffle(plan: list[str]) -> list[list[str]]:
 @pytest.fixture(scope="module")
 def plan(shuffling_spark, sample_dir):
     shuffling_spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return lambda name: plan_of(QUERIES[name](shuffling_spark, sample_dir))
+
+    def initial_plan(name: str) -> list[str]:
+        steps = plan_of(main_pass(shuffling_spark, name, sample_dir))
+        return steps[max((nth for nth, step in enumerate(steps) if "== Initial Plan ==" in step), default=0) :]
+
+    return initial_plan
 
 
 def assert_built_in_equi_joins(steps: list[str]) -> None:
@@ -107,8 +128,10 @@ def test_each_line_table_is_scanned_once_and_no_line_is_copied_before_its_shuffl
     assert len(paths) == 2 and not any("Expand" in step for path in paths for step in path)
 
 
-def test_product_performance_expands_no_rows_for_its_distinct_counts(plan):
-    assert "Expand" not in "".join(plan("assortment_product_performance"))
+@pytest.mark.parametrize("name", ["assortment_product_performance", "bi_top_products_by_slot"])
+def test_order_ids_are_shuffled_for_the_join_alone_and_no_row_is_expanded(plan, name):
+    steps = "".join(plan(name))
+    assert "Expand" not in steps and len(re.findall(r"hashpartitioning\([^)]*order_id", steps)) == 2
 
 
 def test_after_the_two_summary_passes_no_export_reads_the_lines(shuffling_spark, sample_dir):
@@ -153,6 +176,7 @@ HOT_ROWS = {
     ("hot", "name"),
     [
         *(("lines", name) for name in ("fact_order_lines", "bi_top_products_by_slot", "quality_violation_keys")),
+        *(("lines", name) for name in ("assortment_product_performance", "kpi_by_department")),
         *(("copies", name) for name in ("fact_order_lines", "dim_customer", "kpi_by_hour", "quality_gate")),
     ],
 )
@@ -162,13 +186,13 @@ def test_a_hot_order_is_split_over_tasks(spark, tmp_path, hot, name):
     session = spark.newSession()
     scaled_down = {
         "autoBroadcastJoinThreshold": "-1",
-        "adaptive.forceOptimizeSkewedJoin": "false",
         "adaptive.advisoryPartitionSizeInBytes": "100",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
     }
     for key, value in scaled_down.items():
         session.conf.set(f"spark.sql.{key}", value)
-    result = QUERIES[name](session, str(tmp_path))
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    result = main_pass(session, name, str(tmp_path))
     result.collect()
     assert "skew=true" in "".join(plan_of(result))
 
