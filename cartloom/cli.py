@@ -19,7 +19,6 @@ from cartloom.quality.checks import QualityError, enforce_gate
 from cartloom.session import build_session
 from cartloom.sources.landing import append_landing, land_csv_folders
 from cartloom.storage import files
-from cartloom.storage.scratch import new_folder
 from cartloom.storage.tables import write_csv, write_table
 
 log = logging.getLogger("cartloom")
@@ -87,9 +86,8 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     query = registry.QUERIES[options.name]
     if registry.writes_output(options.name):
-        out_dir = options.out or new_folder(spark, options.name)
-        query(spark, options.data, out_dir=out_dir).show(options.rows, truncate=False)
-        log.info("Output is in %s", out_dir)
+        query(spark, options.data, out_dir=options.out).show(options.rows, truncate=False)
+        log.info("Output is in %s", options.out or "scratch space; give --out to keep it")
     else:
         _deliver(query(spark, options.data), options.name, options)
     return 0
