@@ -37,7 +37,8 @@ def test_links_across_cells_and_tiles_are_counted_once(spark, min_cosine, tile_n
     points = [*draws.normal(size=(700, 3)), *(1 + draws.normal(size=(200, 3)) / 50), *[np.array([3.0, 0, 4])] * 100]
     odd = [None, [], [0.0, 0.0, 0.0], [1.0, None, 1.0], [math.nan] * 3, [math.inf, 1.0, 1.0], [1.0, 1.0], [1e200] * 3]
     vectors = [*(point.tolist() for point in points), *odd, *odd]
-    rows = [(int(vec_id), vector, nth % 10 // 9) for nth, (vec_id, vector) in enumerate(zip(draws.permutation(2000), vectors))]
+    ids = draws.permutation(2000).tolist()
+    rows = [(ids[nth], vector, nth % 10 // 9) for nth, vector in enumerate(vectors)]
     rows += [rows[0], (None, [1.0, 1.0, 1.0], 0), (5000, [1.0, 1.0, 1.0], None), (5001, [1.0, 1.0, 1.0], None)]
     found = embeddings.near_duplicates(with_clashes(literal_rows(spark, rows, VECTORS)), min_cosine, 64, tile_numbers)
     assert_same_rows(found, brute_force(rows, min_cosine))

@@ -28,7 +28,8 @@ def edited(text: str, draws: random.Random, edits: int) -> str:
 def tangled_corpus() -> list[str | None]:
     """Families near the threshold, a footer in a third of all texts, a chain, copies and odd texts."""
     draws, footer, long_text = random.Random(1), prose(1000, 60), prose(7, 400).split()
-    texts = [edited(prose(family, 40 + 20 * family), draws, draws.randint(0, 3)) for family in range(9) for _ in range(25)]
+    originals = [prose(family, 40 + 20 * family) for family in range(9)]
+    texts = [edited(original, draws, draws.randint(0, 3)) for original in originals for _ in range(25)]
     texts += [f"{prose(2000 + nth, nth % 20)} {footer}" for nth in range(130)]
     texts += [" ".join(long_text[start : start + 100]) for start in range(0, 300, 10)]
     return [*texts, *ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a  B c\n", "a b", "É b c", "é b c", "a " * 50, "a " * 5]

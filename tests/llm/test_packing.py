@@ -63,7 +63,8 @@ def test_generated_columns_find_the_optimum_that_first_fit_misses():
 
 
 def test_the_query_holds_every_id_once_with_little_padding(spark, sample_dir, sample_texts):
-    expected = {doc_id: [*ids, 0] for doc_id, ids in zip(sample_texts, plain_ids(sample_texts.values(), tokenizer_path()))}
+    encoded = plain_ids(sample_texts.values(), tokenizer_path())
+    expected = {doc_id: [*ids, 0] for doc_id, ids in zip(sample_texts, encoded)}
     pieces, covered = queries.packed_pieces(spark, sample_dir).collect(), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         own = expected[piece.doc_id]
@@ -80,7 +81,8 @@ def test_odd_rows_and_copies_of_an_awkward_length_read_back_from_the_sequences(s
     texts = [*ODD_TEXTS[:-1], prose(1, 2000), *["the" + " the" * 38] * 200]
     docs = with_clashes(documents(spark, texts, [None, *range(1, len(texts) - 1), len(texts) - 2]))
     pieces = packing.pack(docs, encoder, capacity=64, keep=["doc_id", "draw"]).cache()
-    joined = {row.sequence_id: np.frombuffer(row.ids, encoder.dtype) for row in packing.sequences(pieces, encoder, 64).collect()}
+    sequences = packing.sequences(pieces, encoder, 64).collect()
+    joined = {row.sequence_id: np.frombuffer(row.ids, encoder.dtype) for row in sequences}
     read = defaultdict(list)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
         read[piece.doc_id] += joined[piece.sequence_id][piece.offset :][: piece.length].tolist()

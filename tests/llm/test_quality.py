@@ -39,7 +39,8 @@ def test_measures_equal_plain_python(spark, tmp_path, sample_texts):
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, sample_dir):
-    labelled = queries.quality_verdicts(spark, sample_dir).join(queries.read_corpus(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_corpus(spark, sample_dir, "labels")
+    labelled = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     agreeing = [row.kept == bool(row.quality) for row in labelled.collect() if not row.base_failed]
     assert sum(agreeing) >= 0.99 * len(agreeing)
 

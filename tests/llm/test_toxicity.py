@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from cartloom.llm import queries, toxicity, transducers
 from cartloom.llm.transducers import Symbol, Transducer
 from cartloom.storage.tables import literal_rows
@@ -59,7 +57,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
 def test_held_out_documents_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).join(queries.read_corpus(spark, folder, "labels"), "doc_id")
-    both, flagged, toxic = scored.where("held_out").agg(*map(F.sum, [F.expr("predicted * toxic"), "predicted", "toxic"])).first()
+    sums = ["sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"]
+    both, flagged, toxic = scored.where("held_out").selectExpr(*sums).first()
     assert both >= 0.95 * flagged and both >= 0.9 * toxic
 
 
