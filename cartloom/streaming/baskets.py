@@ -32,7 +32,7 @@ class BasketStream(StreamJob):
 
     @abstractmethod
     def increments(self, changes: DataFrame, orders: KeyedTable) -> DataFrame:
-        """What one batch of :meth:`changes` adds, given its orders."""
+        """What one :meth:`condensed` batch of :meth:`changes` adds, given its orders."""
 
     def changes(self, lines: DataFrame) -> DataFrame:
         """The stream of enlarged baskets: the ``earlier`` departments of each, and those ``gained`` in this batch."""
@@ -51,6 +51,10 @@ class BasketStream(StreamJob):
             .select("order_id", "earlier", F.array_except(departments(is_new=True), "earlier").alias("gained"))
         )
 
+    def condensed(self, changes: DataFrame) -> DataFrame:
+        """One batch of changes in the form in which it is stored while its orders are looked up."""
+        return changes.where("size(gained) > 0")
+
     @cached_property
     def totals(self) -> UpsertTable:
         return UpsertTable(self.spark, self.path("totals"), self.DDL, self.KEYS)
@@ -61,7 +65,7 @@ class BasketStream(StreamJob):
 
     @scratch_scope()
     def _update(self, changes: DataFrame, batch: int) -> None:
-        stored = materialize(changes, "basket-changes")
+        stored = materialize(self.condensed(changes), "basket-changes")
         self.totals.add(self.increments(stored, self.model_of(stored).orders), batch)
 
 
@@ -76,15 +80,14 @@ class DepartmentKpis(BasketStream):
         markers = super().changes(lines).selectExpr("order_id", "explode(gained) AS department", "true AS marker")
         return stack([lines.select("order_id", "department", "reordered"), markers], fill_missing=True)
 
+    def condensed(self, changes: DataFrame) -> DataFrame:
+        totals = changes.groupBy("order_id", "department").agg(*line_totals(), F.count("marker").alias("orders"))
+        return totals.withColumn("items", F.col("items") - F.col("orders"))
+
     def increments(self, changes: DataFrame, orders: KeyedTable) -> DataFrame:
         slots = orders.rows.groupBy("order_id", time_slot().alias("time_slot")).agg(F.count("*").alias("copies"))
-        return (
-            changes.groupBy("order_id", "department")
-            .agg(*line_totals(), F.count("marker").alias("orders"))
-            .withColumn("items", F.col("items") - F.col("orders"))
-            .join(slots, "order_id")
-            .withColumns({total: F.col(total) * F.col("copies") for total in LINE_TOTALS})
-        )
+        multiplied = {total: F.col(total) * F.col("copies") for total in LINE_TOTALS}
+        return changes.join(slots, "order_id").withColumns(multiplied)
 
     def result(self) -> DataFrame:
         return self.totals.read().select(*self.KEYS, F.col("items").alias("items_sold"), "orders", reorder_rate_pct())
@@ -101,8 +104,7 @@ class CrossSelling(BasketStream):
             return F.struct(F.sort_array(departments).alias("members"), (sign * F.col("count")).alias("baskets"))
 
         versions = F.array(version(F.concat("earlier", "gained"), 1), version(F.col("earlier"), -1))
-        grown = orders.known(changes.where("size(gained) > 0"))
-        mixes = grown.groupBy("earlier", "gained").count().select(F.inline(versions))
+        mixes = orders.known(changes).groupBy("earlier", "gained").count().select(F.inline(versions))
         return count_pairs(mixes).where("item_a < item_b").toDF(*self.KEYS, "co_orders")
 
     def result(self) -> DataFrame:

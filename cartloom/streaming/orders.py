@@ -45,7 +45,8 @@ class OrderIndex:
             batches.append(self._ledger.next_batch())
             self._ledger.record(present, batches[-1], since=batches[0])
             new = read_files(self._spark, present - taken, ORDERS.table, ORDERS.ddl).where("order_id IS NOT NULL")
-            stored = self._orders.append(new.orderBy("order_id"), batches[-1])
+            # The second key lets an order with countless copies span several tasks.
+            stored = self._orders.append(new.orderBy("order_id", F.monotonically_increasing_id()), batches[-1])
             ends = [F.min("order_id").alias("lowest"), F.max("order_id").alias("highest")]
             self._extents.append(stored.groupBy(F.input_file_name().alias("file")).agg(*ends), batches[-1])
         return batches
