@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 from cartloom.llm import arrays
 
 BATCH_BYTES = 4 << 20
+# A longer word is left to ``tokenizers``, because ``tiktoken`` can run out of stack on it.
+MAX_ORDINARY_BYTES = 256
 # How a byte-level BPE splits text before merging, and the bytes that its vocabulary spells as themselves.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -72,7 +74,8 @@ class Encoder:
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         data, bounds = arrays.flat(words)
         padded, starts = np.append(data, np.uint8(0)), bounds[:-1]
-        ordinary = (np.diff(bounds) > 1) & (padded[starts] == SPACE) & (padded[starts + 1] > SPACE)
+        ordinary = (padded[starts] == SPACE) & (padded[starts + 1] > SPACE)
+        ordinary &= (np.diff(bounds) > 1) & (np.diff(bounds) <= MAX_ORDINARY_BYTES)
         ordinary[np.searchsorted(bounds, np.flatnonzero(self._delicate[data]), "right") - 1] = False
         encoded = [self._encode_joined(words.filter(ordinary)), self._encode_each(words.filter(~ordinary))]
         places = np.where(ordinary, np.cumsum(ordinary), ordinary.sum() + np.cumsum(~ordinary)) - 1

@@ -42,6 +42,7 @@ def sequence_lengths(pieces) -> list[int]:
 def test_ids_equal_those_of_the_tokenizer_library(name):
     draws = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(draws.choices(FRAGMENTS, k=draws.randrange(25))) for _ in range(5000))]
+    texts.append(" a" + "\n" * 1_200_000 + "b")
     ids, bounds = Encoder(tokenizer_path(name)).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts, tokenizer_path(name))
 
