@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartloom.operators.joins import stack
 from cartloom.sources import schemas
@@ -81,15 +80,19 @@ class Staging:
 
 def read_data_set(spark: SparkSession, data_dir: str, table: str, ddl: str, folder: str | None = None) -> DataFrame:
     """One data set's rows of a table that a job wrote, or of the complete batches that a stream has added."""
-    path, columns = table_path(data_dir, table), StructType.fromDDL(ddl).names
-    ddl = ddl if folder is None else f"{ddl}, folder string"
-    is_streamed = bool(files.find(spark, path, "batch=*"))
-    rows = AppendTable(spark, path, ddl).read() if is_streamed else spark.read.schema(ddl).parquet(path)
-    return (single_data_set(rows, path) if folder is None else rows.where(F.col("folder") == folder)).select(*columns)
+    path, ddl = table_path(data_dir, table), ddl if folder is None else f"{ddl}, folder string"
+    rows = spark.read.schema(ddl).parquet(path)
+    if folder is None:
+        rows = single_data_set(rows, path)
+    if "batch" in rows.columns:
+        rows = AppendTable(spark, path, ddl).read()
+    return rows if folder is None else rows.where(F.col("folder") == folder).drop("folder")
 
 
 def single_data_set(table: DataFrame, path: str) -> DataFrame:
     """A table without the ``folder`` that a load partitioned it by. Ids of several folders would clash."""
+    if "folder" not in table.columns:
+        return table
     partitions = files.find(table.sparkSession, path, "{folder=*,batch=*/folder=*}")
     if len(set(map(files.base_name, partitions))) > 1:
         raise ValueError(f"{path} holds several export folders, which must be read one at a time.")

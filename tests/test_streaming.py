@@ -8,11 +8,12 @@ import pytest
 from cartloom.sources.landing import land_csv_folders
 from cartloom.sources.loading import load_tolerant
 from cartloom.sources.schemas import CATALOG_DATASETS, ORDER_DATASETS, ORDERS, PRIOR_LINES, TRAIN_LINES
+from cartloom.sources.staging import Staging
 from cartloom.streaming.baskets import CrossSelling, DepartmentKpis
 from cartloom.streaming.ingest import FactAppender, LandedFileLoader, LandedWarehouse, LateOrderMatcher
 from cartloom.streaming.live import CustomerUpserts, QualityMonitor
 from tests.support import shops
-from tests.support.comparing import assert_same_rows, assert_same_table, defined
+from tests.support.comparing import assert_same_rows, assert_same_table, defined, rows
 
 LINES = (PRIOR_LINES, TRAIN_LINES)
 PARTS = 3
@@ -112,6 +113,10 @@ def test_the_loader_stages_good_records_and_quarantines_the_others(spark, messy_
 
     orders = defined("load_orders", messy_dir, "SELECT * EXCLUDE (file_path, line_no) FROM result")
     assert_same_table(loader.staged(ORDERS).read(), orders)
+    one_folder = [row[1:] for row in rows(orders) if row[0] == "2025-03-09"]
+    assert_same_rows(Staging.read(session, str(tmp_path), "2025-03-09").orders, one_folder)
+    with pytest.raises(ValueError, match="several export folders"):
+        Staging.read(session, str(tmp_path))[ORDERS]
     rejects = defined("load_rejects", messy_dir, "FROM result WHERE starts_with(dataset, 'order')")
     assert_same_table(loader.quarantine.read(), rejects)
 
