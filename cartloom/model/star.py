@@ -179,10 +179,13 @@ class Model:
         catalog = self.products.select(*self.keys("product_id"), *product_columns)
         return self.lines.join(self.lookup(catalog), self.keys("product_id"))
 
-    def fact_of(self, products: DataFrame) -> DataFrame:
-        """The fact of some rows of dim_product, with any columns added to them. No other line is shuffled."""
+    def fact_of(self, products: DataFrame, by_order: bool = False) -> DataFrame:
+        """The fact of some rows of dim_product, with any columns added to them. No other line is shuffled.
+
+        ``by_order`` asks for a join that leaves the lines partitioned by order, for a caller that groups by it.
+        """
         lines = self.lines.join(self.lookup(products), self.keys("product_id"))
-        return lines.join(self.orders.rows, self.keys("order_id"))
+        return lines.join(self.orders.rows.hint("merge") if by_order else self.orders.rows, self.keys("order_id"))
 
     def fact_with(self, *product_columns: Column) -> DataFrame:
         """The fact with more columns, which are computed once per product rather than once per line."""
@@ -315,7 +318,7 @@ class StoredModel(Model):
     def product_sales(self) -> DataFrame:
         return self.fact.groupBy(*self.keys("product_id", *PRODUCT_ATTRIBUTES)).agg(*line_totals())
 
-    def fact_of(self, products: DataFrame) -> DataFrame:
+    def fact_of(self, products: DataFrame, by_order: bool = False) -> DataFrame:
         # The attributes settle which lines belong to a product whose id is listed more than once. Lines
         # are matched by id first, so that only those of the wanted products are compared.
         attributes = F.struct(*PRODUCT_ATTRIBUTES)

@@ -76,4 +76,4 @@ def _numbered_names(model: Model) -> DataFrame:
 
 
 def _numbered_fact(model: Model, numbered: DataFrame) -> DataFrame:
-    return model.fact_of(join_null_safe(model.products, numbered, model.keys(*PRODUCT_NAMES)))
+    return model.fact_of(join_null_safe(model.products, numbered, model.keys(*PRODUCT_NAMES)), by_order=True)
