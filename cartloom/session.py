@@ -29,6 +29,10 @@ STARTUP_SETTINGS = {
     # A job with many reports compiles several hundred stages, and many of them are alike.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code compiles faster without a class loader per session, and no job here adds jars of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
