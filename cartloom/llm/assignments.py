@@ -1,14 +1,19 @@
 """Reading name and value pairs out of source code and configuration, without knowing the language.
 
 Understood are ``name = value`` with ``=``, ``:``, ``:=``, ``=>`` and ``+=``; quoted, subscripted and annotated
-names; concatenations and ``$NAME`` interpolation; XML elements; long command-line options; and the fields of
-connection strings and URLs. No pattern backtracks, so the time is linear in the text.
+names; concatenations and ``$NAME`` interpolation; setter calls and directives such as ``#define``; records with a
+name field and a value field; XML elements; long command-line options; authorization headers; the fields of
+connection strings and URLs; and values of several lines in triple quotes, YAML blocks and PEM armour. No pattern
+backtracks, so the time is linear in the text.
 """
 
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+# A text has no assignment unless this occurs in it.
+ANY_SYNTAX = r"[:=(]|</|--|#define|ENV|[sS]et[eE]nv"
+
 _NAME = r"(?<![\w.-])-{0,2}(?P<name>[^\W\d][\w.-]*+)"
 _TARGET = re.compile(
     _NAME + r"""["'\]]{0,2}(?:[ ]?:[ ]?&?\w++(?=[ ]=))?[ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+"""
@@ -20,12 +25,30 @@ _OPERAND = re.compile(
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.\.?(?=[ ]?["'$]))\s*+|[ \t]*+(?:\\\n[ \t]*+)?(?=["'])""")
 _VARIABLE = re.compile(r"\$\{?(\w++)\}?|\{(\w++)\}")
 _IDENTIFIER = re.compile(r"[^\W\d][\w.]*+")
+# Calls and directives that assign without an operator. Their operands follow as they do in a statement.
+_SETTERS = (
+    re.compile(r"\b(?:set|with)(?P<name>\w++)\(\s*+"),
+    re.compile(r"""\b(?:config|define|get(?:env|Property)?|option|put|set\w*+)\(["'](?P<name>[\w.-]++)["'],\s*+"""),
+    re.compile(r"(?m)^[ \t]*+(?:#define|ENV|[sS]et[eE]nv)[ \t]++(?P<name>\w++)[ \t]++"),
+)
 _FIELDS = (
     re.compile(r"(?<=[;?&\"'])(?P<name>[^\W\d][\w.-]*+)=(?P<value>[^\s;&\"']++)"),
     re.compile(r"<(?P<name>[\w.:-]++)>(?P<value>[^<>\s]++)</"),
     re.compile(r"(?<!\S)--(?P<name>[\w-]++) [\"']?(?P<value>[^\s\"'-][^\s\"']*+)"),
     re.compile(r"://[^\s:/@]*+:(?P<value>[^\s/@]++)@"),
+    re.compile(r"""(?i)(?P<name>authorization)["']?: ?["']?(?:basic|bearer|token) (?P<value>[^\s"']++)"""),
+    re.compile(
+        r"""(?i)\b(?:name|key)["']? ?[:=>] ?["']?(?P<name>[\w.-]++)(?:["']|</\w++>)?,?\s*+"""
+        r"""["'<]?value["']? ?[:=>] ?["']?(?P<value>[^\s"'<]++)"""
+    ),
+)
+_BLOCKS = (
+    re.compile(_NAME + r""" ?= ?[br]?(?P<quote>"{3}|'{3})(?P<lines>(?s:(?!(?P=quote)).)*+)(?P=quote)"""),
+    re.compile(r"(?m)^(?P<indent> *+)(?P<name>[\w.-]++): [|>][+-]?\r?\n(?P<lines>(?:(?P=indent) .*+\n?)++)"),
+    re.compile(r"-----BEGIN (?P<name>[A-Z ]++)-----(?P<lines>[\w+/=\s]*+)"),
 )
+# In a block, a line of one word is part of the value. Other lines are prose, armour or statements of their own.
+_BLOCK_LINE = re.compile(r"(?m)^[ \t]*+(\S++)[ \t\r]*+$")
 
 
 class Operand(NamedTuple):
@@ -43,23 +66,41 @@ class Assignment(NamedTuple):
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The statements in the order of the text, then the fields inside strings, tags, options and URLs."""
+    """The statements in the order of the text, then the setters, the fields and the blocks."""
     at = 0
     while target := _TARGET.search(text, at):
-        name, at = target["name"], target.end()
-        operands = [Operand(at, at, False, name)] if target["operator"] == "+=" else []
-        while operand := _OPERAND.match(text, at):
-            if operand["bare"] and _starts_statement(text, operand):
-                break
-            operands += _operands(text, operand)
-            at = operand.end()
-            if not (joiner := _JOINER.match(text, at)):
-                break
-            at = joiner.end()
-        yield Assignment(name, operands)
+        name, start = target["name"], target.end()
+        operands, at = _expression(text, start)
+        earlier = [Operand(start, start, False, name)] if target["operator"] == "+=" else []
+        yield Assignment(name, earlier + operands)
+    for pattern in _SETTERS:
+        at = 0
+        while setter := pattern.search(text, at):
+            operands, at = _expression(text, setter.end())
+            # With a further argument, this one says what is set rather than to what.
+            if not text.startswith(",", at):
+                yield Assignment(setter["name"], operands)
     for pattern in _FIELDS:
         for field in pattern.finditer(text):
             yield Assignment(field.groupdict().get("name", "password"), list(_interpolated(text, *field.span("value"))))
+    for pattern in _BLOCKS:
+        for block in pattern.finditer(text):
+            lines = _BLOCK_LINE.finditer(text, *block.span("lines"))
+            yield Assignment(block["name"], [part for line in lines for part in _interpolated(text, *line.span(1))])
+
+
+def _expression(text: str, at: int) -> tuple[list[Operand], int]:
+    """The operands of the concatenation that starts at this position, and where it ends."""
+    operands = []
+    while operand := _OPERAND.match(text, at):
+        if operand["bare"] and _starts_statement(text, operand):
+            break
+        operands += _operands(text, operand)
+        at = operand.end()
+        if not (joiner := _JOINER.match(text, at)):
+            break
+        at = joiner.end()
+    return operands, at
 
 
 def _starts_statement(text: str, bare: re.Match) -> bool:

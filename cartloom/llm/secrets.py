@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cartloom.llm.assignments import Assignment, assignments
+from cartloom.llm.assignments import ANY_SYNTAX, Assignment, assignments
 from cartloom.llm.frames import valid_text
 
 # The shapes that are always reported. The last group of each is the secret, which needs the length given beside it.
@@ -48,7 +49,6 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # A text can have no finding unless it has a base shape, or both a sensitive word and some assignment syntax.
 _SHAPE = "AKIA|[0-9a-f]{32}"
 _SENSITIVE_WORD = "(?i)" + "|".join(SENSITIVITY)
-_SYNTAX = "[:=]|</|--"
 _FINDINGS = pa.list_(
     pa.struct(
         {
@@ -121,7 +121,7 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[Finding]:
 
 def sensitivity(name: str) -> float:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    if not words or words[-1] in DESCRIPTIVE_WORDS:
+    if not words or words[-1] in DESCRIPTIVE_WORDS or ("public", "key") in pairwise(words):
         return 0.0
     return max(SENSITIVITY.get(word, 0.0) for word in [*words, *map(str.__add__, words, words[1:])])
 
@@ -168,7 +168,7 @@ def _evaluate(text: str, assignment: Assignment, constants: dict[str, _Constant]
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts, with None for those that a vectorised search proves clean."""
-    shape, word, syntax = (pc.match_substring_regex(texts, pattern) for pattern in (_SHAPE, _SENSITIVE_WORD, _SYNTAX))
+    shape, word, syntax = (pc.match_substring_regex(texts, sign) for sign in (_SHAPE, _SENSITIVE_WORD, ANY_SYNTAX))
     return pc.if_else(pc.or_(shape, pc.and_(word, syntax)), texts, None).to_pylist()
 
 

@@ -52,6 +52,20 @@ def literals(text: str) -> list[str]:
         ('dsn = "Server=db;Pwd=n0t-R3al!pw;" or postgres://app:n0tR3al2@db/x', ["n0t-R3al!pw", "n0tR3al2"]),
         ('password_file = "/run/secrets/db1"; token_count = 123456789; key = "name"', []),
         ('pwd = "changeme123"; pwd = os.environ["DB_PWD1"]; pwd = "${FROM_VAULT}"; if pwd == "n0t-R3al!pw"', []),
+        ('db.setPassword("n0t-R3al!pw"); db.setUser("n0t-R3al!pw")', ["n0t-R3al!pw"]),
+        ('a = "x9!k"; client.withApiKey(a + "Lq2")', ["x9!k", "Lq2"]),
+        ("define('DB_PASSWORD', 'made!up#42'); os.getenv('AUTH', 'k2j4h5g6f7')", ["made!up#42", "k2j4h5g6f7"]),
+        ('set_password("account-7", read()); set_token_count(123456789); check("password", "username")', []),
+        ('#define WIFI_PASS "zebra9!lamp"\nENV DB_PWD m4deUp-77xq', ["zebra9!lamp", "m4deUp-77xq"]),
+        ("- name: DB_PWD\n  value: made!up#42\n- name: DB_HOST\n  value: db7.local", ["made!up#42"]),
+        ('<add key="Pwd" value="made!up#42"/> {"name": "pwd", "value": "zebra9!lamp"}', ["made!up#42", "zebra9!lamp"]),
+        ("<name>db.pwd</name>\n<value>made!up#42</value>", ["made!up#42"]),
+        ('curl -H "Authorization: Bearer m4de.Up-77xq"', ["m4de.Up-77xq"]),
+        ("tls:\n  private_key: |\n    bWFkZSB1cA1\n    Zm9yIHRlc3Q\n  other:\n", ["bWFkZSB1cA1", "Zm9yIHRlc3Q"]),
+        ('SIGNING_KEY = """\nbWFkZSB1cA1\nZm9yIHRlc3Q\n"""', ["bWFkZSB1cA1", "Zm9yIHRlc3Q"]),
+        ("-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA1\n-----END EC PRIVATE KEY-----", ["bWFkZSB1cA1"]),
+        (f"-----BEGIN PUBLIC KEY-----\n{HEX}\n-----END PUBLIC KEY-----\npublic_key = '{HEX}'", []),
+        ("secret: |\n  Ask the team for it.\n", []),
         ("The secret: patience and butter. It's a compass: northwards.", []),
     ],
 )
@@ -59,7 +73,11 @@ def test_literals_are_found_by_the_names_that_they_reach(text, expected):
     assert literals(text) == expected
 
 
-@pytest.mark.parametrize("unit", ["a=", "a:", 'a="', '\\"', "a = a + a\n", "a=b(", "<a>", "://a:", "a=${", "aaaa"])
+@pytest.mark.parametrize(
+    "unit",
+    ["a=", "a:", 'a="', '\\"', "a = a + a\n", "a=b(", "<a>", "://a:", "a=${", "aaaa"]
+    + ["setA(", "setA(b+", "ENV a ", "name: a ", "a='''", " a: |\n", "-----BEGIN A-----", "\n", " "],
+)
 def test_hostile_input_takes_linear_time(unit):
     began = time.process_time()
     secrets.find_secrets('a = "x1"\n' + unit * 20_000 + "\npwd = a")
@@ -88,5 +106,11 @@ def test_redaction_masks_only_the_secrets(spark):
     assert secrets.find_secrets(masked) == []
 
 
+def test_the_quick_search_for_suspects_loses_no_syntax(spark):
+    texts = ['setPwd("made!up#42")', '#define PWD "made!up#42"', "ENV PWD made!up#42", "SetEnv PWD made!up#42"]
+    masked = [text.replace("made!up#42", "[REDACTED]") for text in texts]
+    assert [row.text for row in secrets.redact(documents(spark, texts)).collect()] == masked
+
+
 def test_no_documents_give_no_rows(spark):
     assert secrets.scan(documents(spark, [])).collect() == []
