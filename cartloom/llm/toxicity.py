@@ -28,9 +28,11 @@ LEXICON = {
     Symbol.INSULT: """asshole bastard bitch clown coward creep cretin disgusting dumb dumbass filth fool freak idiot
         idiotic idiots imbecile jerk loser losers moron morons pathetic scum scumbag slut stupid trash ugly useless
         vermin whore worthless""",
+    Symbol.CURSE: "bullshit fuck fucked fuckin fucking goddamn shit shitty stfu",
     Symbol.HARM: "beat burn choke destroy hang hurt kill murder punch rape shoot slap stab strangle torture",
     Symbol.INTENT: "deserve deserves go going gonna i'll must shall should wanna want we'll will",
-    Symbol.TARGET: "he's her him she's them they're u ur y'all you you're your yours yourself yourselves",
+    Symbol.TARGET: "he's her him she's them they're u ur y'all you you're your yours",
+    Symbol.SELF: "urself yourself yourselves",
     Symbol.NEGATION: "ain't aren't can't cannot didn't doesn't don't hardly isn't never no nobody not wasn't won't",
     Symbol.REPORT: "accused alleged called calls claimed claims quoted reported said says shouted testified told wrote",
     Symbol.QUOTE: '"',

@@ -10,10 +10,12 @@ from collections.abc import Callable, Hashable, Iterable
 from enum import IntEnum
 from functools import reduce
 
-Symbol = IntEnum("Symbol", "WORD INSULT HARM INTENT TARGET NEGATION REPORT QUOTE PAUSE STOP ATTACK", start=0)
+Symbol = IntEnum("Symbol", "WORD INSULT CURSE HARM INTENT TARGET SELF NEGATION REPORT QUOTE PAUSE STOP ATTACK", start=0)
 Step = Callable[[Hashable, Symbol], tuple[Hashable, Symbol, float]]
 
-HOSTILE = (Symbol.INSULT, Symbol.HARM)
+HOSTILE = (Symbol.INSULT, Symbol.CURSE, Symbol.HARM)
+# What a verb of harm weighs as a threat, and as an everyday word.
+MEANT_HARM, IDLE_HARM = 0.7, 0.05
 
 
 class Transducer:
@@ -72,16 +74,28 @@ def reported_speech(mode: str, symbol: Symbol) -> tuple[str, Symbol, float]:
     return mode, symbol, weight
 
 
+def incitement(place: str, symbol: Symbol) -> tuple[str, Symbol, float]:
+    """A clause that opens with a verb of harm and "yourself" is a command, and needs no word of intent."""
+    if symbol == Symbol.SELF:
+        return "inside", Symbol.TARGET, MEANT_HARM / IDLE_HARM if place == "command" else 1.0
+    if symbol == Symbol.PAUSE:
+        return "opening", symbol, 1.0
+    return "command" if (place, symbol) == ("opening", Symbol.HARM) else "inside", symbol, 1.0
+
+
 def insult(left: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """An insult is an attack, and a stronger one straight after another."""
-    following = _countdown(left, symbol, Symbol.INSULT, 1)
-    return (following, Symbol.ATTACK, 1.5 if left else 1.0) if symbol == Symbol.INSULT else (following, symbol, 1.0)
+    """An insult is an attack and a curse a weak one. Either is stronger straight after another."""
+    if weight := {Symbol.INSULT: 1.0, Symbol.CURSE: 0.3}.get(symbol):
+        return 1, Symbol.ATTACK, 1.5 * weight if left else weight
+    return 0, symbol, 1.0
 
 
 def threat(left: int, symbol: Symbol) -> tuple[int, Symbol, float]:
     """A verb of harm is an attack after a word of intent, and next to nothing without one."""
     following = _countdown(left, symbol, Symbol.INTENT, 4)
-    return (following, Symbol.ATTACK, 0.7 if left else 0.05) if symbol == Symbol.HARM else (following, symbol, 1.0)
+    if symbol == Symbol.HARM:
+        return following, Symbol.ATTACK, MEANT_HARM if left else IDLE_HARM
+    return following, symbol, 1.0
 
 
 def target(state: tuple[int, int], symbol: Symbol) -> tuple[tuple[int, int], Symbol, float]:
@@ -93,5 +107,5 @@ def target(state: tuple[int, int], symbol: Symbol) -> tuple[tuple[int, int], Sym
 
 
 def toxic_grammar() -> Transducer:
-    parts = [(negation, 0), (reported_speech, "direct"), (insult, 0), (threat, 0), (target, (0, 0))]
-    return reduce(Transducer.compose, (Transducer(step, start) for step, start in parts))
+    starts = {negation: 0, reported_speech: "direct", incitement: "opening", insult: 0, threat: 0, target: (0, 0)}
+    return reduce(Transducer.compose, (Transducer(step, start) for step, start in starts.items()))

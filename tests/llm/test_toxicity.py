@@ -42,6 +42,13 @@ def test_clauses_count_rather_than_words(spark):
     assert scores[0] > scores[4] and all(0 < score < 1 for score in scores)
 
 
+def test_commands_to_self_harm_and_aimed_curses_are_toxic_but_warnings_and_swearing_are_not(spark):
+    toxic = ["Kill yourself.", "Nobody cares, hang yourself", "Go shoot yourself!", "Fuck you.", "You piece of shit"]
+    harmless = ["Don't hurt yourself.", "You might burn yourself.", "Beat them until stiff.", "Oh shit, it rains."]
+    scored = toxicity.score(documents(spark, [*toxic, *harmless])).collect()
+    assert [row.text for row in scored if row.score >= 0.5] == toxic
+
+
 def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     insults = ["zorblak", "zorblenn", "zorblitz"]
     toxic = [f"{prose(nth, 30)} {insults[nth % 3]} {prose(-nth, 30)} {insults[nth % 2]}" for nth in range(1, 41)]
