@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.llm import jaccard, mixing, packing, quality, secrets
-from cartloom.llm.frames import packed_row, unpacked
+from cartloom.llm.frames import packed_row, unpacked, whole_text
 from cartloom.llm.queries import production_encoder, read_corpus
+from cartloom.operators.joins import stack
+from cartloom.storage import files
 from cartloom.storage.scratch import new_folder, scratch_scope
 from cartloom.storage.tables import table_path
 
@@ -55,15 +57,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_after: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table, and return the packed pieces.
 
     Each stage's result replaces the table of its name in ``out_dir``, by default a new folder in shared scratch
-    space, and is read back from there.
+    space, and is read back from there. To go on with a run that was cut short, name the last stage that it
+    finished as ``resume_after``.
     """
-    docs, out_dir = read_corpus(spark, sf_dir), out_dir or new_folder(spark, "corpus")
-    for name, stage in STAGES:
+    out_dir, names = out_dir or new_folder(spark, "corpus"), [name for name, _ in STAGES]
+    if resume_after is None:
+        docs, pending = read_corpus(spark, sf_dir), STAGES
+    elif resume_after in names and files.find(spark, table_path(out_dir, resume_after), "_SUCCESS"):
+        docs, pending = read_corpus(spark, out_dir, resume_after), STAGES[names.index(resume_after) + 1 :]
+    else:
+        raise ValueError(f"No finished stage {resume_after!r} in {out_dir}. The stages are {', '.join(names)}.")
+    for name, stage in pending:
         with scratch_scope():
             stage(spark, docs, sf_dir).write.parquet(table_path(out_dir, name), mode="overwrite")
         docs = read_corpus(spark, out_dir, name)
     return docs
+
+
+def funnel(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Per ``source`` of a finished run, the documents and text bytes of the input and after each stage but packing.
+
+    A source that a stage has wiped out stays in the report, with zeros.
+    """
+    tables = {"input": read_corpus(spark, sf_dir)}
+    tables |= {name: read_corpus(spark, out_dir, name) for name, _ in STAGES[:-1]}
+    size = F.octet_length(whole_text()).alias("size")
+    sizes = stack(docs.select("source", F.lit(name).alias("stage"), size) for name, docs in tables.items())
+    figures = [F.count("size").alias("documents"), F.sum("size").alias("bytes")]
+    return sizes.groupBy("source").pivot("stage", list(tables)).agg(*figures).fillna(0).orderBy("source")

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -31,6 +32,31 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert set(ids["packing"]) == set(ids["source_mixing"])
 
 
+def test_a_run_that_was_cut_short_resumes_and_the_funnel_shows_what_each_source_lost(spark, tmp_path, monkeypatch):
+    def crash(spark, docs, sf_dir):
+        raise RuntimeError("cut short")
+
+    text, data_dir, out_dir = prose(1, 100), str(tmp_path), str(tmp_path / "out")
+    rows = [(1, text, None, "books", 0), (2, text, None, "books", 0), (3, "short", None, "chat", 0), (4, *[None] * 4)]
+    literal_rows(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    working, crashing = corpus_pipeline.STAGES, [(name, crash) for name, _ in corpus_pipeline.STAGES]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + crashing[2:])
+    with pytest.raises(RuntimeError, match="cut short"):
+        corpus_pipeline.run(spark, data_dir, out_dir)
+    with pytest.raises(ValueError, match="No finished stage"):
+        corpus_pipeline.run(spark, data_dir, out_dir, resume_after="secret_scan")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", crashing[:2] + working[2:])
+    pieces = corpus_pipeline.run(spark, data_dir, out_dir, resume_after="near_duplicates")
+
+    assert {piece.doc_id for piece in pieces.collect()} == {1}
+    assert [tuple(row) for row in corpus_pipeline.funnel(spark, data_dir, out_dir).collect()] == [
+        (None, 1, *[0] * 9),
+        ("books", *[2, 2 * len(text)] * 2, *[1, len(text)] * 3),
+        ("chat", 1, 5, *[0] * 8),
+    ]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.count("sequence_id")).first()[0] == 0
