@@ -4,10 +4,15 @@ On unit vectors, a cosine threshold is a Euclidean radius. Every vector is at ho
 pivot. The way from a vector to a partner in another cell crosses the border between their two pivots, so by the
 triangle inequality their distances to that border add up to the radius at most. One of the two is therefore
 within half the radius of it, and is replicated to the other side. After that, every cell joins on its own.
+
+The vectors of one label and length form a *space*. Each space has pivots of its own, since a label often stands
+for a narrow region, which pivots from other labels would not divide.
 """
 
 import math
+from collections.abc import Mapping
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +23,14 @@ from pyspark.sql import functions as F
 from cartloom.llm import arrays
 from cartloom.llm.frames import fingerprint
 from cartloom.llm.linking import MAX_CELLS, link_groups, with_classes
-from cartloom.operators.sizes import broadcast_if_small
 from cartloom.storage.scratch import materialize
+from cartloom.storage.tables import literal_rows
 
 # Rounding errors must never keep a vector from a cell that it belongs in.
 SLACK = 1e-7
+# Pivots travel with every task, so only the largest spaces get any, and they share this many numbers (32 MB).
+MAX_DIVIDED_SPACES = 4096
+MAX_PIVOT_NUMBERS = 1 << 22
 
 
 def near_duplicates(
@@ -35,7 +43,7 @@ def near_duplicates(
     label or vector is null, or its vector is zero or has a null or non-finite component. A repeated row is a
     copy like any other, and comes back twice. Other columns are ignored.
 
-    ``max_pivots``, and the ``tile_numbers`` of a cell that one task holds, do not change the result.
+    ``max_pivots`` per label, and the ``tile_numbers`` of a cell that one task holds, do not change the result.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda part: F.abs(part) < math.inf)
@@ -49,12 +57,8 @@ def near_duplicates(
     merged = rows.where("key IS NOT NULL").groupBy("key", "space", "vector")
     items = materialize(merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
 
-    # More cells mean fewer comparisons but more replicas; a multiple of the square root balances the two.
-    n_cells = F.least(F.ceil(F.sqrt(F.count("*")) / 4), F.lit(max_pivots))
-    spaces = materialize(items.groupBy("space").agg(n_cells.alias("n_cells")), "spaces")
-    pivots = _choose_pivots(items, spaces.agg(F.max("n_cells")).first()[0] or 1)
-    cells = _cells(pivots, radius=math.sqrt(max(2 - 2 * min_cosine, 0)))
-    placed = items.join(broadcast_if_small(spaces, spaces), "space").withColumn("cells", cells)
+    radius = math.sqrt(max(2 - 2 * min_cosine, 0))
+    placed = items.withColumn("cells", _cells(choose_pivots(items, max_pivots, radius), radius))
     placed = materialize(placed.select("space", "id", "copies", "vector", "cells.*"), "cells")
 
     members = placed.withColumn("group", F.xxhash64("space", "home"))
@@ -85,6 +89,33 @@ class Cell:
         return member[reported], probe[reported]
 
 
+def choose_pivots(items: DataFrame, max_pivots: int, radius: float) -> dict[int, np.ndarray]:
+    """The pivots of each ``space``, picked from about twice as many of its vectors, drawn by hash.
+
+    A space that gets none is a single cell, which is joined tile by tile like any other large cell.
+    """
+    sizes = items.groupBy("space", F.size("vector").alias("length")).agg(F.count("*").alias("vectors"))
+    largest = sizes.orderBy(F.desc("vectors"), "space").limit(MAX_DIVIDED_SPACES).collect()
+    # More cells mean fewer comparisons but more replicas; a multiple of the square root balances the two.
+    wanted = {space: min(math.ceil(math.sqrt(vectors) / 4), max_pivots) for space, _, vectors in largest}
+    numbers = max(sum(wanted[space] * length for space, length, _ in largest), MAX_PIVOT_NUMBERS)
+    granted = {space: count * MAX_PIVOT_NUMBERS // numbers for space, count in wanted.items()}
+    rates = [(space, 2 * granted[space] / vectors) for space, _, vectors in largest if granted[space] > 1]
+    drawn = (
+        items.join(F.broadcast(literal_rows(items.sparkSession, rates, "space bigint, rate double")), "space")
+        .withColumn("draw", F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 53)) / (1 << 53))
+        .where("draw < rate")
+        .select("space", "draw", "vector")
+        .toArrow()
+        .sort_by([("space", "ascending"), ("draw", "ascending")])
+    )
+    spaces, vectors = drawn["space"].to_pylist(), drawn["vector"].combine_chunks()
+    return {
+        spaces[first]: _pivots_among(_unit_vectors(vectors[first:end]), granted[spaces[first]], radius)
+        for first, end in pairwise(arrays.runs(np.array(spaces)))
+    }
+
+
 def cells_within_reach(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest pivot, and per pivot whether the point lies within half the radius of their border."""
     lengths = (pivots**2).sum(axis=1)
@@ -94,6 +125,20 @@ def cells_within_reach(points: np.ndarray, pivots: np.ndarray, radius: float) ->
     return home, squared - squared.min(axis=1, keepdims=True) <= radius * between + SLACK
 
 
+def _pivots_among(points: np.ndarray, count: int, radius: float) -> np.ndarray:
+    """The first ``count`` points that lie more than ``radius`` apart; closer pivots would only replicate vectors.
+
+    They are then moved to equal distances from the centre, or the most central one would take most vectors.
+    """
+    picked, free = [], np.ones(len(points), bool)
+    while len(picked) < count and free.any():
+        picked.append(free.argmax())
+        free &= points @ points[picked[-1]] < 1 - radius**2 / 2 - SLACK
+    centre = points.mean(axis=0)
+    distances = np.linalg.norm(points[picked] - centre, axis=1, keepdims=True)
+    return centre + (points[picked] - centre) * distances.mean() / np.maximum(distances, SLACK)
+
+
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     points = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
@@ -101,40 +146,22 @@ def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _resized(points: np.ndarray, length: int) -> np.ndarray:
-    return np.pad(points[:, :length], ((0, 0), (0, max(length - points.shape[1], 0))))
-
-
-def _choose_pivots(items: DataFrame, count: int) -> np.ndarray:
-    """Pick from twice as many drawn vectors, always the farthest from those picked, so any prefix is well spread."""
-    drawn = items.orderBy("key").limit(2 * count).select("vector").toArrow()["vector"].combine_chunks()
-    if not len(drawn):
-        return np.zeros((1, 1))
-    length = pc.max(drawn.value_lengths()).as_py()
-    points = np.vstack([_resized(_unit_vectors(drawn[nth : nth + 1]), length) for nth in range(len(drawn))])
-    picked, closeness = [], np.full(len(points), -np.inf)
-    for _ in range(count):
-        picked.append(closeness.argmin())
-        closeness = np.maximum(closeness, points @ points[picked[-1]])
-    return points[picked]
-
-
-def _cells(pivots: np.ndarray, radius: float) -> Column:
-    """Among the first ``n_cells`` pivots, a vector's ``home`` and all cells that it ``visits``, home included."""
+def _cells(pivots: Mapping[int, np.ndarray], radius: float) -> Column:
+    """A vector's ``home`` and all cells that it ``visits``, home included. A space without pivots is cell 0."""
 
     @F.arrow_udf("home bigint, visits array<bigint>")
-    def cells(vectors: pa.Array, n_cells: pa.Array) -> pa.Array:
-        shapes = np.stack([vectors.value_lengths().to_numpy(), n_cells.to_numpy()], axis=1)
-        homes, visits = np.zeros(len(vectors), np.int64), []
-        for length, count in np.unique(shapes, axis=0):
-            alike = np.flatnonzero((shapes == (length, count)).all(axis=1))
-            for rows in np.array_split(alike, math.ceil(len(alike) * count / MAX_CELLS)):
-                points = _unit_vectors(vectors.take(rows))
-                homes[rows], reached = cells_within_reach(points, _resized(pivots[:count], length), radius)
+    def cells(vectors: pa.Array, spaces: pa.Array) -> pa.Array:
+        spaces = spaces.to_numpy()
+        divided = np.isin(spaces, np.array(list(pivots), np.int64))
+        homes, visits = np.zeros(len(vectors), np.int64), [np.flatnonzero(~divided) << 32]
+        for space in np.unique(spaces[divided]).tolist():
+            alike = np.flatnonzero(spaces == space)
+            for rows in np.array_split(alike, math.ceil(len(alike) * len(pivots[space]) / MAX_CELLS)):
+                homes[rows], reached = cells_within_reach(_unit_vectors(vectors.take(rows)), pivots[space], radius)
                 point, cell = np.nonzero(reached)
                 visits.append(rows[point] << 32 | cell)
         visits = np.sort(np.concatenate(visits))
         lists = pa.ListArray.from_arrays(arrays.runs(visits >> 32), visits & 0xFFFFFFFF)
         return pa.record_batch({"home": homes, "visits": lists}).to_struct_array()
 
-    return cells("vector", "n_cells")
+    return cells("vector", "space")

@@ -52,5 +52,28 @@ def test_most_vectors_of_clustered_data_stay_in_one_cell():
     assert reached[np.arange(1000), home].all() and reached.sum() < 1050
 
 
+def test_each_label_is_divided_by_pivots_from_its_own_region(spark):
+    draws = np.random.default_rng(2)
+    spreads = {0: 0.1, 1: 0.1, 2: 0.1, 3: 0.001}
+    regions = {label: np.eye(32)[label] + spread * draws.normal(size=(1600, 32)) for label, spread in spreads.items()}
+    rows = [(label, nth, point) for label, points in regions.items() for nth, point in enumerate(points.tolist())]
+    items = literal_rows(spark, [*rows, (4, 0, [1.0])], "space bigint, id bigint, vector array<double>")
+    pivots = embeddings.choose_pivots(items, max_pivots=64, radius=0.2)
+    assert sorted(pivots) == [0, 1, 2, 3] and len(pivots[3]) == 1
+    for label in range(3):
+        points = regions[label] / np.linalg.norm(regions[label], axis=1, keepdims=True)
+        home, _ = embeddings.cells_within_reach(points, pivots[label], radius=0.2)
+        assert (pivots[label].argmax(axis=1) == label).all() and np.bincount(home).max() < len(points) / 3
+
+
+def test_labels_that_get_few_pivots_or_none_are_joined_exactly(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "MAX_DIVIDED_SPACES", 2)
+    monkeypatch.setattr(embeddings, "MAX_PIVOT_NUMBERS", 18)
+    points = np.random.default_rng(3).normal(size=(800, 3)).tolist()
+    rows = [(nth, point, nth % 4) for nth, point in enumerate(points)]
+    found = embeddings.near_duplicates(literal_rows(spark, rows, VECTORS), tile_numbers=150)
+    assert_same_rows(found, brute_force(rows))
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embeddings.near_duplicates(literal_rows(spark, [], VECTORS)).collect() == []
