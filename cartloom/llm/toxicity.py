@@ -5,6 +5,7 @@ curve turns the sum and the density of their scores into a probability. The buil
 documents add insults and insult stems in any language, and fit the curve.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -93,16 +94,19 @@ def fit(docs: DataFrame, labels: DataFrame, docs_per_class: int = 5000) -> Toxic
     texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     distinct = texts.groupBy("toxic", _lowest_shingle().alias("family")).agg(F.min("text").alias("text"))
     sample = materialize(distinct.drop("family"), "toxic-sample")
+    toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if toxic_share in (None, 0, 1):
+        return ToxicityModel()
 
     candidates = _candidates(sample)
     ballots = sample.where("toxic").mapInArrow(partial(_vote, terms=list(candidates)), "term string")
-    elected = ballots.groupBy("term").count().where("count > 1").collect()
+    # Fewer documents than this could all be toxic by chance, however many words with one stem each of them has.
+    quorum = max(MIN_LOG_LIKELIHOOD / -math.log(toxic_share), 2)
+    elected = ballots.groupBy("term").count().where(F.col("count") >= quorum).collect()
     model = ToxicityModel({term: candidates[term] for term, _ in sorted(elected)})
 
     points = sample.select("toxic", _evidence(model).alias("found")).select("toxic", "found.sum", "found.density")
-    points = np.array(sorted(points.collect()), float).reshape(-1, 3)
-    if len(set(points[:, 0])) < 2:
-        return ToxicityModel()
+    points = np.array(sorted(points.collect()), float)
     prior = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     return replace(model, curve=_fit_curve(points[:, 1:], points[:, 0], prior, np.array(model.curve)))
 
