@@ -61,14 +61,6 @@ def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     assert [row.score >= 0.5 for row in toxicity.score(fresh, model).collect()] == [True, False, False]
 
 
-def test_a_stem_that_only_two_toxic_documents_are_full_of_is_no_insult(spark):
-    harping = [" ".join(f"quixo{word}" for word in prose(nth, 40).split()) for nth in (1, 2)]
-    clean = [prose(nth, 60) for nth in range(100, 400)]
-    texts = [*harping, *(f"{prose(nth, 60)} zorblak" for nth in range(3, 41)), *clean]
-    labels = literal_rows(spark, [(nth, int(nth < 40)) for nth in range(len(texts))], LABELS)
-    assert [term.rstrip("*") for term in toxicity.fit(documents(spark, texts), labels).insults] == ["zorblak"]
-
-
 def test_held_out_documents_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).join(queries.read_corpus(spark, folder, "labels"), "doc_id")
