@@ -55,11 +55,12 @@ def near_duplicates(
         vector.alias("vector"),
     )
     merged = rows.where("key IS NOT NULL").groupBy("key", "space", "vector")
-    items = materialize(merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+    items = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("rank", F.col("key.high"))
+    items = materialize(items, "vectors")
 
     radius = math.sqrt(max(2 - 2 * min_cosine, 0))
     placed = items.withColumn("cells", _cells(choose_pivots(items, max_pivots, radius), radius))
-    placed = materialize(placed.select("space", "id", "copies", "vector", "cells.*"), "cells")
+    placed = materialize(placed.select("space", "id", "rank", "copies", "vector", "cells.*"), "cells")
 
     members = placed.withColumn("group", F.xxhash64("space", "home"))
     probes = placed.withColumn("group", F.explode("visits")).withColumn("group", F.xxhash64("space", "group"))
@@ -75,7 +76,7 @@ class Cell:
         self.width = len(members)
         self._min_cosine = min_cosine
         self._vectors = _unit_vectors(members["vector"])
-        self._ids = members["id"].to_numpy()
+        self._ranks = members["rank"].to_numpy()
         self._cell = members["home"][0].as_py()
         visitor = pc.list_parent_indices(members["visits"]).to_numpy()
         self._visits = visitor << 32 | members["visits"].flatten().to_numpy()
@@ -85,7 +86,7 @@ class Cell:
         home = probes["home"].to_numpy()[probe]
         # Two vectors that visit each other's cell meet twice. The cell with the lower number reports them.
         met_before = (home < self._cell) & np.isin(member << 32 | home, self._visits)
-        reported = np.where(home == self._cell, probes["id"].to_numpy()[probe] > self._ids[member], ~met_before)
+        reported = np.where(home == self._cell, probes["rank"].to_numpy()[probe] > self._ranks[member], ~met_before)
         return member[reported], probe[reported]
 
 

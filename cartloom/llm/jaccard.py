@@ -51,9 +51,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, tile_tok
     sets = materialize_from_texts(sets, "token-sets")
 
     merged = sets.where("key IS NOT NULL").groupBy("key", "n_shingles", "tokens")
-    items = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    items = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("rank", F.col("key.high"))
     items = materialize(items.select("*", _routing(percent).alias("route")).select(*items.columns, "route.*"), "sets")
-    payload = ["group", "id", "copies", "n_shingles", "tokens"]
+    payload = ["group", "id", "rank", "copies", "n_shingles", "tokens"]
     members = items.withColumnRenamed("family", "group").select(*payload)
     probes = items.join(materialize(_families_to_probe(items, percent), "probes"), "key").select(*payload)
     load = F.octet_length("tokens") / TOKEN.itemsize
@@ -88,7 +88,7 @@ class _Node:
 
 
 class PrefixTree:
-    """A path-compressed trie of weighted sets. A probe finds the members that precede it by size, then id."""
+    """A path-compressed trie of weighted sets. A probe finds the members that precede it by size, then rank."""
 
     def __init__(self, members: pa.RecordBatch, percent: int):
         tokens, bounds = arrays.flat(members["tokens"], _TOKEN_BYTES)
@@ -96,7 +96,7 @@ class PrefixTree:
         self._weights = self._alphabet.view(TOKEN)["weight"].astype(np.int32)
         paths = np.split(numbers, bounds[1:-1])
         self._order = sorted(range(len(paths)), key=lambda member: paths[member].astype(">u4").tobytes())
-        self._sizes, self._ids = (members[name].to_numpy()[self._order] for name in ("n_shingles", "id"))
+        self._sizes, self._ranks = (members[name].to_numpy()[self._order] for name in ("n_shingles", "rank"))
         self._percent = percent
         self._root = self._grow([paths[member] for member in self._order])
         self.width = max(len(self._alphabet), len(members))
@@ -109,7 +109,7 @@ class PrefixTree:
         return np.repeat(np.array(members, np.int64), list(map(len, found[1:]))), np.concatenate(found)
 
     def _walk(self, probes: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        sizes, ids = probes["n_shingles"].to_numpy(), probes["id"].to_numpy()
+        sizes, ranks = probes["n_shingles"].to_numpy(), probes["rank"].to_numpy()
         gains = self._gains(probes)
         rests = np.cumsum(gains[::-1], axis=0, dtype=np.int32)[::-1]
         stack = [(self._root, np.arange(len(probes)), np.zeros(len(probes), np.int64))]
@@ -123,7 +123,7 @@ class PrefixTree:
                 continue
             stack += [(child, live, overlap) for child in node.children]
             if not node.children:
-                later = (sizes[live] > node.smallest_set) | (ids[live] > self._ids[node.first])
+                later = (sizes[live] > node.smallest_set) | (ranks[live] > self._ranks[node.first])
                 yield self._order[node.first], live[later]
 
     def _gains(self, probes: pa.RecordBatch) -> np.ndarray:
@@ -190,14 +190,14 @@ def _routing(percent: int) -> Column:
 
 def _families_to_probe(items: DataFrame, percent: int) -> DataFrame:
     """Each set's ``key`` with each ``group`` that indexes one of its leading tokens for a set of fitting size."""
-    indexed = items.selectExpr("family AS group", "n_shingles", "id", "explode(slice(leading, 1, n_indexed)) AS token")
-    index = indexed.groupBy("token", "group").agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), F.min("id").alias("lowest")
+    indexed = items.withColumn("token", F.explode(F.slice("leading", 1, F.col("n_indexed").cast("int"))))
+    index = indexed.groupBy("token", F.col("family").alias("group")).agg(
+        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), F.min("rank").alias("lowest")
     )
     return (
-        items.select("key", "id", "n_shingles", F.explode("leading").alias("token"))
+        items.select("key", "rank", "n_shingles", F.explode("leading").alias("token"))
         .join(index, "token")
-        .where("smallest < n_shingles OR smallest = n_shingles AND lowest < id")
+        .where("smallest < n_shingles OR smallest = n_shingles AND lowest < rank")
         .where(100 * F.col("largest") >= percent * F.col("n_shingles"))
         .select("key", "group")
         .distinct()

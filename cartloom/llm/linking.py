@@ -1,8 +1,9 @@
 """What the similarity joins share: comparing inside groups of any size, and turning links into classes.
 
-Equal rows are first merged into one *item* with a ``key``, the smallest ``id`` and its number of ``copies``.
-An item is a member of one group and may probe several. Pairs never leave the task that finds them: it reports
-each item's number of links and one edge that keeps it connected.
+Equal rows are first merged into one *item* with a ``key``, the smallest ``id`` and its number of ``copies``. Ids
+may repeat, so items are ordered and dealt out by ``rank``, one half of the key. An item is a member of one group
+and may probe several. Pairs never leave the task that finds them: it reports each item's number of links and one
+edge that keeps it connected.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -37,38 +38,42 @@ class Index(Protocol):
 def link_groups(
     members: DataFrame, probes: DataFrame, load: Column, tile_load: int, index: Callable[[pa.RecordBatch], Index]
 ) -> DataFrame:
-    """Compare the probes of each ``group`` with its members. Returns stored rows of ``id``, ``root``, ``links``.
+    """Compare the probes of each ``group`` with its members. Stores rows of ``id``, ``rank``, ``root``, ``links``.
 
     A large group becomes a grid of tiles: its members are dealt into bands with about ``tile_load`` of ``load``
     each, its probes into wider bands, and every two meet once. No task thus has more than a bounded share of a
-    group. It holds the members of one tile while the probes stream past.
+    group. It holds the members of one tile while the probes stream past. A grid that lacks a side has no tiles.
     """
     rows = members.withColumn("probing", F.lit(False)).unionByName(probes.withColumn("probing", F.lit(True)))
     sides = {"member_band": (~F.col("probing"), tile_load), "probe_band": (F.col("probing"), PROBE_FACTOR * tile_load)}
     bands = [F.ceil(F.sum(F.when(own, load)) / limit).alias(name) for name, (own, limit) in sides.items()]
-    large = materialize(rows.groupBy("group").agg(*bands).where("member_band * probe_band > 1"), "large-groups")
-    rows = rows.join(broadcast_if_small(large, large), "group", "left")
+    grids = rows.groupBy("group").agg(*bands).fillna(0, list(sides))
+    large = materialize(grids.where("member_band > 1 OR probe_band > 1"), "large-groups")
+    rows = rows.join(broadcast_if_small(large, large), "group", "left").where("NOT member_band * probe_band <=> 0")
     for name, (own, _) in sides.items():
         count = F.coalesce(name, F.lit(1))
-        one, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), count - 1)
+        one, every = F.array(F.pmod(F.xxhash64("rank"), count)), F.sequence(F.lit(0), count - 1)
         rows = rows.withColumn(name, F.explode(F.when(own, one).otherwise(every)))
     findings = (
         rows.withColumn("tile", F.xxhash64("group", *sides))
         .drop("group", *sides)
         .repartition(shuffle_partitions(rows.sparkSession), "tile")
         .sortWithinPartitions("tile", "probing")
-        .mapInArrow(partial(_link_tiles, make_index=index), "id bigint, root bigint, links bigint")
+        .mapInArrow(partial(_link_tiles, make_index=index), "id bigint, rank bigint, root bigint, links bigint")
     )
     return materialize(findings, "links")
 
 
 def with_classes(rows: DataFrame, items: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to rows with an ``id`` and their item's ``key``, or null for no item."""
+    """Add ``n_links`` and ``component_id`` to rows with an ``id`` and their item's ``key``, or null for no item.
+
+    Links are counted per item, whereas components are made of ids, so items that share an id share its component.
+    """
     edges = findings.where("id != root").selectExpr("id AS item_a", "root AS item_b")
     components = connected_components(edges).selectExpr("node AS id", "component")
-    degrees = findings.groupBy("id").agg(F.sum("links").alias("links"))
+    degrees = findings.groupBy("rank").agg(F.sum("links").alias("links"))
     classes = (
-        items.join(degrees, "id", "left")
+        items.join(degrees, "rank", "left")
         .join(components, "id", "left")
         .selectExpr("key", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, id) AS component_id")
     )
@@ -100,10 +105,12 @@ def _link_tiles(
 
 
 def _summarise(members: pa.RecordBatch, probes: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    ids, copies = (np.concatenate([members[name].to_numpy(), probes[name].to_numpy()]) for name in ("id", "copies"))
+    ids, ranks, copies = (
+        np.concatenate([members[name].to_numpy(), probes[name].to_numpy()]) for name in ("id", "rank", "copies")
+    )
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
     linked = np.flatnonzero(links)
     roots = lowest_reachable(len(ids), left, right)
-    return pa.record_batch({"id": ids[linked], "root": ids[roots[linked]], "links": links[linked]})
+    return pa.record_batch({"id": ids, "rank": ranks, "root": ids[roots], "links": links}).take(linked)

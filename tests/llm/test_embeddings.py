@@ -75,5 +75,10 @@ def test_labels_that_get_few_pivots_or_none_are_joined_exactly(spark, monkeypatc
     assert_same_rows(found, brute_force(rows))
 
 
+def test_different_vectors_under_one_id_link_with_each_other(spark):
+    rows = [(7, [1.0, 0.0], 0), (7, [1.0, 0.01], 0), (9, [1.0, 0.02], 0)]
+    assert_same_rows(embeddings.near_duplicates(literal_rows(spark, rows, VECTORS)), brute_force(rows))
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embeddings.near_duplicates(literal_rows(spark, [], VECTORS)).collect() == []

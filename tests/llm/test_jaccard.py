@@ -60,5 +60,10 @@ def test_dropping_keeps_one_row_per_class_and_links_exactly_at_the_threshold(spa
     assert_same_rows(kept.select("doc_id", "id"), [(doc_id, "own id") for doc_id in (1, 3, 4, 5, 6, 7, None)])
 
 
+def test_different_texts_under_one_id_link_with_each_other(spark):
+    ids, texts = [7, 7, 7, 9], [f"{prose(1, 60)} ending{nth} and so on" for nth in (0, 1, 2, 2)]
+    assert_same_rows(jaccard.near_duplicates(documents(spark, texts, ids)), brute_force(ids, texts))
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard.near_duplicates(documents(spark, [])).collect() == []
