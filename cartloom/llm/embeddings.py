@@ -6,11 +6,13 @@ triangle inequality their distances to that border add up to the radius at most.
 within half the radius of it, and is replicated to the other side. After that, every cell joins on its own.
 
 The vectors of one label and length form a *space*. Each space has pivots of its own, since a label often stands
-for a narrow region, which pivots from other labels would not divide.
+for a narrow region, which pivots from other labels would not divide. Near copies that no pivot can keep apart
+become the core of their cell (see ``cores``), which only the vectors outside it visit.
 """
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -21,8 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm import arrays
+from cartloom.llm.cores import core_of, find_cores
 from cartloom.llm.frames import fingerprint
 from cartloom.llm.linking import MAX_CELLS, link_groups, with_classes
+from cartloom.operators.sizes import broadcast_if_small
 from cartloom.storage.scratch import materialize
 from cartloom.storage.tables import literal_rows
 
@@ -41,7 +45,8 @@ def near_duplicates(
     Two rows link if they have the same ``label`` and the cosine of their ``embedding``, in double precision,
     is ``min_cosine`` or more. Vectors of different lengths do not link. A row links with nothing if its id,
     label or vector is null, or its vector is zero or has a null or non-finite component. A repeated row is a
-    copy like any other, and comes back twice. Other columns are ignored.
+    copy like any other, and comes back twice. Links lead from id to id, so different vectors under one id join
+    their components. Other columns are ignored.
 
     ``max_pivots`` per label, and the ``tile_numbers`` of a cell that one task holds, do not change the result.
     """
@@ -62,13 +67,38 @@ def near_duplicates(
     placed = items.withColumn("cells", _cells(choose_pivots(items, max_pivots, radius), radius))
     placed = materialize(placed.select("space", "id", "rank", "copies", "vector", "cells.*"), "cells")
 
-    members = placed.withColumn("group", F.xxhash64("space", "home"))
-    probes = placed.withColumn("group", F.explode("visits")).withColumn("group", F.xxhash64("space", "group"))
-    findings = link_groups(members, probes, F.size("vector"), tile_numbers, partial(Cell, min_cosine=min_cosine))
-    classes = with_classes(rows.select("id", "key"), items, findings)
+    load, cell = F.size("vector"), F.col("cell")
+    placed = placed.withColumn("cell", F.xxhash64("space", "home"))
+    placed, cores, in_cores = find_cores(placed, cell, cell, load, Cone(min_cosine))
+
+    members = placed.withColumn("group", F.coalesce("core", cell))
+    visits = placed.withColumn("group", F.explode("visits")).withColumn("group", F.xxhash64("space", "group"))
+    to_cores = visits.withColumn("group", core_of(F.col("group"))).where("NOT group <=> core")
+    to_cores = to_cores.join(broadcast_if_small(cores.selectExpr("core AS group"), cores), "group", "left_semi")
+    sides = (side.drop("space", "cell", "core") for side in (members, visits.unionByName(to_cores)))
+    findings = link_groups(*sides, load, tile_numbers, partial(Cell, min_cosine=min_cosine))
+    classes = with_classes(rows.select("id", "key"), items, findings.union(in_cores))
     return classes.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
 
 
+@dataclass(frozen=True)
+class Cone:
+    """The vectors within half the linking angle of a centre. By the triangle inequality, any two of them link."""
+
+    min_cosine: float
+    columns = ("vector",)
+
+    def fit(self, sample: pa.RecordBatch) -> tuple[bytes, list[int]]:
+        points = _unit_vectors(sample["vector"])
+        linked = points @ points.T >= self.min_cosine
+        centre = points[linked[linked.sum(axis=1).argmax()]].sum(axis=0)
+        return (centre / max(np.linalg.norm(centre), SLACK)).tobytes(), [sample["cell"][0].as_py()]
+
+    def holds(self, items: pa.RecordBatch, centre: bytes) -> np.ndarray:
+        half_angle_cosine = math.sqrt(max(1 + self.min_cosine, 0) / 2)
+        return _unit_vectors(items["vector"]) @ np.frombuffer(centre) >= half_angle_cosine + SLACK
+
+
 class Cell:
     """Vectors at home in one cell, to be compared with all that visit it."""
 

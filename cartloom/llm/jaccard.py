@@ -4,7 +4,8 @@ Sets are lists of weighted tokens in one global order, rarest first (see ``shing
 token signature, which similar sets tend to have, form a family, and each family is stored in tries. A set probes
 the families that hold one of its leading tokens; by the prefix-filter principle no other can hold a partner.
 All probes walk a trie together: the overlap with a shared path is computed once, and a probe leaves a subtree
-as soon as the lengths that remain cannot lift it to the threshold.
+as soon as the lengths that remain cannot lift it to the threshold. Sets that differ so little from one template
+that they must all link (see ``cores``) are a family of their own, which only outsiders probe.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm import arrays
+from cartloom.llm.cores import find_cores
 from cartloom.llm.frames import fingerprint, materialize_from_texts, packed_row, unpacked
 from cartloom.llm.linking import link_groups, with_classes
 from cartloom.llm.shingles import TOKEN, token_sets
@@ -36,7 +38,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, tile_tok
     is at least ``percent`` of their union. Shingles are compared by 64-bit hashes.
 
     A row without words, text or id links with nothing. A repeated row is a copy like any other, and comes back
-    twice. Other columns are ignored. ``tile_tokens`` is the size of a trie, and does not change the result.
+    twice. Links lead from id to id, so different texts under one id join their components. Other columns are
+    ignored. ``tile_tokens`` is the size of a trie, and does not change the result.
     """
     if not 0 < percent <= 100:
         raise ValueError("The threshold must be between 1 and 100 percent.")
@@ -53,12 +56,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, tile_tok
     merged = sets.where("key IS NOT NULL").groupBy("key", "n_shingles", "tokens")
     items = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("rank", F.col("key.high"))
     items = materialize(items.select("*", _routing(percent).alias("route")).select(*items.columns, "route.*"), "sets")
+    load = F.octet_length("tokens") / TOKEN.itemsize
+    # What a near copy has of its own is rare and comes first, so its last leading token is one of its template.
+    items, _, in_cores = find_cores(items, F.col("family"), F.element_at("leading", -1), load, Template(percent))
+    items = items.withColumn("family", F.coalesce("core", "family"))
+
     payload = ["group", "id", "rank", "copies", "n_shingles", "tokens"]
     members = items.withColumnRenamed("family", "group").select(*payload)
     probes = items.join(materialize(_families_to_probe(items, percent), "probes"), "key").select(*payload)
-    load = F.octet_length("tokens") / TOKEN.itemsize
     findings = link_groups(members, probes, load, tile_tokens, partial(PrefixTree, percent=percent))
-    classes = with_classes(sets.drop("tokens"), items, findings)
+    classes = with_classes(sets.drop("tokens"), items, findings.union(in_cores))
     return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
 
 
@@ -74,6 +81,32 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     return unpacked(unique.union(top(repeated, 1, [F.to_json("row")], ["id"])))
 
 
+@dataclass(frozen=True)
+class Template:
+    """The sets that lack so little of a centre, and add so little to it, that any two of them link.
+
+    Two sets share at least the centre less what either lacks, and together have at most the centre and what
+    either adds. Each may use up half of the room that the threshold leaves.
+    """
+
+    percent: int
+    columns = ("n_shingles", "tokens")
+
+    def fit(self, sample: pa.RecordBatch) -> tuple[bytes, list[int]]:
+        tokens, holders = np.unique(arrays.flat(sample["tokens"], _TOKEN_BYTES)[0], return_counts=True)
+        centre = tokens[3 * holders > len(sample)]
+        return centre.tobytes(), centre.view(TOKEN)["signature"].astype(np.int64).tolist()
+
+    def holds(self, items: pa.RecordBatch, centre: bytes) -> np.ndarray:
+        tokens, bounds = arrays.flat(items["tokens"], _TOKEN_BYTES)
+        centre = np.frombuffer(centre, _TOKEN_BYTES)
+        known = np.searchsorted(centre, tokens, "right") > np.searchsorted(centre, tokens)
+        overlap = arrays.sums(tokens.view(TOKEN)["weight"].astype(np.int64) * known, bounds)
+        size = int(centre.view(TOKEN)["weight"].sum())
+        lacking, added = size - overlap, items["n_shingles"].to_numpy() - overlap
+        return 100 * (size - 2 * lacking) >= self.percent * (size + 2 * added)
+
+
 @dataclass
 class _Node:
     """A trie node with a whole run of tokens on its ``edge``, over the sets ``first`` to ``end`` in path order."""
@@ -195,8 +228,9 @@ def _families_to_probe(items: DataFrame, percent: int) -> DataFrame:
         F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), F.min("rank").alias("lowest")
     )
     return (
-        items.select("key", "rank", "n_shingles", F.explode("leading").alias("token"))
+        items.select("key", "rank", "core", "n_shingles", F.explode("leading").alias("token"))
         .join(index, "token")
+        .where("NOT group <=> core")
         .where("smallest < n_shingles OR smallest = n_shingles AND lowest < rank")
         .where(100 * F.col("largest") >= percent * F.col("n_shingles"))
         .select("key", "group")
