@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartloom.operators.arrow import ship_with_tasks
 from cartloom.operators.pairs import both_directions
 from cartloom.operators.sizes import MAX_BROADCAST_ROWS, shuffle_partitions
+from cartloom.operators.skew import KeyedTable
 from cartloom.storage.scratch import cached, materialize
 
 ship_with_tasks(__name__)
@@ -49,10 +50,8 @@ def connected_components(edges: DataFrame, edges_per_merge: int = 500_000) -> Da
     while merges:
         onward = merges.pop().join(labels.toDF("root", "final"), "root", "left")
         labels = materialize(onward.select("node", F.coalesce("final", "root").alias("root")), "labels")
-    components = labels.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return labels.join(components, "root").drop("root")
+    components = labels.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return KeyedTable(labels, ["root"]).join(components).select("node", "component", "component_size")
 
 
 def pagerank(edges: DataFrame, weight: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:

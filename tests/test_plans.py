@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartloom import Model, Staging
 from cartloom.learning.recommendations import recommend
 from cartloom.model.bucketing import save_bucketed
-from cartloom.operators import sizes, skew
+from cartloom.operators import graph, sizes, skew
 from cartloom.plans.analyses import run_analysis
 from cartloom.plans.exports import EXPORTS
 from cartloom.registry import QUERIES
@@ -172,6 +172,21 @@ HOT_ROWS = {
 }
 
 
+@pytest.fixture
+def skew_spark(spark):
+    """A session without the library's settings, to which a key of a few rows is as hot as a huge one would be."""
+    session = spark.newSession()
+    scaled_down = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "100",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    }
+    for key, value in scaled_down.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    return session
+
+
 @pytest.mark.parametrize(
     ("hot", "name"),
     [
@@ -180,23 +195,23 @@ HOT_ROWS = {
         *(("copies", name) for name in ("fact_order_lines", "dim_customer", "kpi_by_hour", "quality_gate")),
     ],
 )
-def test_a_hot_order_is_split_over_tasks(spark, tmp_path, hot, name):
+def test_a_hot_order_is_split_over_tasks(skew_spark, tmp_path, hot, name):
     for part in range(5):
         write_shop(tmp_path, HOT_ROWS[hot] if part else clean_shop(1, customers=10), part=part)
-    session = spark.newSession()
-    scaled_down = {
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.advisoryPartitionSizeInBytes": "100",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
-    }
-    for key, value in scaled_down.items():
-        session.conf.set(f"spark.sql.{key}", value)
-    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
-    result = main_pass(session, name, str(tmp_path))
+    result = main_pass(skew_spark, name, str(tmp_path))
     result.collect()
     assert "skew=true" in "".join(plan_of(result))
 
 
+def test_a_giant_component_is_labelled_by_several_tasks(skew_spark):
+    # A key is split between the tasks that wrote it, so the labels must span several files, as large ones do.
+    skew_spark.conf.set("spark.sql.files.maxRecordsPerFile", "2000")
+    edges = skew_spark.range(1, 20_000).selectExpr("id AS item_a", "if(id < 100, -id, 0) AS item_b")
+    labelled = graph.connected_components(edges)
+    assert max(row.component_size for row in labelled.collect()) == 19_901
+    assert "skew=true" in "".join(plan_of(labelled))
+
+
 def test_bucketed_tables_need_no_shuffle_by_order(shuffling_spark, messy_dir, tmp_path):
     shuffling_spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
     model = save_bucketed(Staging.read(shuffling_spark, messy_dir), "bucketed", buckets=8)
