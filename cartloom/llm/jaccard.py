@@ -62,7 +62,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, tile_tok
     items = items.withColumn("family", F.coalesce("core", "family"))
 
     payload = ["group", "id", "rank", "copies", "n_shingles", "tokens"]
-    members = items.withColumnRenamed("family", "group").select(*payload)
+    members = items.where("n_indexed > 0").withColumnRenamed("family", "group").select(*payload)
     probes = items.join(materialize(_families_to_probe(items, percent), "probes"), "key").select(*payload)
     findings = link_groups(members, probes, load, tile_tokens, partial(PrefixTree, percent=percent))
     classes = with_classes(sets.drop("tokens"), items, findings.union(in_cores))
@@ -201,7 +201,8 @@ def _reaches(overlap, size, other_size, percent: int):
 def _routing(percent: int) -> Column:
     """A set's family and the ``leading`` tokens, one of which it shares with any partner.
 
-    With a partner that is no smaller, it even shares one of the first ``n_indexed``.
+    With a partner that is no smaller, it even shares one of the first ``n_indexed``. If there are none, all its
+    partners are smaller, so it finds them itself and needs no place in a trie.
     """
 
     @F.arrow_udf("family bigint, leading array<bigint>, n_indexed bigint")

@@ -24,6 +24,8 @@ from cartloom.storage.scratch import materialize
 # The cells of the largest matrix that one step of a comparison works on.
 MAX_CELLS = 1 << 21
 PROBE_FACTOR = 8
+# The work of a tile is its members times its probes, however light they are.
+MAX_TILE_MEMBERS = 4096
 
 
 class Index(Protocol):
@@ -45,6 +47,7 @@ def link_groups(
     group. It holds the members of one tile while the probes stream past. A grid that lacks a side has no tiles.
     """
     rows = members.withColumn("probing", F.lit(False)).unionByName(probes.withColumn("probing", F.lit(True)))
+    load = F.greatest(load, F.lit(tile_load / MAX_TILE_MEMBERS))
     sides = {"member_band": (~F.col("probing"), tile_load), "probe_band": (F.col("probing"), PROBE_FACTOR * tile_load)}
     bands = [F.ceil(F.sum(F.when(own, load)) / limit).alias(name) for name, (own, limit) in sides.items()]
     grids = rows.groupBy("group").agg(*bands).fillna(0, list(sides))

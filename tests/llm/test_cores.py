@@ -38,6 +38,14 @@ def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, com
     assert comparisons == [0]
 
 
+def test_texts_that_link_only_with_their_template_are_compared_only_with_it(spark, comparisons):
+    template = prose(0, 104)
+    texts = [template, *(f"{template} {prose(nth, 20, 'qrstuvwxyz')}" for nth in range(1, 501))]
+    found = jaccard.near_duplicates(documents(spark, texts))
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), [(0, 500, 1), (0, 1, 500)])
+    assert comparisons == [500]
+
+
 def test_texts_in_around_and_between_cores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(cores, "MIN_CROWD", 20)
     draws, template = random.Random(1), prose(1, 150)
