@@ -4,6 +4,9 @@ Each stage is a function of a session, the documents that the stage before it ke
 tables. All but the last return the columns that they were given, and an empty table stays empty throughout.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from cartloom.llm import jaccard, mixing, packing, quality, secrets
 from cartloom.llm.frames import packed_row, unpacked, whole_text
 from cartloom.llm.queries import production_encoder, read_corpus
 from cartloom.operators.joins import stack
+from cartloom.session import build_session
 from cartloom.storage import files
 from cartloom.storage.scratch import new_folder, scratch_scope
 from cartloom.storage.tables import table_path
@@ -89,3 +93,18 @@ def funnel(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
     sizes = stack(docs.select("source", F.lit(name).alias("stage"), size) for name, docs in tables.items())
     figures = [F.count("size").alias("documents"), F.sum("size").alias("bytes")]
     return sizes.groupBy("source").pivot("stage", list(tables)).agg(*figures).fillna(0).orderBy("source")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job, and print what the largest sources lose on the way."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for each stage's table")
+    parser.add_argument("--resume-after", choices=list(dict(STAGES)), help="the last stage finished by an earlier run")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.data, options.out, options.resume_after)
+    funnel(spark, options.data, options.out).orderBy(F.desc("input_bytes"), "source").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -60,3 +60,13 @@ def test_a_run_that_was_cut_short_resumes_and_the_funnel_shows_what_each_source_
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.count("sequence_id")).first()[0] == 0
+
+
+def test_the_command_stores_the_pieces_and_prints_the_funnel(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    rows = [(1, prose(1, 100), None, "books", 0), (2, "short", None, "almanacs", 0)]
+    literal_rows(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main(["--data", str(tmp_path), "--out", str(tmp_path / "out")])
+    assert {piece.doc_id for piece in spark.read.parquet(str(tmp_path / "out" / "packing.parquet")).collect()} == {1}
+    printed = capsys.readouterr().out
+    assert printed.index("input_documents") < printed.index("books") < printed.index("almanacs")
