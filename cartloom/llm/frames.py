@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.operators.sizes import shuffle_partitions
@@ -11,6 +11,8 @@ from cartloom.session import temporary_defaults
 from cartloom.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Executors keep the off-heap buffers of their largest Arrow batches, so whole texts travel in small ones.
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 
 def whole_text() -> Column:
@@ -59,10 +61,16 @@ def unpacked(rows: DataFrame, *outputs: str) -> DataFrame:
 
 def materialize_from_texts(rows: DataFrame, purpose: str) -> DataFrame:
     """``materialize`` for a plan that hands whole texts to Python, in batches that are small on both sides."""
-    with temporary_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}):
+    with temporary_defaults(rows.sparkSession, TEXT_BATCHES):
         return materialize(rows, purpose)
 
 
+def keep_text_batches_small(spark: SparkSession) -> None:
+    """The same for plans that run later. This lasts for the session, unless that has made a choice of its own."""
+    for key, value in TEXT_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def with_position(
     rows: DataFrame, within: Sequence[str], weight: Column, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.llm import jaccard, mixing, packing, quality, secrets
-from cartloom.llm.frames import packed_row, unpacked, whole_text
+from cartloom.llm.frames import keep_text_batches_small, packed_row, unpacked, whole_text
 from cartloom.llm.queries import production_encoder, read_corpus
 from cartloom.operators.joins import stack
 from cartloom.session import build_session
@@ -35,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials, and count the characters of the changed texts anew. Every row stays."""
+    keep_text_batches_small(spark)
     redacted = secrets.redact(docs.select(packed_row(), "text", "n_chars"))
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
