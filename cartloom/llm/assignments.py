@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 # A text has no assignment unless this occurs in it.
-ANY_SYNTAX = r"[:=(]|</|--|#define|ENV|[sS]et[eE]nv"
+ANY_SYNTAX = r"[:=(>]|--|#define|ENV|[sS]et[eE]nv"
 
 _NAME = r"(?<![\w.-])-{0,2}(?P<name>[^\W\d][\w.-]*+)"
 _TARGET = re.compile(

@@ -46,9 +46,10 @@ DESCRIPTIVE_WORDS = frozenset(
 PLACEHOLDER = re.compile(r"(?i)change_?me|example|placeholder|redacted|your[_ -]|^[<\[%].*[>\]s]$|\*{3}|x{5}")
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-# A text can have no finding unless it has a base shape, or both a sensitive word and some assignment syntax.
-_SHAPE = "AKIA|[0-9a-f]{32}"
-_SENSITIVE_WORD = "(?i)" + "|".join(SENSITIVITY)
+# A text can have no finding unless it has a base shape, a URL with a password or PEM armour, or else both a sensitive
+# word and some assignment syntax. As in a name, the word may be split by characters that are not letters.
+_SHAPE = r"AKIA|[0-9a-f]{32}|://[^\s:/@]*:[^\s/@]+@|-----BEGIN "
+_SENSITIVE_WORD = "(?i)" + "|".join(r"(?-i:[^A-Za-z\s]*)".join(word) for word in SENSITIVITY)
 _FINDINGS = pa.list_(
     pa.struct(
         {

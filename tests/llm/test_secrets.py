@@ -112,5 +112,25 @@ def test_the_quick_search_for_suspects_loses_no_syntax(spark):
     assert [row.text for row in secrets.redact(documents(spark, texts)).collect()] == masked
 
 
+def test_scan_and_redact_equal_the_lexer_on_each_syntax_standing_alone(spark):
+    # The credential is made up for the test.
+    value = "n0tR3al2"
+    forms = [
+        *("DATABASE_URL=postgres://app:%s@db/x", "see redis://:%s@cache", "ftp://zoë:%s@files"),
+        *("pwd = '%s'", "pwd: %s", "pwd := %s", "pwd => %s", "pwd += %s", "a = '%s'; pwd = a"),
+        *("setPwd('%s')", "define('PWD', '%s')", "#define PWD %s", "ENV PWD %s", "setenv PWD %s"),
+        *("Server=db;Pwd=%s;", "<pwd>%s</pwd>", "run --pwd %s", "Authorization: Basic %s"),
+        *("name: pwd\nvalue: %s", "<name>pwd <value>%s"),
+        *("pwd = '''\n%s\n'''", "pwd: |\n  %s\n", "-----BEGIN PRIVATE KEY-----\n%s\n"),
+        *("pw_d = %s", "Se.Cret = %s", "toſken = %s", "-----BEGIN SE CRET-----\n%s\n"),
+    ]
+    texts = [form % value for form in forms]
+    assert all(literals(text) == [value] for text in texts)
+    docs = documents(spark, texts)
+    scanned = [list(map(tuple, row.secrets)) for row in secrets.scan(docs).collect()]
+    assert scanned == [secrets.find_secrets(text) for text in texts]
+    assert [row.text for row in secrets.redact(docs).collect()] == [form % "[REDACTED]" for form in forms]
+
+
 def test_no_documents_give_no_rows(spark):
     assert secrets.scan(documents(spark, [])).collect() == []
