@@ -1,21 +1,21 @@
 """Filtering URLs by a list of site rules, and by association rules learned from labelled URLs.
 
-A URL is a set of tokens such as ``host:casino`` or ``path:de``. FP-growth mines the token combinations that are
-frequent among blocked URLs. Those that block with enough confidence, and hold no shorter rule, are kept. They are
-matched through an inverted index, so a URL is only tested against the rules whose rarest token it has.
+A URL is a set of tokens such as ``host:casino`` or ``path:de``. Combinations that are frequent among blocked URLs
+grow by one token per pass until they block with enough confidence, which gives all rules that hold no shorter one.
+They are matched through an inverted index, so a URL is only tested against the rules whose rarest token it has.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartloom.operators.sizes import broadcast_if_small
 from cartloom.storage.scratch import materialize
 
 # Words in a host name that mark gambling, adult, pharmacy, advertising and spam sites.
@@ -29,6 +29,9 @@ UNWANTED_HOST_WORDS = (
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
+_TALLIES = pa.schema({"tokens": pa.list_(pa.string()), "support": pa.int64(), "urls": pa.int64()})
+# A task hands its partial counts on to Spark whenever it holds this many.
+_TALLIES_PER_BATCH = 1 << 16
 
 
 class SiteRule(NamedTuple):
@@ -50,9 +53,9 @@ class TokenRule(NamedTuple):
 class InvertedIndex:
     """Token combinations, each filed under its first token."""
 
-    def __init__(self, combinations: Iterable[Sequence[str]]):
+    def __init__(self, entries: Iterable[Sequence[str]]):
         self._filed = defaultdict(list)
-        for number, tokens in enumerate(combinations):
+        for number, tokens in enumerate(entries):
             self._filed[tokens[0]].append((number, frozenset(tokens)))
 
     def within(self, tokens: Collection[str]) -> Iterator[int]:
@@ -60,13 +63,6 @@ class InvertedIndex:
         present = set(tokens)
         return (number for token in present for number, needed in self._filed.get(token, ()) if needed <= present)
 
-    def matches(self, tokens: Column) -> Column:
-        @F.arrow_udf("array<int>")
-        def matching_rules(urls: pa.Array) -> pa.Array:
-            return pa.array([sorted(self.within(url)) for url in urls.to_pylist()], pa.list_(pa.int32()))
-
-        return matching_rules(tokens)
-
 
 def host() -> Column:
     """What follows the first ``://`` of ``url`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
@@ -105,35 +101,33 @@ def label_by_lists(
     return pages.select("url", (flagged | listed(site_rules).verdict.eqNullSafe("block")).alias("blocked"))
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.98, max_tokens: int = 6
-) -> list[TokenRule]:
-    """The shortest blocking rules, most confident first, from all rows of ``url`` and ``blocked``.
+def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.98) -> list[TokenRule]:
+    """All shortest blocking rules, most confident first, from all rows of ``url`` and ``blocked``.
 
     A rule needs ``min_support`` of the labelled rows, and two at least. Rows with a null label are ignored.
-    Each blocked URL offers its ``max_tokens`` most telling tokens for mining, which bounds the candidates by
-    ``2 ** max_tokens / min_support``. Support and confidence are then counted on whole URLs.
+    Every token of a URL counts. A combination grows only while it is frequent, holds no rule, and each of its
+    tokens keeps out an allowed URL that the others let in. Any other token could be left out of a rule without
+    loss of support or confidence, so tokens that always occur together never grow beyond a pair.
     """
     examples = labelled.where("blocked IS NOT NULL").select(
-        F.monotonically_increasing_id().alias("example"), url_tokens().alias("tokens"), F.col("blocked").cast("boolean")
+        F.sort_array(url_tokens()).alias("tokens"), F.col("blocked").cast("boolean")
     )
-    examples = materialize(examples, "urls")
-    needed = max(math.ceil(min_support * examples.count()), 2)
     tallies = [F.count_if("blocked").alias("support"), F.count("*").alias("urls")]
-    occurrences = examples.select("example", "blocked", F.explode("tokens").alias("token"))
-    frequent = materialize(occurrences.groupBy("token").agg(*tallies).where(F.col("support") >= needed), "url-tokens")
-
-    by_confidence = F.sort_array(F.collect_list(F.struct(F.expr("support / urls"), "token")), asc=False)
-    baskets = occurrences.where("blocked").join(broadcast_if_small(frequent, frequent), "token").groupBy("example")
-    baskets = materialize(baskets.agg(F.slice(by_confidence.token, 1, max_tokens).alias("items")), "url-baskets")
-    candidates = _frequent_combinations(baskets, needed)
-
-    matches = examples.select("blocked", F.explode(InvertedIndex(candidates).matches(F.col("tokens"))).alias("rule"))
-    confident = matches.groupBy("rule").agg(*tallies).where(F.expr("support / urls") >= min_confidence).collect()
-    rules = [TokenRule(candidates[number], support, support / urls) for number, support, urls in confident]
-    index = InvertedIndex(rule.tokens for rule in rules)
-    shortest = [rule for rule in rules if len(list(index.within(rule.tokens))) == 1]
-    return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    baskets = materialize(examples.groupBy("tokens").agg(*tallies), "url-baskets")
+    needed = max(math.ceil(min_support * (baskets.agg(F.sum("urls")).first()[0] or 0)), 2)
+    level = _frequent(baskets.withColumn("token", F.explode("tokens")).withColumn("tokens", F.array("token")), needed)
+    rarity = {token: (support, token) for (token,), support, _ in level}
+
+    rules, allowed = [], {}
+    while level:
+        growing = {}
+        for tokens, support, urls in level:
+            if support / urls >= min_confidence:
+                rules.append(TokenRule(tuple(sorted(tokens, key=rarity.get)), support, support / urls))
+            elif all(urls - support < allowed[part] for part in combinations(tokens, len(tokens) - 1) if part):
+                growing[tokens] = urls - support
+        level, allowed = _frequent(_extensions(baskets, set(growing)), needed) if growing else [], growing
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def judge(pages: DataFrame, site_rules: Sequence[SiteRule], token_rules: Sequence[TokenRule]) -> DataFrame:
@@ -160,10 +154,39 @@ def _part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, group)
 
 
-def _frequent_combinations(baskets: DataFrame, needed: int) -> list[tuple[str, ...]]:
-    count = baskets.count()
-    if count < needed:
-        return []
-    found = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets.collect()
-    frequency = {items[0]: freq for items, freq in found if len(items) == 1}
-    return sorted(tuple(sorted(items, key=lambda token: (frequency[token], token))) for items, _ in found)
+def _frequent(tallies: DataFrame, needed: int) -> list[tuple[tuple[str, ...], int, int]]:
+    """The combinations in ``needed`` blocked URLs or more, each with its numbers of blocked and of all URLs."""
+    totals = tallies.groupBy("tokens").agg(F.sum("support").alias("support"), F.sum("urls"))
+    return [(tuple(tokens), *counts) for tokens, *counts in totals.where(F.col("support") >= needed).collect()]
+
+
+def _extensions(baskets: DataFrame, growing: set[tuple[str, ...]]) -> DataFrame:
+    """Partial counts of the sorted combinations that, less any one of their tokens, are among the ``growing``."""
+    size, following = len(next(iter(growing))), defaultdict(set)
+    for tokens in growing:
+        for nth, token in enumerate(tokens):
+            following[tokens[:nth]].add(token)
+
+    def extensions(present: set[str]) -> Iterator[tuple[str, ...]]:
+        stems = [()]
+        for _ in range(size - 1):
+            stems = [(*stem, token) for stem in stems for token in following[stem] & present]
+        joined = (stem + pair for stem in stems for pair in combinations(sorted(following[stem] & present), 2))
+        return (tokens for tokens in joined if growing.issuperset(combinations(tokens, size)))
+
+    def as_batch(support: Counter, urls: Counter) -> pa.RecordBatch:
+        return pa.record_batch([list(urls), [support[tokens] for tokens in urls], list(urls.values())], schema=_TALLIES)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        support, urls = Counter(), Counter()
+        for basket in (basket for batch in batches for basket in batch.to_pylist()):
+            for tokens in extensions(set(basket["tokens"])):
+                support[tokens] += basket["support"]
+                urls[tokens] += basket["urls"]
+                if len(urls) == _TALLIES_PER_BATCH:
+                    yield as_batch(support, urls)
+                    support, urls = Counter(), Counter()
+        if urls:
+            yield as_batch(support, urls)
+
+    return baskets.mapInArrow(tally, from_arrow_schema(_TALLIES))

@@ -53,7 +53,38 @@ def test_mined_rules_equal_brute_force(spark):
 def test_copies_of_a_long_url_do_not_blow_up_the_mining(spark):
     long_url = "x://spam/" + "/".join(f"w{nth}" for nth in range(200))
     rules = urls.mine_rules(literal_rows(spark, [(long_url, True)] * 50 + [(None, False)] * 100, LABELLED))
-    assert [len(rule.tokens) for rule in rules] == [1] * 6
+    assert [len(rule.tokens) for rule in rules] == [1] * 201
+
+
+def test_tokens_that_always_occur_together_each_make_their_own_rule(spark):
+    slug = "/".join(f"w{nth}" for nth in range(400))
+    examples = [(f"x://a/{slug}", True), (f"x://b/{slug}", False), ("x://a/", False)] * 5
+    rules = urls.mine_rules(literal_rows(spark, examples, LABELLED))
+    assert rules == sorted((("host:a", f"path:w{nth}"), 5, 1.0) for nth in range(400))
+
+
+def test_a_rule_may_need_the_weakest_token_of_long_urls(spark):
+    slug = "de/eins-zwei-drei-vier-fuenf-sechs-sieben-acht"
+    examples = [(f"x://a.com/{slug}", True)] * 20 + [(f"x://a.org/{slug}", False)] * 5 + [("x://a.com/en", False)] * 99
+    rules = urls.mine_rules(literal_rows(spark, examples, LABELLED))
+    judged = urls.judge(literal_rows(spark, [("x://a.com/blog/de/x",)], "url string"), [], rules).first()
+    assert (judged.verdict, judged.mined_rule) == ("block", "host:com & path:de")
+
+
+def test_rules_of_long_urls_equal_brute_force(spark):
+    draws, letters = random.Random(0), "abcdefghijklmn"
+    picks = [set(draws.sample(letters, draws.randint(10, 12))) for _ in range(300)]
+    examples = [(own, set("abc") <= own or set("defghijk") <= own or draws.random() < 0.1) for own in picks]
+    expected = {}
+    for size in range(1, 13):
+        for words in map(frozenset, combinations(letters, size)):
+            labels = [blocked for own, blocked in examples if words <= own]
+            if sum(labels) >= 6 and sum(labels) / len(labels) >= 0.9 and not any(rule < words for rule in expected):
+                expected[words] = (sum(labels), sum(labels) / len(labels))
+    labelled = literal_rows(spark, [("x:///" + "/".join(own), blocked) for own, blocked in examples], LABELLED)
+    found = urls.mine_rules(labelled, min_support=0.02, min_confidence=0.9)
+    assert {frozenset(token.removeprefix("path:") for token in rule.tokens): rule[1:] for rule in found} == expected
+    assert len(found) == len(expected) and max(map(len, expected)) > 6
 
 
 def test_the_query_blocks_unwanted_hosts_and_no_others_beyond_the_site_rules(spark, data_root):
