@@ -55,6 +55,12 @@ def solve_mixture(sources_by_size: Mapping[int, int], evenness: float, max_epoch
     return Mixture(high, entropy(high), float(budget * (sizes @ counts) / (sizes**high @ counts)))
 
 
+def largest_budget(sources_by_size: Mapping[int, int], evenness: float, max_epochs: float) -> float:
+    """The budget at which the target weights read the smallest source, which is read most, ``max_epochs`` times."""
+    target, smallest = solve_mixture(sources_by_size, evenness, math.inf, 1), min(sources_by_size, default=1)
+    return max_epochs * smallest / (target.scale * smallest**target.exponent)
+
+
 def mix(
     docs: DataFrame,
     evenness: float = 0.8,
@@ -63,6 +69,7 @@ def mix(
     tokens: Callable[[Column], Column] = word_count,
     block_tokens: int = 1 << 15,
     seed: int = 0,
+    min_budget: float | None = None,
 ) -> DataFrame:
     """One row for each time that a document is read, in a mix of ``budget`` times the corpus's tokens.
 
@@ -70,6 +77,9 @@ def mix(
     source's tokens read before. Sorting by ``position / quota`` interleaves the sources evenly. A source misses
     its quota by half a document at most, and the same input and ``seed`` give the same mix.
 
+    With ``min_budget``, the budget shrinks as far as the target weights need to stay within ``max_epochs``, but
+    not below that share. Only then do the weights give way.
+
     A null ``source`` is a source of its own. Null and empty texts have no tokens and are read wherever their
     turn comes, but a source without any token has no weight and is left out. Repeated rows and null ids count
     like any other. ``tokens`` counts words unless it is given, for example, ``Encoder.count``.
@@ -84,6 +94,8 @@ def mix(
     sources = materialize(sizes.groupBy("stream").agg(F.sum("n_tokens").alias("supply")).where("supply > 0"), "sources")
     # Distinct sizes add up to all tokens at most, so there are fewer than the square root of twice that.
     histogram = dict(sources.groupBy("supply").count().collect())
+    if min_budget is not None:
+        budget = min(budget, max(min_budget, largest_budget(histogram, evenness, max_epochs)))
     mixture = solve_mixture(histogram, evenness, max_epochs, budget)
     wanted = mixture.scale * F.pow("supply", F.lit(mixture.exponent))
     total = budget * max(sum(size * count for size, count in histogram.items()), 1)

@@ -19,8 +19,8 @@ from cartloom.storage import files
 from cartloom.storage.scratch import new_folder, scratch_scope
 from cartloom.storage.tables import table_path
 
-# The share of the cleaned corpus's tokens that the training mix takes.
-TOKEN_BUDGET = 0.8
+# The share of the cleaned corpus's tokens that the training mix takes at least, however uneven the sources are.
+MIN_TOKEN_BUDGET = 0.8
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources as far as the token budget allows without repeating a document."""
+    """Even out the sources without repeating a document, dropping no more than that takes. Even ones stay whole."""
     rows = docs.select(packed_row(), "doc_id", "text", "source")
-    return unpacked(mixing.mix(rows, max_epochs=1, budget=TOKEN_BUDGET))
+    return unpacked(mixing.mix(rows, max_epochs=1, min_budget=MIN_TOKEN_BUDGET))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

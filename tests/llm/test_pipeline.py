@@ -32,6 +32,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert set(ids["packing"]) == set(ids["source_mixing"])
 
 
+@pytest.mark.parametrize(
+    ("sizes", "kept"), [([50], [50]), ([30, 30, 30], [30, 30, 30]), ([55, 45], [49, 45]), ([90, 10], [70, 10])]
+)
+def test_mixing_drops_only_what_evening_out_takes_and_a_fifth_at_most(spark, tmp_path, sizes, kept):
+    sources = [str(source) for source, size in enumerate(sizes) for _ in range(size)]
+    rows = [(nth, prose(nth, 20), None, source, 0) for nth, source in enumerate(sources)]
+    mixed = corpus_pipeline.mix_sources(spark, literal_rows(spark, rows, DOCUMENTS), str(tmp_path)).collect()
+    assert [sum(row.source == str(source) for row in mixed) for source in range(len(sizes))] == kept
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+
+
 def test_a_run_that_was_cut_short_resumes_and_the_funnel_shows_what_each_source_lost(spark, tmp_path, monkeypatch):
     def crash(spark, docs, sf_dir):
         raise RuntimeError("cut short")
