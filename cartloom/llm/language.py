@@ -65,17 +65,19 @@ def codewords(count: int) -> np.ndarray:
 def fit(examples: DataFrame, docs_per_language: int = 2000, learners: int = 4, steps: int = 200) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on at most ``docs_per_language`` texts of each language, drawn by hash.
 
-    Rows with a null language or no letter are ignored. The sample is dealt to ``learners`` tasks, each of which
-    takes ``steps`` AdaGrad steps, and their weights are averaged.
+    Rows with a null language or no letter are ignored, and copies of a text count once. The sample is dealt to
+    ``learners`` tasks, each of which takes ``steps`` AdaGrad steps, and their weights are averaged.
     """
     labelled = examples.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    has_letter = F.col("text").rlike(r"\p{L}")
+    distinct_texts = labelled.where(has_letter).groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    counts = dict(distinct_texts.limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
     names, rates = F.lit(list(counts)), F.lit([2 * docs_per_language / count for count in counts.values()])
     rates = F.map_from_arrays(names.cast("array<string>"), rates.cast("array<double>"))
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / (1 << 32))
-    drawn = drawn.where(F.col("draw") < rates[F.col("lang")]).where(F.col("text").rlike(r"\p{L}")).distinct()
+    drawn = drawn.where(F.col("draw") < rates[F.col("lang")]).where(has_letter).distinct()
     ranked = ranked_top(drawn, docs_per_language, [F.col("draw"), F.col("text")], ["lang"])
     sample = materialize(ranked.select("lang", "rk", valid_text().alias("text")), "language-sample")
 

@@ -41,6 +41,15 @@ def test_whole_texts_decide_and_mixed_or_letterless_ones_are_flagged(spark):
     assert [(row.lang_pred, row.score, row.ambiguous) == ("und", 0, True) for row in found[8:]] == letterless
 
 
+@pytest.mark.parametrize("filler", ["'abc def'", "string(id)"], ids=["copies", "letterless"])
+def test_copies_and_letterless_texts_do_not_thin_the_sample(spark, filler):
+    examples = [(prose(nth, 20, ALPHABETS[name]), name) for name in ("aa", "cc") for nth in range(30)]
+    plain = literal_rows(spark, [*examples, ("abc def", "aa")], "text string, lang string")
+    crowded = plain.union(spark.range(50_000).selectExpr(filler, "'aa'"))
+    expected, found = (language.fit(rows, 10, steps=5) for rows in (plain, crowded))
+    assert found.languages == ("aa", "cc") and np.array_equal(found.weights, expected.weights)
+
+
 def test_without_examples_nothing_is_identified(spark):
     model = language.fit(documents(spark, []))
     assert language.identify(documents(spark, ["some words"]), model).first().lang_pred == "und"
