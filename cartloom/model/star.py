@@ -8,6 +8,7 @@ computes those summaries with ids and numbers only: names come from the catalogu
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
 from cartloom.model.customers import REJOINED, customer_columns, customer_sums
 from cartloom.model.totals import LINE_TOTALS, line_totals
-from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, stored_bytes
-from cartloom.operators.skew import KeyedTable
+from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_tasks, stored_bytes
+from cartloom.operators.skew import KeyedTable, materialize_splitting
 from cartloom.session import run_each
 from cartloom.sources import schemas
 from cartloom.sources.loading import stage_folder
@@ -174,6 +175,15 @@ class Model:
         """
         return F.broadcast(rows) if self._catalog_is_small else rows
 
+    def bounded_tasks(self) -> AbstractContextManager[None]:
+        """A block for actions on this model, whose tasks need no more memory as the lines grow."""
+        return bounded_tasks(self.lines)
+
+    def compute(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Run a pass over this model now, in :meth:`bounded_tasks`, and go on from its stored result."""
+        with self.bounded_tasks():
+            return materialize_splitting(rows, purpose)
+
     def listed_lines(self, *product_columns: Column | str) -> DataFrame:
         """The lines whose product is in dim_product, with the given columns of that dimension."""
         catalog = self.products.select(*self.keys("product_id"), *product_columns)
@@ -318,6 +328,9 @@ class StoredModel(Model):
     def product_sales(self) -> DataFrame:
         return self.fact.groupBy(*self.keys("product_id", *PRODUCT_ATTRIBUTES)).agg(*line_totals())
 
+    def bounded_tasks(self) -> AbstractContextManager[None]:
+        return bounded_tasks(self.fact)
+
     def fact_of(self, products: DataFrame, by_order: bool = False) -> DataFrame:
         # The attributes settle which lines belong to a product whose id is listed more than once. Lines
         # are matched by id first, so that only those of the wanted products are compared.

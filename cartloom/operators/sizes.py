@@ -1,12 +1,30 @@
 """Size checks on stored tables. Every broadcast of data that can grow stands behind one of them."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.session import temporary_defaults
+
 # The bytes on disk, and the rows, up to which a table is broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Spark sizes tasks by compressed bytes. An order line takes about 3 of them in a file and 10 in a shuffle, but
+# hundreds in the sorts and hash tables of a task, so Spark's usual sizes would give a task gigabytes.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+STORED_BYTES_PER_PARTITION = 4 << 20
+MAX_PARTITIONS = 20_000
+# An estimate this large means that Spark does not know the size.
+UNKNOWN_BYTES = 1 << 50
+
 
 def stored_bytes(*tables: DataFrame) -> int:
     """The size of the tables' files, from Spark's statistics; a huge number where Spark knows nothing."""
@@ -22,6 +40,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_tasks(table: DataFrame) -> AbstractContextManager[None]:
+    """A block in which actions get more tasks, not larger ones, as the stored ``table`` that feeds them grows.
+
+    Adaptive execution still merges the partitions of small shuffles and splits hot join keys, which it
+    would not do after a ``repartition`` by number. Task sizes that the session has chosen itself stay.
+    """
+    spark, size = table.sparkSession, stored_bytes(table)
+    partitions = min(size // STORED_BYTES_PER_PARTITION, MAX_PARTITIONS) if size < UNKNOWN_BYTES else 0
+    return temporary_defaults(spark, TASK_SIZES | {INITIAL_PARTITIONS: str(max(partitions, shuffle_partitions(spark)))})
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are small but costly, which adaptive execution would merge into one task."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)

@@ -41,24 +41,22 @@ def figures_of_best(model: Model, names: Sequence[str], rank: Callable[[DataFram
 def figures_of_all(model: Model) -> DataFrame:
     """Line totals, ``orders`` and ``unique_buyers`` of every sold product, and ``all_buyers``, those of any.
 
-    Lines are summed per order and product where the join has put them. Orders then add up, and only buyers
+    One line per order and product is marked where the join has put it. Orders then add up, and only buyers
     need a distinct count. An order that has rows of several customers counts with the first.
     """
     numbered, product = _numbered_names(model), model.keys(*_NUMBERS)
-    nth_customer = F.row_number().over(Window.partitionBy("order_id", *product).orderBy("user_id"))
-    habits = materialize_splitting(
+    nth_line = F.row_number().over(Window.partitionBy("order_id", *product).orderBy("user_id"))
+    habits = model.compute(
         _numbered_fact(model, numbered)
-        .groupBy("order_id", *product, "user_id")
-        .agg(*line_totals())
-        .withColumn("counts", nth_customer == 1)
+        .withColumn("counts", nth_line == 1)
         .groupBy(*product, "user_id")
-        .agg(*summed_totals(), F.count_if("counts").alias("orders")),
+        .agg(*line_totals(), F.count_if("counts").alias("orders")),
         "habits",
     )
     counts = [F.sum("orders").alias("orders"), F.count("user_id").alias("unique_buyers")]
     overall = habits.groupBy(*model.scope).agg(F.count_distinct("user_id").alias("all_buyers"))
-    figures = habits.groupBy(*product).agg(*summed_totals(), *counts).join(numbered, product)
-    return with_totals(figures, overall, model.scope)
+    figures = habits.groupBy(*product).agg(*summed_totals(), *counts)
+    return model.compute(with_totals(figures, overall, model.scope), "product-figures").join(numbered, product)
 
 
 def orders_of_all(model: Model, *split_by: Column) -> DataFrame:
