@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartloom.model.star import Model
 from cartloom.model.totals import LINE_TOTALS, line_totals, summed_totals
 from cartloom.operators.joins import join_null_safe, with_totals
-from cartloom.operators.skew import materialize_splitting, regrouped
+from cartloom.operators.skew import regrouped
 from cartloom.storage.scratch import materialize
 
 PRODUCT_NAMES = ("product_name", "department", "aisle")
@@ -64,7 +64,7 @@ def orders_of_all(model: Model, *split_by: Column) -> DataFrame:
     numbered, product = _numbered_names(model), model.keys(*_NUMBERS)
     counts = [F.count("*").alias("items"), F.count_distinct("order_id").alias("orders")]
     figures = _numbered_fact(model, numbered).groupBy(*product, *split_by).agg(*counts)
-    return materialize_splitting(figures, "product-orders").join(numbered, product)
+    return model.compute(figures, "product-orders").join(numbered, product)
 
 
 def _numbered_names(model: Model) -> DataFrame:
