@@ -8,7 +8,7 @@ computes those summaries with ids and numbers only: names come from the catalogu
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
 from cartloom.model.customers import REJOINED, customer_columns, customer_sums
-from cartloom.model.totals import LINE_TOTALS, line_totals
+from cartloom.model.totals import LINE_TOTALS, line_totals, weighted_totals
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_tasks, stored_bytes
 from cartloom.operators.skew import KeyedTable, materialize_splitting
 from cartloom.session import run_each
@@ -137,8 +137,11 @@ class Model:
 
     @cached_property
     def order_summary(self) -> DataFrame:
-        """The order totals with every set that a standing report needs."""
-        return self.order_totals(self.department_id_sets, self.department_sets, self.shelf_sets, self.product_sets)
+        """The order totals with every set that a standing report needs, and the ``order_rows`` staged for each."""
+        order = self.keys("order_id")
+        totals = self.order_totals(self.department_id_sets, self.department_sets, self.shelf_sets, self.product_sets)
+        staged = self.orders.rows.groupBy(*order).agg(F.count("*").alias("order_rows"))
+        return totals.join(staged, order, "left").fillna(0, ["order_rows"])
 
     @cached_property
     def department_sets(self) -> SetEncoding:
@@ -224,7 +227,7 @@ class Model:
         """
         order = self.keys("order_id")
         columns = [*order, *LINE_TOTALS, *(column for encoding in sets for column in encoding.columns)]
-        if self.is_summarised and set(columns) <= set(self.order_summary.columns):
+        if self._summary_has(columns):
             return self.order_summary.select(*columns)
         lines = self.listed_lines(*(column for encoding in sets for column in encoding.encode()))
         collected = (column for encoding in sets for column in encoding.collect())
@@ -232,7 +235,10 @@ class Model:
 
     def basket_sets(self, sets: SetEncoding) -> DataFrame:
         """One row per order of the fact, with the set of a product attribute over its lines."""
-        return self.orders.known(self.order_totals(sets).select(*self.keys("order_id"), *sets.columns))
+        columns = self.keys("order_id", *sets.columns)
+        if self._summary_has(columns):
+            return self.order_summary.where("order_rows > 0").select(*columns)
+        return self.orders.known(self.order_totals(sets).select(*columns))
 
     def fact_to_write(self) -> DataFrame:
         """The fact by a shuffle join, which shares the costly encoding of its wide rows among all tasks."""
@@ -241,12 +247,16 @@ class Model:
     def keep(self, *frames: str) -> "Model":
         """Compute the named frames now and once, for work that reads them several times."""
         pending = {name: getattr(self, name) for name in frames if name not in self._computed}
-        self._adopt(run_each(self.spark, lambda name: materialize(pending[name], name), pending))
+        with self.bounded_tasks() if pending.keys() - {"products", "times"} else nullcontext():
+            self._adopt(run_each(self.spark, lambda name: materialize(pending[name], name), pending))
         return self
 
     def keep_summaries(self) -> "Model":
         """Prepare for many reports: two passes over the lines give all that the standing ones need."""
-        return self.keep("order_summary", "product_sales").keep(CUSTOMER_TOTALS)
+        self.keep("order_summary")
+        if "product_sales" not in self._computed:
+            self.product_sales = self._weighted_product_sales()
+        return self.keep("product_sales", "baskets", CUSTOMER_TOTALS)
 
     def store(self, out_dir: str) -> "StoredModel":
         """Replace the four tables, and beside them the customers' sums, the orders and the catalogue.
@@ -281,6 +291,20 @@ class Model:
             return stored_bytes(self.products) <= MAX_BROADCAST_BYTES and self.products.count() <= MAX_BROADCAST_ROWS
         return stored_bytes(*(self.staging[dataset] for dataset in schemas.CATALOG_DATASETS)) <= MAX_BROADCAST_BYTES
 
+    def _summary_has(self, columns: Sequence[str]) -> bool:
+        return self.is_summarised and set(columns) <= set(self.order_summary.columns)
+
+    def _weighted_product_sales(self) -> DataFrame:
+        """A line counts once per row of its order, so only the unknown and the repeated orders need be joined.
+
+        No line is shuffled while those are measured to be few.
+        """
+        order, product = self.keys("order_id"), self.keys("product_id")
+        odd = materialize(self.order_summary.where("order_rows != 1").select(*order, "order_rows"), "odd-orders")
+        lines = self.lines.join(F.broadcast(odd) if odd.count() <= MAX_BROADCAST_ROWS else odd, order, "left")
+        sold = lines.fillna(1, ["order_rows"]).where("order_rows > 0")
+        return sold.groupBy(*product).agg(*weighted_totals("order_rows")).join(self.lookup(self.products), product)
+
     def _with_names(self, sales: DataFrame) -> DataFrame:
         return sales.join(self.lookup(self.products), self.keys("product_id")).select(*self.keys(*FACT_COLUMNS))
 

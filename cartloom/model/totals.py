@@ -16,6 +16,12 @@ def line_totals() -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in LINE_TOTALS.items()]
 
 
+def weighted_totals(weight: str) -> list[Column]:
+    """:func:`line_totals` where each line counts as often as its positive ``weight`` says."""
+    terms = {"items": "1", "flag_sum": "reordered", "flag_count": "isnotnull(reordered)", "reorders": "reordered <=> 1"}
+    return [F.expr(f"sum(bigint({terms[name]}) * {weight}) AS {name}") for name in LINE_TOTALS]
+
+
 def summed_totals() -> list[Column]:
     """Aggregates that roll :func:`line_totals` up to a coarser group."""
     return [F.expr(f"sum({name}) AS {name}") for name in LINE_TOTALS]

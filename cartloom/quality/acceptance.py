@@ -23,7 +23,8 @@ def personal_columns(*tables: DataFrame) -> list[str]:
 def acceptance_tests(model: Model) -> DataFrame:
     """Run all twelve tests on one data set: ``test_name`` and whether it ``passed``. A null figure fails."""
     model.keep_summaries()
-    verdicts = run_each(model.spark, lambda tests: tests.first().asDict(), _data_tests(model))
+    with model.bounded_tasks():
+        verdicts = run_each(model.spark, lambda tests: tests.first().asDict(), _data_tests(model))
     results = [(name, bool(passed)) for verdict in verdicts.values() for name, passed in verdict.items()]
     results.append(("no_personal_columns", not personal_columns(model.customer_dimension, model.fact)))
     return literal_rows(model.spark, results, "test_name string, passed boolean")
@@ -36,7 +37,7 @@ def _data_tests(model: Model) -> list[DataFrame]:
     def check_is_clean(check: str) -> Column:
         return _always(clean | (F.col("check_name") != check))
 
-    fact_rows = model.fact.agg(F.count("*").alias("fact_rows"))
+    fact_rows = model.baskets.agg(sum_or_zero("items").alias("fact_rows"))
     sold = kpis.by_department(model).agg(sum_or_zero("items_sold").alias("sold"))
     identified = model.customers.agg(F.count("user_id").alias("identified"))
     segmented = segments.segment_summary(model).agg(sum_or_zero("nb_clients").alias("segmented"))

@@ -6,14 +6,18 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from cartloom import Model
+from cartloom.model import star
 from cartloom.operators import sizes
 from cartloom.registry import QUERIES
 from cartloom.session import temporary_defaults
+from tests.support.comparing import assert_same_table
 
 PARTITIONS = 23
 BOUNDED = [
     "assortment_product_performance",
     "bi_top_products_by_slot",
+    "model_acceptance_tests",
 ]
 
 
@@ -83,3 +87,16 @@ def test_task_sizes_that_a_session_has_chosen_stay(session):
     with sizes.bounded_tasks(session.range(1000)):
         assert session.conf.get(sizes.INITIAL_PARTITIONS) == "5"
     assert session.conf.get(sizes.INITIAL_PARTITIONS) == "5"
+
+
+def test_the_summaries_shuffle_the_lines_by_order_only_once(session, writes, tiny_dir):
+    model = Model.read(session, tiny_dir).keep_summaries()
+    assert sum(write.reads_lines and "order_id" in dict(write.shuffles) for write in writes) == 1
+    assert not shuffles_of(model.basket_sets(model.product_sets)) and not shuffles_of(model.baskets)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_summarised_product_sales_count_a_line_once_per_row_of_its_order(spark, messy_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(star, "MAX_BROADCAST_ROWS", broadcast_rows)
+    joined = Model.read(spark, messy_dir).product_sales.toArrow()
+    assert_same_table(Model.read(spark, messy_dir).keep_summaries().product_sales, joined)
