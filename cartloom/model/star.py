@@ -20,7 +20,7 @@ from cartloom.model.customers import REJOINED, customer_columns, customer_sums
 from cartloom.model.totals import LINE_TOTALS, line_totals, weighted_totals
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_tasks, stored_bytes
 from cartloom.operators.skew import KeyedTable, materialize_splitting
-from cartloom.session import run_each
+from cartloom.session import run_each, temporary_defaults
 from cartloom.sources import schemas
 from cartloom.sources.loading import stage_folder
 from cartloom.sources.staging import Staging, read_data_set
@@ -43,6 +43,8 @@ TABLES = {
 CUSTOMER_TOTALS = "customer_totals"
 INPUTS_FOLDER = "inputs"
 KEPT_INPUTS = (schemas.ORDERS, *schemas.CATALOG_DATASETS)
+# Once the product names outgrow parquet's dictionary, by default 1 MB, the fact spells them out line by line.
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.dictionary.page.size": str(4 << 20)}
 
 
 class Model:
@@ -280,7 +282,8 @@ class Model:
             "dim_time": lambda: write(source.times, "dim_time"),
             **{dataset: partial(write, self.staging[dataset], dataset.table, INPUTS_FOLDER) for dataset in KEPT_INPUTS},
         }
-        written = run_each(self.spark, lambda table: writers[table](), writers) | {"dim_product": products}
+        with self.bounded_tasks(), temporary_defaults(self.spark, COMPACT_FILES):
+            written = run_each(self.spark, lambda table: writers[table](), writers) | {"dim_product": products}
         staging = self.staging.replacing({dataset: written[dataset] for dataset in KEPT_INPUTS})
         return StoredModel(staging, {table: written[table] for table in TABLES}, source.customer_totals)
 

@@ -110,7 +110,8 @@ def quarantine_and_rebuild(spark: SparkSession, data_dir: str, out_dir: str | No
     staging_dir, quarantine_dir, model_dir = (files.join(out_dir, name) for name in ("staging", "quarantine", "model"))
     kept, quarantined = set_aside(Model.read(spark, data_dir), staging_dir, quarantine_dir)
     model = Model(kept).store(model_dir)
-    enforce_gate(model)
+    with model.bounded_tasks():
+        enforce_gate(model)
     outcomes = {
         dataset.table: rows.unionByName(kept[dataset].withColumn("outcome", F.lit("kept")))
         for dataset, rows in quarantined.items()

@@ -11,19 +11,21 @@ Each row of the products, the orders and both line tables gets the first outcome
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match
 from cartloom.model.star import Model
-from cartloom.operators.joins import join_null_safe
 from cartloom.quality.checks import LINE_CHECKS, ORDER_CHECKS, PRODUCT_CHECKS, any_of, placed_products
 from cartloom.session import run_each
 from cartloom.sources.schemas import AISLES, DEPARTMENTS, LINE_DATASETS, ORDERS, PRODUCTS, Dataset
 from cartloom.sources.staging import Staging
-from cartloom.storage.scratch import materialize, scratch_scope
+from cartloom.storage.scratch import scratch_scope
 from cartloom.storage.tables import write_table
 
+# No array that spells out the copies of a row is much longer than this.
+COPIES_PER_BLOCK = 65_536
+
 
 @scratch_scope()
 def set_aside(model: Model, staging_dir: str, quarantine_dir: str) -> tuple[Staging, Mapping[Dataset, DataFrame]]:
@@ -32,9 +34,11 @@ def set_aside(model: Model, staging_dir: str, quarantine_dir: str) -> tuple[Stag
 
     def sort_out(dataset: Dataset, rows: DataFrame, invalid: list[str], orphan: list[str], key: Sequence[str]) -> None:
         fault = first_match([(F.expr(any_of(invalid)), "invalid"), (F.expr(any_of(["false", *orphan])), "orphan")])
-        judged = _with_outcomes(rows.select(*dataset.columns, fault.alias("fault")), dataset.columns, key)
-        kept[dataset] = write_table(judged.where("outcome = 'kept'").drop("outcome"), staging_dir, dataset.table)
-        quarantined[dataset] = write_table(judged.where("outcome != 'kept'"), quarantine_dir, dataset.table)
+        judged = model.compute(_judge(rows.select(*dataset.columns, fault.alias("fault")), key), "judged")
+        good = judged.where("outcome = 'kept'").select(*dataset.columns)
+        kept[dataset] = write_table(good, staging_dir, dataset.table)
+        others = _not_kept(judged).select(*dataset.columns, "outcome")
+        quarantined[dataset] = write_table(others, quarantine_dir, dataset.table)
 
     def sort_out_parent(dataset: Dataset) -> None:
         if dataset == PRODUCTS:
@@ -53,25 +57,41 @@ def set_aside(model: Model, staging_dir: str, quarantine_dir: str) -> tuple[Stag
         orphan = ["has_order IS NULL", "has_product IS NULL"]
         sort_out(dataset, lines, [*LINE_CHECKS.values()], orphan, ["order_id", "product_id"])
 
-    run_each(model.spark, sort_out_parent, [ORDERS, PRODUCTS, AISLES, DEPARTMENTS])
-    run_each(model.spark, sort_out_lines, LINE_DATASETS.values())
+    with model.bounded_tasks():
+        run_each(model.spark, sort_out_parent, [ORDERS, PRODUCTS, AISLES, DEPARTMENTS])
+        run_each(model.spark, sort_out_lines, LINE_DATASETS.values())
     return Staging.of(kept), quarantined
 
 
-def _with_outcomes(rows: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
-    """Rivals are found by an aggregate rather than a window, so a key with countless rows is no burden."""
+def _judge(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct row with its number of ``copies`` and the ``outcome`` of the first.
+
+    Copies are merged before rivals are compared, so a row with countless copies is no burden. Lines stay where
+    the join with their orders has put them.
+    """
+    # Grouping would turn -0.0 into 0.0, but leaves its text alone.
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    distinct = (
+        rows.withColumns({name: F.col(name).cast("string") for name in doubles})
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({name: F.col(name).cast("double") for name in doubles})
+    )
+    compared = [name for name in rows.columns if name not in key]
+    rivals = Window.partitionBy(*key, "fault").orderBy(*compared)
+    all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = distinct.withColumns({"nth": F.row_number().over(rivals), "variant": F.dense_rank().over(rivals)})
+    dispute = first_match([(F.max("variant").over(all_rivals) > 1, "conflict"), (F.col("nth") > 1, "repeat")], "kept")
+    return ranked.withColumn("outcome", F.coalesce("fault", dispute)).drop("fault", "nth", "variant")
 
-    def varies(column: str) -> Column:
-        return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
 
-    numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "screened")
-    disagree = F.array_contains(F.array(F.lit(False), *(varies(name) for name in columns if name not in key)), True)
-    rivals = (
-        numbered.where("fault IS NULL")
-        .groupBy(*key)
-        .agg(F.count("*").alias("rivals"), F.min("row").alias("first_row"), disagree.alias("disagree"))
-        .where("rivals > 1")
+def _not_kept(judged: DataFrame) -> DataFrame:
+    """Every copy of the judged rows with its outcome, except the first copy of a kept row."""
+    is_kept = F.col("outcome") == "kept"
+    outcome = first_match([(is_kept, "repeat")], F.col("outcome"))
+    return (
+        judged.withColumns({"copies": F.col("copies") - is_kept.cast("int"), "outcome": outcome})
+        .where("copies > 0")
+        .withColumn("start", F.expr(f"explode(sequence(1L, copies, {COPIES_PER_BLOCK}L))"))
+        .withColumn("copy", F.expr(f"explode(sequence(start, least(start + {COPIES_PER_BLOCK - 1}, copies)))"))
     )
-    dispute = first_match([(F.col("disagree"), "conflict"), (F.col("row") > F.col("first_row"), "repeat")], "kept")
-    judged = join_null_safe(numbered, materialize(rivals, "rivals"), key, "left")
-    return judged.select(*columns, F.coalesce("fault", dispute).alias("outcome"))

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from cartloom import Model
 from cartloom.model import star
 from cartloom.operators import sizes
+from cartloom.quality import quarantine
 from cartloom.registry import QUERIES
 from cartloom.session import temporary_defaults
-from tests.support.comparing import assert_same_table
+from cartloom.sources.schemas import ORDERS, PRIOR_LINES
+from tests.support.comparing import assert_same_rows, assert_same_table
 
 PARTITIONS = 23
 BOUNDED = [
     "assortment_product_performance",
     "bi_top_products_by_slot",
     "model_acceptance_tests",
+    "quarantine_and_rebuild",
 ]
 
 
@@ -100,3 +103,20 @@ def test_summarised_product_sales_count_a_line_once_per_row_of_its_order(spark,
     monkeypatch.setattr(star, "MAX_BROADCAST_ROWS", broadcast_rows)
     joined = Model.read(spark, messy_dir).product_sales.toArrow()
     assert_same_table(Model.read(spark, messy_dir).keep_summaries().product_sales, joined)
+
+
+def test_lines_are_judged_where_the_join_with_their_orders_puts_them(session, writes, tiny_dir, tmp_path):
+    quarantine.set_aside(Model.read(session, tiny_dir), str(tmp_path / "kept"), str(tmp_path / "aside"))
+    assert not [keys for write in writes for keys, _ in write.shuffles if "order_id" in keys and "product_id" in keys]
+
+
+def test_every_copy_reaches_the_quarantine_unchanged(model_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(quarantine, "COPIES_PER_BLOCK", 3)
+    orders = [(1, 1, "prior", 1, 0, 9, -0.0), *((2, None, "prior", 1, 0, 9, gap) for gap in (-0.0, 0.0, 0.1 + 0.2))]
+    lines = [(1, 10, 1, 0)] * 8 + [(1, 11, 2, 0)] * 3 + [(1, 11, 2, None)]
+    model = model_of({ORDERS: orders, PRIOR_LINES: lines})
+    kept, aside = quarantine.set_aside(model, str(tmp_path / "kept"), str(tmp_path / "aside"))
+    assert_same_rows(kept[PRIOR_LINES], lines[:1])
+    assert_same_rows(aside[PRIOR_LINES], [(*line, "repeat" if line[1] == 10 else "conflict") for line in lines[1:]])
+    gaps = [row.days_since_prior_order for rows in (kept[ORDERS], aside[ORDERS]) for row in rows.collect()]
+    assert sorted(map(repr, gaps)) == sorted(repr(order[-1]) for order in orders)
