@@ -21,6 +21,7 @@ BOUNDED = [
     "bi_top_products_by_slot",
     "model_acceptance_tests",
     "quarantine_and_rebuild",
+    "export_bi_files",
 ]
 
 
@@ -120,3 +121,8 @@ def test_every_copy_reaches_the_quarantine_unchanged(model_of, tmp_path, monkeyp
     assert_same_rows(aside[PRIOR_LINES], [(*line, "repeat" if line[1] == 10 else "conflict") for line in lines[1:]])
     gaps = [row.days_since_prior_order for rows in (kept[ORDERS], aside[ORDERS]) for row in rows.collect()]
     assert sorted(map(repr, gaps)) == sorted(repr(order[-1]) for order in orders)
+
+
+def test_all_exports_together_read_the_lines_twice(session, writes, tiny_dir):
+    QUERIES["export_bi_files"](session, tiny_dir)
+    assert sum(write.reads_lines for write in writes) == 2
