@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.model.star import Model
+from cartloom.model.star import Model, StoredModel
 from cartloom.model.totals import LINE_TOTALS, line_totals, summed_totals
-from cartloom.operators.joins import join_null_safe, with_totals
+from cartloom.operators.joins import join_null_safe, stack, with_totals
 from cartloom.operators.skew import regrouped
 from cartloom.storage.scratch import materialize
 
@@ -45,6 +45,8 @@ def figures_of_all(model: Model) -> DataFrame:
     need a distinct count. An order that has rows of several customers counts with the first.
     """
     numbered, product = _numbered_names(model), model.keys(*_NUMBERS)
+    if isinstance(model, StoredModel):
+        return _figures_of_stored(model, numbered)
     nth_line = F.row_number().over(Window.partitionBy("order_id", *product).orderBy("user_id"))
     habits = model.compute(
         _numbered_fact(model, numbered)
@@ -67,6 +69,21 @@ def orders_of_all(model: Model, *split_by: Column) -> DataFrame:
     return model.compute(figures, "product-orders").join(numbered, product)
 
 
+def _figures_of_stored(model: StoredModel, numbered: DataFrame) -> DataFrame:
+    """Scans of a stored fact need no join, so each distinct count gets its own and shuffles nothing but its ids."""
+    lines, product = _numbered_fact(model, numbered), model.keys(*_NUMBERS)
+    baskets = lines.groupBy(*model.keys("order_id", "variant")).agg(F.collect_set("first_id").alias("held"))
+    parts = [
+        lines.groupBy(*product).agg(*line_totals()),
+        baskets.withColumn("first_id", F.explode("held")).groupBy(*product).agg(F.count("*").alias("orders")),
+        lines.groupBy(*product).agg(F.count_distinct("user_id").alias("unique_buyers")),
+    ]
+    counts = (F.sum(count).alias(count) for count in ("orders", "unique_buyers"))
+    figures = stack(parts, fill_missing=True).groupBy(*product).agg(*summed_totals(), *counts)
+    overall = lines.groupBy(*model.scope).agg(F.count_distinct("user_id").alias("all_buyers"))
+    return model.compute(with_totals(figures, overall, model.scope), "product-figures").join(numbered, product)
+
+
 def _numbered_names(model: Model) -> DataFrame:
     variant = F.row_number().over(Window.partitionBy(*model.keys("first_id")).orderBy(*PRODUCT_NAMES))
     groups = model.products.groupBy(*model.keys(*PRODUCT_NAMES)).agg(F.min("product_id").alias("first_id"))

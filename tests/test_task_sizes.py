@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from cartloom import Model
 from cartloom.model import star
 from cartloom.operators import sizes
+from cartloom.plans.analyses import run_analysis
 from cartloom.quality import quarantine
 from cartloom.registry import QUERIES
 from cartloom.session import temporary_defaults
@@ -22,6 +23,7 @@ BOUNDED = [
     "model_acceptance_tests",
     "quarantine_and_rebuild",
     "export_bi_files",
+    "analyse_stored_model",
 ]
 
 
@@ -126,3 +128,8 @@ def test_every_copy_reaches_the_quarantine_unchanged(model_of, tmp_path, monkeyp
 def test_all_exports_together_read_the_lines_twice(session, writes, tiny_dir):
     QUERIES["export_bi_files"](session, tiny_dir)
     assert sum(write.reads_lines for write in writes) == 2
+
+
+def test_product_figures_shuffle_a_stored_fact_by_basket_and_not_by_line(session, writes, tiny_dir, tmp_path):
+    run_analysis(Model.read(session, tiny_dir).store(str(tmp_path)), "assortment_product_performance")
+    assert not [keys for write in writes for keys, _ in write.shuffles if "order_id" in keys and "first_id" in keys]
