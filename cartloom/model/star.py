@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
 from cartloom.model.customers import REJOINED, customer_columns, customer_sums
-from cartloom.model.totals import LINE_TOTALS, line_totals, weighted_totals
+from cartloom.model.totals import LINE_TOTALS, line_totals, summed_totals, weighted_totals
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_tasks, stored_bytes
 from cartloom.operators.skew import KeyedTable, materialize_splitting
 from cartloom.session import run_each, temporary_defaults
@@ -213,6 +213,11 @@ class Model:
         held = self.product_sets.explode(self.order_totals(self.product_sets))
         return self.orders.join(held.join(self.lookup(products), self.keys("product_id")))
 
+    def department_sales(self) -> DataFrame:
+        """The line totals of each selling department."""
+        totals = self.product_sales.groupBy(*self.keys("department")).agg(*summed_totals())
+        return totals if "product_sales" in self._computed else self.compute(totals, "department-sales")
+
     def lines_per_product(self) -> DataFrame:
         """Each product's ``count`` of lines, which no count of its orders exceeds. No line is shuffled for it."""
         return self.lines.groupBy(*self.keys("product_id")).count()

@@ -88,7 +88,7 @@ def department_depth(model: Model) -> DataFrame:
     catalog = model.products.groupBy(*department).agg(
         F.count_distinct("product_id").alias("nb_products"), F.count_distinct("aisle_id").alias("nb_aisles")
     )
-    sales = model.product_sales.groupBy(*department).agg(F.sum("items").alias("total_items"))
+    sales = model.department_sales().withColumnRenamed("items", "total_items")
     return (
         sales.join(model.lookup(catalog), department)
         .select(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import DAY_NAMES
 from cartloom.functions.ratios import ratio
 from cartloom.model.star import Model
-from cartloom.model.totals import summed_totals
 from cartloom.operators.ranking import descending_then
 from cartloom.reports import kpis, reorder
 from cartloom.reports.assortment import BAND_LABELS
@@ -97,8 +96,7 @@ def department_loyalty(model: Model) -> DataFrame:
     everything = Window.partitionBy(*model.scope)
     by_volume = everything.orderBy(*descending_then("items", "department"))
     rates = (
-        model.product_sales.groupBy(*model.keys("department"))
-        .agg(*summed_totals())
+        model.department_sales()
         .select("*", F.row_number().over(by_volume).alias("volume_rank"), kpis.reorder_rate_pct())
     )
     # Rates are compared as whole tenths, so one that equals the mean is never above it by a float error.

@@ -29,12 +29,13 @@ def figures_of_best(model: Model, names: Sequence[str], rank: Callable[[DataFram
     latter are taken for the winners only.
     """
     best = rank(model.product_sales.groupBy(*model.keys(*names)).agg(*summed_totals()))
-    winners = materialize(best, "best-products")
+    winners = model.compute(best, "best-products")
     listings = join_null_safe(model.products, model.lookup(winners.drop(*LINE_TOTALS)), model.keys(*names))
     purchases = model.purchases_of(listings).groupBy(*model.keys("rk"))
     reach = purchases.agg(
         F.count_distinct(regrouped("order_id")).alias("orders"), F.count_distinct("user_id").alias("unique_buyers")
     )
+    reach = model.compute(reach, "best-products-reach")
     return reach.join(model.lookup(winners), model.keys("rk")).orderBy(*model.keys("rk"))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import first_match, label_position
 from cartloom.functions.ratios import rounded_percent
 from cartloom.model.star import Model
-from cartloom.model.totals import summed_totals
 from cartloom.operators.ranking import descending_then, ranked_top
 from cartloom.reports.kpis import share_pct
 from cartloom.reports.products import PRODUCT_NAMES, figures_of_best
@@ -34,8 +33,7 @@ def reorders_per_item_pct() -> Column:
 def by_department(model: Model) -> DataFrame:
     """The share of each department's items that are repeat purchases."""
     return (
-        model.product_sales.groupBy(*model.keys("department"))
-        .agg(*summed_totals())
+        model.department_sales()
         .select(
             *model.keys("department", "items"),
             reorders_per_item_pct().alias("reorder_rate_pct"),

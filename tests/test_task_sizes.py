@@ -24,6 +24,8 @@ BOUNDED = [
     "quarantine_and_rebuild",
     "export_bi_files",
     "analyse_stored_model",
+    "kpi_top_products",
+    "reorder_by_department",
 ]
 
 
