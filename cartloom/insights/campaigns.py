@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import percent, ratio
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.operators.joins import join_null_safe, stack
 from cartloom.operators.ranking import ranked_top
 from cartloom.operators.skew import regrouped
@@ -12,6 +12,7 @@ from cartloom.reports.segments import LIST_LABELS, segmented_customers, with_seg
 from cartloom.storage.scratch import materialize
 
 
+@in_bounded_tasks
 def segment_department_mix(model: Model) -> DataFrame:
     """Each department's share of a segment's items; an ``affinity`` above 1 is more than its share overall."""
     bought = model.fact.groupBy("user_id", "department").agg(F.count("*").alias("items"))
@@ -49,6 +50,7 @@ def segment_migration(model: Model) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def reactivation_targets(model: Model, favourites: int = 3) -> DataFrame:
     """The customers at risk, each with the products they ordered most often and most recently."""
     segments = materialize(segmented_customers(model).select("user_id", "segment"), "segments")

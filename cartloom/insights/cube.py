@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import DAY_NAMES, TIME_SLOTS, day_name, time_slot
 from cartloom.functions.ratios import ratio, sum_or_zero
 from cartloom.insights.dashboard import repurchase_rate
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.model.totals import LINE_TOTALS, line_totals, summed_totals
 from cartloom.operators.joins import stack
 
@@ -22,6 +22,7 @@ _CHOICES = list(product([None, *DAY_NAMES], [None, *TIME_SLOTS]))
 _DISTINCT_COUNTS = ("nb_commandes", "nb_clients_actifs", "nb_produits_actifs")
 
 
+@in_bounded_tasks
 def measures_cube(model: Model) -> DataFrame:
     """One row per choice that has sales; a null department, day or time slot stands for all of them."""
     days, slots = (F.lit(list(labels)) for labels in zip(*_CHOICES, strict=True))

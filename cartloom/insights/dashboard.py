@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import DAY_NAMES, day_name, in_time_slots, time_slot
 from cartloom.functions.ratios import percent, ratio, rounded_percent
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.model.totals import line_totals
 from cartloom.operators.joins import with_totals
 from cartloom.operators.pairs import both_directions
@@ -83,6 +83,7 @@ def top_products_by_slot(model: Model, limit: int = 20) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def department_day_matrix(model: Model) -> DataFrame:
     """The reorder rate with a row per department, a column per weekday and one for all its lines."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import SHORT_DAY_NAMES, day_name
 from cartloom.functions.ratios import percent, ratio
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.model.totals import summed_totals
 from cartloom.operators.sequences import with_running_totals
 from cartloom.reports.products import orders_per_product
@@ -67,6 +67,7 @@ def by_order_number(model: Model) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def delisting_candidates(model: Model, min_orders: int = 20) -> DataFrame:
     """Listed products with too few orders to be scored, unsold ones included, beside their aisle's mean."""
     weak = materialize(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match, time_slot
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 
 # 2**13 registers give distinct counts a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -17,6 +17,7 @@ CATALOG_LEVELS = {"product": "product_id", "aisle": "aisle_id", "department": "d
 CUSTOMER_METRICS = ("total_orders", "reorder_rate", "avg_days_between_orders")
 
 
+@in_bounded_tasks
 def buyer_reach(model: Model) -> DataFrame:
     """Estimated distinct buyers and orders of every product, aisle and department, and overall.
 

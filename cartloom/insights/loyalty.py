@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import percent, ratio
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.model.totals import line_totals
 
 
+@in_bounded_tasks
 def by_cart_position(model: Model) -> DataFrame:
     """The reorder rate at each position in the basket, which shows how early habits give way to discovery."""
     return (

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.operators.ranking import ranked_top
 from cartloom.operators.sequences import with_running_totals
 from cartloom.storage.scratch import materialize
 
 
+@in_bounded_tasks
 def product_substitutes(model: Model, limit: int = 3) -> DataFrame:
     """For each product, those of its aisle to which most customers have switched, then those with most switches.
 

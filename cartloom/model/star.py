@@ -7,9 +7,9 @@ Few reports need the wide fact. A model therefore also offers it summed per orde
 computes those summaries with ids and numbers only: names come from the catalogue after the shuffles.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
-from functools import cached_property, partial
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -392,3 +392,14 @@ class StoredModel(Model):
         is_chosen = F.col("folder").isin(list(folders))
         tables = {name: table.where(is_chosen) for name, table in self.tables.items()}
         return StoredModel(self.staging.only_folders(folders), tables, self.customer_totals.where(is_chosen))
+
+
+def in_bounded_tasks(analysis: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an analysis of a model run when it is called, in :meth:`Model.bounded_tasks`. Its rows have no order."""
+
+    @wraps(analysis)
+    def run(model: Model, *arguments, **parameters) -> DataFrame:
+        with model.bounded_tasks():
+            return model.compute(analysis(model, *arguments, **parameters), analysis.__name__)
+
+    return run

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match
 from cartloom.functions.ratios import percent, sum_or_zero
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.operators.joins import stack
 from cartloom.quality.checks import placed_products
 from cartloom.sources.schemas import DATASETS, Dataset, Field
@@ -113,6 +113,7 @@ def order_sequence(model: Model) -> DataFrame:
     return numbering.join(gaps, "user_id", "left").fillna(0, faults).where(F.greatest(*faults) > 0)
 
 
+@in_bounded_tasks
 def reorder_flags(model: Model) -> DataFrame:
     """Per department, how often the reorder flag agrees with what the customer really bought before.
 

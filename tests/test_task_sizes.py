@@ -26,6 +26,8 @@ BOUNDED = [
     "analyse_stored_model",
     "kpi_top_products",
     "reorder_by_department",
+    "reorder_flag_audit",
+    "bi_department_day_matrix",
 ]
 
 
