@@ -19,6 +19,7 @@ def by_cart_position(model: Model) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def trial_conversion(model: Model, min_triers: int = 20) -> DataFrame:
     """Per product: of the customers who tried it and shopped again, the share who bought it again.
 
