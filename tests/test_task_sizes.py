@@ -29,6 +29,7 @@ BOUNDED = [
     "reorder_flag_audit",
     "bi_department_day_matrix",
     "product_trial_conversion",
+    "analysis_report",
 ]
 
 
