@@ -30,6 +30,7 @@ BOUNDED = [
     "bi_department_day_matrix",
     "product_trial_conversion",
     "analysis_report",
+    "export_fact_csv",
 ]
 
 
