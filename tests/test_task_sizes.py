@@ -31,6 +31,7 @@ BOUNDED = [
     "product_trial_conversion",
     "analysis_report",
     "export_fact_csv",
+    "build_chart_data",
 ]
 
 
