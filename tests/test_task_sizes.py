@@ -141,3 +141,9 @@ def test_all_exports_together_read_the_lines_twice(session, writes, tiny_dir):
 def test_product_figures_shuffle_a_stored_fact_by_basket_and_not_by_line(session, writes, tiny_dir, tmp_path):
     run_analysis(Model.read(session, tiny_dir).store(str(tmp_path)), "assortment_product_performance")
     assert not [keys for write in writes for keys, _ in write.shuffles if "order_id" in keys and "first_id" in keys]
+
+
+def test_the_best_sellers_view_shuffles_no_line_with_its_names(session, tiny_dir):
+    QUERIES["publish_reporting_views"](session, tiny_dir)
+    by_order = [keys for keys, _ in shuffles_of(session.table("v_top_products")) if "order_id" in keys]
+    assert by_order and not any("product_name" in keys for keys in by_order)
