@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import ratio
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.operators.joins import stack
 from cartloom.operators.ranking import values_at_ranks
 from cartloom.operators.sequences import BLOCK_LENGTH, with_running_totals
 from cartloom.storage.scratch import materialize
 
 
+@in_bounded_tasks
 def repurchase_cycle(model: Model, block_length: int = BLOCK_LENGTH) -> DataFrame:
     """Per product: its repeat buyers, and the number, mean and exact median of their intervals.
 
