@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.learning import clusters, next_order, recommendations, reorders
 from cartloom.model.star import Model
+from cartloom.operators.sizes import bounded_tasks
 from cartloom.sources.staging import Staging
 from cartloom.storage.scratch import new_folder, scratch_scope
 from cartloom.storage.tables import write_table
@@ -29,8 +30,9 @@ def predict_reorders(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def recommend_new_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten products for each customer that they have never bought."""
     staging = Staging.read(spark, data_dir)
-    suggested = recommendations.recommend(staging)
-    return _store_and_score(suggested, recommendations.evaluate, staging, out_dir, "recommendations")
+    with bounded_tasks(staging.lines):
+        suggested = recommendations.recommend(staging)
+        return _store_and_score(suggested, recommendations.evaluate, staging, out_dir, "recommendations")
 
 
 @scratch_scope()
