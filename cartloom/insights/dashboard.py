@@ -33,6 +33,7 @@ def repurchase_rate(reorders: Column | str = "reorders", flagged: Column | str =
     return ratio(F.nullifzero(reorders), flagged)
 
 
+@in_bounded_tasks
 def measures(model: Model, group_by: Sequence[str] = (), filters: Filters = Filters()) -> DataFrame:
     """All ten measures per group of any fact columns, ``day_name`` or ``time_slot``.
 

@@ -34,6 +34,7 @@ BOUNDED = [
     "build_chart_data",
     "product_repurchase_cycle",
     "recommend_new_products",
+    "bi_measures_filtered",
 ]
 
 
