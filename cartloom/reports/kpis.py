@@ -109,7 +109,8 @@ def _catalog_sales(model: Model, sections: SetEncoding) -> DataFrame:
         rows = sections.explode(_products_and_orders(model, sections))
     counts = [F.count("order_id").alias("orders"), F.count_distinct("product_id").alias("distinct_products")]
     sales = rows.groupBy(*model.keys(sections.name)).agg(*summed_totals(), *counts)
-    return sales.withColumnRenamed("items", "items_sold")
+    sales = sales.withColumnRenamed("items", "items_sold")
+    return sales if model.is_summarised else model.compute(sales, "section-sales")
 
 
 def _products_and_orders(model: Model, sections: SetEncoding) -> DataFrame:

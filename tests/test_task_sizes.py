@@ -35,6 +35,7 @@ BOUNDED = [
     "product_repurchase_cycle",
     "recommend_new_products",
     "bi_measures_filtered",
+    "kpi_by_aisle",
 ]
 
 
