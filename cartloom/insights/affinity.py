@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import ratio
 from cartloom.functions.sets import set_encoding
-from cartloom.model.star import Model
+from cartloom.model.star import Model, in_bounded_tasks
 from cartloom.operators.graph import connected_components, pagerank
 from cartloom.operators.itemsets import frequent_itemsets
 from cartloom.operators.pairs import both_directions, frequent_pairs, with_margins
@@ -64,6 +64,7 @@ def aisle_rules(
     )
 
 
+@in_bounded_tasks
 def bought_together(model: Model, partners: int = 5, min_orders: int = 20) -> DataFrame:
     """For each product, the partners with the highest lift among those it shares enough baskets with."""
     baskets = _product_baskets(model)
@@ -81,6 +82,7 @@ def bought_together(model: Model, partners: int = 5, min_orders: int = 20) -> Da
     )
 
 
+@in_bounded_tasks
 def frequent_product_pairs(model: Model, min_support: Fraction = Fraction(1, 200)) -> DataFrame:
     """The product pairs found in at least ``min_support`` of the baskets.
 
@@ -99,6 +101,7 @@ def frequent_product_pairs(model: Model, min_support: Fraction = Fraction(1, 200
     )
 
 
+@in_bounded_tasks
 def product_bundles(model: Model, min_orders: int = 5, min_share: Fraction = Fraction(15, 100)) -> DataFrame:
     """Families of products chained by links that make up ``min_share`` of the baskets of both ends."""
     links = materialize(frequent_pairs(_product_baskets(model), min_orders, min_share), "strong-links")

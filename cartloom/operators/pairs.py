@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import sum_or_zero
-from cartloom.operators.sizes import over_all_cores
+from cartloom.operators.sizes import broadcast_if_small, over_all_cores
 from cartloom.storage.scratch import materialize
 
 # No row is expanded into more than TILE * TILE pairs; a larger basket is cut into tiles first.
@@ -66,7 +66,8 @@ def frequent_pairs(
         .where(F.col("orders") >= min_count),
         "frequent-items",
     )
-    side_a, side_b = (items.toDF(*(f"{column}_{side}" for column in items.columns)) for side in "ab")
+    lookup = broadcast_if_small(items, items)
+    side_a, side_b = (lookup.toDF(*(f"{column}_{side}" for column in items.columns)) for side in "ab")
 
     def reaches_share(count):
         return count * min_share.denominator >= F.greatest("orders_a", "orders_b") * min_share.numerator

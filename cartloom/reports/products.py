@@ -19,7 +19,8 @@ _NUMBERS = ("first_id", "variant")
 def orders_per_product(model: Model) -> DataFrame:
     """Each sold ``product_id`` with its distinct ``orders``. A basket holds no more than the catalogue."""
     held = model.product_sets.explode(model.basket_sets(model.product_sets))
-    return held.groupBy(*model.keys("product_id")).agg(F.count("*").alias("orders"))
+    orders = held.groupBy(*model.keys("product_id")).agg(F.count("*").alias("orders"))
+    return orders if model.is_summarised else model.compute(orders, "orders-per-product")
 
 
 def figures_of_best(model: Model, names: Sequence[str], rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
