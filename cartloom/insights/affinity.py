@@ -114,6 +114,7 @@ def product_bundles(model: Model, min_orders: int = 5, min_share: Fraction = Fra
     )
 
 
+@in_bounded_tasks
 def product_centrality(model: Model, min_orders: int = 5, iterations: int = 20) -> DataFrame:
     """PageRank of products in the network of shared baskets. The highest scores are the anchor products."""
     links = frequent_pairs(_product_baskets(model), min_orders)

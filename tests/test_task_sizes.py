@@ -38,6 +38,7 @@ BOUNDED = [
     "kpi_by_aisle",
     "bought_together_products",
     "assortment_long_tail",
+    "product_centrality",
 ]
 
 
