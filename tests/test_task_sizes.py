@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from cartloom import Model
 from cartloom.model import star
+from cartloom.model.bucketing import save_bucketed
 from cartloom.operators import sizes
 from cartloom.plans.analyses import run_analysis
 from cartloom.quality import quarantine
@@ -39,6 +40,7 @@ BOUNDED = [
     "bought_together_products",
     "assortment_long_tail",
     "product_centrality",
+    "kpi_by_department",
 ]
 
 
@@ -154,3 +156,9 @@ def test_the_best_sellers_view_shuffles_no_line_with_its_names(session, tiny_dir
     QUERIES["publish_reporting_views"](session, tiny_dir)
     by_order = [keys for keys, _ in shuffles_of(session.table("v_top_products")) if "order_id" in keys]
     assert by_order and not any("product_name" in keys for keys in by_order)
+
+
+def test_the_stored_pass_over_bucketed_tables_needs_no_shuffle_by_order(session, writes, tiny_dir, tmp_path):
+    session.sql(f"CREATE DATABASE sized LOCATION '{tmp_path}'")
+    run_analysis(save_bucketed(Model.read(session, tiny_dir).staging, "sized", buckets=8), "kpi_by_department")
+    assert writes and not [keys for write in writes for keys, _ in write.shuffles if keys.startswith("order_id")]
