@@ -1,11 +1,12 @@
 """Size checks on stored tables. Every broadcast of data that can grow stands behind one of them."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.session import temporary_defaults
+from cartloom.session import temporary_defaults, temporary_limits
 
 # The bytes on disk, and the rows, up to which a table is broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
@@ -40,15 +41,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bounded_tasks(table: DataFrame) -> AbstractContextManager[None]:
+@contextmanager
+def bounded_tasks(table: DataFrame) -> Iterator[None]:
     """A block in which actions get more tasks, not larger ones, as the stored ``table`` that feeds them grows.
 
     Adaptive execution still merges the partitions of small shuffles and splits hot join keys, which it
-    would not do after a ``repartition`` by number. Task sizes that the session has chosen itself stay.
+    would not do after a ``repartition`` by number. Smaller task sizes that the session has chosen stay,
+    as does its initial number of partitions. Larger sizes are lowered until the block ends.
     """
     spark, size = table.sparkSession, stored_bytes(table)
     partitions = min(size // STORED_BYTES_PER_PARTITION, MAX_PARTITIONS) if size < UNKNOWN_BYTES else 0
-    return temporary_defaults(spark, TASK_SIZES | {INITIAL_PARTITIONS: str(max(partitions, shuffle_partitions(spark)))})
+    initial = {INITIAL_PARTITIONS: str(max(partitions, shuffle_partitions(spark)))}
+    with temporary_limits(spark, TASK_SIZES), temporary_defaults(spark, initial):
+        yield
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from threading import Lock
 from typing import TypeVar
@@ -37,8 +37,9 @@ STARTUP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# How many open blocks rely on each temporary setting of each session.
+# How many open blocks rely on each temporary setting of each session, and the value that it replaced.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
+_replaced: dict[tuple[SparkSession, str], str | None] = {}
 _holders_lock = Lock()
 
 
@@ -51,17 +52,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-@contextmanager
-def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """Within a block, apply those of the settings for which the session has made no choice of its own.
 
     Blocks of concurrent actions may overlap. A setting then keeps its first value until the last of them ends.
     """
+    return _temporary(spark, settings, stays=lambda chosen, wanted: True)
+
+
+def temporary_limits(spark: SparkSession, sizes: Mapping[str, str]) -> AbstractContextManager[None]:
+    """:func:`temporary_defaults` for sizes in bytes, which also lowers larger ones until the block ends."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return _temporary(spark, sizes, stays=lambda chosen, limit: "-" in chosen or in_bytes(chosen) <= in_bytes(limit))
+
+
+@contextmanager
+def _temporary(spark: SparkSession, settings: Mapping[str, str], stays: Callable[[str, str], bool]) -> Iterator[None]:
     with _holders_lock:
-        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        chosen = {key: spark.conf.get(key, None) for key in settings}
+        kept = {key for key, value in chosen.items() if value is not None and stays(value, settings[key])}
+        held = [key for key in settings if _holders[spark, key] or key not in kept]
         for key in held:
             if not _holders[spark, key]:
                 spark.conf.set(key, settings[key])
+                _replaced[spark, key] = chosen[key]
             _holders[spark, key] += 1
     try:
         yield
@@ -71,7 +85,10 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 _holders[spark, key] -= 1
                 if not _holders[spark, key]:
                     del _holders[spark, key]
-                    spark.conf.unset(key)
+                    if (before := _replaced.pop((spark, key))) is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, before)
 
 
 def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from cartloom import Model
 from cartloom.model import star
 from cartloom.model.bucketing import save_bucketed
-from cartloom.operators import sizes
+from cartloom.operators import sizes, skew
 from cartloom.plans.analyses import run_analysis
 from cartloom.quality import quarantine
 from cartloom.registry import QUERIES
 from cartloom.session import temporary_defaults
 from cartloom.sources.schemas import ORDERS, PRIOR_LINES
-from tests.support.comparing import assert_same_rows, assert_same_table
+from cartloom.storage.scratch import materialize
+from tests.support.comparing import assert_same_rows, assert_same_table, defined
+from tests.support.shops import clean_shop, write_shop
 
 PARTITIONS = 23
 BOUNDED = [
@@ -112,6 +114,45 @@ def test_task_sizes_that_a_session_has_chosen_stay(session):
     assert session.conf.get(sizes.INITIAL_PARTITIONS) == "5"
 
 
+@pytest.mark.parametrize("name", ["kpi_by_department", "kpi_by_aisle"])
+def test_a_pass_gets_no_fewer_tasks_in_a_session_tuned_for_large_ones(session, monkeypatch, tmp_path, name):
+    monkeypatch.setattr(sizes, "TASK_SIZES", dict.fromkeys(sizes.TASK_SIZES, "1k"))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    shop_dir = write_shop(tmp_path, clean_shop(1))
+    tasks = []
+
+    def count_tasks_and_store(rows: DataFrame, purpose: str) -> DataFrame:
+        model = Model.read(session, shop_dir)
+        tasks.append([step.rdd.getNumPartitions() for step in (model.lines, model.sales)])
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(skew, "materialize", count_tasks_and_store)
+    QUERIES[name](session, shop_dir)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    assert_same_table(QUERIES[name](session, shop_dir), defined(name, shop_dir))
+    untuned, tuned = tasks
+    assert tuned == untuned and min(tuned) > 2
+
+
+@pytest.mark.parametrize(
+    ("chosen", "used"), [("1g", "32m"), ("256MB", "32m"), ("33554433", "32m"), ("900k", "900k"), ("-1", "-1")]
+)
+def test_only_larger_task_sizes_are_lowered_and_only_until_the_last_block_ends(session, chosen, used):
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    session.conf.set(key, chosen)
+    settings = session.conf.getAll
+    first, second = (sizes.bounded_tasks(session.range(1000)) for _ in range(2))
+    first.__enter__()
+    with pytest.raises(InterruptedError), second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(key) == used
+        raise InterruptedError
+    assert session.conf.getAll == settings
+
+
 def test_the_summaries_shuffle_the_lines_by_order_only_once(session, writes, tiny_dir):
     model = Model.read(session, tiny_dir).keep_summaries()
     assert sum(write.reads_lines and "order_id" in dict(write.shuffles) for write in writes) == 1
