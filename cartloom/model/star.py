analyse_stored_model: share scans of the stored fact

Symptom: analyse_stored_model scanned the stored fact 13 times for its 19 answers, and counted products' orders and buyers again for each top list.
Evidence: On 12 million lines it read 200,068,377 rows in 220 stages, shuffled 1,014 MB and took 247 CPU seconds; a stored model's summaries held no sets and no violation counts, so most reports went back to the fact.
Fix: The summaries now keep each basket's departments, shelves and products and each product's faulty lines, and the three product reports share one set of figures, which leaves four scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3362 -> 2624 s, shuffle 11.02 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 6.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 19833 -> 12413 s, shuffle 76.52 -> 57.57 GB, spill 0.00 -> 0.00 GB, read 65.66 -> 37.96 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 3561 -> 2309 s, shuffle 9.79 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 10.44 -> 5.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.labels import day_name, time_slot
-from cartloom.functions.sets import ArraySets, SetEncoding, set_encoding
+from cartloom.functions.sets import ArraySets, BitSets, SetEncoding, set_encoding
 from cartloom.model.customers import REJOINED, customer_columns, customer_sums
-from cartloom.model.totals import LINE_TOTALS, line_totals, summed_totals, weighted_totals
+from cartloom.model.totals import LINE_CHECKS, LINE_TOTALS, line_totals, line_violations, summed_totals, weighted_totals
+from cartloom.operators.joins import join_null_safe
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_tasks, stored_bytes
 from cartloom.operators.skew import KeyedTable, materialize_splitting
 from cartloom.session import run_each, temporary_defaults
@@ -30,6 +31,7 @@ from cartloom.storage.tables import ddl_of, literal_rows, write_table
 
 ORDER_ATTRIBUTES = ("user_id", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order")
 PRODUCT_ATTRIBUTES = ("product_name", "aisle", "department", "aisle_id", "department_id")
+SHELF_NAMES = ("department", "aisle")
 FACT_COLUMNS = (*schemas.PRIOR_LINES.columns, "eval_set", *ORDER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
 
 # The stored tables, and the attribute of a model that holds each.
@@ -157,8 +159,7 @@ class Model:
     @cached_property
     def shelf_sets(self) -> SetEncoding:
         """A shelf is the names of a department and an aisle."""
-        names = ["department", "aisle"]
-        return set_encoding(self.products.select(*names).distinct(), "shelf", F.struct(*names))
+        return set_encoding(self.products.select(*SHELF_NAMES).distinct(), "shelf", F.struct(*SHELF_NAMES))
 
     @cached_property
     def product_sets(self) -> SetEncoding:
@@ -360,6 +361,27 @@ class StoredModel(Model):
     def product_sales(self) -> DataFrame:
         return self.fact.groupBy(*self.keys("product_id", *PRODUCT_ATTRIBUTES)).agg(*line_totals())
 
+    @cached_property
+    def product_summary(self) -> DataFrame:
+        """The product sales, with the number of fact rows that fail each of the ``LINE_CHECKS``."""
+        return self.fact.groupBy(*self.keys("product_id", *PRODUCT_ATTRIBUTES)).agg(*line_totals(), *line_violations())
+
+    @cached_property
+    def basket_summary(self) -> DataFrame:
+        """The baskets with their sets of departments and shelves."""
+        lines = self._with_shelves(self.fact_with(*self.department_sets.encode()))
+        sets = [*self.department_sets.collect(), *self.shelf_sets.collect()]
+        return lines.groupBy(*self.keys("order_id", *ORDER_ATTRIBUTES)).agg(*line_totals(), *sets)
+
+    @cached_property
+    def basket_products(self) -> DataFrame:
+        """Each order's set of products. Collecting those sorts the lines, so it is done on the two ids alone."""
+        return self._sets_of_fact(self.product_sets)
+
+    @property
+    def is_summarised(self) -> bool:
+        return "basket_summary" in self._computed
+
     def bounded_tasks(self) -> AbstractContextManager[None]:
         return bounded_tasks(self.fact)
 
@@ -375,9 +397,16 @@ class StoredModel(Model):
     def fact_with(self, *product_columns: Column) -> DataFrame:
         return self.fact.select("*", *product_columns)
 
+    def purchases_of(self, products: DataFrame) -> DataFrame:
+        return self.fact_of(products)
+
     def basket_sets(self, sets: SetEncoding) -> DataFrame:
-        members = self.fact.select(*self.keys("order_id"), *sets.encode())
-        return members.groupBy(*self.keys("order_id")).agg(*sets.collect())
+        if sets is self.product_sets:
+            return self.basket_products
+        if self.is_summarised and sets in (self.department_sets, self.shelf_sets):
+            # An order whose rows disagree has a basket for each.
+            return sets.merge(self.basket_summary, self.keys("order_id"))
+        return self._sets_of_fact(sets)
 
     def lines_per_product(self) -> DataFrame:
         return self.fact.groupBy(*self.keys("product_id")).count()
@@ -386,13 +415,32 @@ class StoredModel(Model):
         return StoredModel(self.staging, {"fact_order_lines": self.fact_of(products), "dim_product": products})
 
     def keep_summaries(self) -> "Model":
-        return self.keep("baskets", "product_sales", CUSTOMER_TOTALS)
+        """Prepare for many reports: three scans of the fact give the standing ones all but each product's buyers."""
+        self.keep("basket_summary", "basket_products", "product_summary", CUSTOMER_TOTALS)
+        baskets = self.basket_summary.select(*self.keys("order_id", *ORDER_ATTRIBUTES, *LINE_TOTALS))
+        self._adopt({"baskets": baskets, "product_sales": self.product_summary.drop(*LINE_CHECKS)})
+        return self
 
     def only_folders(self, folders: Sequence[str]) -> "StoredModel":
         is_chosen = F.col("folder").isin(list(folders))
         tables = {name: table.where(is_chosen) for name, table in self.tables.items()}
         return StoredModel(self.staging.only_folders(folders), tables, self.customer_totals.where(is_chosen))
 
+    def _summary_has(self, columns: Sequence[str]) -> bool:
+        # Order totals include the lines of unknown orders, which the fact lacks.
+        return False
+
+    def _sets_of_fact(self, sets: SetEncoding) -> DataFrame:
+        members = self.fact.select(*self.keys("order_id"), *sets.encode())
+        return members.groupBy(*self.keys("order_id")).agg(*sets.collect())
+
+    def _with_shelves(self, lines: DataFrame) -> DataFrame:
+        """Add each line's encoded shelf. Shelves that fit in bits are few, and each one's bit is searched for once."""
+        if not isinstance(self.shelf_sets, BitSets):
+            return lines.select("*", *self.shelf_sets.encode())
+        shelves = self.products.select(*SHELF_NAMES).distinct().select("*", *self.shelf_sets.encode())
+        return join_null_safe(lines, F.broadcast(shelves), SHELF_NAMES, "left")
+
 
 def in_bounded_tasks(analysis: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an analysis of a model run when it is called, in :meth:`Model.bounded_tasks`. Its rows have no order."""

@@ -9,6 +9,11 @@ LINE_TOTALS = {
     "flag_count": "count(reordered)",
     "reorders": "count_if(reordered = 1)",
 }
+# The quality checks that look at a line alone, each with the condition that an offending line meets.
+LINE_CHECKS = {
+    "add_to_cart_order_positive": "add_to_cart_order <= 0",
+    "reordered_binary": "reordered NOT IN (0, 1)",
+}
 
 
 def line_totals() -> list[Column]:
@@ -22,6 +27,11 @@ def weighted_totals(weight: str) -> list[Column]:
     return [F.expr(f"sum(bigint({terms[name]}) * {weight}) AS {name}") for name in LINE_TOTALS]
 
 
+def line_violations() -> list[Column]:
+    """Aggregates that count the lines which fail each of the ``LINE_CHECKS``."""
+    return [F.count_if(F.expr(condition)).alias(check) for check, condition in LINE_CHECKS.items()]
+
+
 def summed_totals() -> list[Column]:
     """Aggregates that roll :func:`line_totals` up to a coarser group."""
     return [F.expr(f"sum({name}) AS {name}") for name in LINE_TOTALS]

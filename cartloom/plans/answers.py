@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartloom.model.star import TABLES, Model, StoredModel
 from cartloom.operators.counting import control_figures
 from cartloom.plans.analyses import run_analysis
+from cartloom.reports.products import figures_of_all
 from cartloom.sources.schemas import DATASETS
 from cartloom.storage import files
 from cartloom.storage.intake import FileLedger, list_files
@@ -33,6 +34,8 @@ STANDARD_ANALYSES = {
     "assortment_cross_selling": "co_orders",
     "quality_gate": "violations",
 }
+# These share one count of every product's orders and buyers.
+PRODUCT_ANALYSES = ("assortment_product_performance", "kpi_top_products", "reorder_top_products")
 
 
 def store_if_changed(spark: SparkSession, data_dir: str, model_dir: str) -> None:
@@ -49,9 +52,11 @@ def store_if_changed(spark: SparkSession, data_dir: str, model_dir: str) -> None
 def write_answers(spark: SparkSession, model_dir: str, out_dir: str) -> DataFrame:
     """Replace one table per analysis, reading nothing but ``model_dir``. Returns the saved tables' control figures."""
     model = StoredModel.open(spark, model_dir).keep_summaries()
+    figures = figures_of_all(model)
 
     def save(name: str) -> DataFrame:
-        return write_table(run_analysis(model, name), out_dir, name)
+        shared = {"figures": figures} if name in PRODUCT_ANALYSES else {}
+        return write_table(run_analysis(model, name, **shared), out_dir, name)
 
     with model.bounded_tasks():
         return control_figures(spark, "analysis", STANDARD_ANALYSES, save)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import check_status
 from cartloom.functions.ratios import sum_or_zero
 from cartloom.model.star import Model, StoredModel
+from cartloom.model.totals import LINE_CHECKS
 from cartloom.operators.joins import stack
 from cartloom.operators.sizes import broadcast_if_small
 from cartloom.operators.skew import regrouped
 
 UNIQUE_ORDERS = "orders_grain_unique"
 KNOWN_CUSTOMERS = "fact_lines_no_orphan_orders"
+NAMED_PRODUCTS = "fact_lines_no_orphan_products"
 
 # Row checks by the table they look at: each is the condition that an offending row meets. A null hour,
 # weekday, position or flag meets none.
@@ -21,13 +23,9 @@ ORDER_CHECKS = {
     "order_hour_range": "order_hour_of_day < 0 OR order_hour_of_day > 23",
     "order_dow_range": "order_dow < 0 OR order_dow > 6",
 }
-LINE_CHECKS = {
-    "add_to_cart_order_positive": "add_to_cart_order <= 0",
-    "reordered_binary": "reordered NOT IN (0, 1)",
-}
 FACT_CHECKS = {
     KNOWN_CUSTOMERS: "user_id IS NULL",
-    "fact_lines_no_orphan_products": "product_name IS NULL",
+    NAMED_PRODUCTS: "product_name IS NULL",
     **LINE_CHECKS,
 }
 PRODUCT_CHECKS = {
@@ -115,6 +113,8 @@ def _order_violations(model: Model) -> DataFrame:
 def _fact_violations(model: Model) -> DataFrame:
     """A stored fact is simply scanned. Otherwise lines are checked, and summed per order, before the join."""
     if isinstance(model, StoredModel):
+        if model.is_summarised:
+            return _summarised_violations(model)
         return model.fact.groupBy(*model.scope).agg(*offenders(FACT_CHECKS))
     before_join = {check: condition for check, condition in FACT_CHECKS.items() if check != KNOWN_CUSTOMERS}
     lines = model.listed_lines("product_name").groupBy(*model.keys("order_id"))
@@ -123,6 +123,20 @@ def _fact_violations(model: Model) -> DataFrame:
     return orders.groupBy(*model.scope).agg(*(sum_or_zero(check).alias(check) for check in FACT_CHECKS))
 
 
+def _summarised_violations(model: Model) -> DataFrame:
+    """All lines of an offending order or product offend. The other checks were counted with the products' sales."""
+
+    def all_items(check: str) -> Column:
+        return F.when(F.expr(FACT_CHECKS[check]), F.col("items")).alias(check)
+
+    counts = [
+        model.baskets.select(*model.scope, all_items(KNOWN_CUSTOMERS)),
+        model.product_summary.select(*model.scope, all_items(NAMED_PRODUCTS), *LINE_CHECKS),
+    ]
+    sums = [sum_or_zero(check).alias(check) for check in FACT_CHECKS]
+    return stack(counts, fill_missing=True).groupBy(*model.scope).agg(*sums)
+
+
 def _one_row_per_check(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     return wide.unpivot(list(keys), None, "check_name", "violations")
 

@@ -18,10 +18,13 @@ BAND_LABELS = ("Top 10% produits", "Top 10-30% produits", "Top 30-50% produits",
 SHORT_BAND_LABELS = ("Top 10% produits", "10-30%", "30-50%", "Longue traine (50%+)")
 
 
-def product_performance(model: Model, min_orders: int = 20) -> DataFrame:
-    """Reach and loyalty of each product with enough orders; penetration is its share of all buyers."""
+def product_performance(model: Model, min_orders: int = 20, figures: DataFrame | None = None) -> DataFrame:
+    """Reach and loyalty of each product with enough orders; penetration is its share of all buyers.
+
+    ``figures`` is the result of :func:`figures_of_all`, if the caller already has it.
+    """
     return (
-        figures_of_all(model)
+        (figures_of_all(model) if figures is None else figures)
         .where(F.col("orders") >= min_orders)
         .select(
             *model.keys(*PRODUCT_NAMES, "unique_buyers"),

@@ -66,10 +66,10 @@ def by_aisle(model: Model) -> DataFrame:
     )
 
 
-def top_products(model: Model, limit: int = 30) -> DataFrame:
-    """The best sellers, with their orders, reorder rate and buyers."""
+def top_products(model: Model, limit: int = 30, figures: DataFrame | None = None) -> DataFrame:
+    """The best sellers, with their orders, reorder rate and buyers. For ``figures``, see :func:`figures_of_best`."""
     order = descending_then("items", *PRODUCT_NAMES)
-    best = figures_of_best(model, PRODUCT_NAMES, lambda totals: ranked_top(totals, limit, order, model.scope))
+    best = figures_of_best(model, PRODUCT_NAMES, lambda totals: ranked_top(totals, limit, order, model.scope), figures)
     return best.select(
         *model.keys(*PRODUCT_NAMES, "orders"),
         F.col("items").alias("items_sold"),

@@ -23,12 +23,16 @@ def orders_per_product(model: Model) -> DataFrame:
     return orders if model.is_summarised else model.compute(orders, "orders-per-product")
 
 
-def figures_of_best(model: Model, names: Sequence[str], rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def figures_of_best(
+    model: Model, names: Sequence[str], rank: Callable[[DataFrame], DataFrame], figures: DataFrame | None = None
+) -> DataFrame:
     """Line totals, orders and buyers of the few products to which ``rank`` gives a position ``rk``, in order.
 
     ``rank`` chooses by line totals. Those combine before the shuffle and distinct counts do not, so the
-    latter are taken for the winners only.
+    latter are taken for the winners only, unless the caller already has the ``figures`` of :func:`figures_of_all`.
     """
+    if figures is not None and set(names) == set(PRODUCT_NAMES):
+        return rank(figures).orderBy(*model.keys("rk"))
     best = rank(model.product_sales.groupBy(*model.keys(*names)).agg(*summed_totals()))
     winners = model.compute(best, "best-products")
     listings = join_null_safe(model.products, model.lookup(winners.drop(*LINE_TOTALS)), model.keys(*names))
@@ -72,25 +76,44 @@ def orders_of_all(model: Model, *split_by: Column) -> DataFrame:
 
 
 def _figures_of_stored(model: StoredModel, numbered: DataFrame) -> DataFrame:
-    """Scans of a stored fact need no join, so each distinct count gets its own and shuffles nothing but its ids."""
-    lines, product = _numbered_fact(model, numbered), model.keys(*_NUMBERS)
-    baskets = lines.groupBy(*model.keys("order_id", "variant")).agg(F.collect_set("first_id").alias("held"))
+    """Each distinct count shuffles nothing but its ids. Only that of a product's buyers needs more than summaries."""
+    product, listings = model.keys(*_NUMBERS), _with_numbers(model, model.products, numbered)
     parts = [
-        lines.groupBy(*product).agg(*line_totals()),
-        baskets.withColumn("first_id", F.explode("held")).groupBy(*product).agg(F.count("*").alias("orders")),
-        lines.groupBy(*product).agg(F.count_distinct("user_id").alias("unique_buyers")),
+        _with_numbers(model, model.product_sales, numbered).select(*product, *LINE_TOTALS),
+        _orders_per_name(model, listings),
+        model.purchases_of(listings).groupBy(*product).agg(F.count_distinct("user_id").alias("unique_buyers")),
     ]
     counts = (F.sum(count).alias(count) for count in ("orders", "unique_buyers"))
     figures = stack(parts, fill_missing=True).groupBy(*product).agg(*summed_totals(), *counts)
-    overall = lines.groupBy(*model.scope).agg(F.count_distinct("user_id").alias("all_buyers"))
+    overall = model.baskets.groupBy(*model.scope).agg(F.count_distinct("user_id").alias("all_buyers"))
     return model.compute(with_totals(figures, overall, model.scope), "product-figures").join(numbered, product)
 
 
+def _orders_per_name(model: Model, listings: DataFrame) -> DataFrame:
+    """A basket holds an id once, so only ids that share their names have to be gathered by basket again."""
+    product, product_id = model.keys(*_NUMBERS), model.keys("product_id")
+    ids = listings.select(*product, "product_id").distinct()
+    ids = ids.withColumn("shared", F.count("*").over(Window.partitionBy(*product)) > 1)
+    held, orders = model.product_sets.explode(model.basket_sets(model.product_sets)), F.count("*").alias("orders")
+    single = held.groupBy(*product_id).agg(orders).join(model.lookup(ids.where("NOT shared")), product_id)
+    shared = (
+        held.join(model.lookup(ids.where("shared")), product_id)
+        .groupBy(*model.keys("order_id", "variant"))
+        .agg(F.collect_set("first_id").alias("held"))
+        .withColumn("first_id", F.explode("held"))
+    )
+    return stack([single.select(*product, "orders"), shared.groupBy(*product).agg(orders)])
+
+
 def _numbered_names(model: Model) -> DataFrame:
     variant = F.row_number().over(Window.partitionBy(*model.keys("first_id")).orderBy(*PRODUCT_NAMES))
     groups = model.products.groupBy(*model.keys(*PRODUCT_NAMES)).agg(F.min("product_id").alias("first_id"))
     return model.lookup(materialize(groups.withColumn("variant", variant), "product-numbers"))
 
 
+def _with_numbers(model: Model, named: DataFrame, numbered: DataFrame) -> DataFrame:
+    return join_null_safe(named, numbered, model.keys(*PRODUCT_NAMES))
+
+
 def _numbered_fact(model: Model, numbered: DataFrame) -> DataFrame:
-    return model.fact_of(join_null_safe(model.products, numbered, model.keys(*PRODUCT_NAMES)), by_order=True)
+    return model.fact_of(_with_numbers(model, model.products, numbered), by_order=True)

@@ -43,15 +43,24 @@ def by_department(model: Model) -> DataFrame:
     )
 
 
-def top_products(model: Model, limit: int = 20, min_items: int = 50, names: Sequence[str] = PRODUCT_NAMES) -> DataFrame:
-    """The products bought again most often, among those sold often enough for the rate to mean something."""
+def top_products(
+    model: Model,
+    limit: int = 20,
+    min_items: int = 50,
+    names: Sequence[str] = PRODUCT_NAMES,
+    figures: DataFrame | None = None,
+) -> DataFrame:
+    """The products bought again most often, among those sold often enough for the rate to mean something.
+
+    For ``figures``, see :func:`figures_of_best`.
+    """
     rate = reorders_per_item_pct().alias("reorder_rate_pct")
 
     def rank(totals: DataFrame) -> DataFrame:
         rated = totals.where(F.col("items") >= min_items).select("*", rate)
         return ranked_top(rated, limit, descending_then("reorder_rate_pct", *names), model.scope)
 
-    return figures_of_best(model, names, rank).select(
+    return figures_of_best(model, names, rank, figures).select(
         *model.keys(*names),
         F.col("items").alias("nb_appearances"),
         F.col("flag_sum").alias("nb_reorders"),
