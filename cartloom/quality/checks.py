@@ -115,7 +115,9 @@ def _fact_violations(model: Model) -> DataFrame:
     if isinstance(model, StoredModel):
         if model.is_summarised:
             return _summarised_violations(model)
-        return model.fact.groupBy(*model.scope).agg(*offenders(FACT_CHECKS))
+        # The filter lets the scan skip row groups without offenders. It would lose the zeros of a clean folder.
+        lines = model.fact if model.scope else model.fact.where(any_of(FACT_CHECKS.values()))
+        return lines.groupBy(*model.scope).agg(*offenders(FACT_CHECKS))
     before_join = {check: condition for check, condition in FACT_CHECKS.items() if check != KNOWN_CUSTOMERS}
     lines = model.listed_lines("product_name").groupBy(*model.keys("order_id"))
     orders = model.orders.join(lines.agg(F.count("*").alias("items"), *offenders(before_join)))

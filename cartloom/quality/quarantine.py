@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.labels import first_match
 from cartloom.model.star import Model
+from cartloom.operators.counting import WrittenRows
 from cartloom.quality.checks import LINE_CHECKS, ORDER_CHECKS, PRODUCT_CHECKS, any_of, placed_products
 from cartloom.session import run_each
 from cartloom.sources.schemas import AISLES, DEPARTMENTS, LINE_DATASETS, ORDERS, PRODUCTS, Dataset
@@ -28,14 +29,20 @@ COPIES_PER_BLOCK = 65_536
 
 
 @scratch_scope()
-def set_aside(model: Model, staging_dir: str, quarantine_dir: str) -> tuple[Staging, Mapping[Dataset, DataFrame]]:
-    """Replace the kept rows as staging tables and the others, with their ``outcome``, as quarantine tables."""
+def set_aside(
+    model: Model, staging_dir: str, quarantine_dir: str, counter: WrittenRows | None = None
+) -> tuple[Staging, Mapping[Dataset, DataFrame]]:
+    """Replace the kept rows as staging tables and the others, with their ``outcome``, as quarantine tables.
+
+    A ``counter`` gets the number of kept rows of each table that has a quarantine.
+    """
     kept, quarantined = {}, {}
 
     def sort_out(dataset: Dataset, rows: DataFrame, invalid: list[str], orphan: list[str], key: Sequence[str]) -> None:
         fault = first_match([(F.expr(any_of(invalid)), "invalid"), (F.expr(any_of(["false", *orphan])), "orphan")])
         judged = model.compute(_judge(rows.select(*dataset.columns, fault.alias("fault")), key), "judged")
         good = judged.where("outcome = 'kept'").select(*dataset.columns)
+        good = counter.watch(dataset.table, good) if counter else good
         kept[dataset] = write_table(good, staging_dir, dataset.table)
         others = _not_kept(judged).select(*dataset.columns, "outcome")
         quarantined[dataset] = write_table(others, quarantine_dir, dataset.table)
@@ -90,8 +97,9 @@ def _not_kept(judged: DataFrame) -> DataFrame:
     is_kept = F.col("outcome") == "kept"
     outcome = first_match([(is_kept, "repeat")], F.col("outcome"))
     return (
-        judged.withColumns({"copies": F.col("copies") - is_kept.cast("int"), "outcome": outcome})
-        .where("copies > 0")
+        # A filter on stored columns lets the scan skip the stretches that hold only sound rows.
+        judged.where(~is_kept | (F.col("copies") > 1))
+        .withColumns({"copies": F.col("copies") - is_kept.cast("int"), "outcome": outcome})
         .withColumn("start", F.expr(f"explode(sequence(1L, copies, {COPIES_PER_BLOCK}L))"))
         .withColumn("copy", F.expr(f"explode(sequence(start, least(start + {COPIES_PER_BLOCK - 1}, copies)))"))
     )

@@ -8,11 +8,12 @@ from cartloom.functions import sets
 from cartloom.model import star
 from cartloom.plans import answers, queries
 from cartloom.plans.analyses import run_analysis
+from cartloom.quality import checks, quarantine
 from cartloom.registry import QUERIES
 from cartloom.reports.products import figures_of_all
 from cartloom.session import run_each
 from cartloom.sources.schemas import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
-from tests.support.comparing import assert_same_table, defined, run_sql
+from tests.support.comparing import assert_same_rows, assert_same_table, defined, run_sql
 from tests.support.shops import TINY_SHOP, write_shop
 
 
@@ -54,6 +55,15 @@ def scans_of(rows: DataFrame, table: str) -> int:
     return sum("FileScan" in line and f"/{table}.parquet" in line for line in plan.splitlines())
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a frame without adaptive execution, which would hide its scans, and sum the rows that they deliver."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = rows.select("*")
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 @pytest.fixture
 def written(monkeypatch) -> dict[str, DataFrame]:
     """The rows behind every table that is written during a test, by path."""
@@ -95,3 +105,49 @@ def test_a_stored_model_with_a_huge_catalogue_is_summarised_alike(shuffling_spar
         assert_same_table(run_analysis(model, name, **parameters[name]), defined(name, tangled_dir))
 
     run_each(shuffling_spark, compare, parameters)
+
+
+@pytest.mark.parametrize("tables", ["messy_dir", "tiny_dir", "empty_dir"])
+def test_a_repair_counts_its_kept_and_built_rows_without_reading_them_again(request, spark, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    counts = queries.quarantine_and_rebuild(spark, data_dir, str(tmp_path))
+    assert_same_table(counts, defined("quarantine_and_rebuild", data_dir))
+    for table, outcome, count in counts.where("outcome IN ('kept', 'built')").collect():
+        assert len(run_sql(tmp_path / ("staging" if outcome == "kept" else "model"), f"FROM {table}")) == count
+    assert all("/quarantine/" in path for path in counts.inputFiles())
+
+
+def test_a_repair_that_keeps_no_order_builds_empty_tables(shuffling_spark, tmp_path):
+    data_dir = write_shop(tmp_path / "data", TINY_SHOP | {ORDERS: [(1, None, "prior", 1, 0, 9, None)] * 2})
+    counts = queries.quarantine_and_rebuild(shuffling_spark, data_dir, str(tmp_path))
+    assert_same_table(counts, defined("quarantine_and_rebuild", data_dir))
+
+
+def test_the_quarantine_of_a_sound_table_is_written_without_reading_its_rows(session, tmp_path, monkeypatch):
+    scanned, write = {}, quarantine.write_table
+
+    def measure_and_write(rows: DataFrame, folder: str, table: str) -> DataFrame:
+        if "outcome" in rows.columns:
+            scanned[table] = rows_scanned(rows)
+        return write(rows, folder, table)
+
+    monkeypatch.setattr(quarantine, "write_table", measure_and_write)
+    lines = [*TINY_SHOP[PRIOR_LINES], TINY_SHOP[PRIOR_LINES][0], (None, 10, 1, 0)]
+    model = Model.read(session, write_shop(tmp_path / "data", TINY_SHOP | {PRIOR_LINES: lines}))
+    kept, aside = quarantine.set_aside(model, str(tmp_path / "kept"), str(tmp_path / "aside"))
+    assert_same_rows(kept[PRIOR_LINES], TINY_SHOP[PRIOR_LINES])
+    assert_same_rows(aside[PRIOR_LINES], [(*lines[0], "repeat"), (*lines[-1], "orphan")])
+    assert [table for table, count in scanned.items() if count] == [PRIOR_LINES.table]
+
+
+def test_the_checks_skip_the_row_groups_of_a_stored_fact_that_hold_no_offender(session, tiny_dir, tmp_path):
+    counts = checks.violation_counts(Model.read(session, tiny_dir).store(str(tmp_path)), checks.FACT_CHECKS)
+    assert_same_rows(counts, [(check, 0) for check in checks.FACT_CHECKS])
+    assert rows_scanned(counts) == 0
+
+
+def test_the_checks_find_offenders_among_missing_values_in_a_stored_fact(spark, tangled_dir, tmp_path):
+    model = Model.read(spark, tangled_dir)
+    expected = checks.violation_counts(model, checks.FACT_CHECKS).collect()
+    assert all(row.violations for row in expected)
+    assert_same_rows(checks.violation_counts(model.store(str(tmp_path)), checks.FACT_CHECKS), expected)
