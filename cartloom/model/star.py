@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from cartloom.functions.labels import day_name, time_slot
 from cartloom.functions.sets import ArraySets, BitSets, SetEncoding, set_encoding
 from cartloom.model.customers import REJOINED, customer_columns, customer_sums
-from cartloom.model.totals import LINE_CHECKS, LINE_TOTALS, line_totals, line_violations, summed_totals, weighted_totals
+from cartloom.model.totals import (
+    LINE_CHECKS,
+    LINE_TOTALS,
+    line_totals,
+    line_violations,
+    summed_totals,
+    weighted_totals,
+    weighted_violations,
+)
 from cartloom.operators.counting import WrittenRows
 from cartloom.operators.joins import join_null_safe
 from cartloom.operators.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_tasks, stored_bytes
@@ -140,6 +148,11 @@ class Model:
         totals = self.sales.groupBy(*self.keys("product_id")).agg(*line_totals())
         return totals.join(self.lookup(self.products), self.keys("product_id"))
 
+    @cached_property
+    def product_summary(self) -> DataFrame:
+        """The product sales, with the number of fact rows that fail each of the ``LINE_CHECKS``."""
+        return self._weighted_product_sales()
+
     @cached_property
     def order_summary(self) -> DataFrame:
         """The order totals with every set that a standing report needs, and the ``order_rows`` staged for each."""
@@ -249,6 +262,17 @@ class Model:
             return self.order_summary.where("order_rows > 0").select(*columns)
         return self.orders.known(self.order_totals(sets).select(*columns))
 
+    def few_orders_with_repeats(self) -> DataFrame | None:
+        """The orders that have a product in the fact more than once, with their ``order_rows``, marked for broadcast.
+
+        None if no order summary tells which they are, or if they are too many to broadcast.
+        """
+        if not self._summary_has(self.product_sets.columns):
+            return None
+        repeating = self.order_summary.where(F.col("items") * F.col("order_rows") > self.product_sets.size())
+        orders = materialize(repeating.select(*self.keys("order_id"), "order_rows"), "orders-with-repeats")
+        return F.broadcast(orders) if orders.count() <= MAX_BROADCAST_ROWS else None
+
     def fact_to_write(self) -> DataFrame:
         """The fact by a shuffle join, which shares the costly encoding of its wide rows among all tasks."""
         return self._with_names(self.lines.join(self.orders.rows.hint("merge"), self.keys("order_id")))
@@ -263,9 +287,10 @@ class Model:
     def keep_summaries(self) -> "Model":
         """Prepare for many reports: two passes over the lines give all that the standing ones need."""
         self.keep("order_summary")
+        self.keep("product_summary", "baskets", CUSTOMER_TOTALS)
         if "product_sales" not in self._computed:
-            self.product_sales = self._weighted_product_sales()
-        return self.keep("product_sales", "baskets", CUSTOMER_TOTALS)
+            self._adopt({"product_sales": self.product_summary.drop(*LINE_CHECKS)})
+        return self
 
     def store(self, out_dir: str, counter: WrittenRows | None = None) -> "StoredModel":
         """Replace the four tables, and beside them the customers' sums, the orders and the catalogue.
@@ -316,7 +341,10 @@ class Model:
         odd = materialize(self.order_summary.where("order_rows != 1").select(*order, "order_rows"), "odd-orders")
         lines = self.lines.join(F.broadcast(odd) if odd.count() <= MAX_BROADCAST_ROWS else odd, order, "left")
         sold = lines.fillna(1, ["order_rows"]).where("order_rows > 0")
-        return sold.groupBy(*product).agg(*weighted_totals("order_rows")).join(self.lookup(self.products), product)
+        # A line without an order id never reaches the fact, so it fails no check.
+        violations = weighted_violations("if(order_id IS NULL, 0, order_rows)")
+        totals = sold.groupBy(*product).agg(*weighted_totals("order_rows"), *violations)
+        return totals.join(self.lookup(self.products), product)
 
     def _with_names(self, sales: DataFrame) -> DataFrame:
         return sales.join(self.lookup(self.products), self.keys("product_id")).select(*self.keys(*FACT_COLUMNS))
@@ -367,7 +395,6 @@ class StoredModel(Model):
 
     @cached_property
     def product_summary(self) -> DataFrame:
-        """The product sales, with the number of fact rows that fail each of the ``LINE_CHECKS``."""
         return self.fact.groupBy(*self.keys("product_id", *PRODUCT_ATTRIBUTES)).agg(*line_totals(), *line_violations())
 
     @cached_property

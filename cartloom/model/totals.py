@@ -33,6 +33,11 @@ def line_violations() -> list[Column]:
     return [F.count_if(F.expr(condition)).alias(check) for check, condition in LINE_CHECKS.items()]
 
 
+def weighted_violations(weight: str) -> list[Column]:
+    """:func:`line_violations` where each line counts as often as its ``weight`` says."""
+    return [F.expr(f"sum(if({condition}, {weight}, 0)) AS {check}") for check, condition in LINE_CHECKS.items()]
+
+
 def summed_totals() -> list[Column]:
     """Aggregates that roll :func:`line_totals` up to a coarser group."""
     return [F.expr(f"sum({name}) AS {name}") for name in LINE_TOTALS]

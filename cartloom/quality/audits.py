@@ -48,11 +48,14 @@ def constraint_report(model: Model) -> DataFrame:
 def grain_duplicates(model: Model) -> DataFrame:
     """Where the fact repeats an order, product and line table, and whether the line or the order repeats."""
     grain = ["order_id", "product_id", "eval_set"]
+    lines, suspects = model.listed_lines(), model.few_orders_with_repeats()
+    if suspects is not None:
+        # Nearly every line is a group of its own, so those that cannot repeat are left out of the shuffle.
+        lines = lines.join(suspects, "order_id", "left_semi")
     return (
-        model.listed_lines()
-        .groupBy(*grain)
+        lines.groupBy(*grain)
         .agg(F.count("*").alias("line_rows"))
-        .join(_order_rows(model), "order_id")
+        .join(_order_rows(model) if suspects is None else suspects, "order_id")
         .withColumn("fact_rows", F.col("line_rows") * F.col("order_rows"))
         .where("fact_rows > 1")
     )

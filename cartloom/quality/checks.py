@@ -111,10 +111,10 @@ def _order_violations(model: Model) -> DataFrame:
 
 
 def _fact_violations(model: Model) -> DataFrame:
-    """A stored fact is simply scanned. Otherwise lines are checked, and summed per order, before the join."""
+    """Without summaries, a stored fact is scanned, and staged lines are checked and summed before the join."""
+    if model.is_summarised:
+        return _summarised_violations(model)
     if isinstance(model, StoredModel):
-        if model.is_summarised:
-            return _summarised_violations(model)
         # The filter lets the scan skip row groups without offenders. It would lose the zeros of a clean folder.
         lines = model.fact if model.scope else model.fact.where(any_of(FACT_CHECKS.values()))
         return lines.groupBy(*model.scope).agg(*offenders(FACT_CHECKS))

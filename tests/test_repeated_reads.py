@@ -8,7 +8,7 @@ from cartloom.functions import sets
 from cartloom.model import star
 from cartloom.plans import answers, queries
 from cartloom.plans.analyses import run_analysis
-from cartloom.quality import checks, quarantine
+from cartloom.quality import acceptance, audits, checks, quarantine
 from cartloom.registry import QUERIES
 from cartloom.reports.products import figures_of_all
 from cartloom.session import run_each
@@ -151,3 +151,22 @@ def test_the_checks_find_offenders_among_missing_values_in_a_stored_fact(spark,
     expected = checks.violation_counts(model, checks.FACT_CHECKS).collect()
     assert all(row.violations for row in expected)
     assert_same_rows(checks.violation_counts(model.store(str(tmp_path)), checks.FACT_CHECKS), expected)
+
+
+@pytest.mark.parametrize("tables", ["tangled_dir", "messy_dir", "empty_dir"])
+def test_summaries_spare_the_checks_a_scan_and_the_grain_audit_a_join(request, session, monkeypatch, tables):
+    plain, summarised = (Model.read(session, request.getfixturevalue(tables)) for _ in range(2))
+    summarised.keep_summaries()
+    violations, duplicates = checks.violation_counts(summarised), audits.grain_duplicates(summarised)
+    assert_same_table(violations, checks.violation_counts(plain).toArrow())
+    assert_same_table(duplicates, audits.grain_duplicates(plain).toArrow())
+    assert scans_of(violations, PRIOR_LINES.table) == scans_of(duplicates, ORDERS.table) == 0
+
+    monkeypatch.setattr(star, "MAX_BROADCAST_ROWS", -1)
+    assert summarised.few_orders_with_repeats() is None
+    assert_same_table(audits.grain_duplicates(summarised), duplicates.toArrow())
+
+
+def test_a_product_in_both_line_tables_keeps_the_grain_and_unsold_faults_fail_nothing(model_of):
+    model = model_of({TRAIN_LINES: [*TINY_SHOP[TRAIN_LINES], (1, 10, 1, None), *[(99, 10, 0, 2), (1, None, 0, 2)] * 2]})
+    assert all(row.passed for row in acceptance.acceptance_tests(model).collect())
